@@ -1,0 +1,122 @@
+"""Follow objects through sweeps of anonymous detections, in many time windows at once."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from trackweave.config import CHI2_99, DEFAULT_CONFIG, FilterConfig
+from trackweave.kernel import models
+from trackweave.kernel.arrays import Groups, changes, matrix, values, with_columns
+from trackweave.kernel.matching import best_matching
+from trackweave.kernel.tracks import reading_slots, seconds_between
+from trackweave.schemas import STATE
+
+# What is added to each detection. A fragment is the part of a track inside one window, named after
+# its first detection there; previous_id may point into the window's lead-in.
+FOLLOWED_FIELDS = {
+    "fragment": "bigint",
+    "previous_id": "bigint",
+    "track_id": "bigint",
+    "started": "boolean",
+    "confirmed": "boolean",
+    "ended": "boolean",
+    "nis": "double",
+    **dict.fromkeys(STATE, "double"),
+}
+
+_MODEL = models.Standard(proper_angles=True)
+_NONE = -1
+
+
+@dataclass(frozen=True)
+class SweepRules:
+    """When a track is confirmed and when it ends."""
+
+    confirm_hits: int = 3
+    max_silence_seconds: float = 1.0
+    config: FilterConfig = DEFAULT_CONFIG
+
+
+def follow(rules: SweepRules, window_keys: Sequence[str], kept: Sequence[str], rows: pa.Table) -> pa.Table:
+    """Link each detection to the row before it on its track, and filter along those links.
+
+    ``rows`` holds detections and stored states, sorted by window, time, sensor and z0. The k-th
+    sweeps of all windows are handled together. A live track is known by its *head*, its latest row.
+    """
+    windows = Groups.by(rows, window_keys)
+    is_state = values(rows["sensor_type"].is_null())
+    opens_sweep = changes(rows, [*window_keys, "ts_us", "sensor_type"]) & ~is_state
+    turn = windows.running_sum(opens_sweep.astype(np.int64)) - ~is_state
+    ts_us, readings = values(rows["ts_us"]), reading_slots(rows, [rules.config])
+
+    memory, states = _MODEL.start(readings), rows.filter(is_state)
+    memory[is_state] = models.memory_of(
+        matrix(states["x"], [5]), matrix(states["cov"], [5, 5]), np.zeros((len(states), 1))
+    )
+    hits = np.where(is_state, rules.confirm_hits, 1)
+    reported = ~is_state & ~values(rows["lead_in"])
+    previous, founder, fragment = np.full(len(rows), _NONE), np.arange(len(rows)), np.arange(len(rows))
+
+    heads = np.empty(0, dtype=np.int64)
+    for due in np.split(np.argsort(turn, kind="stable"), np.cumsum(np.bincount(turn))[:-1]):
+        heads, found = np.append(heads, due[is_state[due]]), due[~is_state[due]]
+        sweep_of_window = np.full(len(windows.sizes), _NONE)
+        sweep_of_window[windows.of_row[found]] = found
+        sweep = sweep_of_window[windows.of_row[heads]]
+        dt = seconds_between(ts_us[heads], ts_us[sweep])
+        live = (sweep != _NONE) & (dt <= rules.max_silence_seconds)
+        heads, sweep, dt = heads[live], sweep[live], dt[live]
+
+        track, detection = _candidates(memory[heads], dt, sweep, found, readings, windows.of_row)
+        if track.size:
+            after = _MODEL.step(memory[heads[track]], _after(dt[track], readings[detection]))
+            margin = _gate(readings[detection]) - after[:, 0, models.NIS]
+            # A confirmed track outbids a tentative one, whose gate is wide.
+            score = margin + max(CHI2_99.values()) * (hits[heads[track]] >= rules.confirm_hits)
+            gated = np.flatnonzero(margin >= 0)
+            won = gated[best_matching(track[gated], detection[gated], score[gated])]
+            old, new = heads[track[won]], detection[won]
+            memory[new], previous[new], founder[new] = after[won], old, founder[old]
+            hits[new], fragment[new] = hits[old] + 1, np.where(reported[old], fragment[old], new)
+            heads = np.delete(heads, track[won])
+        heads = np.append(heads, found)
+
+    return with_columns(
+        rows.select(kept),
+        fragment=rows["detection_id"].take(fragment),
+        previous_id=rows["detection_id"].take(pa.array(previous, mask=previous == _NONE)),
+        track_id=rows["track_id"].take(founder),
+        started=previous == _NONE,
+        confirmed=hits >= rules.confirm_hits,
+        ended=~np.isin(np.arange(len(rows)), previous),
+        nis=memory[:, 0, models.NIS],
+        **dict(zip(STATE, memory[:, 0, models.MEAN].T)),
+    ).filter(reported)
+
+
+def _candidates(memory, dt, sweep, found, readings, window_of_row) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a track's index and a detection's row where z0 alone passes the gate."""
+    if not sweep.size:
+        return sweep, sweep
+    mean, cov = _MODEL.forecast(memory, _after(dt, readings[sweep]))
+    reach = np.sqrt(_gate(readings[sweep]) * cov[0, 0])
+    # Complex numbers sort by their real part first, which keeps each search inside its window.
+    places = window_of_row[found] + 1j * readings[found, 0, models.Z.start]
+    low = np.searchsorted(places, window_of_row[sweep] + 1j * (mean[0] - reach), side="left")
+    high = np.searchsorted(places, window_of_row[sweep] + 1j * (mean[0] + reach), side="right")
+    hopeful = np.flatnonzero((high > low) & np.isfinite(mean[0] + reach))
+    pairs = Groups.sized((high - low)[hopeful])
+    return hopeful[pairs.of_row], found[low[hopeful][pairs.of_row] + pairs.position]
+
+
+def _after(dt: np.ndarray, readings: np.ndarray) -> np.ndarray:
+    readings[:, 0, models.DT] = dt
+    return readings
+
+
+def _gate(readings: np.ndarray) -> np.ndarray:
+    return np.where(readings[:, 0, models.RADAR], CHI2_99["R"], CHI2_99["L"])

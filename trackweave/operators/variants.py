@@ -1,0 +1,87 @@
+"""Trackers built on top of the standard one: blended noise settings, and a one-pass shortcut."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+
+from trackweave.config import DEFAULT_CONFIG, FilterConfig
+from trackweave.functions.geometry import wrap
+from trackweave.functions.numbers import double, seconds_between
+from trackweave.kernel.models import Switching
+from trackweave.operators.frames import derive, expressions, join_on_keys
+from trackweave.operators.ordered import SEQ_BLOCK, with_earlier
+from trackweave.operators.readings import valid_readings
+from trackweave.operators.tracking import Tracker
+from trackweave.schemas import STATE, TRACK_KEY
+from trackweave.sources.scratch import materialize
+
+
+def track_switching(
+    readings: DataFrame,
+    configs: dict[int, FilterConfig],
+    tracker: Tracker = Tracker(model=Switching(proper_angles=True)),
+) -> DataFrame:
+    """Run several noise settings side by side and blend them by how well each explains the track.
+
+    Gives the blended state after each reading, with yaw wrapped, the ``config_id`` that is most
+    likely at that point, and its probability ``config_weight``.
+    """
+    ids = ", ".join(f"bigint('{config_id}')" for config_id in configs) or "bigint(NULL)"
+    members = tuple(configs.values()) or (DEFAULT_CONFIG,)
+    estimates = replace(tracker, config=members).estimates(readings, [*STATE, "weight"])
+    blend = {
+        name: " + ".join(f"weight[{i}] * {name}[{i}]" for i in range(len(members))) for name in STATE
+    }
+    return derive(
+        estimates,
+        **(blend | {"yaw": wrap(blend["yaw"])}),
+        config_id=f"element_at(array({ids}), int(array_position(weight, array_max(weight))))",
+        config_weight="array_max(weight)",
+    ).drop("weight")
+
+
+def track_overlapped(
+    readings: DataFrame,
+    keys: Sequence[str] = TRACK_KEY,
+    overlap_rows: int = 200,
+    overlap_seconds: float = 20.0,
+    piece_overlaps: int = 5,
+) -> DataFrame:
+    """Estimate long tracks in overlapping pieces, in a single pass and without checking the seams.
+
+    Each piece starts afresh an overlap early and discards those estimates. An overlap is at least
+    ``overlap_rows`` readings and ``overlap_seconds`` of sensor time, which is ample for a moving
+    object's filter to forget its start: the deviation from the exact filter is then far below
+    0.01 m and 0.01 m/s. A piece is ``piece_overlaps`` overlaps long, and a track's first is exact.
+    """
+    rows = valid_readings(readings).select(*keys, "seq", "ts_us", "sensor_type", "z")
+
+    # The rate is taken over the middle half of a track, so that stray times don't distort it.
+    quartiles = "approx_percentile(ts_us, array(0.25, 0.75), 100)"
+    seconds = f"greatest(2 * {seconds_between('q[0]', 'q[1]')}, {double(overlap_seconds)})"
+    long = materialize(
+        rows.groupBy(*keys)
+        .agg(*expressions(n="count(*)", q=quartiles))
+        .where(f"n > {overlap_rows * piece_overlaps}")
+        .selectExpr(
+            *keys,
+            f"greatest(ceil(n * {double(overlap_seconds)} / {seconds}), {overlap_rows}) AS overlap",
+        )
+    )
+
+    long_rows = join_on_keys(rows, long, keys, "inner").distinct()
+    numbered = derive(
+        with_earlier(long_rows, keys, ["seq"], SEQ_BLOCK, total={"place": "1"}),
+        home=f"place div (overlap * {piece_overlaps})",
+        ahead=f"(place + overlap) div (overlap * {piece_overlaps})",
+    )
+    pieces = derive(numbered, piece="explode(sequence(home, ahead))").selectExpr(
+        *rows.columns, "piece", "piece = home AS at_home"
+    )
+    whole = derive(join_on_keys(rows, long, keys, "anti"), piece="0L", at_home="true")
+    tracker = Tracker(keys=(*keys, "piece"), task_rows=None)
+    estimates = tracker.estimates(pieces.unionByName(whole), carry=["at_home"])
+    return estimates.where("at_home").drop("piece", "at_home")

@@ -1,0 +1,152 @@
+"""Streaming trackers that mind time: one waits for stragglers, the other lets idle tracks go."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from trackweave.config import SECOND_US
+from trackweave.kernel.arrays import Groups, changes, matrix, sort, stack, values, with_columns
+from trackweave.kernel.tracks import seconds_between
+from trackweave.operators.frames import types_of
+from trackweave.operators.tracking import Tracker
+from trackweave.schemas import STATE, TIME_ORDER
+from trackweave.streaming.runs import CLOCK_RANGE_US, StreamRun
+from trackweave.streaming.stateful import State, Update, cohort, map_with_state
+
+
+def track_reordered(
+    readings: DataFrame, run: StreamRun, tracker: Tracker = Tracker(), wait_seconds: float = 0.5
+) -> DataFrame:
+    """Apply readings in sensor-time order, holding each until nothing can come before it.
+
+    Every track has its own clock, the greatest ``ts_us`` it has seen. A reading more than
+    ``wait_seconds`` behind that clock is passed on as ``too_late``, without a state. Each track's
+    readings must arrive in ``seq`` order from batch to batch.
+    """
+    rows = tracker.filter_input(readings)
+    track_filter, keys = tracker.track_filter(), tracker.group_keys
+    columns = [*keys, "seq", "ts_us"]
+
+    def update(arrived: pa.Table, state: State, watermark_us: int) -> Update:
+        # Each track's rows are its mark (last seq and clock), its held readings, then new ones.
+        fresh = _flagged(sort(arrived.filter(arrived["seq"].is_valid()), ["seq"]), "is_new")
+        rows = _without_repeats(stack(state.get("marks"), state.get("held"), fresh), keys, ["seq"])
+        tracks, ts_us = Groups.by(rows, keys), values(rows["ts_us"])
+        clock = pd.Series(ts_us).groupby(tracks.of_row).cummax().to_numpy()
+        too_late = values(rows["is_new"], null=False) & (seconds_between(ts_us, clock) > wait_seconds)
+        waiting = values(rows["sensor_type"].is_valid()) & ~too_late
+        due = seconds_between(ts_us, clock[tracks.lasts][tracks.of_row]) > wait_seconds
+        due |= watermark_us > CLOCK_RANGE_US[1]
+
+        estimates, filters = track_filter.advance(
+            state.get("filters"), sort(rows.filter(waiting & due), TIME_ORDER), columns, STATE
+        )
+        marks = with_columns(
+            rows.select(keys).take(tracks.firsts),
+            seq=np.maximum.reduceat(values(rows["seq"]), tracks.firsts),
+            ts_us=clock[tracks.lasts],
+        )
+        held = rows.filter(waiting & ~due).drop_columns("is_new")
+        set_aside = _flagged(rows.select(columns).filter(too_late), "too_late")
+        return Update(
+            stack(_flagged(estimates, "too_late", False), set_aside),
+            {"marks": marks, "held": held, "filters": _open_to_any_seq(filters)},
+            wake_us=CLOCK_RANGE_US[1] if len(held) else None,
+        )
+
+    output = types_of(rows, [*tracker.keys, "seq", "ts_us"]) | {"too_late": "boolean"}
+    # The stream's clock stands still until the end of input, so no reading is dropped as late.
+    clocked = run.with_clock(rows, time_us="0", lateness="1 minute")
+    return map_with_state(clocked, cohort(keys), update, output | tracker.output_types(STATE))
+
+
+def track_sessions(
+    readings: DataFrame,
+    run: StreamRun,
+    tracker: Tracker = Tracker(),
+    idle_seconds: float = 2.0,
+    lateness: str = "5 seconds",
+) -> DataFrame:
+    """Filter each spell of a track's activity by itself, and give one row when it closes.
+
+    A session closes when its track receives nothing for more than ``idle_seconds``; its state is
+    then freed. Each track's readings must arrive in order of ``received_at``, and at most
+    ``lateness`` behind those of other tracks.
+    """
+    rows = tracker.filter_input(readings, carry=["received_at"])
+    track_filter, keys = tracker.track_filter("first_seq"), tracker.group_keys
+    order = ["received_at", "seq"]
+
+    def update(arrived: pa.Table, state: State, watermark_us: int) -> Update:
+        # Every reading begins as a session of its own, and merges into the one before if close.
+        fresh = sort(arrived.filter(arrived["seq"].is_valid()), order)
+        fresh = with_columns(
+            _flagged(fresh, "is_new"),
+            first_seq=fresh["seq"],
+            opened_at=fresh["received_at"],
+            n_readings=np.ones(len(fresh), dtype=np.int64),
+        )
+        rows = _without_repeats(stack(state.get("sessions"), fresh), keys, order)
+        tracks, received = Groups.by(rows, keys), values(rows["received_at"])
+        spells = Groups(tracks.opens | (seconds_between(np.roll(received, 1), received) > idle_seconds))
+        rows = with_columns(rows, first_seq=rows["first_seq"].take(spells.first_of_row))
+
+        silence = seconds_between(received[spells.lasts], np.int64(watermark_us))
+        sessions = with_columns(
+            rows.select([*track_filter.keys, *order]).take(spells.lasts),
+            opened_at=rows["opened_at"].take(spells.firsts),
+            n_readings=np.add.reduceat(values(rows["n_readings"]), spells.firsts),
+            is_open=np.isin(spells.lasts, tracks.lasts) & (silence <= idle_seconds),
+        )
+        sessions = sort(sessions, track_filter.keys)
+        new_readings = rows.filter(rows["is_new"]).drop_columns("n_readings")
+        _, filters = track_filter.advance(state.get("filters"), new_readings, ["seq"], [])
+
+        is_open = values(sessions["is_open"])
+        summaries = with_columns(
+            sessions,
+            last_seq=sessions["seq"],
+            closed_at=sessions["received_at"],
+            **dict(zip(STATE, matrix(filters["x"], [5]).T)),
+        )
+        quietest = pc.min(sessions["received_at"].filter(is_open)).as_py()
+        return Update(
+            summaries.filter(~is_open),
+            {"sessions": sessions.filter(is_open), "filters": _open_to_any_seq(filters.filter(is_open))},
+            wake_us=None if quietest is None else quietest + round(idle_seconds * SECOND_US),
+        )
+
+    output = {
+        **types_of(rows, tracker.keys),
+        **dict.fromkeys(["first_seq", "last_seq"], "bigint"),
+        **dict.fromkeys(["opened_at", "closed_at"], "timestamp"),
+        "n_readings": "bigint",
+        **tracker.output_types(STATE),
+    }
+    clocked = run.with_clock(rows, "unix_micros(received_at)", lateness)
+    return map_with_state(clocked, cohort(keys), update, output)
+
+
+def _flagged(rows: pa.Table, name: str, value: bool = True) -> pa.Table:
+    return with_columns(rows, **{name: np.full(len(rows), value)})
+
+
+def _without_repeats(rows: pa.Table, keys: tuple[str, ...], order: list[str]) -> pa.Table:
+    """Sort by track, dropping new rows that repeat their neighbour or don't follow the first."""
+    rows = sort(rows, keys)
+    tracks = Groups.by(rows, keys)
+    follows = np.zeros(len(rows), dtype=bool)
+    for name in reversed(order):
+        own = values(rows[name])
+        follows = np.where(own == own[tracks.first_of_row], follows, own > own[tracks.first_of_row])
+    is_old = values(rows["is_new"].is_null())
+    return rows.filter(is_old | tracks.opens | (follows & changes(rows, order)))
+
+
+def _open_to_any_seq(states: pa.Table) -> pa.Table:
+    """Blank the states' seq, since the readings they take next need not have a greater one."""
+    return with_columns(states, seq=pa.nulls(len(states), states["seq"].type))
