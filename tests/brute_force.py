@@ -186,6 +186,33 @@ def run_all(rows, order=by_arrival, **options) -> dict[int, list[dict]]:
     return {key: run(track, **options) for key, track in valid_tracks(rows, order).items()}
 
 
+def run_switching(rows: list[dict], settings: dict[int, dict], dwell_seconds: float) -> list[dict]:
+    """One track under interacting multiple models, with an explicit transition matrix."""
+    count, estimates = len(settings), []
+    members = [rows[0] | start(rows[0], own) for own in settings.values()]
+    weights = np.full(count, 1 / count)
+    for row in rows:
+        if estimates:
+            redraw = 1 - math.exp(-abs(row["ts_us"] - members[0]["ts_us"]) / 1e6 / dwell_seconds)
+            flows = ((1 - redraw) * np.eye(count) + redraw / count) * weights
+            members = [
+                row | step(_blend(members, flow / flow.sum()), row, own, proper_angles=True)
+                for flow, own in zip(flows, settings.values())
+            ]
+            weights = flows.sum(axis=1) * [math.exp(-(m["nis"] + m["log_det_s"]) / 2) for m in members]
+            weights /= weights.sum()
+        blend = named(_blend(members, weights)["x"])
+        likeliest = dict(config_id=list(settings)[weights.argmax()], config_weight=weights.max())
+        estimates.append(row | blend | likeliest | dict(yaw=wrap(blend["yaw"])))
+    return estimates
+
+
+def _blend(members: list[dict], weights) -> dict:
+    x = sum(weight * member["x"] for weight, member in zip(weights, members))
+    cov = sum(w * (m["cov"] + np.outer(m["x"] - x, m["x"] - x)) for w, m in zip(weights, members))
+    return dict(x=x, cov=cov, ts_us=members[0]["ts_us"])
+
+
 def run_reordered(rows: list[dict]) -> list[dict]:
     """One track in time order, without the readings over half a second behind its clock."""
     clocks = accumulate((row["ts_us"] for row in rows), max)

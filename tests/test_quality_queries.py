@@ -83,23 +83,28 @@ def test_convergence_by_step_and_first_sensor(result_of, filtered):
     assert_same(result_of(quality.convergence_curve), expected, "first_sensor step_no")
 
 
-def test_each_sensor_is_also_filtered_alone(result_of, tables, filtered):
-    runs = {"both": filtered} | {
-        name: brute_force.run_all(row for row in tables["readings"] if row["sensor_type"] == tag)
-        for name, tag in [("lidar", "L"), ("radar", "R")]
-    }
-    expected = [
-        dict(
-            track_id=track_id,
-            sensors=sensors,
-            n_estimates=len(rows),
-            n_scored=len(scored(rows)),
-            position_rmse=rms(map(position_error, rows)),
-        )
-        for sensors, tracks in runs.items()
-        for track_id, rows in tracks.items()
-    ]
-    assert_same(result_of(quality.fusion_gain), expected, "track_id sensors")
+def test_each_sensor_is_also_filtered_alone(result_of, tables):
+    expected, chaotic = [], set()
+    for sensors, tags in dict(both=("L", "R"), lidar=("L",), radar=("R",)).items():
+        tracks = brute_force.valid_tracks(r for r in tables["readings"] if r["sensor_type"] in tags)
+        for track_id, readings in tracks.items():
+            rows = brute_force.run(readings)
+            rmse = rms(map(position_error, rows))
+            counts = dict(n_estimates=len(rows), n_scored=len(scored(rows)))
+            expected.append(dict(counts, track_id=track_id, sensors=sensors, position_rmse=rmse))
+            # Sparse readings can make the filter chaotic: the input's last bit decides the result.
+            if sensors != "both" and rmse:
+                nudged = brute_force.run([r | dict(z=np.nextafter(r["z"], 0)) for r in readings])
+                if abs(rms(map(position_error, nudged)) - rmse) > 1e-6:
+                    chaotic.add((track_id, sensors))
+
+    def repeatable(rows):
+        return [row for row in rows if (row["track_id"], row["sensors"]) not in chaotic]
+
+    result = result_of(quality.fusion_gain)
+    assert len(chaotic) <= 0.01 * len(expected)
+    assert_same(result, expected, "track_id sensors", columns=["n_estimates", "n_scored"])
+    assert_same(repeatable(result), repeatable(expected), "track_id sensors")
 
 
 def test_nis_by_station_and_for_the_fleet(result_of, filtered, station_of):

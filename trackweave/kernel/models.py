@@ -18,8 +18,8 @@ RESIDUAL, NIS, LOG_DET_S, GATED, MEMORY_SLOTS = slice(31, 34), 34, 35, 36, 37
 _VEL, _YAW = 2, 3
 
 # Slots of a reading.
-DT, RADAR, Z, STEP = 0, 1, slice(2, 5), 5
-PROCESS_STD, VARIANCE, INIT_VAR, READING_SLOTS = slice(6, 8), slice(8, 11), 11, 12
+DT, RADAR, Z = 0, 1, slice(2, 5)
+PROCESS_STD, VARIANCE, INIT_VAR, READING_SLOTS = slice(5, 7), slice(7, 10), 10, 11
 
 # The signs that the carried slots take when speed is negated.
 _SPEED_SIGN = np.where(np.arange(5) == _VEL, -1.0, 1.0)
@@ -83,19 +83,25 @@ class Gated(Standard):
     """Keep the prediction in place of a reading whose NIS exceeds ``limit``.
 
     A track's first ``grace`` readings are never refused, and neither is the second surprise in a
-    row: by then the filter is more likely to be wrong than the sensor. The mode slot remembers
-    whether the last reading was a surprise.
+    row: by then the filter is more likely to be wrong than the sensor. The mode slot counts the
+    coming readings that can't be refused.
     """
 
     limit: float = 30.0
     grace: int = 10
 
+    def start(self, readings: np.ndarray) -> np.ndarray:
+        memory = super().start(readings)
+        memory[..., MODE] = self.grace - 1
+        return memory
+
     def _step(self, before: np.ndarray, reading: np.ndarray) -> np.ndarray:
         prior = self._forecast(before, reading)
         after = self._correct(prior, reading)
-        after[MODE] = surprising = after[NIS] > self.limit
+        surprising = after[NIS] > self.limit
+        after[MODE] = np.maximum(before[MODE] - 1, surprising)
         if surprising.any():
-            after[GATED] = refused = surprising & (before[MODE] == 0) & (reading[STEP] >= self.grace)
+            after[GATED] = refused = surprising & (before[MODE] <= 0)
             root = unscented.cholesky(prior.cov[unscented.STATE, unscented.STATE, refused])
             after[MEAN, refused] = prior.mean[unscented.STATE, refused]
             after[ROOT, refused] = root.reshape(25, -1)

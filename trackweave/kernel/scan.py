@@ -18,14 +18,17 @@ from trackweave.kernel import models
 from trackweave.kernel.arrays import Groups
 from trackweave.kernel.models import CARRIED, DT, MEAN, MEMORY_SLOTS
 
-SEAM_TOLERANCE = 1e-9
+SEAM_TOLERANCE = 1e-10
 
 # As many filters as this advance together; more would overflow the processor's cache.
 LANES = 512
 
 # A guess is warmed up over this much sensor time, and over no fewer rows than this.
-_WARM_UP_SECONDS = 30.0
-_WARM_UP_ROWS = 200
+_WARM_UP_SECONDS = 40.0
+_WARM_UP_ROWS = 300
+
+# A track shorter than this many warm-ups is not worth cutting.
+_MIN_STRETCHES = 5
 
 _HOPEFUL_ATTEMPTS = 3
 
@@ -36,9 +39,10 @@ def scan(model, readings: np.ndarray, tracks: Groups, openings: np.ndarray) -> n
     memory[tracks.firsts] = openings
 
     # A stretch starts from the memory at its anchor row and fills the rows after it.
-    warm_up = _warm_up_rows(readings, tracks)
+    warm_up = warm_up_rows(readings, tracks)
     lanes = max(LANES // readings.shape[1], 1)
-    counts = np.where(tracks.sizes < 3 * warm_up, 1, np.minimum(tracks.sizes // warm_up, lanes))
+    room = tracks.sizes // warm_up
+    counts = np.where(room < _MIN_STRETCHES, 1, np.minimum(room, lanes))
     stretches = Groups.sized(counts)
     track = stretches.of_row
     anchors = tracks.firsts[track] + stretches.position * tracks.sizes[track] // counts[track]
@@ -86,7 +90,8 @@ def is_spent(memory: np.ndarray) -> np.ndarray:
     return ~np.isfinite(memory[..., :CARRIED]).all(axis=-1)
 
 
-def _warm_up_rows(readings: np.ndarray, tracks: Groups) -> np.ndarray:
+def warm_up_rows(readings: np.ndarray, tracks: Groups) -> np.ndarray:
+    """For each track, the number of rows after which a filter should have forgotten its start."""
     steps = np.where(tracks.opens, 0.0, np.clip(readings[:, 0, DT], -2.0, 2.0))
     seconds = np.maximum(np.add.reduceat(steps, tracks.firsts), _WARM_UP_SECONDS)
     return np.maximum(tracks.sizes * _WARM_UP_SECONDS // seconds, _WARM_UP_ROWS).astype(np.int64)

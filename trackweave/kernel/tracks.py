@@ -40,7 +40,6 @@ _SLOTS = {
     "nis": models.NIS,
     "log_det_s": models.LOG_DET_S,
     "weight": models.MODE,
-    "x": models.MEAN,
 }
 
 
@@ -70,8 +69,6 @@ class TrackFilter:
         """The Spark type of an output column."""
         if name == "step":
             return "bigint"
-        if name in ("x", "cov"):
-            return "array<double>"
         if name not in (*_SLOTS, *COVARIANCE, "gated"):
             raise ValueError(f"the tracker has no output named {name!r}")
         scalar = "boolean" if name == "gated" else "double"
@@ -91,7 +88,6 @@ class TrackFilter:
             if is_state.any():
                 openings[is_state[tracks.firsts]] = self._stored_memory(rows.filter(is_state))
                 step = step + (values(rows["n_readings"], null=1) - 1)[tracks.first_of_row]
-            readings[..., models.STEP] = step[:, None]
             memory = scan(self.model, readings, tracks, openings)
         return Filtered(self, rows, tracks, is_state, step, readings, memory)
 
@@ -145,7 +141,7 @@ class Filtered:
 
     def estimates(self, columns: Sequence[str], outputs: Sequence[str]) -> pa.Table:
         """The given input columns and outputs of every reading that was applied."""
-        computed = {name: self._output(name) for name in outputs}
+        computed = {name: self.output(name) for name in outputs}
         return with_columns(self.rows.select(columns), **computed).filter(
             self.sound & ~self.is_state
         )
@@ -179,11 +175,10 @@ class Filtered:
             logging.getLogger("trackweave").warning("the filter broke down at %s", where)
         return self
 
-    def _output(self, name: str) -> np.ndarray:
+    def output(self, name: str) -> np.ndarray:
+        """One output for every row; NaN where there is none."""
         if name == "step":
             return self.step
-        if name == "cov":
-            return models.covariance(self.memory)
         if name in COVARIANCE:
             i, j = COVARIANCE[name]
             root = self.memory[..., models.ROOT].reshape(*self.memory.shape[:2], 5, 5)
@@ -204,7 +199,7 @@ def setting_columns(configs: Sequence[FilterConfig]) -> dict[str, str]:
 
 
 def reading_slots(rows: pa.Table | pa.RecordBatch, configs: Sequence[FilterConfig]) -> np.ndarray:
-    """Readings and their noise settings in the layout that models take; dt and step are zero."""
+    """Readings and their noise settings in the layout that models take; dt is left at zero."""
     columns = setting_columns(configs)
     radar = values(pc.equal(rows["sensor_type"], "R"), null=False)
     slots = np.zeros((models.READING_SLOTS, len(configs), rows.num_rows))

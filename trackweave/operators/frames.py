@@ -69,7 +69,7 @@ def map_groups(
     """Apply ``function`` to Arrow tables that each hold many whole groups.
 
     ``arranged`` must be partitioned and sorted by ``keys``, with groups of bounded size. Unlike
-    ``applyInArrow``, this lets the function vectorise across groups.
+    ``applyInArrow``, this lets the function vectorise across groups. Null arrays arrive empty.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +78,10 @@ def map_groups(
                 result = function(chunk)
             yield from result.to_batches(_OUTPUT_BATCH_ROWS)
 
-    return arranged.mapInArrow(apply, schema)
+    # Converting a run of null arrays to Arrow takes Spark quadratic time; empty ones are cheap.
+    arrays = [name for name, kind in arranged.dtypes if kind.startswith("array")]
+    filled = derive(arranged, **{name: f"coalesce(`{name}`, array())" for name in arrays})
+    return filled.mapInArrow(apply, schema)
 
 
 def _whole_groups(

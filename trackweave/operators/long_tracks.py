@@ -1,18 +1,20 @@
-"""Spread the tracks that are too long for one task over the cluster.
+"""Filter the tracks that are too long for one task, in parallel and yet exactly.
 
-A long track is cut into *pieces* of consecutive rows. To filter the pieces independently, each
-needs the state that its predecessor ends in. Those states are first guessed from the tail of each
-piece, which works because a filter forgets, and then checked by running the pieces from them.
-Pieces run again until every seam agrees, so the estimates are those of the sequential filter.
+A long track is spread over tasks in ranges of consecutive rows, and each range is filtered from a
+cold start. A filter forgets, so only the first rows of a range, its *head*, come out wrong. The
+heads then run again from the state that the range before them ended in. Every seam between two
+pieces is checked, and a piece that started from a wrong state runs again until all agree.
+
+The last piece of a track is not settled here. It is handed back, opened by its true state, to be
+filtered like any short track; that is what yields final states and reports breakdowns.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,161 +22,186 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackweave.kernel import models, scan
-from trackweave.kernel.arrays import Groups, matrix, values, with_columns
+from trackweave.kernel.arrays import Groups, matrix, stack, values, with_columns
 from trackweave.kernel.tracks import STATE_FIELDS, TrackFilter, state_columns
-from trackweave.operators.frames import derive, expressions, join_on_keys, map_groups, schema_of
-from trackweave.sources.scratch import materialize
+from trackweave.operators.frames import derive, join_on_keys, map_groups, schema_of
+from trackweave.operators.skew import PIECE, HotKeys
+from trackweave.sources.scratch import materialize, store
 
-PIECE = "_piece"
+# A range makes three pieces: its head, its body, and its last row, which is cheap to hand back.
+_PIECES_PER_RANGE = 3
 
-_MAX_BROADCAST_KEYS = 100_000
-_TAIL_ROWS = 4096
+# What is kept of a piece's run: the memories that it went from and to, its last time, its length.
+_RUN_FIELDS = {"start": "array<double>", "end": "array<double>", "end_us": "bigint", "size": "bigint"}
 
-# What is kept of a piece's run: the memory and time that it ends with, and its length.
-_RUN_FIELDS = {"end": "array<double>", "end_us": "bigint", "size": "bigint"}
+# What linking adds: the state that opens the piece, and what is to be done with the piece.
+_LINK_FIELDS = {
+    "ts_us": "bigint",
+    **STATE_FIELDS,
+    "half_turns": "array<double>",
+    "redo": "boolean",
+    "pieces_left": "bigint",
+}
 
-# What linking adds: the state that opens the piece, as a memory and as a state row.
-_LINK_FIELDS = {"start": "array<double>", "ts_us": "bigint", **STATE_FIELDS, "redo": "boolean"}
+# The outputs that change sign when the same motion is written with its speed negated.
+_ODD_OUTPUTS = ("vel", "c02", "c12", "c23", "c24")
 
 
-@dataclass(frozen=True)
 class LongTracks:
-    """The keys that have more than ``piece_rows`` rows."""
-
-    keys: tuple[str, ...]
-    found: DataFrame
-    n_rows: int
-    piece_rows: int
-
-    def excluded_from(self, rows: DataFrame) -> DataFrame:
-        return join_on_keys(rows, self.found, self.keys, "anti")
-
-    def taken_from(self, rows: DataFrame) -> DataFrame:
-        return join_on_keys(rows, self.found, self.keys, "semi")
-
-    def cut(self, their_rows: DataFrame, order: Sequence[str]) -> Pieces:
-        """Cut the long tracks' rows into even pieces, however the order's values are spread."""
-        needed = math.ceil(self.n_rows / self.piece_rows)
-        cores = their_rows.sparkSession.sparkContext.defaultParallelism
-        count = max(needed, min(cores, 8 * needed))
-        ranged = their_rows.repartitionByRange(count, *self.keys, *order)
-        # Range bounds come from a sample, so the numbering is stored rather than recomputed.
-        numbered = materialize(ranged.withColumn(PIECE, F.spark_partition_id()))
-        return Pieces(numbered, self.keys, tuple(order), count)
-
-
-@dataclass(frozen=True)
-class Pieces:
-    """Rows of long tracks, with a ``PIECE`` number that rises along each track."""
-
-    rows: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    count: int
-
-    @property
-    def piece_keys(self) -> tuple[str, ...]:
-        return (*self.keys, PIECE)
-
-    def arranged(self) -> DataFrame:
-        """The rows in order, with a partition for each piece number."""
-        spread = self.rows.repartitionById(self.count, PIECE)
-        return spread.sortWithinPartitions(*self.piece_keys, *self.order)
-
-    def opened_by(self, states: DataFrame) -> Pieces:
-        """The pieces with the given state rows in front."""
-        states = derive(states.select(*self.piece_keys, "ts_us", *STATE_FIELDS), is_reading="false")
-        return replace(self, rows=self.rows.unionByName(states, allowMissingColumns=True))
-
-
-def find_long_tracks(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> LongTracks | None:
-    """Count rows by key, which reads no other column, to see whether any track needs cutting."""
-    long = rows.groupBy(*keys).agg(*expressions(_rows="count(*)")).where(f"_rows > {piece_rows}")
-    if long.isEmpty():
-        return None
-    long = materialize(long)
-    n_tracks, n_rows = long.selectExpr("count(*)", "sum(_rows)").first()
-    found = long.select(*keys)
-    if n_tracks <= _MAX_BROADCAST_KEYS:
-        found = F.broadcast(found)
-    return LongTracks(tuple(keys), found, n_rows, piece_rows)
-
-
-def uncut(rows: DataFrame) -> DataFrame:
-    """Mark rows as belonging to tracks that stay in one piece."""
-    return derive(rows, **{PIECE: "-1"})
-
-
-def with_opening_states(pieces: Pieces, track_filter: TrackFilter) -> Pieces:
-    """Open every piece but a track's first with the state that the piece before it ends in."""
-    run_schema = schema_of(pieces.rows, pieces.piece_keys, _RUN_FIELDS)
-    link_schema = schema_of(pieces.rows, pieces.piece_keys, _RUN_FIELDS | _LINK_FIELDS)
-
-    def run(chosen: Pieces, tails_only: bool = False) -> DataFrame:
-        function = partial(_run_pieces, track_filter, tails_only)
-        return map_groups(chosen.arranged(), pieces.piece_keys, function, run_schema)
-
-    def link(runs: DataFrame, attempt: int) -> DataFrame:
-        by_track = runs.groupBy(*pieces.keys)
-        members = len(track_filter.configs)
-        return materialize(
-            by_track.applyInArrow(lambda track: _link_runs(track, members, attempt), link_schema)
+    """Long tracks whose pieces have been filtered until all seams agree. Building one runs jobs."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        hot: HotKeys,
+        order: Sequence[str],
+        track_filter: TrackFilter,
+        outputs: Sequence[str] = (),
+    ) -> None:
+        self.hot, self.order, self.outputs = hot, order, outputs
+        self.piece_keys = (*hot.keys, PIECE)
+        self._filter = replace(track_filter, keys=self.piece_keys)
+        self._columns = rows.columns
+
+        self._passes = [self._run(hot.cut(rows, order), attempt=0)]
+        self._links = self._link(self._passes[0].where("end IS NOT NULL"), attempt=0)
+        for attempt in itertools.count(1):
+            stale = self._links.where("redo")
+            if stale.isEmpty():
+                break
+            self._passes.append(self._run(self.arranged(self._opened(stale)), attempt))
+            reruns = join_on_keys(
+                self._passes[-1].where("end IS NOT NULL").drop("start"),
+                stale.select(*self.piece_keys, "start"),
+                self.piece_keys,
+                "inner",
+            )
+            runs = reruns.unionByName(self._links.where("NOT redo"), allowMissingColumns=True)
+            self._links = self._link(runs, attempt)
+
+    def estimates(self, columns: Sequence[str]) -> DataFrame:
+        """The given input columns and the outputs of every reading before its track's last piece."""
+        current = [*self.piece_keys, "attempt"]
+        fixes = self._links.where("pieces_left > 0").selectExpr(
+            *current, "half_turns", "n_readings AS _earlier"
+        )
+        rows = reduce(DataFrame.union, self._passes).where("is_reading")
+        fixed = derive(
+            join_on_keys(rows, self.hot.shared(fixes), current, "inner"),
+            **{name: self._true_value(name) for name in self.outputs},
+        )
+        return fixed.select(*columns, *self.outputs)
+
+    def last_pieces(self) -> DataFrame:
+        """Each track's last piece, or the one that it breaks down in, as a track that resumes."""
+        return self._opened(self._links.where("pieces_left = 0")).drop(PIECE)
+
+    def all_pieces(self) -> DataFrame:
+        """Every piece, opened by the state that the piece before it ends in."""
+        return self._opened(self._links)
+
+    def arranged(self, pieces: DataFrame) -> DataFrame:
+        """Rows of pieces in order, with a partition for each range."""
+        ranges = pieces.repartitionById(self.hot.n_tasks, F.expr(f"int({PIECE} div {_PIECES_PER_RANGE})"))
+        return ranges.sortWithinPartitions(*self.piece_keys, *self.order)
+
+    def _opened(self, links: DataFrame) -> DataFrame:
+        rows = self._passes[0].where("is_reading IS NOT NULL").select(*self._columns, PIECE)
+        chosen = self.hot.shared(links.select(*self.piece_keys))
+        states = links.where("ts_us IS NOT NULL").select(*self.piece_keys, "ts_us", *STATE_FIELDS)
+        return join_on_keys(rows, chosen, self.piece_keys, "semi").unionByName(
+            derive(states, is_reading="false"), allowMissingColumns=True
         )
 
-    links = link(run(pieces, tails_only=True), attempt=0)
-    for attempt in itertools.count(1):
-        stale = links.where("redo")
-        if stale.isEmpty():
-            return pieces.opened_by(links.where("ts_us IS NOT NULL"))
-        rows = join_on_keys(pieces.rows, stale, pieces.piece_keys, "semi")
-        reruns = run(replace(pieces, rows=rows).opened_by(stale.where("ts_us IS NOT NULL")))
-        starts = stale.select(*pieces.piece_keys, "start")
-        reruns = join_on_keys(reruns, starts, pieces.piece_keys, "inner")
-        links = link(reruns.union(links.where("NOT redo").select(reruns.columns)), attempt)
-
-
-def _run_pieces(track_filter: TrackFilter, tails_only: bool, rows: pa.Table) -> pa.Table:
-    pieces = Groups.by(rows, track_filter.keys)
-    sizes = pieces.sizes.copy()
-    if "n_readings" in rows.column_names:
-        # A stored state, which has a seq, stands for its readings; a handed-on state for none.
-        opening = rows.take(pieces.firsts)
-        sizes += values(opening["n_readings"], null=1) * values(opening["seq"].is_valid()) - 1
-    if tails_only:
-        rows = rows.filter(pieces.sizes[pieces.of_row] - pieces.position <= _TAIL_ROWS)
+    def _run(self, arranged: DataFrame, attempt: int) -> DataFrame:
+        """Filter pieces, giving their rows with the outputs and a summary row for each piece."""
+        added = {name: self._filter.output_type(name) for name in self.outputs} | _RUN_FIELDS
+        columns = [*self._columns, PIECE]
+        run = partial(_run_pieces, self._filter, columns, self.outputs, attempt == 0)
+        ran = map_groups(arranged, self.piece_keys, run, schema_of(arranged, columns, added))
+        return derive(store(ran), attempt=str(attempt))
+
+    def _link(self, runs: DataFrame, attempt: int) -> DataFrame:
+        runs, members = runs.select(*self.piece_keys, "attempt", *_RUN_FIELDS), len(self._filter.configs)
+        links = runs.groupBy(*self.hot.keys).applyInArrow(
+            lambda track: _link_runs(track, members, attempt),
+            schema_of(runs, runs.columns, _LINK_FIELDS),
+        )
+        return materialize(links)
+
+    def _true_value(self, output: str) -> str:
+        """An output as the whole track gives it, from the output of a piece that ran by itself."""
+        if output == "step":
+            return "step + _earlier"
+        side_by_side = self._filter.side_by_side
+        value, turns = ("value", "turns") if side_by_side else (output, "half_turns[0]")
+        if output == "yaw":
+            value = f"{value} + pi() * {turns}"
+        elif output in _ODD_OUTPUTS:
+            value = f"if({turns} % 2 = 0, {value}, -{value})"
+        if side_by_side:
+            return f"zip_with({output}, half_turns, (value, turns) -> nvl2(turns, {value}, NULL))"
+        return value
+
+
+def _run_pieces(
+    track_filter: TrackFilter,
+    columns: Sequence[str],
+    outputs: Sequence[str],
+    are_ranges: bool,
+    rows: pa.Table,
+) -> pa.Table:
     filtered = track_filter.run(rows)
-    lasts = filtered.tracks.lasts
-    closing = filtered.rows.take(lasts)
-    return with_columns(
+    rows, memory, pieces = filtered.rows, filtered.memory, filtered.tracks
+    if are_ranges:
+        kind = (pieces.position >= scan.warm_up_rows(filtered.readings, pieces)[pieces.of_row]) * 1
+        kind[pieces.lasts] *= 2
+        numbers = values(rows[PIECE]) * _PIECES_PER_RANGE + kind.astype(np.int32)
+        rows = with_columns(rows, **{PIECE: numbers})
+        pieces = Groups.by(rows, track_filter.keys)
+
+    # Steps count from each piece's first reading. A stored state, which has a seq, belongs to its
+    # piece and stands for the readings behind it; a state that was handed on does not.
+    follows_on = ~filtered.tracks.opens[pieces.firsts]
+    is_handed_on = values(rows["seq"].is_null())[pieces.firsts]
+    earlier = np.where(follows_on | is_handed_on, filtered.step[pieces.firsts] + is_handed_on, 0)
+    local = replace(filtered, step=filtered.step - earlier[pieces.of_row])
+
+    closing = rows.take(pieces.lasts)
+    summaries = with_columns(
         closing.select(track_filter.keys),
-        end=filtered.memory[lasts],
+        start=np.where(follows_on[:, None, None], memory[pieces.firsts - 1], np.nan),
+        end=memory[pieces.lasts],
         end_us=closing["ts_us"],
-        size=sizes,
+        size=local.step[pieces.lasts] + 1,
     )
+    results = with_columns(rows.select(columns), **{name: local.output(name) for name in outputs})
+    return stack(results, summaries)
 
 
 def _link_runs(runs: pa.Table, members: int, attempt: int) -> pa.Table:
-    """Give each piece of one track its opening state, and say whether it must run again."""
-    runs = runs.sort_by(PIECE)
-    shape = (len(runs), members, models.MEMORY_SLOTS)
-    end = matrix(runs["end"], shape[1:])
-    start = matrix(runs["start"], shape[1:]) if attempt else np.full(shape, np.nan)
+    """Check the seams between one track's pieces, and give each piece its opening state."""
+    runs, place = runs.sort_by(PIECE), np.arange(len(runs))
+    start, end = (matrix(runs[name], [members, models.MEMORY_SLOTS]) for name in ("start", "end"))
     half_turns, stale = scan.check_seams(start, np.concatenate([start[:1], end[:-1]]))
-    stale[0] = attempt == 0
+    half_turns = np.cumsum(half_turns, axis=0)
+    end = models.turned(end, half_turns)
 
     # A breakdown ends the track, but only counts once the pieces that lead to it are settled.
-    settled = ~np.logical_or.accumulate(stale)
-    end = models.turned(end, np.cumsum(half_turns, axis=0))
-    spent = scan.is_spent(end) & settled[:, None]
-    end[np.cumsum(spent, axis=0) > spent] = np.nan
+    spent = scan.is_spent(end) & ~np.logical_or.accumulate(stale)[:, None]
+    is_over = np.cumsum(spent, axis=0) > spent
+    end[is_over] = np.nan
+    last = place[np.isnan(end[..., 0]).all(axis=1)].min(initial=len(runs) - 1)
 
     handed_on, redo = np.roll(end, 1, axis=0), scan.worth_redoing(stale, attempt)
     return with_columns(
         runs,
         start=np.where(redo[:, None, None], handed_on, start),
-        ts_us=pa.array(np.roll(values(runs["end_us"]), 1), mask=np.arange(len(runs)) == 0),
+        ts_us=pa.array(np.roll(values(runs["end_us"]), 1), mask=place == 0),
         **state_columns(handed_on),
-        n_readings=np.roll(np.cumsum(values(runs["size"])), 1),
+        n_readings=np.cumsum(values(runs["size"])) - values(runs["size"]),
         broken_seq=pa.nulls(len(runs), pa.int64()),
+        half_turns=np.where(is_over, np.nan, half_turns),
         redo=redo,
+        pieces_left=last - place,
     )

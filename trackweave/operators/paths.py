@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -13,8 +14,8 @@ from trackweave.functions.geometry import moved, norm
 from trackweave.functions.numbers import double, floor_div, named, seconds_between
 from trackweave.kernel.arrays import Groups, values, with_columns
 from trackweave.operators.frames import derive, expressions, map_groups, schema_of
-from trackweave.operators.long_tracks import PIECE, find_long_tracks, uncut
 from trackweave.operators.ordered import TIME_BLOCK, find_runs, with_neighbours
+from trackweave.operators.skew import PIECE, find_hot_keys
 from trackweave.operators.stations import at_known_station
 from trackweave.schemas import TRACK_KEY
 from trackweave.sources.scratch import materialize
@@ -130,24 +131,22 @@ def simplify_tracks(
     A track of more than ``task_rows`` points is thinned in pieces, each of which keeps its ends.
     """
     points = materialize(estimates.select("track_id", "seq", "ts_us", "px", "py"))
-    thin = partial(_thin, points.columns, tolerance_m)
     schema = schema_of(points, points.columns, {"kept": "boolean"})
 
-    def thin_whole(rows: DataFrame) -> DataFrame:
-        arranged = rows.repartition("track_id").sortWithinPartitions("track_id", *_PATH_ORDER)
-        return map_groups(uncut(arranged), TRACK_KEY, thin, schema)
+    def thinned(arranged: DataFrame, *keys: str) -> DataFrame:
+        return map_groups(arranged, keys, partial(_thin, keys, points.columns, tolerance_m), schema)
 
-    long = find_long_tracks(points, TRACK_KEY, task_rows)
-    if long is None:
-        return thin_whole(points)
-    pieces = long.cut(long.taken_from(points), _PATH_ORDER)
-    thinned_pieces = map_groups(pieces.arranged(), pieces.piece_keys, thin, schema)
-    return thinned_pieces.union(thin_whole(long.excluded_from(points)))
+    hot = find_hot_keys(points, TRACK_KEY, task_rows)
+    short = (hot.excluded_from(points) if hot else points).repartition("track_id")
+    marked = thinned(short.sortWithinPartitions("track_id", *_PATH_ORDER), "track_id")
+    if hot is None:
+        return marked
+    return thinned(hot.cut(hot.taken_from(points), _PATH_ORDER), "track_id", PIECE).union(marked)
 
 
-def _thin(columns: list[str], tolerance_m: float, rows: pa.Table) -> pa.Table:
+def _thin(keys: Sequence[str], columns: Sequence[str], tolerance_m: float, rows: pa.Table) -> pa.Table:
     """Douglas-Peucker, splitting all open segments of all paths at once."""
-    paths = Groups.by(rows, ["track_id", PIECE])
+    paths = Groups.by(rows, keys)
     points = values(rows["px"]) + 1j * values(rows["py"])
     kept = paths.opens.copy()
     kept[paths.lasts] = True

@@ -8,7 +8,6 @@ reduces to a single function that links it to the piece before.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -20,9 +19,11 @@ from trackweave.kernel.arrays import matrix, with_columns
 from trackweave.kernel.scan import LANES
 from trackweave.kernel.tracks import Filtered
 from trackweave.operators.frames import join_on_keys, schema_of
-from trackweave.operators.long_tracks import PIECE, Pieces
+from trackweave.operators.long_tracks import LongTracks
+from trackweave.operators.skew import PIECE
 from trackweave.operators.tracking import Tracker
 from trackweave.schemas import STATE
+from trackweave.sources.scratch import materialize
 
 
 def smooth_tracks(
@@ -35,24 +36,26 @@ def smooth_tracks(
 
     With ``keep_broken``, the readings from a track's breakdown on stay, with a null state.
     """
-    workload = tracker.workload(readings, carry)
-    if workload.pieces is not None:
-        workload = workload._replace(pieces=_with_last_corrections(workload.pieces, tracker))
+    short, long = tracker.workload(readings, carry)
     columns = [*tracker.keys, "seq", "ts_us", *carry]
-    schema = schema_of(workload.whole, columns, dict.fromkeys(STATE, "double"))
-    return tracker.map_filtered(workload, partial(_smoothed, columns, keep_broken), schema)
-
-
-def _with_last_corrections(pieces: Pieces, tracker: Tracker) -> Pieces:
-    """Add the correction that later pieces make to each piece's last row."""
-    keys, array = pieces.piece_keys, "array<double>"
-    links = tracker.map_arranged(
-        pieces.arranged(), _piece_links, schema_of(pieces.rows, keys, {"shift": array, "gain": array})
-    )
-    corrections = links.groupBy(*pieces.keys).applyInArrow(
-        _resolve_links, schema_of(pieces.rows, keys, {"last_correction": array})
+    emit = partial(_smoothed, columns, keep_broken)
+    schema = schema_of(short, columns, dict.fromkeys(STATE, "double"))
+    smoothed = tracker.map_filtered(short, emit, schema)
+    if long is None:
+        return smoothed
+    pieces = long.arranged(_with_last_corrections(long, tracker))
+    return tracker.map_arranged(pieces, emit, schema, PIECE).union(smoothed)
+
+
+def _with_last_corrections(long: LongTracks, tracker: Tracker) -> DataFrame:
+    """All pieces, with the correction that later pieces make to each one's last row."""
+    pieces, keys, array = long.all_pieces(), long.piece_keys, "array<double>"
+    link_schema = schema_of(pieces, keys, {"shift": array, "gain": array})
+    links = tracker.map_arranged(long.arranged(pieces), _piece_links, link_schema, PIECE)
+    corrections = links.groupBy(*long.hot.keys).applyInArrow(
+        _resolve_links, schema_of(pieces, keys, {"last_correction": array})
     )
-    return replace(pieces, rows=join_on_keys(pieces.rows, corrections, keys, "inner"))
+    return join_on_keys(pieces, long.hot.shared(materialize(corrections)), keys, "inner")
 
 
 def _smoothed(columns: list[str], keep_broken: bool, filtered: Filtered) -> pa.Table:

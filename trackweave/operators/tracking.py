@@ -15,20 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trackweave.config import DEFAULT_CONFIG, FilterConfig
-from trackweave.functions.numbers import double, listed
+from trackweave.functions.numbers import double
 from trackweave.kernel.arrays import stack
 from trackweave.kernel.models import Standard
 from trackweave.kernel.tracks import STATE_FIELDS, Filtered, TrackFilter, setting_columns
 from trackweave.operators.frames import derive, join_on_keys, map_groups, schema_of
-from trackweave.operators.long_tracks import (
-    PIECE,
-    Pieces,
-    find_long_tracks,
-    uncut,
-    with_opening_states,
-)
-from trackweave.operators.ordered import over
+from trackweave.operators.long_tracks import LongTracks
 from trackweave.operators.readings import valid_readings
+from trackweave.operators.skew import find_hot_keys
 from trackweave.schemas import ARRIVAL_ORDER, MEASURED, STATE, TRACK_KEY
 from trackweave.sources.scratch import materialize
 
@@ -37,10 +31,19 @@ _TASK_ROWS = 500_000
 
 
 class Workload(NamedTuple):
-    """Filter input: the tracks that fit in a task, and pieces of the others if there are any."""
+    """Filter input: the tracks that fit in a task, and the long ones if there are any."""
 
-    whole: DataFrame
-    pieces: Pieces | None
+    short: DataFrame
+    long: LongTracks | None
+
+    @property
+    def remaining(self) -> DataFrame:
+        """The rows that are still to be filtered: short tracks, and the ends of long ones."""
+        return _union(self.short, self.long and self.long.last_pieces())
+
+    def completed(self, estimates: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The estimates of the remaining rows, together with all the others."""
+        return _union(estimates, self.long and self.long.estimates(columns))
 
 
 class Advance(NamedTuple):
@@ -88,17 +91,18 @@ class Tracker:
         """One row for each applied reading: keys, ``seq``, ``ts_us``, ``carry`` and ``outputs``.
 
         ``carry`` names input columns, or z0 to z2. The outputs to choose from are the state after
-        the reading (``px``, ``py``, ``vel``, ``yaw``, ``yaw_rate``, or the array ``x``), its
-        covariance (``c00`` to ``c44``, or the array ``cov``), the residual (``r0`` to ``r2``),
-        ``nis``, ``log_det_s``, ``gated``, ``weight``, and ``step``, which counts from 0.
+        the reading (``px``, ``py``, ``vel``, ``yaw``, ``yaw_rate``), its covariance (``c00`` to
+        ``c44``), the residual (``r0`` to ``r2``), ``nis``, ``log_det_s``, ``gated``, ``weight``,
+        and ``step``, which counts a track's readings from 0.
         """
-        workload = self.workload(readings, carry, states)
+        workload = self.workload(readings, carry, states, outputs)
         columns = [*self.keys, "seq", "ts_us", *carry]
-        return self.map_filtered(
-            workload,
+        estimates = self.map_filtered(
+            workload.remaining,
             lambda filtered: filtered.estimates(columns, outputs),
-            schema_of(workload.whole, columns, self.output_types(outputs)),
+            schema_of(workload.short, columns, self.output_types(outputs)),
         )
+        return workload.completed(estimates, columns)
 
     def final_states(self, readings: DataFrame, states: DataFrame | None = None) -> DataFrame:
         """Each track's state after its last reading, fit to resume from.
@@ -106,88 +110,74 @@ class Tracker:
         ``n_readings`` counts the readings applied so far. ``broken_seq`` is null unless the track
         broke down; its state is then the last sound one.
         """
-        workload = self.workload(readings, states=states)
-        columns = [*self.group_keys, PIECE, "seq", "ts_us"]
-        ends = self.map_filtered(
-            workload,
-            lambda filtered: filtered.states(columns),
-            schema_of(workload.whole, columns, STATE_FIELDS),
-        )
-        return self._track_ends(ends, workload)
+        rows, columns = self.workload(readings, states=states).remaining, [*self.keys, "seq", "ts_us"]
+        schema = schema_of(rows, columns, STATE_FIELDS)
+        return self.map_filtered(rows, lambda filtered: filtered.states(columns), schema)
 
     def advance(self, readings: DataFrame, states: DataFrame | None = None) -> Advance:
         """Both the estimates and the final states, from one pass over the readings."""
-        workload = self.workload(readings, states=states)
-        columns = [*self.group_keys, PIECE, "seq", "ts_us"]
+        workload = self.workload(readings, states=states, outputs=STATE)
+        columns = [*self.keys, "seq", "ts_us"]
         both = materialize(
             self.map_filtered(
-                workload,
+                workload.remaining,
                 lambda filtered: stack(filtered.estimates(columns, STATE), filtered.states(columns)),
-                schema_of(workload.whole, columns, self.output_types(STATE) | STATE_FIELDS),
+                schema_of(workload.short, columns, self.output_types(STATE) | STATE_FIELDS),
             )
         )
         return Advance(
-            both.where("x IS NULL").select(*self.keys, "seq", "ts_us", *STATE),
-            self._track_ends(both.where("x IS NOT NULL"), workload),
+            workload.completed(both.where("x IS NULL").select(*columns, *STATE), columns),
+            both.where("x IS NOT NULL").select(*columns, *STATE_FIELDS),
         )
 
     def breakdowns(self, readings: DataFrame) -> DataFrame:
         """The keys, ``seq`` and ``ts_us`` of each reading at which a track broke down."""
-        workload = self.workload(readings)
-        columns = [*self.keys, "seq", "ts_us"]
-        return self.map_filtered(
-            workload,
-            lambda filtered: filtered.breakdowns(columns),
-            schema_of(workload.whole, columns),
-        )
+        rows, columns = self.workload(readings).remaining, [*self.keys, "seq", "ts_us"]
+        schema = schema_of(rows, columns)
+        return self.map_filtered(rows, lambda filtered: filtered.breakdowns(columns), schema)
 
     def workload(
-        self, readings: DataFrame, carry: Sequence[str] = (), states: DataFrame | None = None
+        self,
+        readings: DataFrame,
+        carry: Sequence[str] = (),
+        states: DataFrame | None = None,
+        outputs: Sequence[str] = (),
     ) -> Workload:
-        """Divide the readings into groups of bounded size that can be filtered independently."""
+        """Set the long tracks apart and filter them, keeping ``outputs``. This runs jobs."""
         rows = self.filter_input(readings, carry)
         openings = None if states is None else self.state_input(states)
-        whole, keyed = uncut(_with_openings(rows, openings)), self._keyed(readings)
-        long = self.task_rows and find_long_tracks(keyed, self.group_keys, self._piece_rows)
-        if not long:
-            return Workload(whole, None)
+        hot = self.task_rows and find_hot_keys(self._keyed(readings), self.group_keys, self._limit)
+        if not hot:
+            return Workload(_union(rows, openings), None)
 
-        long_rows, long_openings = long.taken_from(rows).distinct(), None
+        # A track may be long only because of copies, and those combine before the shuffle.
+        long_rows = hot.taken_from(rows).distinct()
         if openings is not None:
-            long_openings = long.taken_from(openings)
-            long_rows = self._unseen(long_rows, long_openings)
-        pieces = long.cut(_with_openings(long_rows, long_openings), ["is_reading", *self.order])
-        opened = with_opening_states(pieces, self.track_filter(PIECE))
-        return Workload(long.excluded_from(whole), opened)
+            long_openings = hot.taken_from(openings)
+            long_rows = _union(self._unseen(long_rows, hot.shared(long_openings)), long_openings)
+        long = LongTracks(long_rows, hot, ["is_reading", *self.order], self.track_filter(), outputs)
+        return Workload(hot.excluded_from(_union(rows, openings)), long)
 
     def map_filtered(
-        self, workload: Workload, emit: Callable[[Filtered], pa.Table], schema: str
+        self, rows: DataFrame, emit: Callable[[Filtered], pa.Table], schema: str
     ) -> DataFrame:
-        """Filter a workload, and turn each chunk of filtered tracks into rows with ``emit``."""
-        keys = self.keys
-
-        def report_and_emit(filtered: Filtered) -> pa.Table:
-            return emit(filtered.report_breakdowns(keys))
-
-        whole = workload.whole.repartition(*self.group_keys).sortWithinPartitions(
+        """Filter tracks that fit in a task, and turn each chunk of them into rows with ``emit``."""
+        arranged = rows.repartition(*self.group_keys).sortWithinPartitions(
             *self.group_keys, "is_reading", *self.order
         )
-        result = self.map_arranged(whole, report_and_emit, schema)
-        if workload.pieces is None:
-            return result
-        return self.map_arranged(workload.pieces.arranged(), report_and_emit, schema).union(result)
+        return self.map_arranged(arranged, emit, schema)
 
     def map_arranged(
-        self, arranged: DataFrame, emit: Callable[[Filtered], pa.Table], schema: str
+        self, arranged: DataFrame, emit: Callable[[Filtered], pa.Table], schema: str, *more_keys: str
     ) -> DataFrame:
-        """As ``map_filtered``, for rows that are already partitioned and sorted."""
-        track_filter = self.track_filter(PIECE)
+        """As ``map_filtered``, for rows that are partitioned and sorted, perhaps by further keys."""
+        track_filter, keys = self.track_filter(*more_keys), self.keys
         return map_groups(
-            arranged,
+            arranged.drop("is_reading"),
             track_filter.keys,
-            lambda rows: emit(track_filter.run(rows)),
+            lambda rows: emit(track_filter.run(rows).report_breakdowns(keys)),
             schema,
-            chunk_rows=self._piece_rows // 3,
+            chunk_rows=self._limit // 3,
         )
 
     def filter_input(self, readings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -227,7 +217,8 @@ class Tracker:
         return self.track_filter().configs
 
     @property
-    def _piece_rows(self) -> int:
+    def _limit(self) -> int:
+        """The most rows of one track that a task takes."""
         return max((self.task_rows or _TASK_ROWS) // len(self._configs), 1)
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
@@ -241,12 +232,6 @@ class Tracker:
             .drop("_seen")
         )
 
-    def _track_ends(self, ends: DataFrame, workload: Workload) -> DataFrame:
-        if workload.pieces is not None:
-            last_first = over(listed(self.group_keys), f"broken_seq IS NULL, {PIECE} DESC")
-            ends = derive(ends, _rank=f"row_number() {last_first}").where("_rank = 1")
-        return ends.select(*self.keys, "seq", "ts_us", *STATE_FIELDS)
-
 
-def _with_openings(rows: DataFrame, openings: DataFrame | None) -> DataFrame:
-    return rows if openings is None else rows.unionByName(openings, allowMissingColumns=True)
+def _union(rows: DataFrame, more: DataFrame | None) -> DataFrame:
+    return rows if more is None else rows.unionByName(more, allowMissingColumns=True)

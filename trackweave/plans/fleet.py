@@ -9,6 +9,7 @@ from trackweave.functions.numbers import double
 from trackweave.jobs import upkeep
 from trackweave.operators import states
 from trackweave.operators.frames import derive
+from trackweave.plans.inputs import stored_states
 from trackweave.schemas import COVARIANCE, STATE, TRACK_KEY
 from trackweave.sources.scratch import work_folder
 from trackweave.sources.tables import read_table
@@ -115,11 +116,6 @@ def incremental_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread(VersionedTable(spark, f"{work}/states", TRACK_KEY).read(), "n_readings", "seq")
 
 
-def stored_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored states that are sound."""
-    return states.sound_states(read_table(spark, data_dir, "track_states"))
-
-
 def _spread(rows: DataFrame, *columns: str) -> DataFrame:
     flat = states.flatten_covariance(states.flatten_state(rows))
     return flat.select("track_id", *columns, "ts_us", *STATE, *COVARIANCE)

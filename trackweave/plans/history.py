@@ -8,12 +8,12 @@ from trackweave.functions.geometry import VELOCITY, wrap
 from trackweave.functions.numbers import named
 from trackweave.jobs import archive, upkeep
 from trackweave.kernel.models import Gated, Standard
-from trackweave.operators import calibration, smoothing, stations, variants
+from trackweave.operators import calibration, report, smoothing, stations, variants
 from trackweave.operators.frames import derive
 from trackweave.operators.tracking import Tracker
-from trackweave.plans.ingest import log_folder
+from trackweave.plans.inputs import log_folder
 from trackweave.schemas import STATE, TRACK_KEY
-from trackweave.sources.reports import read_track_csv
+from trackweave.sources import reports
 from trackweave.sources.scratch import materialize, work_folder
 from trackweave.sources.tables import read_table, read_tables
 from trackweave.sources.versioned import VersionedTable
@@ -28,7 +28,15 @@ def track_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export estimate, measured position and true position as CSV, and read that back."""
     work, readings = work_folder(spark, "report"), read_table(spark, data_dir, "readings")
     archive.export_report(readings, f"{work}/report", f"{work}/quarantine")
-    return read_track_csv(spark, f"{work}/report")
+    return reports.read_track_csv(spark, f"{work}/report")
+
+
+def write_track_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bare nine-column CSV report, without track or seq, written and read back."""
+    folder = f"{work_folder(spark, 'report')}/report"
+    estimates = Tracker().estimates(read_table(spark, data_dir, "readings"), carry=report.REPORT_CARRY)
+    reports.write_track_csv(report.track_report(estimates, identity=()), folder)
+    return reports.read_track_csv(spark, folder, identity="")
 
 
 def fuse_logs_batch(spark: SparkSession, data_dir: str) -> DataFrame:

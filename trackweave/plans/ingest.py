@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trackweave.jobs import archive
 from trackweave.operators import parsing, readings
 from trackweave.operators.frames import expressions
+from trackweave.plans.inputs import accepted_messages, log_folder, parsed_messages
 from trackweave.schemas import MEASURED, TRUTH
 from trackweave.sources import logs
 from trackweave.sources.scratch import work_folder
 from trackweave.sources.tables import read_table
-from trackweave.sources.topics import DEFAULT_TOPIC, MESSAGE_ID, FolderTopic
+from trackweave.sources.topics import MESSAGE_ID, FolderTopic
 
 
 def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct sensor message as a typed reading, or the reason why it can't be used."""
     measured = (f"get(z, {i}) AS {name}" for i, name in enumerate(MEASURED))
     columns = ["reject_reason", "sensor_type", "ts_us", "event_time", *measured, *TRUTH]
-    return _parsed(spark, data_dir).selectExpr(*MESSAGE_ID, *columns).distinct()
+    return parsed_messages(spark, data_dir).selectExpr(*MESSAGE_ID, *columns).distinct()
 
 
 def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,25 +91,8 @@ def publish_sensor_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def accepted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensor messages that parse, copies included."""
-    return _parsed(spark, data_dir).where("reject_reason IS NULL")
-
-
-def log_folder(spark: SparkSession, data_dir: str) -> str:
-    """A work folder that holds the recorded logs as files."""
-    folder = work_folder(spark, "logs")
-    logs.write_log_files(read_table(spark, data_dir, "sensor_logs"), folder)
-    return folder
-
-
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "sensor_messages")
     return parsing.decode_payload(
         messages.select("topic", *MESSAGE_ID, "msg_key", "msg_value").distinct()
     )
-
-
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = read_table(spark, data_dir, "sensor_messages").where(F.col("topic") == DEFAULT_TOPIC)
-    return parsing.parse_readings(parsing.decode_payload(messages))

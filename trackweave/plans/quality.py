@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackweave.operators import accuracy, audits, calibration, tuning
 from trackweave.operators.tracking import Tracker
-from trackweave.plans.ingest import accepted_messages
+from trackweave.plans.inputs import accepted_messages
 from trackweave.schemas import STATE, TRUE_POSITION, TRUTH
 from trackweave.sources.tables import read_table, read_tables
 from trackweave.sources.topics import MESSAGE_ID

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trackweave.operators import association, encounters, paths, unlabelled
 from trackweave.operators.states import initial_states
 from trackweave.operators.tracking import Tracker
-from trackweave.plans.fleet import stored_states
 from trackweave.plans.history import track_batch
+from trackweave.plans.inputs import stored_states
 from trackweave.sources.scratch import materialize, work_folder
 from trackweave.sources.tables import read_table, read_tables
 

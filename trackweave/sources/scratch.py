@@ -39,3 +39,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but in Parquet: for large results of which each use reads only a part."""
+    path = f"{work_folder(rows.sparkSession, 'stored')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
