@@ -105,7 +105,7 @@ def test_a_broken_track_stays_broken_when_resumed(spark):
     assert (final["seq"], final["n_readings"], final["broken_seq"]) == (6, 7, 7)
 
 
-@pytest.mark.parametrize("task_rows", [None, 800])
+@pytest.mark.parametrize("task_rows", [500_000, 800])
 def test_long_tracks_equal_the_sequential_filter(spark, long_rows, task_rows):
     tracker = Tracker(model=Gated(), task_rows=task_rows)
     outputs = [*STATE, *COVARIANCE, "step", "nis", "gated"]

@@ -23,6 +23,9 @@ SEAM_TOLERANCE = 1e-10
 # As many filters as this advance together; more would overflow the processor's cache.
 LANES = 512
 
+# The fixed cost of a step is about that of this many filters in it.
+_STEP_OVERHEAD = 45
+
 # A guess is warmed up over this much sensor time, and over no fewer rows than this.
 _WARM_UP_SECONDS = 40.0
 _WARM_UP_ROWS = 300
@@ -42,7 +45,9 @@ def scan(model, readings: np.ndarray, tracks: Groups, openings: np.ndarray) -> n
     warm_up = warm_up_rows(readings, tracks)
     lanes = max(LANES // readings.shape[1], 1)
     room = tracks.sizes // warm_up
-    counts = np.where(room < _MIN_STRETCHES, 1, np.minimum(room, lanes))
+    # More stretches mean fewer steps but more warm-ups; the square root balances the two.
+    balanced = np.ceil(np.sqrt(room * _STEP_OVERHEAD / readings.shape[1])).astype(np.int64)
+    counts = np.where(room < _MIN_STRETCHES, 1, np.minimum(room, balanced))
     stretches = Groups.sized(counts)
     track = stretches.of_row
     anchors = tracks.firsts[track] + stretches.position * tracks.sizes[track] // counts[track]

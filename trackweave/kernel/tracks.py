@@ -32,7 +32,7 @@ STATE_FIELDS = {
 }
 
 # As many readings as this have their memories in RAM at a time while states are advanced.
-_ADVANCE_ROWS = 200_000
+_ADVANCE_ROWS = 500_000
 
 _SLOTS = {
     **{name: models.MEAN.start + i for i, name in enumerate(STATE)},

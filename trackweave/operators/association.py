@@ -16,7 +16,7 @@ from trackweave.kernel.matching import best_matching
 from trackweave.operators.frames import derive, expressions, map_groups, schema_of
 from trackweave.operators.graph import connected_components
 from trackweave.operators.readings import valid_readings
-from trackweave.operators.skew import find_hot_keys
+from trackweave.operators.skew import take_census
 from trackweave.operators.spatial import join_within_reach
 from trackweave.operators.states import flatten_covariance, flatten_state, score_readings
 from trackweave.operators.stations import at_known_station
@@ -135,7 +135,7 @@ def _gate_boxes(states: DataFrame, span: float, config: FilterConfig) -> DataFra
 
 
 def _contests(pairs: DataFrame, task_rows: int) -> DataFrame:
-    crowded = find_hot_keys(pairs, SWEEP, task_rows)
+    crowded = take_census(pairs, SWEEP, task_rows).hot
     if crowded is None:
         return derive(pairs, contest="0L")
     # Should two hashes collide, two contests are solved together, which changes nothing.

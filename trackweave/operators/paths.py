@@ -15,7 +15,7 @@ from trackweave.functions.numbers import double, floor_div, named, seconds_betwe
 from trackweave.kernel.arrays import Groups, values, with_columns
 from trackweave.operators.frames import derive, expressions, map_groups, schema_of
 from trackweave.operators.ordered import TIME_BLOCK, find_runs, with_neighbours
-from trackweave.operators.skew import PIECE, find_hot_keys
+from trackweave.operators.skew import PIECE, take_census
 from trackweave.operators.stations import at_known_station
 from trackweave.schemas import TRACK_KEY
 from trackweave.sources.scratch import materialize
@@ -136,8 +136,8 @@ def simplify_tracks(
     def thinned(arranged: DataFrame, *keys: str) -> DataFrame:
         return map_groups(arranged, keys, partial(_thin, keys, points.columns, tolerance_m), schema)
 
-    hot = find_hot_keys(points, TRACK_KEY, task_rows)
-    short = (hot.excluded_from(points) if hot else points).repartition("track_id")
+    n_tasks, hot = take_census(points, TRACK_KEY, task_rows)
+    short = (hot.excluded_from(points) if hot else points).repartition(n_tasks, "track_id")
     marked = thinned(short.sortWithinPartitions("track_id", *_PATH_ORDER), "track_id")
     if hot is None:
         return marked

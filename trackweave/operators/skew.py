@@ -1,10 +1,11 @@
-"""Find the keys that have too many rows for one task, so that they can go another way."""
+"""Size work by its rows, and find the keys that have too many of them for one task."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,12 +50,28 @@ class HotKeys:
         return F.broadcast(summary) if self.n_tasks <= _MAX_BROADCAST_PIECES else summary
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], task_rows: int) -> HotKeys | None:
+class Census(NamedTuple):
+    """The number of tasks that the ordinary keys call for, and the hot keys if there are any."""
+
+    n_tasks: int
+    hot: HotKeys | None
+
+
+def take_census(rows: DataFrame, keys: Sequence[str], task_rows: int) -> Census:
     """Count rows by key, which reads no other column and combines before it shuffles."""
-    hot = rows.groupBy(*keys).agg(*expressions(_rows="count(*)")).where(f"_rows > {task_rows}")
-    if hot.isEmpty():
-        return None
-    hot = materialize(hot)
-    needed = math.ceil(hot.selectExpr("sum(_rows)").first()[0] / task_rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return HotKeys(tuple(keys), hot.select(*keys), max(needed, min(cores, 8 * needed)))
+    counts = rows.groupBy(*keys).agg(*expressions(_rows="count(*)"))
+    is_hot = f"_rows > {task_rows}"
+    [(n_ordinary, n_hot)] = counts.selectExpr(
+        f"sum(_rows) FILTER (WHERE NOT {is_hot})", f"sum(_rows) FILTER (WHERE {is_hot})"
+    ).collect()
+    n_tasks = tasks_for(rows, n_ordinary or 0, task_rows)
+    if not n_hot:
+        return Census(n_tasks, None)
+    found = materialize(counts.where(is_hot).select(*keys))
+    return Census(n_tasks, HotKeys(tuple(keys), found, tasks_for(rows, n_hot, task_rows, 0.2)))
+
+
+def tasks_for(rows: DataFrame, n_rows: int, task_rows: int, min_fill: float = 0.02) -> int:
+    """Enough tasks for so many rows; more while cores are idle and tasks stay ``min_fill`` full."""
+    needed, cores = n_rows / task_rows, rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(needed), min(cores, math.ceil(needed / min_fill)))

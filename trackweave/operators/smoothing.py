@@ -36,11 +36,11 @@ def smooth_tracks(
 
     With ``keep_broken``, the readings from a track's breakdown on stay, with a null state.
     """
-    short, long = tracker.workload(readings, carry)
-    columns = [*tracker.keys, "seq", "ts_us", *carry]
+    workload = tracker.workload(readings, carry)
+    long, columns = workload.long, [*tracker.keys, "seq", "ts_us", *carry]
     emit = partial(_smoothed, columns, keep_broken)
-    schema = schema_of(short, columns, dict.fromkeys(STATE, "double"))
-    smoothed = tracker.map_filtered(short, emit, schema)
+    schema = schema_of(workload.short, columns, dict.fromkeys(STATE, "double"))
+    smoothed = tracker.map_filtered(workload._replace(long=None), emit, schema)
     if long is None:
         return smoothed
     pieces = long.arranged(_with_last_corrections(long, tracker))
@@ -87,7 +87,8 @@ def _resolve_links(links: pa.Table) -> pa.Table:
 def _corrections(filtered: Filtered) -> tuple[np.ndarray, np.ndarray]:
     """Each row's correction as ``shift + gain @ c``, where c is that of its group's last row."""
     tracks, memory, readings = filtered.tracks, filtered.memory[:, 0], filtered.readings[:, 0]
-    shift, gain = np.zeros((len(memory), 5, 1)), np.zeros((len(memory), 5, 5))
+    maps = np.zeros((len(memory), 5, 6))
+    gain, shift = maps[..., :5], maps[..., 5:]
     gain[tracks.lasts] = np.eye(5)
 
     followed = np.flatnonzero(filtered.sound & ~tracks.opens) - 1
@@ -102,12 +103,20 @@ def _corrections(filtered: Filtered) -> tuple[np.ndarray, np.ndarray]:
         )
         gain[rows] = back.transpose(2, 0, 1)
         shift[rows] = gain[rows] @ (memory[rows + 1, models.MEAN] - predicted.T)[..., None]
-
-    rows_after = tracks.sizes[tracks.of_row] - tracks.position - 1
-    span = 1
-    while (rows := np.flatnonzero(rows_after >= span)).size:
-        own = gain[rows]
-        shift[rows] += own @ shift[rows + span]
-        gain[rows] = own @ gain[rows + span]
-        span *= 2
+    _compose(maps, is_open=~np.roll(tracks.opens, -1))
     return shift, gain
+
+
+def _compose(maps: np.ndarray, is_open: np.ndarray) -> None:
+    """In place, compose each open affine map with those after it, up to the first closed one."""
+
+    def absorb_next(rows: np.ndarray) -> None:
+        rows = rows[is_open[rows]]
+        composed = maps[rows, :, :5] @ maps[rows + 1]
+        composed[..., 5] += maps[rows, :, 5]
+        maps[rows], is_open[rows] = composed, is_open[rows + 1]
+
+    if len(maps) > 1:
+        absorb_next(np.arange(0, len(maps) - 1, 2))
+        _compose(maps[::2], is_open[::2])
+        absorb_next(np.arange(1, len(maps) - 1, 2))

@@ -22,18 +22,18 @@ from trackweave.kernel.tracks import STATE_FIELDS, Filtered, TrackFilter, settin
 from trackweave.operators.frames import derive, join_on_keys, map_groups, schema_of
 from trackweave.operators.long_tracks import LongTracks
 from trackweave.operators.readings import valid_readings
-from trackweave.operators.skew import find_hot_keys
+from trackweave.operators.skew import take_census
 from trackweave.schemas import ARRIVAL_ORDER, MEASURED, STATE, TRACK_KEY
 from trackweave.sources.scratch import materialize
 
 _SINGLE_OBJECT = "_object"
-_TASK_ROWS = 500_000
 
 
 class Workload(NamedTuple):
-    """Filter input: the tracks that fit in a task, and the long ones if there are any."""
+    """Filter input: the tracks that fit in a task, the tasks they need, and any long tracks."""
 
     short: DataFrame
+    n_tasks: int
     long: LongTracks | None
 
     @property
@@ -70,8 +70,7 @@ class Tracker:
         model: how a reading is applied; see ``trackweave.kernel.models``.
         strict: fail when a track breaks down. Otherwise its estimates end there, and the track
             and seq are logged.
-        task_rows: about the most filter steps that one track may put on one task. None spares
-            the count of rows by key, for input whose tracks are known to fit.
+        task_rows: about the most filter steps that one track may put on one task.
     """
 
     keys: Sequence[str] = TRACK_KEY
@@ -79,7 +78,7 @@ class Tracker:
     config: FilterConfig | tuple[FilterConfig, ...] = DEFAULT_CONFIG
     model: Standard = Standard()
     strict: bool = False
-    task_rows: int | None = _TASK_ROWS
+    task_rows: int = 500_000
 
     def estimates(
         self,
@@ -98,7 +97,7 @@ class Tracker:
         workload = self.workload(readings, carry, states, outputs)
         columns = [*self.keys, "seq", "ts_us", *carry]
         estimates = self.map_filtered(
-            workload.remaining,
+            workload,
             lambda filtered: filtered.estimates(columns, outputs),
             schema_of(workload.short, columns, self.output_types(outputs)),
         )
@@ -110,9 +109,9 @@ class Tracker:
         ``n_readings`` counts the readings applied so far. ``broken_seq`` is null unless the track
         broke down; its state is then the last sound one.
         """
-        rows, columns = self.workload(readings, states=states).remaining, [*self.keys, "seq", "ts_us"]
-        schema = schema_of(rows, columns, STATE_FIELDS)
-        return self.map_filtered(rows, lambda filtered: filtered.states(columns), schema)
+        workload, columns = self.workload(readings, states=states), [*self.keys, "seq", "ts_us"]
+        schema = schema_of(workload.short, columns, STATE_FIELDS)
+        return self.map_filtered(workload, lambda filtered: filtered.states(columns), schema)
 
     def advance(self, readings: DataFrame, states: DataFrame | None = None) -> Advance:
         """Both the estimates and the final states, from one pass over the readings."""
@@ -120,7 +119,7 @@ class Tracker:
         columns = [*self.keys, "seq", "ts_us"]
         both = materialize(
             self.map_filtered(
-                workload.remaining,
+                workload,
                 lambda filtered: stack(filtered.estimates(columns, STATE), filtered.states(columns)),
                 schema_of(workload.short, columns, self.output_types(STATE) | STATE_FIELDS),
             )
@@ -132,9 +131,9 @@ class Tracker:
 
     def breakdowns(self, readings: DataFrame) -> DataFrame:
         """The keys, ``seq`` and ``ts_us`` of each reading at which a track broke down."""
-        rows, columns = self.workload(readings).remaining, [*self.keys, "seq", "ts_us"]
-        schema = schema_of(rows, columns)
-        return self.map_filtered(rows, lambda filtered: filtered.breakdowns(columns), schema)
+        workload, columns = self.workload(readings), [*self.keys, "seq", "ts_us"]
+        schema = schema_of(workload.short, columns)
+        return self.map_filtered(workload, lambda filtered: filtered.breakdowns(columns), schema)
 
     def workload(
         self,
@@ -146,9 +145,9 @@ class Tracker:
         """Set the long tracks apart and filter them, keeping ``outputs``. This runs jobs."""
         rows = self.filter_input(readings, carry)
         openings = None if states is None else self.state_input(states)
-        hot = self.task_rows and find_hot_keys(self._keyed(readings), self.group_keys, self._limit)
-        if not hot:
-            return Workload(_union(rows, openings), None)
+        n_tasks, hot = take_census(self._keyed(readings), self.group_keys, self._limit)
+        if hot is None:
+            return Workload(_union(rows, openings), n_tasks, None)
 
         # A track may be long only because of copies, and those combine before the shuffle.
         long_rows = hot.taken_from(rows).distinct()
@@ -156,15 +155,15 @@ class Tracker:
             long_openings = hot.taken_from(openings)
             long_rows = _union(self._unseen(long_rows, hot.shared(long_openings)), long_openings)
         long = LongTracks(long_rows, hot, ["is_reading", *self.order], self.track_filter(), outputs)
-        return Workload(hot.excluded_from(_union(rows, openings)), long)
+        return Workload(hot.excluded_from(_union(rows, openings)), n_tasks, long)
 
     def map_filtered(
-        self, rows: DataFrame, emit: Callable[[Filtered], pa.Table], schema: str
+        self, workload: Workload, emit: Callable[[Filtered], pa.Table], schema: str
     ) -> DataFrame:
-        """Filter tracks that fit in a task, and turn each chunk of them into rows with ``emit``."""
-        arranged = rows.repartition(*self.group_keys).sortWithinPartitions(
-            *self.group_keys, "is_reading", *self.order
-        )
+        """Filter what remains of a workload, turning each chunk of tracks into rows with ``emit``."""
+        # Left to itself, Spark would size tasks by bytes, and a reading is far more work than bytes.
+        spread = workload.remaining.repartition(workload.n_tasks, *self.group_keys)
+        arranged = spread.sortWithinPartitions(*self.group_keys, "is_reading", *self.order)
         return self.map_arranged(arranged, emit, schema)
 
     def map_arranged(
@@ -219,7 +218,7 @@ class Tracker:
     @property
     def _limit(self) -> int:
         """The most rows of one track that a task takes."""
-        return max((self.task_rows or _TASK_ROWS) // len(self._configs), 1)
+        return max(self.task_rows // len(self._configs), 1)
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         return rows if self.keys else derive(rows, **{_SINGLE_OBJECT: "0"})

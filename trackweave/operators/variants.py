@@ -11,10 +11,11 @@ from trackweave.config import DEFAULT_CONFIG, FilterConfig
 from trackweave.functions.geometry import wrap
 from trackweave.functions.numbers import double, seconds_between
 from trackweave.kernel.models import Switching
-from trackweave.operators.frames import derive, expressions, join_on_keys
+from trackweave.operators.frames import derive, expressions, join_on_keys, schema_of
 from trackweave.operators.ordered import SEQ_BLOCK, with_earlier
 from trackweave.operators.readings import valid_readings
-from trackweave.operators.tracking import Tracker
+from trackweave.operators.skew import tasks_for
+from trackweave.operators.tracking import Tracker, Workload
 from trackweave.schemas import STATE, TRACK_KEY
 from trackweave.sources.scratch import materialize
 
@@ -82,6 +83,12 @@ def track_overlapped(
         *rows.columns, "piece", "piece = home AS at_home"
     )
     whole = derive(join_on_keys(rows, long, keys, "anti"), piece="0L", at_home="true")
-    tracker = Tracker(keys=(*keys, "piece"), task_rows=None)
-    estimates = tracker.estimates(pieces.unionByName(whole), carry=["at_home"])
-    return estimates.where("at_home").drop("piece", "at_home")
+    tracker, columns = Tracker((*keys, "piece")), [*keys, "seq", "ts_us", "at_home"]
+    inputs = tracker.filter_input(pieces.unionByName(whole), carry=["at_home"])
+    n_tasks = tasks_for(readings, readings.count(), tracker.task_rows)
+    estimates = tracker.map_filtered(
+        Workload(inputs, n_tasks, long=None),
+        lambda filtered: filtered.estimates(columns, STATE),
+        schema_of(inputs, columns, tracker.output_types(STATE)),
+    )
+    return estimates.where("at_home").drop("at_home")

@@ -46,6 +46,9 @@ class Replay:
         numbered.write.partitionBy("delivery").parquet(staged)
         entries = Folder(self.rows.sparkSession, staged).names()
         numbers = sorted(int(name.split("=")[1]) for name in entries if name.startswith("delivery="))
+        if not numbers:
+            # An empty delivery still makes the job create its tables.
+            self.inbox.deliver(self.rows, "delivery-0")
         for number in numbers:
             self.inbox.move_in(f"{staged}/delivery={number}", f"delivery-{number}")
             if number != numbers[-1]:

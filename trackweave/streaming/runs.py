@@ -23,7 +23,21 @@ CLOCK = "_clock"
 CLOCK_RANGE_US = (SECOND_US, 9_000_000_000 * SECOND_US)
 _END_OF_INPUT_US = 9_200_000_000 * SECOND_US
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
+# Track state never expires, so it belongs on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a local disk, the default manager starts a process for every file that it renames.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -101,18 +115,13 @@ class StreamRun:
             return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
-        # Track state never expires, so it belongs on disk rather than on the heap.
-        settings = {
-            "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        }
+        cores = str(spark.sparkContext.defaultParallelism)
+        # By default a batch of many small files takes a task for each, just to look up its size.
+        settings = _STATE_ON_DISK | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         if runs_locally(spark):
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+            settings["spark.sql.shuffle.partitions"] = cores
         if Folder(spark, self.checkpoint).uri().startswith("file:"):
-            # On a local disk the default manager starts a process for every file that it renames.
-            settings["spark.sql.streaming.checkpointFileManagerClass"] = (
-                f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-            )
+            settings |= _LOCAL_CHECKPOINTS
         return settings
 
 
