@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -82,6 +83,15 @@ def test_a_stream_without_keys_is_one_object(spark, tmp_path):
     assert_same(result, brute_force.run(rows), "seq")
 
 
+def test_batches_can_be_applied_as_loads_of_the_batch_tracker(spark, tmp_path):
+    rows, feeder = drive(1, 9), Feeder(spark, tmp_path)
+    job = partial(live.append_estimates_in_loads, feeder.stream, f"{tmp_path}/states", feeder.output)
+    for batch in (rows[:5], rows[4:]):
+        feeder.run(job, batch)
+        feeder.forget_last_commit("loads")
+    assert_same(rows_of(VersionedTable(spark, feeder.output).read()), brute_force.run(rows), READING)
+
+
 def test_checkpointed_state_wins_over_the_stored_table(spark, tmp_path):
     rows, stored, feeder = drive(1, 9), state(1, [40, -10, 2, 0, 0], seq=1), Feeder(spark, tmp_path)
     for batch, table in [(rows[:5], [stored]), (rows[5:], [state(1, [0, 0, 0, 0, 0], seq=6)])]:
@@ -139,7 +149,7 @@ def test_each_repeat_keeps_a_measurement_fresh_until_it_is_forgotten(spark, tmp_
 def test_a_repeated_batch_is_not_counted_twice(spark, tmp_path):
     rows, feeder, tracks = drive(1, 20), Feeder(spark, tmp_path), frame(spark, [], "tracks")
     for batch in (rows[:8], rows[8:], []):
-        feeder.run(lambda run: live.keep_error_windows(feeder.stream, tracks, feeder.output, run), batch)
+        feeder.run(partial(live.keep_error_windows, feeder.stream, tracks, feeder.output), batch)
         feeder.forget_last_commit("windows")
     windows = rows_of(VersionedTable(spark, feeder.output, ERROR_WINDOW).read())
     assert [window["n_scored"] for window in windows] == [20, 20]
@@ -149,7 +159,7 @@ def test_a_later_reading_can_withdraw_a_proximity_alert(spark, tmp_path):
     feeder, tracks = Feeder(spark, tmp_path), frame(spark, [(1, 9, None), (2, 9, None)], "tracks")
 
     def alerts_after(batch):
-        feeder.run(lambda run: live.keep_proximity_alerts(feeder.stream, tracks, feeder.output, run), batch)
+        feeder.run(partial(live.keep_proximity_alerts, feeder.stream, tracks, feeder.output), batch)
         return VersionedTable(spark, feeder.output, live.STATION_TICK).read().count()
 
     assert alerts_after([reading(key, 0, START_US, "L", [key, 0]) for key in (1, 2)]) == 1
@@ -161,7 +171,7 @@ def test_landing_stores_late_copies_once_and_rejects_with_their_bytes(spark, tmp
     feeder, quarantine = Feeder(spark, tmp_path, "sensor_messages"), str(tmp_path / "quarantine")
     first = [message(0, "L\t1\t2\t3"), message(1, "spoiled")]
     for batch in (first, [message(70_000, "L\t1\t2\t4", second=86_400), *first]):
-        feeder.run(lambda run: feed.land_topic(spark, feeder.inbox, "yard", feeder.output, quarantine, run), batch)
+        feeder.run(partial(feed.land_topic, spark, feeder.inbox, "yard", feeder.output, quarantine), batch)
     assert sorted(row["ts_us"] for row in rows_of(spark.read.parquet(feeder.output))) == [3, 4]
     [reject] = rows_of(spark.read.parquet(quarantine))
     assert (reject["msg_value"], reject["reject_reason"]) == (b"spoiled", "unknown_sensor")
@@ -171,7 +181,7 @@ def test_the_last_minute_of_health_is_written_when_the_input_ends(spark, tmp_pat
     feeder = Feeder(spark, tmp_path, "sensor_messages")
 
     def minutes_after(batch, until):
-        feeder.run(lambda run: feed.watch_health(spark, feeder.inbox, "yard", feeder.output, run), batch, until)
+        feeder.run(partial(feed.watch_health, spark, feeder.inbox, "yard", feeder.output), batch, until)
         minutes = rows_of(spark.read.parquet(feeder.output).orderBy("window_start"))
         return [(minute["n_lidar"], minute["n_rejected"]) for minute in minutes]
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from trackweave.jobs.upkeep import load_readings
 from trackweave.operators.frames import run_through
 from trackweave.operators.spatial import close_pairs
 from trackweave.operators.states import sound_states
@@ -34,6 +37,19 @@ def append_estimates(
     return [run.append("estimates", track_stream(readings, states=openings), output)]
 
 
+def append_estimates_in_loads(
+    readings: DataFrame, states: str, history: str, run: StreamRun
+) -> list[StreamingQuery]:
+    """Apply each batch as one load of the batch tracker, with state in a versioned table.
+
+    The state store gives each track a single task. This way is slower to start, but it spreads one
+    track over the cluster, so it suits catching up on a backlog that a single track dominates.
+    """
+    table = VersionedTable(readings.sparkSession, states)
+    apply = partial(load_readings, states=states, history=history)
+    return [run.maintain("loads", readings, table, apply)]
+
+
 def keep_sensor_pairs(
     lidar: DataFrame, radar: DataFrame, output: str, run: StreamRun
 ) -> list[StreamingQuery]:
@@ -78,7 +94,8 @@ def keep_proximity_alerts(
         touched = positions.written_by(label).select(*STATION_TICK)
         first, last = touched.selectExpr("min(tick_us)", "max(tick_us)").first()
         nearby = positions.read(f"tick_us BETWEEN {first or 0} AND {last or 0}")
-        redone = close_pairs(nearby.join(touched, list(STATION_TICK), "semi"), limit_m)
-        alerts.upsert(redone, label, clear=touched.distinct())
+        seconds = touched.distinct()
+        redone = close_pairs(nearby.join(seconds, list(STATION_TICK), "semi"), limit_m)
+        alerts.upsert(redone, label, clear=seconds)
 
     return [run.maintain("alerts", track_stream(readings), alerts, apply)]

@@ -37,7 +37,7 @@ def merge_scans(scans: DataFrame, delivery: str, states: str, quarantine: str) -
 
     before = sound_states(stored)
     if not table.has(delivery):
-        touched = before.join(scans, "track_id", "semi")
+        touched = _of_tracks_in(before, scans)
         table.upsert(Tracker().final_states(scans, touched), delivery, bad_states.written_by(delivery))
 
     counts = before.selectExpr("track_id", "n_readings AS n_before")
@@ -59,7 +59,7 @@ def load_readings(readings: DataFrame, load: str, states: str, history: str) ->
     table = VersionedTable(spark, states, TRACK_KEY)
     if table.has(load):
         return
-    touched = table.read().join(readings, "track_id", "semi") if table.exists() else None
+    touched = _of_tracks_in(table.read(), readings) if table.exists() else None
     advance = Tracker().advance(readings, touched)
     VersionedTable(spark, history).append(advance.estimates, load)
     table.upsert(advance.states, load)
@@ -78,7 +78,10 @@ def store_estimates(readings: DataFrame, estimates: str) -> None:
 
 def backfill(delayed: DataFrame, earlier: DataFrame, estimates: str) -> None:
     """Redo the tracks that ``delayed`` readings belong to, from those and the ``earlier`` ones."""
-    touched = valid_readings(delayed).select("track_id").distinct()
-    their_readings = earlier.join(touched, "track_id", "semi").unionByName(delayed)
+    their_readings = _of_tracks_in(earlier, valid_readings(delayed)).unionByName(delayed)
     table = VersionedTable(delayed.sparkSession, estimates, TRACK_KEY)
     table.upsert(derive(_IN_TIME_ORDER.estimates(their_readings), rewritten="true"))
+
+
+def _of_tracks_in(rows: DataFrame, readings: DataFrame) -> DataFrame:
+    return rows.join(readings.select("track_id").distinct(), "track_id", "semi")

@@ -13,7 +13,7 @@ from trackweave.functions.geometry import bearing, by_sensor, coasted_position,
 from trackweave.functions.numbers import double, listed, seconds_between
 from trackweave.kernel.arrays import Groups, values
 from trackweave.kernel.matching import best_matching
-from trackweave.operators.frames import derive, expressions, map_groups, schema_of
+from trackweave.operators.frames import derive, evaluated_once, expressions, map_groups, schema_of
 from trackweave.operators.graph import connected_components
 from trackweave.operators.readings import valid_readings
 from trackweave.operators.skew import take_census
@@ -41,16 +41,20 @@ def gated_pairs(
     A state is a candidate for ``max_age_us`` after its time. The filter arithmetic only runs on
     pairs where the detection lies in a box that is certain to hold the state's whole gate.
     """
-    boxes = _gate_boxes(at_known_station(states, tracks), max_age_us / SECOND_US, config)
-    candidates = join_within_reach(
-        materialize(boxes),
+    located = materialize(at_known_station(states.select("track_id", "ts_us", "x", "cov"), tracks))
+    nearby = join_within_reach(
+        _gate_boxes(located, max_age_us / SECOND_US, config),
         valid_readings(detections).select("detection_id", *SWEEP, *MEASURED),
         ["station_id", "sensor_type"],
         centre=("centre_0", "centre_1"),
         reach=("reach_0", "reach_1"),
         position=("z0", "z1"),
         after_us=(0, max_age_us),
-    ).selectExpr("point.*", "origin.track_id", "origin.x", "origin.cov", "origin.ts_us AS state_us")
+        origin_columns=["track_id", "ts_us"],
+    )
+    candidates = nearby.selectExpr("point.*", "origin.track_id", "origin.ts_us AS state_us").join(
+        located.select("track_id", "x", "cov"), "track_id"
+    )
     kept = ["detection_id", *SWEEP, "track_id"]
     pairs = score_readings(candidates, seconds_between("state_us", "ts_us"), kept, config)
     return pairs.where(f"nis <= {_GATE}")
@@ -131,7 +135,7 @@ def _gate_boxes(states: DataFrame, span: float, config: FilterConfig) -> DataFra
             by_sensor({"L": config.std_laspy, "R": config.std_radphi}),
         ),
     }
-    return derive(per_sensor, **bounds).select("track_id", *SWEEP, "x", "cov", *bounds)
+    return evaluated_once(derive(per_sensor, **bounds).select("track_id", *SWEEP, *bounds), *bounds)
 
 
 def _contests(pairs: DataFrame, task_rows: int) -> DataFrame:

@@ -28,25 +28,29 @@ _HOUR_US = 3600 * SECOND_US
 def track_feed_audit(readings: DataFrame) -> DataFrame:
     """Count each track's copies and its invalid, resent and late readings; find its longest gap."""
     distinct = (
-        derive(validate_readings(readings), sensor="if(reject_reason IS NULL, sensor_type, NULL)")
-        .groupBy("track_id", "seq", "sensor")
+        validate_readings(readings)
+        .groupBy(
+            "track_id",
+            "seq",
+            *expressions(
+                sensor="if(reject_reason IS NULL, sensor_type, NULL)",
+                valid_us="if(reject_reason IS NULL, ts_us, NULL)",
+            ),
+        )
         .count()
     )
-    counts = distinct.groupBy("track_id").agg(
+    by_arrival = with_earlier(distinct, TRACK_KEY, ["seq"], SEQ_BLOCK, greatest={"clock": "valid_us"})
+    counts = by_arrival.groupBy("track_id").agg(
         *expressions(
             n_rows="sum(count)",
             n_copies="sum(count - 1)",
             n_invalid="count_if(sensor IS NULL)",
             n_lidar="count_if(sensor = 'L')",
             n_radar="count_if(sensor = 'R')",
+            n_late="count_if(valid_us < clock)",
         )
     )
 
-    by_arrival = with_earlier(
-        distinct_valid(readings, "ts_us"), TRACK_KEY, ["seq"], SEQ_BLOCK, greatest={"clock": "ts_us"}
-    )
-    late = by_arrival.groupBy("track_id").agg(*expressions(n_late="count_if(ts_us < clock)"))
-
     measurements = valid_readings(readings).select("track_id", "ts_us", *MEASURED).distinct()
     by_time = with_neighbours(
         measurements, TRACK_KEY, ["ts_us", *MEASURED], TIME_BLOCK, previous={"before_us": "ts_us"}
@@ -57,15 +61,9 @@ def track_feed_audit(readings: DataFrame) -> DataFrame:
         )
     )
 
-    return (
-        counts.join(late, "track_id", "left")
-        .join(gaps, "track_id", "left")
-        .selectExpr(
-            *counts.columns,
-            "n_lidar + n_radar - coalesce(n_measurements, 0) AS n_resent",
-            "coalesce(n_late, 0) AS n_late",
-            "max_gap_us",
-        )
+    n_resent = "n_lidar + n_radar - coalesce(n_measurements, 0) AS n_resent"
+    return counts.join(gaps, "track_id", "left").selectExpr(
+        *counts.drop("n_late").columns, n_resent, "n_late", "max_gap_us"
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from trackweave.config import SECOND_US
 from trackweave.functions.geometry import coasted_position, norm
 from trackweave.functions.numbers import double, seconds_between
-from trackweave.operators.frames import derive, expressions
+from trackweave.operators.frames import derive, evaluated_once, expressions
 from trackweave.operators.graph import connected_components
 from trackweave.operators.spatial import close_pairs, join_within_reach
 from trackweave.operators.states import flatten_state
@@ -127,4 +127,5 @@ def stitch_tracks(
 
 
 def _located(states: DataFrame, tracks: DataFrame) -> DataFrame:
-    return at_known_station(flatten_state(states).select("track_id", "ts_us", *STATE), tracks)
+    flat = evaluated_once(flatten_state(states).select("track_id", "ts_us", *STATE), *STATE)
+    return at_known_station(flat, tracks)

@@ -88,13 +88,13 @@ def _whole_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str], chunk_rows: int
 ) -> Iterator[pa.Table]:
     pending, n_pending = [], 0
-    for batch in batches:
-        if batch.num_rows and n_pending + batch.num_rows >= chunk_rows:
-            cut = changes(batch, keys).nonzero()[0][-1]
-            if cut:
-                yield pa.Table.from_batches([*pending, batch[:cut]]).combine_chunks()
-                pending, n_pending, batch = [], 0, batch[cut:]
+    for batch in filter(len, batches):
+        if n_pending >= chunk_rows:
+            [cuts] = changes(pa.Table.from_batches([pending[-1][-1:], batch]), keys)[1:].nonzero()
+            if cuts.size:
+                yield pa.Table.from_batches([*pending, batch[: cuts[0]]]).combine_chunks()
+                pending, n_pending, batch = [], 0, batch[cuts[0] :]
         pending.append(batch)
-        n_pending += batch.num_rows
-    if n_pending:
+        n_pending += len(batch)
+    if pending:
         yield pa.Table.from_batches(pending).combine_chunks()

@@ -1,4 +1,4 @@
-"""Models trained with Spark ML on what the tracker estimates.
+"""Models trained on what the tracker estimates.
 
 Supervised models hold out whole tracks, so that their accuracy can be judged on objects they have
 never seen, and then score every row.
@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,20 +56,14 @@ def learn_forecast(readings: DataFrame, held_out: str = EVERY_FIFTH_TRACK) -> Da
         bend = f"(coast_{axis} - p{axis} - {run})"
         return [run, bend, f"{run} / (1 + step / 4)", f"{bend} / (1 + step / 4)"]
 
-    per_axis = ", ".join(f"array({', '.join(terms(a))}), p{a}_gt - coast_{a}" for a in "xy")
-    examples = (
-        cases.where(f"NOT held_out AND {finite('coast_error', 'vel * vel')}")
-        .selectExpr(
-            f"stack(2, {per_axis}) AS (terms, label)",
-            # A diverged track must not outweigh all the sound ones.
-            "pow(greatest(1, coast_error / 5, abs(vel) / 20), -2) AS weight",
-        )
-        .withColumn("features", array_to_vector(F.col("terms")))
+    per_axis = ", ".join(f"{', '.join(terms(a))}, p{a}_gt - coast_{a}" for a in "xy")
+    names = ["run", "bend", "young_run", "young_bend"]
+    examples = cases.where(f"NOT held_out AND {finite('coast_error', 'vel * vel')}").selectExpr(
+        f"stack(2, {per_axis}) AS ({', '.join(names)}, miss)",
+        # A diverged track must not outweigh all the sound ones.
+        "pow(greatest(1, coast_error / 5, abs(vel) / 20), -2) AS weight",
     )
-    weights = [0.0] * len(terms("x"))
-    if not examples.where("label != 0").isEmpty():
-        regression = LinearRegression(fitIntercept=False, weightCol="weight", regParam=1e-6)
-        weights = regression.fit(examples).coefficients
+    weights = _least_squares(examples, names, target="miss", weight="weight")
 
     corrections = {a: finite_or_null(_dot(weights, terms(a))) for a in "xy"}
     forecasts = derive(cases, **{f"p{a}": f"coast_{a} + coalesce({corrections[a]}, 0)" for a in "xy"})
@@ -104,13 +98,19 @@ def detect_bad_readings(readings: DataFrame, held_out: str = EVERY_FIFTH_TRACK)
         )
     )
     terms = ["surprise", "radar", "surprise * radar"]
-    examples = cases.where("NOT held_out AND is_bad IS NOT NULL")
+    # Examples that are alike merge into one weighted row, so the fit iterates over very few.
+    examples = materialize(
+        cases.where("NOT held_out AND is_bad IS NOT NULL")
+        .groupBy("radar", *expressions(surprise="round(surprise, 2)", label="double(is_bad)"))
+        .count()
+        .coalesce(1)
+    )
 
     # Without examples of both kinds, even odds fall where the label's own limit lies.
     log_odds = f"4 * (surprise - log1p({OUTLIER_DEVIATIONS}))"
-    if examples.selectExpr("bool_or(is_bad) AND bool_or(NOT is_bad)").first()[0]:
-        labelled = _with_features(derive(examples, label="double(is_bad)"), terms)
-        model = LogisticRegression(regParam=1e-5, tol=1e-4).fit(labelled)
+    if examples.selectExpr("min(label) < max(label)").first()[0]:
+        regression = LogisticRegression(weightCol="count", regParam=1e-5, tol=1e-4)
+        model = regression.fit(_with_features(examples, terms))
         log_odds = f"{double(model.intercept)} + {_dot(model.coefficients, terms)}"
     return derive(cases, score=f"1 / (1 + exp(-({log_odds})))").drop("surprise", "radar")
 
@@ -197,6 +197,13 @@ def _with_features(rows: DataFrame, terms: Iterable[str]) -> DataFrame:
     return rows.withColumn("features", vector)
 
 
+def _least_squares(rows: DataFrame, terms: Sequence[str], target: str, weight: str) -> np.ndarray:
+    """Coefficients from the normal equations, which one aggregation gathers; zeros without rows."""
+    sums = [f"coalesce(sum({weight} * {a} * {b}), 0)" for a in terms for b in [*terms, target]]
+    moments = np.reshape(rows.selectExpr(*sums).first(), (len(terms), -1))
+    return np.linalg.lstsq(moments[:, :-1], moments[:, -1], rcond=1e-10)[0]
+
+
 def _dot(weights: Iterable[float], terms: Sequence[str]) -> str:
     return "(" + " + ".join(f"{double(w)} * {term}" for w, term in zip(weights, terms)) + ")"
 

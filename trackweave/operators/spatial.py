@@ -11,6 +11,7 @@ from trackweave.functions.numbers import double, floor_div, listed
 from trackweave.operators.frames import derive
 
 _AXES = ("u", "v")
+_PADDING = double(1.000001)
 
 
 def join_within_reach(
@@ -22,54 +23,55 @@ def join_within_reach(
     reach: float | Sequence[str],
     position: Sequence[str],
     after_us: tuple[int, int],
+    origin_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Pair each origin with the points of equal ``keys`` that lie in a box around it.
 
     A point matches if its ``position`` is within ``reach`` of the origin's ``centre`` on both
     axes, and its ``ts_us`` minus the origin's lies in the inclusive range ``after_us``. The
-    result has the keys and the two rows as the structs ``origin`` and ``point``. Boxes are padded
-    against rounding, so callers apply their own exact test afterwards.
+    result has the keys and two structs: ``point``, and ``origin`` with the ``origin_columns`` or
+    all. Boxes are padded against rounding, so callers apply their own exact test afterwards.
 
-    This is an equi-join on grid cells. Where ``reach`` is given as expressions, each origin uses a
-    grid whose cells are about as large as its box, so it enters at most nine cells however large
-    or small that is, and each point looks into the few grids in use around its time.
+    This is an equi-join on time slots and grid cells. Where ``reach`` is given as expressions,
+    each origin uses a grid whose cells are just larger than its box, so it enters at most four
+    however large or small it is, and each point looks into the few grids in use around its time.
     """
-    slot_us = max(after_us[1] - after_us[0], 1)
-    slot = floor_div("ts_us", slot_us)
-    first_slot, last_slot = (
-        f"{slot} + {floor_div(f'pmod(ts_us, {slot_us}) + {shift}', slot_us)}" for shift in after_us
+    slot_us = max(2 * (after_us[1] - after_us[0]), 1)
+    slot, into_slot = floor_div("ts_us", slot_us), f"pmod(ts_us, {slot_us})"
+    first, last = (f"{slot} + {floor_div(f'{into_slot} + {shift}', slot_us)}" for shift in after_us)
+    boxes = derive(
+        origins,
+        origin=f"struct({listed(origin_columns or origins.columns)})",
+        **_each_axis("_mid", centre),
+        _slot=f"explode(sequence({first}, {last}))",
     )
-    uniform = isinstance(reach, (int, float))
-
-    boxes = derive(origins, origin=f"struct({listed(origins.columns)})")
-    spots = derive(points, point=f"struct({listed(points.columns)})", _slot=slot)
-    for axis, middle, extent in zip(_AXES, centre, [reach] * 2 if uniform else reach):
-        padded = f"nanvl({double(extent)} * 1.000001D + abs({middle}) * 1e-12, double('inf'))"
-        boxes = derive(boxes, **{f"_{axis}": middle, f"_reach_{axis}": padded})
-        if uniform:
-            boxes = derive(boxes, **{f"_reach_{axis}": double(1.000001 * reach)})
-        size = double(4 * reach) if uniform else f"pow(4, rint(log(4, 2 * _reach_{axis})))"
-        boxes = derive(boxes, **{f"_size_{axis}": size})
-    boxes = derive(boxes, _slot=f"explode(sequence({first_slot}, {last_slot}))")
-
-    grid = [*keys, "_slot", *(f"_size_{axis}" for axis in _AXES)]
-    if uniform:
-        spots = derive(spots, **{f"_size_{axis}": double(4 * reach) for axis in _AXES})
-    else:
+    spots = derive(
+        points, point=f"struct({listed(points.columns)})", **_each_axis("_at", position), _slot=slot
+    )
+
+    grid = [*keys, "_slot", "_size_u", "_size_v"]
+    if isinstance(reach, Sequence):
+        padded = [f"nanvl({double(extent)} * {_PADDING}, double('inf'))" for extent in reach]
+        # Far from the origin, cells stay coarse enough for their numbers to be exact.
+        widths = [f"greatest(2 * _reach_{a}, abs(_mid_{a}) * 1e-12, 1e-12)" for a in _AXES]
+        boxes = derive(boxes, **_each_axis("_reach", padded))
+        boxes = derive(boxes, **_each_axis("_size", [f"pow(4, ceil(log(4, {w})))" for w in widths]))
         spots = spots.join(boxes.select(grid).distinct(), [*keys, "_slot"])
+    else:
+        sizes = _each_axis("_size", [double(4 * reach)] * 2)
+        boxes = derive(boxes, **sizes, **_each_axis("_reach", [f"{double(reach)} * {_PADDING}"] * 2))
+        spots = derive(spots, **sizes)
 
     inside = [f"point.ts_us - origin.ts_us BETWEEN {after_us[0]} AND {after_us[1]}"]
-    for axis, place in zip(_AXES, position):
-        low, high = (f"floor((_{axis} {sign} _reach_{axis}) / _size_{axis})" for sign in "-+")
-        boxes = derive(boxes, **{f"_cell_{axis}": f"explode(sequence({low}, {high}))"})
-        spots = derive(
-            spots, **{f"_at_{axis}": place, f"_cell_{axis}": f"floor(({place}) / _size_{axis})"}
-        )
-        inside.append(f"abs(_at_{axis} - _{axis}) <= _reach_{axis}")
+    for a in _AXES:
+        low, high = (f"floor((_mid_{a} {sign} _reach_{a}) / _size_{a})" for sign in "-+")
+        boxes = derive(boxes, **{f"_cell_{a}": f"explode(sequence({low}, {high}))"})
+        spots = derive(spots, **{f"_cell_{a}": f"floor(_at_{a} / _size_{a})"})
+        inside.append(f"abs(_at_{a} - _mid_{a}) <= _reach_{a}")
 
     cell = [*grid, "_cell_u", "_cell_v"]
     return (
-        boxes.select(*cell, "origin", "_u", "_v", "_reach_u", "_reach_v")
+        boxes.select(*cell, "origin", "_mid_u", "_mid_v", "_reach_u", "_reach_v")
         .join(spots.select(*cell, "point", "_at_u", "_at_v"), cell)
         .where(" AND ".join(inside))
         .select(*keys, "origin", "point")
@@ -95,3 +97,7 @@ def close_pairs(positions: DataFrame, limit_m: float) -> DataFrame:
         "station_id",
         f"{norm('origin.px - point.px', 'origin.py - point.py')} AS distance_m",
     ).where(f"track_a < track_b AND distance_m <= {double(limit_m)}")
+
+
+def _each_axis(prefix: str, expressions: Sequence[str]) -> dict[str, str]:
+    return {f"{prefix}_{axis}": sql for axis, sql in zip(_AXES, expressions, strict=True)}

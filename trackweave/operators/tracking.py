@@ -176,7 +176,7 @@ class Tracker:
             track_filter.keys,
             lambda rows: emit(track_filter.run(rows).report_breakdowns(keys)),
             schema,
-            chunk_rows=self._limit // 3,
+            chunk_rows=self._limit // 2 + 1,
         )
 
     def filter_input(self, readings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

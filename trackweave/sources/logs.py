@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from trackweave.operators.frames import derive, run_through
@@ -56,23 +56,32 @@ def list_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_log_files(logs: DataFrame, folder: str) -> None:
-    """Write each row's ``log_text`` to the file of its ``log_id``, from the executors."""
+    """Write each row's ``log_text`` to a new file named by its ``log_id``, from the executors."""
     uri = re.sub("^s3[an]:", "s3:", Folder(logs.sparkSession, folder).create().uri())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = pyarrow.fs.FileSystem.from_uri(uri)
+        files, base = FileSystem.from_uri(uri)
         for batch in batches:
             for log_id, text in zip(batch["log_id"].to_pylist(), batch["log_text"]):
-                # Readers skip hidden files, so a lost or repeated task leaves no partial log.
-                draft = f"{base}/.{uuid.uuid4().hex}"
-                with files.open_output_stream(draft) as file:
-                    file.write(text.as_buffer() or b"")
-                files.move(draft, f"{base}/{log_id}.log")
+                _write_once(files, base, f"{log_id}.log", text.as_buffer() or b"")
             yield batch.select(["log_id"])
 
     run_through(logs.select("log_id", "log_text").mapInArrow(write, "log_id BIGINT"))
 
 
+def _write_once(files: FileSystem, folder: str, name: str, content: pa.Buffer | bytes) -> None:
+    """Make a file appear whole, since readers skip hidden drafts. A retried task may find it done."""
+    if files.get_file_info(f"{folder}/{name}").is_file:
+        with files.open_input_stream(f"{folder}/{name}") as existing:
+            if existing.read() != bytes(content):
+                raise FileExistsError(f"{folder}/{name} exists with other content")
+        return
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    with files.open_output_stream(draft) as file:
+        file.write(content)
+    files.move(draft, f"{folder}/{name}")
+
+
 def _with_log_id(files: DataFrame, path: str) -> DataFrame:
     log_id = f"try_cast(regexp_extract({path}, r'{_LOG_ID}') AS BIGINT)"
     complaint = f"raise_error('not named after a log id: ' || {path})"
@@ -81,8 +90,10 @@ def _with_log_id(files: DataFrame, path: str) -> DataFrame:
 
 def _numbered_lines(files: DataFrame) -> DataFrame:
     # A final line ending closes the last line; it doesn't open another.
-    ending = r"CASE WHEN endswith(value, '\r\n') THEN 2 ELSE int(right(value, 1) IN ('\r', '\n')) END"
+    ending = r"if(endswith(value, '\r\n'), 2, int(endswith(value, '\r') OR endswith(value, '\n')))"
     lines = rf"split(left(value, length(value) - {ending}), '\r\n|\r|\n')"
-    return _with_log_id(files.where("value != ''"), "_metadata.file_name").selectExpr(
-        "log_id", f"posexplode({lines}) AS (seq, line)"
-    ).transform(derive, seq="bigint(seq)")
+    return (
+        _with_log_id(files.where("value != ''"), "_metadata.file_name")
+        .selectExpr("log_id", f"posexplode({lines}) AS (place, line)")
+        .selectExpr("log_id", "bigint(place) AS seq", "line")
+    )

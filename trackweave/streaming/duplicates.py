@@ -13,7 +13,6 @@ from trackweave.config import SECOND_US
 from trackweave.functions.numbers import floor_div
 from trackweave.kernel.arrays import Groups, sort, stack, values
 from trackweave.kernel.tracks import seconds_between
-from trackweave.operators.frames import types_of
 from trackweave.operators.readings import valid_readings
 from trackweave.schemas import MEASURED, TRACK_KEY
 from trackweave.streaming.runs import StreamRun
@@ -37,7 +36,7 @@ def drop_copies(messages: DataFrame) -> DataFrame:
         return Update(unseen, {"seen": pa.table({"bits": np.packbits(seen)})})
 
     block = ["partition_id", floor_div("msg_offset", _BLOCK_OFFSETS)]
-    return map_with_state(messages, block, update, dict(messages.dtypes))
+    return map_with_state(messages, block, update, dict(messages.dtypes), identity=["msg_offset"])
 
 
 def drop_resends(
@@ -75,5 +74,5 @@ def drop_resends(
     group = [*cohort(keys), floor_div("ts_us", 600 * SECOND_US)]
     flat = valid.drop("z")
     clocked = run.with_clock(flat, "unix_micros(received_at)", lateness)
-    kept = map_with_state(clocked, group, update, types_of(flat, flat.columns))
+    kept = map_with_state(clocked, group, update, dict(flat.dtypes), identity=[*keys, "seq"])
     return kept.selectExpr("*", "if(z2 IS NULL, array(z0, z1), array(z0, z1, z2)) AS z")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from trackweave.kernel.arrays import stack
 from trackweave.operators.frames import derive
 from trackweave.streaming.runs import CLOCK, CLOCK_RANGE_US
 
@@ -48,12 +49,16 @@ def map_with_state(
     group: Sequence[str],
     update: Callable[[pa.Table, State, int], Update],
     output: Mapping[str, str],
+    identity: Sequence[str],
 ) -> DataFrame:
     """Call ``update(arrived, state, watermark_us)`` for each group with new rows or a due wake-up.
 
-    ``output`` maps the result's columns to their types. Inside ``update``, timestamps are plain
-    microseconds. Wake-ups need a stream with a clock; at the end of input, the watermark is the
-    greatest 64-bit integer. A group whose tables are all empty is removed from the state store.
+    ``output`` maps the result's columns to their types. Rows with equal ``identity`` columns are
+    copies; most are shed as they stream in, so that a flood of them can't fill a task's memory.
+
+    Inside ``update``, timestamps are plain microseconds. Wake-ups need a stream with a clock; at
+    the end of input, the watermark is the greatest 64-bit integer. A group whose tables are all
+    empty is removed from the state store.
     """
     types = {name: kind for name, kind in rows.dtypes if name != CLOCK}
     as_micros = {name: f"unix_micros(`{name}`)" for name in types if types[name] == "timestamp"}
@@ -67,9 +72,12 @@ def map_with_state(
         **{name: f"coalesce(`{name}`, 0Y)" for name in integers},
         **{f"_null_{name}": f"`{name}` IS NULL" for name in integers},
     )
+    same = [*identity, *(f"_null_{name}" for name in identity if name in integers)]
+    has_clock = CLOCK in rows.columns
 
     def apply(_, frames: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = pa.concat_tables([_from_pandas(frame, schema) for frame in frames])
+        chunks = (frame.drop_duplicates(same) for frame in frames if not frame.empty)
+        arrived = stack(schema.empty_table(), *(_from_pandas(chunk, schema) for chunk in chunks))
         state = dict(zip(stored.get[0], map(_unpack, stored.get[1]))) if stored.exists else {}
         result = update(arrived, state, _watermark_us(stored) if has_clock else _NEVER)
         if any(map(len, result.state.values())):
@@ -81,7 +89,6 @@ def map_with_state(
             stored.remove()
         yield result.output.select(list(output)).to_pandas(integer_object_nulls=True)
 
-    has_clock = CLOCK in rows.columns
     instants = [name for name, kind in output.items() if kind == "timestamp"]
     result = masked.groupBy(*(f"_group_{i}" for i in range(len(group)))).applyInPandasWithState(
         apply,
@@ -101,8 +108,6 @@ def _watermark_us(stored: GroupState) -> int:
 
 
 def _from_pandas(frame: pd.DataFrame, schema: pa.Schema) -> pa.Table:
-    if frame.empty:
-        return schema.empty_table()
     columns = [
         pa.array(frame[field.name], field.type, mask=frame.get(f"_null_{field.name}"))
         for field in schema

@@ -59,9 +59,10 @@ def track_reordered(
         )
 
     output = types_of(rows, [*tracker.keys, "seq", "ts_us"]) | {"too_late": "boolean"}
+    output |= tracker.output_types(STATE)
     # The stream's clock stands still until the end of input, so no reading is dropped as late.
     clocked = run.with_clock(rows, time_us="0", lateness="1 minute")
-    return map_with_state(clocked, cohort(keys), update, output | tracker.output_types(STATE))
+    return map_with_state(clocked, cohort(keys), update, output, identity=[*keys, "seq"])
 
 
 def track_sessions(
@@ -128,7 +129,7 @@ def track_sessions(
         **tracker.output_types(STATE),
     }
     clocked = run.with_clock(rows, "unix_micros(received_at)", lateness)
-    return map_with_state(clocked, cohort(keys), update, output)
+    return map_with_state(clocked, cohort(keys), update, output, identity=[*keys, "seq"])
 
 
 def _flagged(rows: pa.Table, name: str, value: bool = True) -> pa.Table:

@@ -41,21 +41,22 @@ def track_stream(
         openings = derive(tracker.state_input(states), resumed="true")
         rows = derive(rows, resumed="false").unionByName(openings, allowMissingColumns=True)
         inherited = ["resumed"]
-    columns = [*tracker.keys, "seq", "ts_us", *inherited, *carry]
-    track_filter, keys = tracker.track_filter(), tracker.keys
+    track_filter, keys = tracker.track_filter(), tracker.group_keys
+    columns = ["seq", "ts_us", *inherited, *carry]
 
     def update(arrived: pa.Table, state: State, _: int) -> Update:
         ordered = sort(arrived, ["is_reading", "seq"])
         estimates, tracks = track_filter.advance(
-            state.get("tracks"), ordered, columns, outputs, inherited
+            state.get("tracks"), ordered, [*keys, *columns], outputs, inherited
         )
         if latest_only:
             estimates = sort(estimates, keys)
             estimates = estimates.take(Groups.by(estimates, keys).lasts)
         return Update(estimates, {"tracks": tracks})
 
-    output = types_of(rows, columns) | tracker.output_types(outputs)
-    return map_with_state(rows, cohort(tracker.group_keys, cohort_digits), update, output)
+    output = types_of(rows, [*tracker.keys, *columns]) | tracker.output_types(outputs)
+    identity = [*keys, "seq", "is_reading"]
+    return map_with_state(rows, cohort(keys, cohort_digits), update, output, identity)
 
 
 def nis_alerts(readings: DataFrame, tracker: Tracker = Tracker(), run_length: int = 3) -> DataFrame:
@@ -65,12 +66,12 @@ def nis_alerts(readings: DataFrame, tracker: Tracker = Tracker(), run_length: in
     position of the step that raised it, the run's ``first_seq`` and its ``peak_nis`` so far.
     """
     rows = tracker.filter_input(readings)
-    track_filter, keys = tracker.track_filter(), tracker.keys
-    columns = [*keys, "seq", "ts_us"]
+    track_filter, keys = tracker.track_filter(), tracker.group_keys
+    columns = [*keys, "seq", "ts_us", "sensor_type"]
 
     def update(arrived: pa.Table, state: State, _: int) -> Update:
         estimates, tracks = track_filter.advance(
-            state.get("tracks"), sort(arrived, ["seq"]), [*columns, "sensor_type"], ["nis", "px", "py"]
+            state.get("tracks"), sort(arrived, ["seq"]), columns, ["nis", "px", "py"]
         )
         fresh = with_columns(estimates, is_new=np.ones(len(estimates), dtype=bool))
         steps = sort(stack(state.get("open_runs"), fresh), keys)
@@ -90,4 +91,5 @@ def nis_alerts(readings: DataFrame, tracker: Tracker = Tracker(), run_length: in
         return Update(alerts, {"tracks": tracks, "open_runs": open_runs})
 
     added = {"first_seq": "bigint", "peak_nis": "double", "px": "double", "py": "double"}
-    return map_with_state(rows, cohort(tracker.group_keys), update, types_of(rows, columns) | added)
+    output = types_of(rows, [*tracker.keys, "seq", "ts_us"]) | added
+    return map_with_state(rows, cohort(keys), update, output, identity=[*keys, "seq"])
