@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from trackweave.config import SECOND_US
 from trackweave.functions.geometry import moved, norm
-from trackweave.functions.numbers import double, floor_div, named, seconds_between
+from trackweave.functions.numbers import double, named, seconds_between
 from trackweave.kernel.arrays import Groups, values, with_columns
 from trackweave.operators.frames import derive, expressions, map_groups, schema_of
 from trackweave.operators.ordered import TIME_BLOCK, find_runs, with_neighbours

@@ -64,7 +64,7 @@ def join_within_reach(
 
     inside = [f"point.ts_us - origin.ts_us BETWEEN {after_us[0]} AND {after_us[1]}"]
     for a in _AXES:
-        low, high = (f"floor((_mid_{a} {sign} _reach_{a}) / _size_{a})" for sign in "-+")
+        low, high = (f"floor(_mid_{a} / _size_{a} {sign} _reach_{a} / _size_{a})" for sign in "-+")
         boxes = derive(boxes, **{f"_cell_{a}": f"explode(sequence({low}, {high}))"})
         spots = derive(spots, **{f"_cell_{a}": f"floor(_at_{a} / _size_{a})"})
         inside.append(f"abs(_at_{a} - _mid_{a}) <= _reach_{a}")
