@@ -52,7 +52,9 @@ def write_awkward_tables(source: Path, target: Path) -> None:
         "detections": _detections(),
         "tracks": [dict(track_id=track, station_id=777) for track in [*range(-30, 0), HUGE_ID]],
         "stations": [dict(station_id=777, config_id=-1)],
-        "filter_configs": [dict(config_id=-1, std_a=NAN, std_radr=INF, std_laspx=0.2, init_var=0.5)],
+        "filter_configs": [
+            dict(config_id=-1, std_a=NAN, std_radr=INF, std_laspx=0.2, init_var=0.5)
+        ],
     }
     for name in TABLES:
         given = pq.read_table(source / f"{name}.parquet")

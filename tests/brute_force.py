@@ -1,4 +1,4 @@
-"""A slow, literal filter, one reading at a time, for the library's results to be checked against."""
+"""Slow, literal versions of the filter and its kin, to check the library's results against."""
 
 from __future__ import annotations
 
@@ -199,7 +199,9 @@ def run_switching(rows: list[dict], settings: dict[int, dict], dwell_seconds: fl
                 row | step(_blend(members, flow / flow.sum()), row, own, proper_angles=True)
                 for flow, own in zip(flows, settings.values())
             ]
-            weights = flows.sum(axis=1) * [math.exp(-(m["nis"] + m["log_det_s"]) / 2) for m in members]
+            weights = flows.sum(axis=1) * [
+                math.exp(-(m["nis"] + m["log_det_s"]) / 2) for m in members
+            ]
             weights /= weights.sum()
         blend = named(_blend(members, weights)["x"])
         likeliest = dict(config_id=list(settings)[weights.argmax()], config_weight=weights.max())
@@ -216,7 +218,9 @@ def _blend(members: list[dict], weights) -> dict:
 def run_reordered(rows: list[dict]) -> list[dict]:
     """One track in time order, without the readings over half a second behind its clock."""
     clocks = accumulate((row["ts_us"] for row in rows), max)
-    marked = [dict(row, too_late=clock - row["ts_us"] > 500_000) for row, clock in zip(rows, clocks)]
+    marked = [
+        dict(row, too_late=clock - row["ts_us"] > 500_000) for row, clock in zip(rows, clocks)
+    ]
     in_time = sorted((row for row in marked if not row["too_late"]), key=by_time)
     return run(in_time) + [row | dict.fromkeys(STATE) for row in marked if row["too_late"]]
 
@@ -314,7 +318,9 @@ def douglas_peucker(points: list[complex], tolerance: float) -> set[int]:
     kept, spans = {0, len(points) - 1}, [(0, len(points) - 1)]
     while spans:
         a, b = spans.pop()
-        strays = ((distance_to_segment(points[i], points[a], points[b]), i) for i in range(a + 1, b))
+        strays = (
+            (distance_to_segment(points[i], points[a], points[b]), i) for i in range(a + 1, b)
+        )
         distance, worst = max(strays, default=(0, a))
         if distance > tolerance:
             kept.add(worst)
@@ -323,7 +329,7 @@ def douglas_peucker(points: list[complex], tolerance: float) -> set[int]:
 
 
 def best_total(scores: list[dict]) -> float:
-    """The greatest sum when each entry picks at most one of its keys, and no key is picked twice."""
+    """The greatest sum when each entry picks at most one of its keys, and none is picked twice."""
     totals = {frozenset(): 0.0}
     for options in scores:
         for taken, total in list(totals.items()):

@@ -52,7 +52,9 @@ def distinct_messages(messages: list[dict]) -> list[dict]:
 
 
 def parsed_messages(messages: list[dict]) -> list[dict]:
-    return [m | parse(m["line"]) for m in distinct_messages(messages) if m["topic"] == "sensor-data"]
+    return [
+        m | parse(m["line"]) for m in distinct_messages(messages) if m["topic"] == "sensor-data"
+    ]
 
 
 def log_lines(logs: list[dict]) -> list[dict]:

@@ -53,8 +53,10 @@ def state(track_id, x, variances=(1, 1, 1, 1, 1), ts_us=START_US, seq=0) -> dict
     return dict(track_id=track_id, seq=seq, ts_us=ts_us, x=[float(value) for value in x], cov=cov)
 
 
-def drive(track_id, count, x=(40, -10, 2, 0, 0.15), start_us=START_US, period_us=100_000, seqs=None):
-    """Made-up noisy readings of an object that circles from state ``x``, lidar and radar in turn."""
+def drive(
+    track_id, count, x=(40, -10, 2, 0, 0.15), start_us=START_US, period_us=100_000, seqs=None
+):
+    """Made-up noisy readings of an object circling from state ``x``, lidar and radar in turn."""
     noise, rows = random.Random(f"{track_id} {count}").gauss, []
     for i, seq in zip(range(count), seqs or range(count)):
         px, py, vel, yaw, _ = now = brute_force.move(x, i * period_us / 1e6)

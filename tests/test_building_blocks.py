@@ -38,7 +38,9 @@ def test_neighbours_reach_across_blocks(spark):
     rows, expected = series(1), []
     for group in grouped(rows, "k").values():
         values = [None, *(row["v"] for row in group), None]
-        expected += [dict(row, before=values[i], after=values[i + 2]) for i, row in enumerate(group)]
+        expected += [
+            dict(row, before=values[i], after=values[i + 2]) for i, row in enumerate(group)
+        ]
     shifts = dict(previous={"before": "v"}, following={"after": "v"})
     result = with_neighbours(frame(spark, rows, SERIES), ["k"], ["seq"], SMALL_BLOCKS, **shifts)
     assert_same(rows_of(result), expected, "k seq")
@@ -61,8 +63,12 @@ def test_runs_are_merged_across_blocks(spark):
         for label, members in groupby(group, lambda row: row["v"]):
             run = list(members)
             ends = dict(start=run[0]["seq"], end=run[-1]["seq"], is_final=run[-1] is group[-1])
-            expected.append(dict(ends, k=key, v=label, n_rows=len(run), top=max(r["ts_us"] for r in run)))
-    runs = find_runs(frame(spark, rows, SERIES), ["k"], ["seq"], SMALL_BLOCKS, "v", greatest={"top": "ts_us"})
+            expected.append(
+                dict(ends, k=key, v=label, n_rows=len(run), top=max(r["ts_us"] for r in run))
+            )
+    runs = find_runs(
+        frame(spark, rows, SERIES), ["k"], ["seq"], SMALL_BLOCKS, "v", greatest={"top": "ts_us"}
+    )
     result = runs.selectExpr("* EXCEPT (first, last)", "first.seq AS start", "last.seq AS end")
     assert_same(rows_of(result), expected, "k start")
 
@@ -73,10 +79,16 @@ def test_runs_are_merged_across_blocks(spark):
 def test_asof_join_finds_the_closest_row(spark, direction, low, high):
     left, right, expected = series(4), series(5), []
     for row in left:
-        gaps = [(other["ts_us"] - row["ts_us"], other["seq"]) for other in right if other["k"] == row["k"]]
+        gaps = [
+            (other["ts_us"] - row["ts_us"], other["seq"])
+            for other in right
+            if other["k"] == row["k"]
+        ]
         ranked = sorted((abs(gap), seq) for gap, seq in gaps if low <= gap <= high)
         expected.append(dict(row, partner=ranked[0][1] if ranked else None))
-    result = asof_join(frame(spark, left, SERIES), frame(spark, right, SERIES), ["k"], "ts_us", 3, direction)
+    result = asof_join(
+        frame(spark, left, SERIES), frame(spark, right, SERIES), ["k"], "ts_us", 3, direction
+    )
     assert_same(rows_of(result.withColumn("partner", result["partner.seq"])), expected, "k seq")
 
 
@@ -96,7 +108,9 @@ def test_grid_join_finds_each_point_in_each_box_once(spark, uniform):
     ]
     table = frame(spark, rows, "id INT, k INT, ts_us BIGINT, x DOUBLE, y DOUBLE, r DOUBLE")
     place, reach = ("x", "y"), 2.0 if uniform else ("r", "2")
-    pairs = join_within_reach(table, table, ["k"], centre=place, reach=reach, position=place, after_us=(-3, 7))
+    pairs = join_within_reach(
+        table, table, ["k"], centre=place, reach=reach, position=place, after_us=(-3, 7)
+    )
     expected = [
         (a["id"], b["id"])
         for a in rows
@@ -109,14 +123,21 @@ def test_grid_join_finds_each_point_in_each_box_once(spark, uniform):
 
 def test_components_of_a_long_shuffled_chain_a_hub_and_a_loop(spark):
     chain = random.Random(7).sample(range(100), 100)
-    edges = [*pairwise(chain), *((500, leaf) for leaf in range(200, 300)), (-1, -2), (-2, -1), (-9, -9)]
+    edges = [
+        *pairwise(chain), *((500, leaf) for leaf in range(200, 300)), (-1, -2), (-2, -1), (-9, -9)
+    ]
     result = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT")).collect()
-    expected = dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(201, 300), 500], 200) | {-1: -2}
+    expected = {-1: -2} | dict.fromkeys(range(1, 100), 0)
+    expected |= dict.fromkeys([*range(201, 300), 500], 200)
     assert sorted(map(tuple, result)) == sorted(expected.items())
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.dictionaries(st.tuples(st.integers(0, 6), st.integers(0, 6)), st.integers(0, 9) | st.floats(0, 9)))
+@given(
+    st.dictionaries(
+        st.tuples(st.integers(0, 6), st.integers(0, 6)), st.integers(0, 9) | st.floats(0, 9)
+    )
+)
 def test_matching_is_one_to_one_and_optimal(scores):
     left, right = np.array(list(scores), dtype=np.int64).reshape(-1, 2).T
     score = np.array(list(scores.values()), dtype=float)

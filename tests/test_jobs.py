@@ -1,4 +1,4 @@
-"""Jobs and the command line, on made-up logs and readings: reruns, interruptions and quarantines."""
+"""Jobs and the command line on made-up logs and readings: reruns, interruptions, quarantines."""
 
 from __future__ import annotations
 
@@ -40,7 +40,9 @@ def test_a_published_log_is_fused_into_the_nine_column_report(command, spark, tm
     command("publish-logs @logs @topic")
     command("fuse-topic @topic @out @checkpoint --until caught_up --nine-columns --set std_a=0.9")
 
-    lines = [line for part in (tmp_path / "out").glob("*.csv") for line in part.read_text().splitlines()]
+    lines = [
+        line for part in (tmp_path / "out").glob("*.csv") for line in part.read_text().splitlines()
+    ]
     estimates = brute_force.run(rows, brute_force.DEFAULTS | dict(std_a=0.9))
     for written, row in zip(csv.reader(lines), estimates, strict=True):
         expected = [*row["x"], *brute_force.measured_position(row), row["px_gt"], row["py_gt"]]
@@ -87,21 +89,24 @@ def test_merging_the_same_scans_again_changes_no_state(spark, table, tmp_path):
     upkeep.import_states(frame(spark, stored, "track_states"), f"{tmp_path}/states")
     expected = [rows[-1] for rows in brute_force.resume_all(stored, scans).values()]
     for delivery, outcomes in [("a", {"updated", "inserted"}), ("a", {"kept"}), ("b", {"kept"})]:
-        merged = upkeep.merge_scans(frame(spark, scans), delivery, f"{tmp_path}/states", f"{tmp_path}/bad")
+        merged = upkeep.merge_scans(
+            frame(spark, scans), delivery, f"{tmp_path}/states", f"{tmp_path}/bad"
+        )
         result = rows_of(flatten_state(merged))
         assert {row["outcome"] for row in result} == outcomes
         assert_same(result, expected, "track_id", columns=["seq", *STATE])
-    assert [row["reject_reason"] for row in rows_of(table("bad/states"))] == ["not_positive_definite"]
+    assert [r["reject_reason"] for r in rows_of(table("bad/states"))] == ["not_positive_definite"]
     assert [row["reject_reason"] for row in rows_of(table("bad/scans"))] == ["bad_timestamp"] * 2
 
 
 def test_repeating_a_backfill_changes_nothing(command, spark, table, tmp_path):
     rows = drive(1, 9) + drive(2, 9)
-    punctual = frame(spark, rows[:4] + rows[5:])
-    punctual.write.parquet(f"{tmp_path}/punctual")
+    frame(spark, rows[:4] + rows[5:]).write.parquet(f"{tmp_path}/punctual")
     frame(spark, rows[4:5]).write.parquet(f"{tmp_path}/delayed")
-    upkeep.store_estimates(punctual, f"{tmp_path}/estimates")
-    expected = [dict(r, rewritten=r["track_id"] == 1) for r in brute_force.flat(brute_force.run_all(rows))]
+    command("store-estimates @punctual @estimates")
+    expected = [
+        dict(r, rewritten=r["track_id"] == 1) for r in brute_force.flat(brute_force.run_all(rows))
+    ]
     for _ in range(2):
         command("backfill @delayed @punctual @estimates")
         assert_same(rows_of(table("estimates")), expected, "track_id seq")

@@ -20,7 +20,9 @@ def test_learned_forecast_beats_coasting_on_unseen_tracks(result_of, filtered):
         for track_id, rows in filtered.items()
         for case in brute_force.backtest(rows)
     ]
-    assert_same(result, expected, "track_id seq", columns=["target_seq", "held_out", "baseline_error"])
+    assert_same(
+        result, expected, "track_id seq", columns=["target_seq", "held_out", "baseline_error"]
+    )
     readings = {(row["track_id"], row["seq"]): row for row in flat(filtered)}
     for row in result:
         target = readings[row["track_id"], row["target_seq"]]

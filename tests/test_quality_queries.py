@@ -18,7 +18,9 @@ from trackweave.sources.tables import read_tables
 
 
 def scored(rows) -> list[dict]:
-    return [row | dict(error=position_error(row)) for row in rows if position_error(row) is not None]
+    return [
+        row | dict(error=position_error(row)) for row in rows if position_error(row) is not None
+    ]
 
 
 def fully_scored(rows) -> list[dict]:
@@ -142,7 +144,9 @@ def test_position_error_in_units_of_stated_uncertainty(result_of, filtered):
 
 
 def test_error_quantiles_are_within_their_rank_tolerance(result_of, filtered, station_of):
-    groups = grouped(scored(flat(filtered)), lambda r: (station_of(r["track_id"]), r["sensor_type"]))
+    groups = grouped(
+        scored(flat(filtered)), lambda r: (station_of(r["track_id"]), r["sensor_type"])
+    )
     result = result_of(quality.error_quantiles)
     assert len(result) == len(groups)
     for row in result:
@@ -175,7 +179,9 @@ def test_divergence_episodes(result_of, filtered):
             if is_off and len(run := list(members)) >= 3:
                 ends = dict(track_id=track_id, first_seq=run[0]["seq"], last_seq=run[-1]["seq"])
                 worst, recovered = max(row["error"] for row in run), run[-1] is not rows[-1]
-                expected.append(dict(ends, n_estimates=len(run), max_error=worst, recovered=recovered))
+                expected.append(
+                    dict(ends, n_estimates=len(run), max_error=worst, recovered=recovered)
+                )
     assert_same(result_of(quality.divergence_episodes), expected, "track_id first_seq")
 
 
@@ -187,10 +193,14 @@ def test_backtest_against_the_first_truth_a_second_later(result_of, filtered):
 def test_settings_are_ranked_by_mean_error(result_of, tables):
     expected = []
     for config in tables["filter_configs"]:
-        rows = flat(brute_force.run_all(tables["readings"], settings=brute_force.settings_of(config)))
+        rows = flat(
+            brute_force.run_all(tables["readings"], settings=brute_force.settings_of(config))
+        )
         errors = [row["error"] for row in scored(rows)]
         share_over = fmean(brute_force.is_suspect(row) for row in rows if row["nis"] is not None)
-        expected.append(dict(config, n_scored=len(errors), mean_error=fmean(errors), share_over=share_over))
+        expected.append(
+            dict(config, n_scored=len(errors), mean_error=fmean(errors), share_over=share_over)
+        )
     expected.sort(key=lambda row: (row["mean_error"], row["config_id"]))
     ranked = [row | dict(place=place) for place, row in enumerate(expected, 1)]
     assert_same(result_of(quality.noise_config_sweep), ranked, "config_id")
@@ -235,7 +245,9 @@ def test_noise_learned_without_truth_matches_the_real_noise(result_of, filtered,
             for component, error in brute_force.sensor_errors(row).items():
                 counts[station_id, component] = counts.get((station_id, component), 0) + 1
                 errors.setdefault((station_id, component), []).extend([error] * (error is not None))
-    result = {(r["station_id"], r["component"]): r for r in result_of(quality.learn_noise_without_truth)}
+    result = {
+        (r["station_id"], r["component"]): r for r in result_of(quality.learn_noise_without_truth)
+    }
     assert {key: row["n_readings"] for key, row in result.items()} == counts
     assert all(0 < row["deviation"] < math.inf for row in result.values())
     ratios = [

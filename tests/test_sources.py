@@ -48,14 +48,20 @@ def test_a_change_that_fails_halfway_leaves_the_table_as_it_was(spark, tmp_path)
 
 def test_large_logs_are_split_among_tasks_and_numbered_without_gaps(spark, tmp_path):
     endings = ["\n", "\r\n", "\r", "\n\n"]
-    texts = {1: "".join(f"süd {i}{endings[i % 4]}" for i in range(3000)), 2: "x\n" * 999 + "y", 3: "z"}
-    logs.write_log_files(frame(spark, list(texts.items()), "log_id BIGINT, log_text STRING"), str(tmp_path))
+    texts = {
+        1: "".join(f"süd {i}{endings[i % 4]}" for i in range(3000)), 2: "x\n" * 999 + "y", 3: "z"
+    }
+    logs.write_log_files(
+        frame(spark, list(texts.items()), "log_id BIGINT, log_text STRING"), str(tmp_path)
+    )
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1001")
     try:
         lines = logs.read_sensor_log(spark, str(tmp_path), whole_file_bytes=100).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    expected = [(key, *line) for key, text in texts.items() for line in enumerate(text.splitlines())]
+    expected = [
+        (key, *line) for key, text in texts.items() for line in enumerate(text.splitlines())
+    ]
     assert sorted(map(tuple, lines)) == expected
 
 
@@ -81,10 +87,15 @@ def test_kafka_is_read_from_the_chosen_end_and_across_missing_offsets():
 
 
 def test_lines_keep_their_order_and_text_through_kafkas_row_layout(spark):
-    sent = topics.to_kafka(frame(spark, [(7, seq, f"süd {seq}") for seq in (2, 0, 1)], LINES)).collect()
+    sent = topics.to_kafka(frame(spark, [(7, seq, f"süd {seq}") for seq in (2, 0, 1)], LINES)).collect(
+        
+    )
     records = frame(
         spark,
-        [(*message, "yard", 0, offset, instant(START_US), 1) for offset, message in enumerate(sent)],
+        [
+            (*message, "yard", 0, offset, instant(START_US), 1)
+            for offset, message in enumerate(sent)
+        ],
         "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
         "timestamp TIMESTAMP, timestampType INT",
     )

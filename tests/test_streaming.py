@@ -1,4 +1,4 @@
-"""Streaming operators on made-up batches that are cut at the worst places, with restarts between."""
+"""Streaming operators on made-up batches, cut at the worst places and with restarts between."""
 
 from __future__ import annotations
 
@@ -15,8 +15,9 @@ from trackweave.schemas import TABLES
 from trackweave.sources.versioned import VersionedTable
 from trackweave.streaming.duplicates import drop_resends
 from trackweave.streaming.monitoring import ERROR_WINDOW
+from trackweave.streaming.reordering import track_reordered
 from trackweave.streaming.runs import StreamRun, await_all
-from trackweave.streaming.timing import track_reordered, track_sessions
+from trackweave.streaming.sessions import track_sessions
 from trackweave.streaming.tracking import track_stream
 
 READING = "track_id seq"
@@ -27,7 +28,9 @@ class Feeder:
 
     def __init__(self, spark, folder: Path, table: str = "readings") -> None:
         self.spark, self.table = spark, table
-        self.inbox, self.output, self.checkpoint = (str(folder / name) for name in ("in", "out", "cp"))
+        self.inbox, self.output, self.checkpoint = (
+            str(folder / name) for name in ("in", "out", "cp")
+        )
         Path(self.inbox).mkdir()
         self.stream = spark.readStream.schema(TABLES[table]).parquet(self.inbox)
 
@@ -37,7 +40,9 @@ class Feeder:
         await_all(job(StreamRun(self.checkpoint, until)))
 
     def appended(self, operator, rows, until="caught_up") -> list[dict]:
-        self.run(lambda run: [run.append("rows", operator(self.stream, run), self.output)], rows, until)
+        self.run(
+            lambda run: [run.append("rows", operator(self.stream, run), self.output)], rows, until
+        )
         return rows_of(self.spark.read.parquet(self.output))
 
     def state_rows(self) -> int:
@@ -61,7 +66,9 @@ def few_state_partitions(spark):
 
 def message(offset: int, line: str, second: int = 0) -> dict:
     place = dict(topic="yard", partition_id=0, msg_offset=offset, ts_type=1)
-    return dict(place, msg_key=None, msg_value=line.encode(), broker_ts=instant(START_US + second * 10**6))
+    return dict(
+        place, msg_key=None, msg_value=line.encode(), broker_ts=instant(START_US + second * 10**6)
+    )
 
 
 def test_copies_in_later_batches_count_once_and_broken_tracks_stay_ended(spark, tmp_path):
@@ -85,18 +92,23 @@ def test_a_stream_without_keys_is_one_object(spark, tmp_path):
 
 def test_batches_can_be_applied_as_loads_of_the_batch_tracker(spark, tmp_path):
     rows, feeder = drive(1, 9), Feeder(spark, tmp_path)
-    job = partial(live.append_estimates_in_loads, feeder.stream, f"{tmp_path}/states", feeder.output)
+    job = partial(
+        live.append_estimates_in_loads, feeder.stream, f"{tmp_path}/states", feeder.output
+    )
     for batch in (rows[:5], rows[4:]):
         feeder.run(job, batch)
         feeder.forget_last_commit("loads")
-    assert_same(rows_of(VersionedTable(spark, feeder.output).read()), brute_force.run(rows), READING)
+    assert_same(
+        rows_of(VersionedTable(spark, feeder.output).read()), brute_force.run(rows), READING
+    )
 
 
 def test_checkpointed_state_wins_over_the_stored_table(spark, tmp_path):
     rows, stored, feeder = drive(1, 9), state(1, [40, -10, 2, 0, 0], seq=1), Feeder(spark, tmp_path)
     for batch, table in [(rows[:5], [stored]), (rows[5:], [state(1, [0, 0, 0, 0, 0], seq=6)])]:
         states = frame(spark, table, "track_states")
-        feeder.run(lambda run: live.append_estimates(feeder.stream, feeder.output, run, states), batch)
+        job = partial(live.append_estimates, feeder.stream, feeder.output, states=states)
+        feeder.run(job, batch)
     result = rows_of(spark.read.parquet(feeder.output))
     assert_same(result, brute_force.resume_all([stored], rows)[1], READING)
 
@@ -104,7 +116,9 @@ def test_checkpointed_state_wins_over_the_stored_table(spark, tmp_path):
 def test_reordering_emits_only_what_can_no_longer_change(spark, tmp_path):
     times_ms = [0, 400, 900, 400, 399, 1500, 1000]
     rows = [
-        reading(1, seq, START_US + 1000 * ms, *(("R", [5, 0, 1]) if seq == 1 else ("L", [5, seq / 9])))
+        reading(
+            1, seq, START_US + 1000 * ms, *(("R", [5, 0, 1]) if seq == 1 else ("L", [5, seq / 9]))
+        )
         for seq, ms in enumerate(times_ms)
     ]
     feeder = Feeder(spark, tmp_path)
@@ -122,12 +136,17 @@ def test_idle_sessions_close_by_the_streams_clock_and_free_their_state(spark, tm
         return reading(track_id, seq, START_US + at_us, "L", [1, seq], received_us=START_US + at_us)
 
     def spans(sessions):
-        return sorted((s["track_id"], s["first_seq"], s["last_seq"], s["n_readings"]) for s in sessions)
+        return sorted(
+            (s["track_id"], s["first_seq"], s["last_seq"], s["n_readings"]) for s in sessions
+        )
 
     feeder = Feeder(spark, tmp_path)
     assert not feeder.appended(track_sessions, [heard(1, 5, 0), heard(5000, 0, 0)])
-    batch = [heard(1, 5, 0), heard(1, 3, 2_000_000), heard(1, 4, 4_000_001), heard(2, 0, 60_000_000)]
-    assert spans(feeder.appended(track_sessions, batch)) == [(1, 4, 4, 1), (1, 5, 3, 2), (5000, 0, 0, 1)]
+    batch = [
+        heard(1, 5, 0), heard(1, 3, 2_000_000), heard(1, 4, 4_000_001), heard(2, 0, 60_000_000)
+    ]
+    closed = feeder.appended(track_sessions, batch)
+    assert spans(closed) == [(1, 4, 4, 1), (1, 5, 3, 2), (5000, 0, 0, 1)]
     assert feeder.state_rows() == 1
     assert len(feeder.appended(track_sessions, [], until="end_of_input")) == 4
     assert feeder.state_rows() == 0
@@ -139,7 +158,12 @@ def test_each_repeat_keeps_a_measurement_fresh_until_it_is_forgotten(spark, tmp_
 
     feeder = Feeder(spark, tmp_path)
     feeder.appended(drop_resends, [sent(0, 0), sent(1, 10_000_000, (-0.0, 1.0))])
-    batch = [sent(2, 20_000_000), sent(3, 20_000_000, (0.0, 1.5)), sent(4, 30_000_001), sent(4, 30_000_001)]
+    batch = [
+        sent(2, 20_000_000),
+        sent(3, 20_000_000, (0.0, 1.5)),
+        sent(4, 30_000_001),
+        sent(4, 30_000_001),
+    ]
     much_later = reading(9000, 0, START_US, "L", [1, 1], received_us=START_US + 60_000_000)
     kept = feeder.appended(drop_resends, [*batch, much_later])
     assert sorted(row["seq"] for row in kept if row["track_id"] == 1) == [0, 3, 4]
@@ -171,7 +195,9 @@ def test_landing_stores_late_copies_once_and_rejects_with_their_bytes(spark, tmp
     feeder, quarantine = Feeder(spark, tmp_path, "sensor_messages"), str(tmp_path / "quarantine")
     first = [message(0, "L\t1\t2\t3"), message(1, "spoiled")]
     for batch in (first, [message(70_000, "L\t1\t2\t4", second=86_400), *first]):
-        feeder.run(partial(feed.land_topic, spark, feeder.inbox, "yard", feeder.output, quarantine), batch)
+        feeder.run(
+            partial(feed.land_topic, spark, feeder.inbox, "yard", feeder.output, quarantine), batch
+        )
     assert sorted(row["ts_us"] for row in rows_of(spark.read.parquet(feeder.output))) == [3, 4]
     [reject] = rows_of(spark.read.parquet(quarantine))
     assert (reject["msg_value"], reject["reject_reason"]) == (b"spoiled", "unknown_sensor")
@@ -181,9 +207,12 @@ def test_the_last_minute_of_health_is_written_when_the_input_ends(spark, tmp_pat
     feeder = Feeder(spark, tmp_path, "sensor_messages")
 
     def minutes_after(batch, until):
-        feeder.run(partial(feed.watch_health, spark, feeder.inbox, "yard", feeder.output), batch, until)
+        feeder.run(
+            partial(feed.watch_health, spark, feeder.inbox, "yard", feeder.output), batch, until
+        )
         minutes = rows_of(spark.read.parquet(feeder.output).orderBy("window_start"))
         return [(minute["n_lidar"], minute["n_rejected"]) for minute in minutes]
 
-    assert minutes_after([message(0, "L\t1\t2\t3"), message(1, "", second=200)], "caught_up") == [(1, 0)]
+    messages = [message(0, "L\t1\t2\t3"), message(1, "", second=200)]
+    assert minutes_after(messages, "caught_up") == [(1, 0)]
     assert minutes_after([], "end_of_input") == [(1, 0), (0, 1)]

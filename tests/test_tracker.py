@@ -1,4 +1,4 @@
-"""The batch tracker on small made-up inputs: hand-derived cases, keys, breakdowns and long tracks."""
+"""The batch tracker on made-up inputs: hand-derived cases, keys, breakdowns and long tracks."""
 
 from __future__ import annotations
 
@@ -38,8 +38,9 @@ def breaking(rows: list[dict], seq: int) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def long_rows():
-    """Two long tracks that lap in opposite directions, with an outlier and copies, and a short one."""
-    rows = drive(1, 2400, period_us=125_000) + drive(None, 900, (30, 5, -1.5, 1, -0.2), period_us=150_000)
+    """Two long tracks lapping opposite ways, with an outlier and copies, and a short track."""
+    rows = drive(1, 2400, period_us=125_000)
+    rows += drive(None, 900, (30, 5, -1.5, 1, -0.2), period_us=150_000)
     rows[1300]["z"][0] += 6
     return rows + drive(3, 30) + rows[500:520]
 
@@ -48,7 +49,9 @@ def test_hand_derived_steps(spark):
     cases = {
         1: ([(0, "L", [1, 2])], [1, 2, 0, 0, 0], dict(c00=1, c01=0)),
         2: ([(0, "R", [5, math.atan2(4, 3), 2])], [3, 4, 2, 0.927295, 0], dict(c44=1)),
-        3: ([(0, "L", [1, 2]), (0, "L", [2, 4])], [1.977995, 3.955990, 0, 0, 0], dict(c11=0.022005)),
+        3: (
+            [(0, "L", [1, 2]), (0, "L", [2, 4])], [1.977995, 3.955990, 0, 0, 0], dict(c11=0.022005)
+        ),
         4: ([(0, "L", [0, 0]), (10**6, "L", [1, 1])], [0.989147, 0.977995, 0.531203, 0, 0], {}),
         5: (
             [(0, "L", [0, 0]), (0, "R", [0, 0, 0])],
@@ -127,7 +130,9 @@ def test_long_tracks_resume_from_stored_states_and_may_break_down(spark):
         frame(spark, rows + doomed), frame(spark, [stored], "track_states")
     )
     expected = brute_force.run(rows[6:], state=stored)
-    result = [row for row in rows_of(advance.estimates) if (row["track_id"], row["seq"]) != (2, 1410)]
+    result = [
+        row for row in rows_of(advance.estimates) if (row["track_id"], row["seq"]) != (2, 1410)
+    ]
     assert_same(result, expected + brute_force.run(doomed[:1410]), READING, 1e-8)
     resumed, broken = rows_of(advance.states.orderBy("track_id"))
     assert (resumed["seq"], resumed["n_readings"], resumed["broken_seq"]) == (1999, 1994, None)
@@ -147,12 +152,16 @@ def test_settings_side_by_side_equal_separate_runs(spark, long_rows):
     result = rows_of(tracker.estimates(frame(spark, long_rows), [*STATE, "nis"]))
     for i, config in enumerate(configs):
         own = [row | {name: row[name][i] for name in (*STATE, "nis")} for row in result]
-        assert_same(own, flat(brute_force.run_all(long_rows, settings=asdict(config))), READING, 1e-8)
+        assert_same(
+            own, flat(brute_force.run_all(long_rows, settings=asdict(config))), READING, 1e-8
+        )
 
 
 def test_long_tracks_are_smoothed_across_their_pieces(spark, long_rows):
     result = rows_of(smooth_tracks(frame(spark, long_rows), Tracker(task_rows=800)))
-    expected = [r for rows in brute_force.run_all(long_rows).values() for r in brute_force.smooth(rows)]
+    expected = [
+        r for rows in brute_force.run_all(long_rows).values() for r in brute_force.smooth(rows)
+    ]
     assert_same(result, expected, READING, 1e-8)
 
 
@@ -172,7 +181,9 @@ def test_switching_equals_textbook_model_mixing(spark):
     result = rows_of(variants.track_switching(frame(spark, rows), configs, tracker))
     settings = {key: asdict(config) for key, config in configs.items()}
     tracks = brute_force.valid_tracks(rows).values()
-    assert_same(result, [r for t in tracks for r in brute_force.run_switching(t, settings, 4)], READING)
+    assert_same(
+        result, [r for t in tracks for r in brute_force.run_switching(t, settings, 4)], READING
+    )
 
 
 def test_overlapped_pieces_adapt_to_fast_sensors_and_sparse_numbers(spark):

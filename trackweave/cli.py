@@ -22,6 +22,7 @@ _ARGUMENTS = {
     "readings": dict(help="a Parquet table of typed readings"),
     "delayed": dict(help="a Parquet table of the readings that came late"),
     "name": dict(help="a name for this input; it is applied only once under that name"),
+    "stored": dict(help="a Parquet table of filter states"),
     "states": dict(help="the folder of the versioned state table"),
     "output": dict(help="the folder to write to"),
     "checkpoint": dict(help="the folder that keeps offsets and state between runs"),
@@ -102,6 +103,12 @@ def load_readings(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.load_readings(_readings(spark, args.readings), args.name, args.states, args.output)
 
 
+def import_states(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a state table from stored filter states."""
+    stored = spark.read.schema(TABLES["track_states"]).parquet(args.stored)
+    upkeep.import_states(stored, args.states)
+
+
 def merge_scans(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert one delivery of readings into a state table."""
     quarantine = args.quarantine or f"{args.states.rstrip('/')}-quarantine"
@@ -109,6 +116,11 @@ def merge_scans(spark: SparkSession, args: argparse.Namespace) -> None:
     merged.groupBy("outcome").count().show()
 
 
+def store_estimates(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a table of estimates with the readings in sensor-time order."""
+    upkeep.store_estimates(_readings(spark, args.readings), args.output)
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Redo, in a table of time-ordered estimates, the tracks that delayed readings belong to."""
     upkeep.backfill(_readings(spark, args.delayed), _readings(spark, args.readings), args.output)
@@ -119,18 +131,21 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     ready_made_queries()[args.query](spark, args.tables).write.parquet(args.output)
 
 
+_ON_TOPIC = "source output checkpoint --topic --until"
 _COMMANDS: dict[Command, str] = {
-    fuse_topic: "source output checkpoint --topic --quarantine --until --start --nine-columns --set",
-    land_topic: "source output checkpoint --topic --quarantine --until",
-    latest_states: "source output checkpoint --topic --until",
-    watch_health: "source output checkpoint --topic --until",
+    fuse_topic: f"{_ON_TOPIC} --quarantine --start --nine-columns --set",
+    land_topic: f"{_ON_TOPIC} --quarantine",
+    latest_states: _ON_TOPIC,
+    watch_health: _ON_TOPIC,
     watch_logs: "logs output checkpoint --quarantine --until --set",
     publish_logs: "logs source --topic",
     fuse_logs: "logs output --set",
     export_report: "readings output --quarantine --set",
     clean_readings: "readings output --quarantine --strict",
     load_readings: "readings name states output",
+    import_states: "stored states",
     merge_scans: "readings name states --quarantine",
+    store_estimates: "readings output",
     backfill: "delayed readings output",
     query: "query tables output",
 }

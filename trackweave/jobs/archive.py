@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackweave.config import DEFAULT_CONFIG, FilterConfig
-from trackweave.functions.geometry import POSITION_ERROR
-from trackweave.functions.numbers import rms
-from trackweave.operators.frames import derive, expressions
+from trackweave.operators.frames import derive
 from trackweave.operators.parsing import parse_readings
 from trackweave.operators.readings import invalid_readings, validate_readings
-from trackweave.operators.report import REPORT_CARRY, track_report
+from trackweave.operators.report import REPORT_CARRY, log_accounts, track_report
 from trackweave.operators.tracking import Tracker
-from trackweave.schemas import STATE, TRUE_POSITION
+from trackweave.schemas import TRUE_POSITION
 from trackweave.sources.logs import list_logs, read_sensor_log
 from trackweave.sources.reports import write_track_csv
 from trackweave.sources.scratch import materialize
@@ -32,32 +30,19 @@ def fuse_logs(
 
     Replaces the versioned tables ``report`` and ``quarantine`` in the output folder.
     """
+    reject = ["log_id", "seq", "line", "reject_reason"]
     parsed = materialize(
         parse_readings(read_sensor_log(spark, logs))
         .transform(derive, line="if(reject_reason IS NULL, NULL, line)")
-        .select("log_id", "seq", "line", "reject_reason", "ts_us", "sensor_type", "z", *TRUE_POSITION)
+        .select(*reject, "ts_us", "sensor_type", "z", *TRUE_POSITION)
     )
     quarantine = VersionedTable(spark, f"{output}/quarantine")
-    quarantine.replace(
-        parsed.where("reject_reason IS NOT NULL").select("log_id", "seq", "line", "reject_reason")
-    )
-    report = VersionedTable(spark, f"{output}/report")
+    quarantine.replace(parsed.where("reject_reason IS NOT NULL").select(reject))
+
     estimates = Tracker(["log_id"], config=config).estimates(parsed, carry=REPORT_CARRY)
+    report = VersionedTable(spark, f"{output}/report")
     report.replace(track_report(estimates, ["log_id", "seq"]))
-
-    read = parsed.groupBy("log_id").agg(
-        *expressions(n_lines="count(*)", n_rejected="count(reject_reason)")
-    )
-    last_state = {name: f"max_by({name}, seq)" for name in STATE}
-    reported = report.read().groupBy("log_id").agg(
-        *expressions(n_reported="count(*)", **last_state, position_rmse=rms(POSITION_ERROR))
-    )
-    return (
-        list_logs(spark, logs)
-        .join(read, "log_id", "left")
-        .join(reported, "log_id", "left")
-        .fillna(0, ["n_lines", "n_rejected", "n_reported"])
-    )
+    return log_accounts(list_logs(spark, logs), parsed, report.read())
 
 
 def export_report(

@@ -1,4 +1,4 @@
-"""Streaming jobs on raw lines, from a topic or a watched folder. Each returns its started queries."""
+"""Streaming jobs on raw lines, from a topic or a watched folder. Each returns its queries."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from trackweave.operators.frames import derive
 from trackweave.operators.parsing import decode_payload, parse_readings
 from trackweave.operators.report import REPORT_CARRY, track_report
 from trackweave.operators.tracking import Tracker
-from trackweave.schemas import STATE, TRUTH
+from trackweave.schemas import STATE
 from trackweave.sources.logs import stream_sensor_log
 from trackweave.sources.reports import CSV_OPTIONS
 from trackweave.sources.topics import MESSAGE_ID, Start, open_topic
@@ -28,6 +28,8 @@ TOPIC_TRACK = ("partition_id", "msg_key")
 TOPIC_REPORT_IDENTITY = "partition_id BIGINT, msg_offset BIGINT, track_key STRING"
 LOG_REPORT_IDENTITY = "log_id BIGINT, seq BIGINT"
 
+_RAW = (*MESSAGE_ID, "msg_key", "msg_value", "broker_ts")
+
 
 def fuse_topic(
     spark: SparkSession,
@@ -54,7 +56,7 @@ def fuse_topic(
     )
     return [
         run.append("report", report, output, "csv", CSV_OPTIONS),
-        run.append("quarantine", _rejected_messages(parsed), quarantine),
+        run.append("quarantine", drop_copies(_rejects(parsed, *_RAW)), quarantine),
     ]
 
 
@@ -63,22 +65,18 @@ def land_topic(
 ) -> list[StreamingQuery]:
     """Store each of a topic's messages exactly once: as a typed reading, or in the quarantine."""
     messages = open_topic(source, topic).read_stream(spark, "earliest", run.checkpoint)
-    distinct = drop_copies(messages.select(*MESSAGE_ID, "msg_key", "msg_value", "broker_ts"))
-    readings = (
-        _parsed(distinct)
-        .where("reject_reason IS NULL")
-        .select(*MESSAGE_ID, "msg_key", "track_key", "broker_ts", "ts_us", "sensor_type", "z", *TRUTH)
-    )
+    accepted = _parsed(drop_copies(messages.select(*_RAW))).where("reject_reason IS NULL")
+    readings = accepted.drop("msg_value", "line", "reject_reason", "event_time")
     return [
         run.append("readings", readings, output),
-        run.append("quarantine", _rejected_messages(_parsed(messages)), quarantine),
+        run.append("quarantine", drop_copies(_rejects(_parsed(messages), *_RAW)), quarantine),
     ]
 
 
 def keep_latest_states(
     spark: SparkSession, source: str, topic: str, output: str, run: StreamRun
 ) -> list[StreamingQuery]:
-    """Keep a versioned table, keyed by ``TOPIC_TRACK``, of where each of a topic's objects is now."""
+    """Keep a versioned table, keyed by ``TOPIC_TRACK``, of where each object is now."""
     parsed = _parsed(open_topic(source, topic).read_stream(spark, "earliest", run.checkpoint))
     latest = track_stream(
         derive(parsed, seq="msg_offset"), Tracker(TOPIC_TRACK), [*STATE, "step"], latest_only=True
@@ -112,9 +110,10 @@ def watch_logs(
     """Track each log file that appears in a folder as one object, and append the CSV report."""
     parsed = parse_readings(stream_sensor_log(spark, logs))
     estimates = track_stream(parsed, Tracker(["log_id"], config=config), carry=REPORT_CARRY)
-    rejects = parsed.where("reject_reason IS NOT NULL").select("log_id", "seq", "line", "reject_reason")
+    report = track_report(estimates, ["log_id", "seq"])
+    rejects = _rejects(parsed, "log_id", "seq", "line")
     return [
-        run.append("report", track_report(estimates, ["log_id", "seq"]), output, "csv", CSV_OPTIONS),
+        run.append("report", report, output, "csv", CSV_OPTIONS),
         run.append("quarantine", rejects, quarantine),
     ]
 
@@ -123,6 +122,5 @@ def _parsed(messages: DataFrame) -> DataFrame:
     return parse_readings(decode_payload(messages))
 
 
-def _rejected_messages(parsed: DataFrame) -> DataFrame:
-    rejects = parsed.where("reject_reason IS NOT NULL")
-    return drop_copies(rejects.select(*MESSAGE_ID, "msg_key", "msg_value", "broker_ts", "reject_reason"))
+def _rejects(parsed: DataFrame, *columns: str) -> DataFrame:
+    return parsed.where("reject_reason IS NOT NULL").select(*columns, "reject_reason")

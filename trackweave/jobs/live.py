@@ -53,7 +53,7 @@ def append_estimates_in_loads(
 def keep_sensor_pairs(
     lidar: DataFrame, radar: DataFrame, output: str, run: StreamRun
 ) -> list[StreamingQuery]:
-    """Keep a versioned table, keyed by ``SENSOR_PAIR``, of what both sensors saw at each instant."""
+    """Keep a versioned table, keyed by ``SENSOR_PAIR``, of both sensors' view of each instant."""
     table = VersionedTable(lidar.sparkSession, output, SENSOR_PAIR)
     return [run.maintain("pairs", pair_sensors(lidar, radar), table, output_mode="update")]
 

@@ -33,12 +33,13 @@ def merge_scans(scans: DataFrame, delivery: str, states: str, quarantine: str) -
     stored = table.read()
     bad_states = VersionedTable(spark, f"{quarantine}/states")
     bad_states.append(unsound_states(stored), delivery)
-    VersionedTable(spark, f"{quarantine}/scans").append(invalid_readings(scans).distinct(), delivery)
+    bad_scans = VersionedTable(spark, f"{quarantine}/scans")
+    bad_scans.append(invalid_readings(scans).distinct(), delivery)
 
     before = sound_states(stored)
     if not table.has(delivery):
-        touched = _of_tracks_in(before, scans)
-        table.upsert(Tracker().final_states(scans, touched), delivery, bad_states.written_by(delivery))
+        merged = Tracker().final_states(scans, _of_tracks_in(before, scans))
+        table.upsert(merged, delivery, clear=bad_states.written_by(delivery))
 
     counts = before.selectExpr("track_id", "n_readings AS n_before")
     return derive(

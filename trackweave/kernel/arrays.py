@@ -33,6 +33,14 @@ class Groups:
         opens[np.cumsum(sizes) - sizes] = True
         return cls(opens)
 
+    def greatest(self, values: np.ndarray) -> np.ndarray:
+        """Each group's greatest value."""
+        return np.maximum.reduceat(values, self.firsts)
+
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """Each group's sum."""
+        return np.add.reduceat(values, self.firsts)
+
     def running_sum(self, values: np.ndarray) -> np.ndarray:
         """Sums of integers from each group's first row up to and including each row."""
         total = np.cumsum(values, axis=0)
@@ -69,12 +77,13 @@ def to_column(array: np.ndarray) -> pa.Array:
 
 
 def with_columns(rows: pa.Table, **columns) -> pa.Table:
-    """``rows`` with columns added at the end, or replaced where they stand."""
-    added = {
-        name: to_column(column) if isinstance(column, np.ndarray) else column
-        for name, column in columns.items()
-    }
-    return pa.table(dict(zip(rows.column_names, rows.columns)) | added)
+    """``rows`` with Arrow arrays, NumPy arrays or constants added, or put in place of columns."""
+    result = dict(zip(rows.column_names, rows.columns))
+    for name, column in columns.items():
+        if np.isscalar(column):
+            column = np.full(len(rows), column)
+        result[name] = to_column(column) if isinstance(column, np.ndarray) else column
+    return pa.table(result)
 
 
 def stack(*tables: pa.Table | None) -> pa.Table:
@@ -85,4 +94,4 @@ def stack(*tables: pa.Table | None) -> pa.Table:
 
 def sort(rows: pa.Table, columns: Sequence[str]) -> pa.Table:
     """A stable ascending sort."""
-    return rows.sort_by([(name, "ascending") for name in columns]) if columns else rows
+    return rows.sort_by([(name, "ascending") for name in columns])

@@ -13,46 +13,69 @@ _NO_PAIR = -1
 def best_matching(left: np.ndarray, right: np.ndarray, score: np.ndarray) -> np.ndarray:
     """A mask of the pairs with the greatest total score that use no left or right id twice.
 
-    Ids are small non-negative integers and scores are not negative.
+    Scores must not be negative.
     """
-    chosen = (np.bincount(left)[left] == 1) & (np.bincount(right)[right] == 1)
+    chosen = _occurs_once(left) & _occurs_once(right)
     contested = np.flatnonzero(~chosen)
-    winners = _settle(*(column[contested].tolist() for column in (left, right, score)))
-    chosen[contested[winners]] = True
+    market = _Market(*(column[contested].tolist() for column in (left, right, score)))
+    chosen[contested[market.settle()]] = True
     return chosen
 
 
-def _settle(left: list[int], right: list[int], score: list[float]) -> list[int]:
-    """Shortest augmenting paths with prices on the right ids. A search only visits rivals."""
-    options = defaultdict(list)
-    for pair, bidder in enumerate(left):
-        options[bidder].append(pair)
-    price, held_by_right, held_by_left = defaultdict(float), {}, {}
+def _occurs_once(ids: np.ndarray) -> np.ndarray:
+    _, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    return counts[inverse] == 1
 
-    for newcomer in options:
-        queue, reached = [], {}
-        bidder, loss = newcomer, 0.0
+
+class _Market:
+    """The Hungarian method on sparse pairs: left ids bid for right ids, which have prices."""
+
+    def __init__(self, left: list[int], right: list[int], score: list[float]) -> None:
+        self.left, self.right, self.score = left, right, score
+        self.options = defaultdict(list)
+        for pair, bidder in enumerate(left):
+            self.options[bidder].append(pair)
+        self.price = defaultdict(float)
+        self.pair_of_left, self.pair_of_right = {}, {}
+
+    def settle(self) -> list[int]:
+        """Admit the bidders one by one, keeping the choice optimal, and return the pairs chosen."""
+        for newcomer in self.options:
+            self._shift(*self._cheapest_chain(newcomer))
+        return list(self.pair_of_left.values())
+
+    def _cheapest_chain(self, bidder: int) -> tuple[int, int, dict[int, int]]:
+        """Dijkstra's search through the rivals that a bidder could oust, and so on from them.
+
+        Returns the last bidder of the best chain, the pair it ends up with if any, and for each
+        right id on the way the pair that takes it over. Prices rise to keep the chain optimal.
+        """
+        queue, loss, loss_at, taken_by = [], 0.0, {}, {}
         while True:
             heapq.heappush(queue, (loss, _NO_PAIR, bidder))
-            for pair in options[bidder]:
-                heapq.heappush(queue, (loss + price[right[pair]] - score[pair], pair, bidder))
+            for pair in self.options[bidder]:
+                heapq.heappush(queue, (loss - self._profit(pair), pair, bidder))
             loss, pair, bidder = heapq.heappop(queue)
-            while pair != _NO_PAIR and right[pair] in reached:
+            while pair != _NO_PAIR and self.right[pair] in taken_by:
                 loss, pair, bidder = heapq.heappop(queue)
-            if pair == _NO_PAIR or right[pair] not in held_by_right:
+            if pair == _NO_PAIR or self.right[pair] not in self.pair_of_right:
                 break
-            reached[right[pair]] = loss, pair
-            ousted = held_by_right[right[pair]]
-            bidder, loss = left[ousted], loss + score[ousted] - price[right[ousted]]
+            loss_at[self.right[pair]], taken_by[self.right[pair]] = loss, pair
+            ousted = self.pair_of_right[self.right[pair]]
+            bidder, loss = self.left[ousted], loss + self._profit(ousted)
+        for target, loss_there in loss_at.items():
+            self.price[target] += loss - loss_there
+        return bidder, pair, taken_by
 
-        for target, (loss_there, _) in reached.items():
-            price[target] += loss - loss_there
+    def _shift(self, bidder: int, pair: int, taken_by: dict[int, int]) -> None:
         while True:
-            given_up = held_by_left.pop(bidder, _NO_PAIR)
+            given_up = self.pair_of_left.pop(bidder, _NO_PAIR)
             if pair != _NO_PAIR:
-                held_by_left[bidder] = held_by_right[right[pair]] = pair
+                self.pair_of_left[bidder] = self.pair_of_right[self.right[pair]] = pair
             if given_up == _NO_PAIR:
-                break
-            pair = reached[right[given_up]][1]
-            bidder = left[pair]
-    return list(held_by_left.values())
+                return
+            pair = taken_by[self.right[given_up]]
+            bidder = self.left[pair]
+
+    def _profit(self, pair: int) -> float:
+        return self.score[pair] - self.price[self.right[pair]]

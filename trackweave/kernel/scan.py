@@ -98,7 +98,7 @@ def is_spent(memory: np.ndarray) -> np.ndarray:
 def warm_up_rows(readings: np.ndarray, tracks: Groups) -> np.ndarray:
     """For each track, the number of rows after which a filter should have forgotten its start."""
     steps = np.where(tracks.opens, 0.0, np.clip(readings[:, 0, DT], -2.0, 2.0))
-    seconds = np.maximum(np.add.reduceat(steps, tracks.firsts), _WARM_UP_SECONDS)
+    seconds = np.maximum(tracks.total(steps), _WARM_UP_SECONDS)
     return np.maximum(tracks.sizes * _WARM_UP_SECONDS // seconds, _WARM_UP_ROWS).astype(np.int64)
 
 

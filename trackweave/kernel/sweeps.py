@@ -41,81 +41,111 @@ class SweepRules:
     config: FilterConfig = DEFAULT_CONFIG
 
 
-def follow(rules: SweepRules, window_keys: Sequence[str], kept: Sequence[str], rows: pa.Table) -> pa.Table:
-    """Link each detection to the row before it on its track, and filter along those links.
+def follow(
+    rules: SweepRules, window_keys: Sequence[str], kept: Sequence[str], rows: pa.Table
+) -> pa.Table:
+    """The ``kept`` columns and ``FOLLOWED_FIELDS`` of each detection outside a lead-in.
 
     ``rows`` holds detections and stored states, sorted by window, time, sensor and z0. The k-th
-    sweeps of all windows are handled together. A live track is known by its *head*, its latest row.
+    sweeps of all windows are handled together, and a state joins just before the sweep after it.
     """
     windows = Groups.by(rows, window_keys)
-    is_state = values(rows["sensor_type"].is_null())
-    opens_sweep = changes(rows, [*window_keys, "ts_us", "sensor_type"]) & ~is_state
-    turn = windows.running_sum(opens_sweep.astype(np.int64)) - ~is_state
-    ts_us, readings = values(rows["ts_us"]), reading_slots(rows, [rules.config])
-
-    memory, states = _MODEL.start(readings), rows.filter(is_state)
-    memory[is_state] = models.memory_of(
-        matrix(states["x"], [5]), matrix(states["cov"], [5, 5]), np.zeros((len(states), 1))
-    )
-    hits = np.where(is_state, rules.confirm_hits, 1)
-    reported = ~is_state & ~values(rows["lead_in"])
-    previous, founder, fragment = np.full(len(rows), _NONE), np.arange(len(rows)), np.arange(len(rows))
-
-    heads = np.empty(0, dtype=np.int64)
+    scene = _Scene(rules, rows, windows)
+    is_detection = ~scene.is_state
+    opens_sweep = changes(rows, [*window_keys, "ts_us", "sensor_type"]) & is_detection
+    turn = windows.running_sum(opens_sweep.astype(np.int64)) - is_detection
     for due in np.split(np.argsort(turn, kind="stable"), np.cumsum(np.bincount(turn))[:-1]):
-        heads, found = np.append(heads, due[is_state[due]]), due[~is_state[due]]
-        sweep_of_window = np.full(len(windows.sizes), _NONE)
-        sweep_of_window[windows.of_row[found]] = found
-        sweep = sweep_of_window[windows.of_row[heads]]
-        dt = seconds_between(ts_us[heads], ts_us[sweep])
-        live = (sweep != _NONE) & (dt <= rules.max_silence_seconds)
-        heads, sweep, dt = heads[live], sweep[live], dt[live]
-
-        track, detection = _candidates(memory[heads], dt, sweep, found, readings, windows.of_row)
-        if track.size:
-            after = _MODEL.step(memory[heads[track]], _after(dt[track], readings[detection]))
-            margin = _gate(readings[detection]) - after[:, 0, models.NIS]
-            # A confirmed track outbids a tentative one, whose gate is wide.
-            score = margin + max(CHI2_99.values()) * (hits[heads[track]] >= rules.confirm_hits)
-            gated = np.flatnonzero(margin >= 0)
-            won = gated[best_matching(track[gated], detection[gated], score[gated])]
-            old, new = heads[track[won]], detection[won]
-            memory[new], previous[new], founder[new] = after[won], old, founder[old]
-            hits[new], fragment[new] = hits[old] + 1, np.where(reported[old], fragment[old], new)
-            heads = np.delete(heads, track[won])
-        heads = np.append(heads, found)
+        scene.take_sweeps(states=due[scene.is_state[due]], found=due[is_detection[due]])
 
+    started = scene.previous == _NONE
     return with_columns(
         rows.select(kept),
-        fragment=rows["detection_id"].take(fragment),
-        previous_id=rows["detection_id"].take(pa.array(previous, mask=previous == _NONE)),
-        track_id=rows["track_id"].take(founder),
-        started=previous == _NONE,
-        confirmed=hits >= rules.confirm_hits,
-        ended=~np.isin(np.arange(len(rows)), previous),
-        nis=memory[:, 0, models.NIS],
-        **dict(zip(STATE, memory[:, 0, models.MEAN].T)),
-    ).filter(reported)
-
-
-def _candidates(memory, dt, sweep, found, readings, window_of_row) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a track's index and a detection's row where z0 alone passes the gate."""
-    if not sweep.size:
-        return sweep, sweep
-    mean, cov = _MODEL.forecast(memory, _after(dt, readings[sweep]))
-    reach = np.sqrt(_gate(readings[sweep]) * cov[0, 0])
-    # Complex numbers sort by their real part first, which keeps each search inside its window.
-    places = window_of_row[found] + 1j * readings[found, 0, models.Z.start]
-    low = np.searchsorted(places, window_of_row[sweep] + 1j * (mean[0] - reach), side="left")
-    high = np.searchsorted(places, window_of_row[sweep] + 1j * (mean[0] + reach), side="right")
-    hopeful = np.flatnonzero((high > low) & np.isfinite(mean[0] + reach))
-    pairs = Groups.sized((high - low)[hopeful])
-    return hopeful[pairs.of_row], found[low[hopeful][pairs.of_row] + pairs.position]
-
-
-def _after(dt: np.ndarray, readings: np.ndarray) -> np.ndarray:
-    readings[:, 0, models.DT] = dt
-    return readings
+        fragment=rows["detection_id"].take(scene.fragment),
+        previous_id=rows["detection_id"].take(pa.array(scene.previous, mask=started)),
+        track_id=rows["track_id"].take(scene.founder),
+        started=started,
+        confirmed=scene.hits >= rules.confirm_hits,
+        ended=~np.isin(np.arange(len(rows)), scene.previous),
+        nis=scene.memory[:, 0, models.NIS],
+        **dict(zip(STATE, scene.memory[:, 0, models.MEAN].T)),
+    ).filter(scene.reported)
+
+
+class _Scene:
+    """Tracks as chains of rows. Every row begins as a track of its own until it is linked to one.
+
+    A live track is known by its *head*, its latest row. Arrays are indexed by row.
+    """
+
+    def __init__(self, rules: SweepRules, rows: pa.Table, windows: Groups) -> None:
+        self.rules, self.windows = rules, windows
+        self.is_state = values(rows["sensor_type"].is_null())
+        self.reported = ~self.is_state & ~values(rows["lead_in"])
+        self.ts_us = values(rows["ts_us"])
+        self.readings = reading_slots(rows, [rules.config])
+
+        states = rows.filter(self.is_state)
+        self.memory = _MODEL.start(self.readings)
+        self.memory[self.is_state] = models.memory_of(
+            matrix(states["x"], [5]), matrix(states["cov"], [5, 5]), np.zeros((len(states), 1))
+        )
+        self.hits = np.where(self.is_state, rules.confirm_hits, 1)
+        self.previous = np.full(len(rows), _NONE)
+        self.founder = np.arange(len(rows))
+        self.fragment = np.arange(len(rows))
+        self.heads = np.empty(0, dtype=np.int64)
+
+    def take_sweeps(self, states: np.ndarray, found: np.ndarray) -> None:
+        """Admit stored states, end silent tracks, and share out at most one sweep per window."""
+        heads = np.append(self.heads, states)
+        sweep_of_window = np.full(len(self.windows.sizes), _NONE)
+        sweep_of_window[self.windows.of_row[found]] = found
+        sweeps = sweep_of_window[self.windows.of_row[heads]]
+        silence = seconds_between(self.ts_us[heads], self.ts_us[sweeps])
+        live = (sweeps != _NONE) & (silence <= self.rules.max_silence_seconds)
+        if live.any():
+            self._link_best(*self._candidates(heads[live], sweeps[live], found))
+        self.heads = np.append(np.setdiff1d(heads[live], self.previous[found]), found)
+
+    def _candidates(
+        self, heads: np.ndarray, sweeps: np.ndarray, found: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a head and a detection whose z0 alone passes the gate, by binary search."""
+        readings = self._readings_after(heads, sweeps)
+        mean, cov = _MODEL.forecast(self.memory[heads], readings)
+        reach = np.sqrt(_gate(readings) * cov[0, 0])
+
+        # Complex numbers sort by their real part first, which keeps each search inside its window.
+        window = self.windows.of_row
+        places = window[found] + 1j * self.readings[found, 0, models.Z.start]
+        low = np.searchsorted(places, window[heads] + 1j * (mean[0] - reach), side="left")
+        high = np.searchsorted(places, window[heads] + 1j * (mean[0] + reach), side="right")
+        hopeful = (high > low) & np.isfinite(mean[0] + reach)
+        pairs = Groups.sized((high - low)[hopeful])
+        return heads[hopeful][pairs.of_row], found[low[hopeful][pairs.of_row] + pairs.position]
+
+    def _link_best(self, heads: np.ndarray, detections: np.ndarray) -> None:
+        if not heads.size:
+            return
+        readings = self._readings_after(heads, detections)
+        after = _MODEL.step(self.memory[heads], readings)
+        margin = _gate(readings) - after[:, 0, models.NIS]
+        # A confirmed track outbids a tentative one, whose gate is wide.
+        score = margin + _gate(readings) * (self.hits[heads] >= self.rules.confirm_hits)
+        gated = np.flatnonzero(margin >= 0)
+        won = gated[best_matching(heads[gated], detections[gated], score[gated])]
+
+        old, new = heads[won], detections[won]
+        self.memory[new] = after[won]
+        self.previous[new] = old
+        self.founder[new] = self.founder[old]
+        self.hits[new] = self.hits[old] + 1
+        self.fragment[new] = np.where(self.reported[old], self.fragment[old], new)
+
+    def _readings_after(self, heads: np.ndarray, detections: np.ndarray) -> np.ndarray:
+        readings = self.readings[detections]
+        readings[:, 0, models.DT] = seconds_between(self.ts_us[heads], self.ts_us[detections])
+        return readings
 
 
 def _gate(readings: np.ndarray) -> np.ndarray:

@@ -148,7 +148,7 @@ class Filtered:
 
     def states(self, columns: Sequence[str]) -> pa.Table:
         """A state row for each track, with the given input columns of its last sound row."""
-        n_sound = np.add.reduceat(self.sound, self.tracks.firsts, dtype=np.int64)
+        n_sound = self.tracks.total(self.sound.astype(np.int64))
         last = (self.tracks.firsts + n_sound - 1)[n_sound > 0]
         intact = (n_sound == self.tracks.sizes)[n_sound > 0]
         broken_seq = self.rows["seq"].take(pa.array(last + 1, mask=intact))
@@ -185,10 +185,10 @@ class Filtered:
             output = np.einsum("nmk,nmk->nm", root[:, :, i], root[:, :, j])
         elif name == "gated":
             output = self.memory[..., models.GATED] > 0
-        elif name == "r2":
-            output = np.where(self.readings[..., models.RADAR], self.memory[..., _SLOTS[name]], np.nan)
         else:
             output = self.memory[..., _SLOTS[name]]
+        if name == "r2":
+            output = np.where(self.readings[..., models.RADAR], output, np.nan)
         return output if self.filter.side_by_side else output[:, 0]
 
 
@@ -225,13 +225,20 @@ def state_columns(memory: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def seconds_between(start_us: np.ndarray, end_us: np.ndarray) -> np.ndarray:
-    """Differences of 64-bit times, exact in microseconds and safe from overflow."""
-    high, low = (end_us >> 32) - (start_us >> 32), (end_us & 0xFFFFFFFF) - (start_us & 0xFFFFFFFF)
+def open_to_any_seq(states: pa.Table) -> pa.Table:
+    """State rows without their seq, for tracks whose next readings need not have a greater one."""
+    return with_columns(states, seq=pa.nulls(len(states), states["seq"].type))
+
+
+def seconds_between(start_us: np.ndarray, end_us: np.ndarray | int) -> np.ndarray:
+    """Differences of 64-bit times, taken in halves so that they are exact and can't overflow."""
+    high = (end_us >> 32) - (start_us >> 32)
+    low = (end_us & 0xFFFFFFFF) - (start_us & 0xFFFFFFFF)
     return (high * 2.0**32 + low) / SECOND_US
 
 
 def _unseen(rows: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """Drop copies, readings that their track's state has seen or can't take, and second states."""
     tracks = Groups.by(rows, keys)
     keep = changes(rows, ["seq"])
     if rows["sensor_type"].null_count:

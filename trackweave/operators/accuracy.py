@@ -8,7 +8,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from trackweave.config import CHI2_95, SECOND_US
-from trackweave.functions.geometry import POSITION_ERROR, VELOCITY, by_sensor, coasted_position, norm
+from trackweave.functions.geometry import (
+    POSITION_ERROR,
+    VELOCITY,
+    by_sensor,
+    coasted_position,
+    norm,
+)
 from trackweave.functions.numbers import double, finite, rms, seconds_between
 from trackweave.operators.frames import derive, expressions
 from trackweave.operators.ordered import SEQ_BLOCK, asof_join, find_runs, over
@@ -104,12 +110,9 @@ def fusion_gain(readings: DataFrame, tracker: Tracker = Tracker()) -> DataFrame:
         readings, sensors="explode(array('both', if(sensor_type = 'R', 'radar', 'lidar')))"
     )
     per_run = replace(tracker, keys=(*tracker.keys, "sensors"))
-    return (
-        derive(per_run.estimates(runs, ["px", "py"], TRUE_POSITION), error=POSITION_ERROR)
-        .groupBy(*per_run.keys)
-        .agg(
-            *expressions(n_estimates="count(*)", n_scored="count(error)", position_rmse=rms("error"))
-        )
+    errors = derive(per_run.estimates(runs, ["px", "py"], TRUE_POSITION), error=POSITION_ERROR)
+    return errors.groupBy(*per_run.keys).agg(
+        *expressions(n_estimates="count(*)", n_scored="count(error)", position_rmse=rms("error"))
     )
 
 
@@ -168,7 +171,9 @@ def divergence_episodes(
 ) -> DataFrame:
     """Runs of estimates more than ``limit_m`` from the truth, and whether the track came back."""
     judged = derive(scored(estimates), is_off=f"error > {double(limit_m)}")
-    runs = find_runs(judged, TRACK_KEY, ["seq"], SEQ_BLOCK, "is_off", greatest={"max_error": "error"})
+    runs = find_runs(
+        judged, TRACK_KEY, ["seq"], SEQ_BLOCK, "is_off", greatest={"max_error": "error"}
+    )
     return runs.where(f"is_off AND n_rows >= {min_estimates}").selectExpr(
         "track_id",
         "first.seq AS first_seq",

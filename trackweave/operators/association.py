@@ -72,7 +72,9 @@ def associate_detections(detections: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def assign_detections(detections: DataFrame, pairs: DataFrame, task_rows: int = 100_000) -> DataFrame:
+def assign_detections(
+    detections: DataFrame, pairs: DataFrame, task_rows: int = 100_000
+) -> DataFrame:
     """Share out each sweep's detections one to one, for the greatest total of gate minus NIS.
 
     A sweep of more than ``task_rows`` gated pairs is first split into the sets of pairs that
@@ -139,6 +141,7 @@ def _gate_boxes(states: DataFrame, span: float, config: FilterConfig) -> DataFra
 
 
 def _contests(pairs: DataFrame, task_rows: int) -> DataFrame:
+    """Add a ``contest`` number that splits each crowded sweep into its independent parts."""
     crowded = take_census(pairs, SWEEP, task_rows).hot
     if crowded is None:
         return derive(pairs, contest="0L")
@@ -157,5 +160,5 @@ def _contests(pairs: DataFrame, task_rows: int) -> DataFrame:
 def _choose(pairs: pa.Table) -> pa.Table:
     detection = Groups.by(pairs, ["detection_id"]).of_row
     _, track = np.unique(values(pairs["track_id"]), return_inverse=True)
-    _, rival = np.unique(Groups.by(pairs, _CONTEST).of_row * len(pairs) + track, return_inverse=True)
-    return pairs.filter(best_matching(detection, rival, values(pairs["score"])))
+    track_in_contest = Groups.by(pairs, _CONTEST).of_row * len(pairs) + track
+    return pairs.filter(best_matching(detection, track_in_contest, values(pairs["score"])))

@@ -39,7 +39,9 @@ def track_feed_audit(readings: DataFrame) -> DataFrame:
         )
         .count()
     )
-    by_arrival = with_earlier(distinct, TRACK_KEY, ["seq"], SEQ_BLOCK, greatest={"clock": "valid_us"})
+    by_arrival = with_earlier(
+        distinct, TRACK_KEY, ["seq"], SEQ_BLOCK, greatest={"clock": "valid_us"}
+    )
     counts = by_arrival.groupBy("track_id").agg(
         *expressions(
             n_rows="sum(count)",
@@ -102,11 +104,10 @@ def sensor_dropouts(readings: DataFrame, silence_seconds: float = 1.0) -> DataFr
         """stack(2, 'L', lidar_heard, lidar, radar, 'R', radar_heard, radar, lidar)
            AS (sensor_type, start_us, own, other)""",
     )
-    return (
-        sides.groupBy("track_id", "sensor_type", "start_us")
-        .agg(*expressions(end_us="max(if(own > 0, ts_us, NULL))", n_other="sum(if(own > 0, 0, other))"))
-        .where(f"{seconds_between('start_us', 'end_us')} > {double(silence_seconds)}")
+    intervals = sides.groupBy("track_id", "sensor_type", "start_us").agg(
+        *expressions(end_us="max(if(own > 0, ts_us, NULL))", n_other="sum(if(own > 0, 0, other))")
     )
+    return intervals.where(f"{seconds_between('start_us', 'end_us')} > {double(silence_seconds)}")
 
 
 def sensor_disagreement(readings: DataFrame, tolerance_us: int = 150_000) -> DataFrame:
@@ -126,7 +127,7 @@ def sensor_disagreement(readings: DataFrame, tolerance_us: int = 150_000) -> Dat
 
 
 def delay_quantiles(accepted: DataFrame) -> DataFrame:
-    """How late parsed messages reach the broker, by UTC hour and sensor, from mergeable sketches."""
+    """How late messages reach the broker, by UTC hour and sensor, from mergeable sketches."""
     hour = f"timestamp_micros({floor_div('unix_micros(broker_ts)', _HOUR_US)} * {_HOUR_US})"
     return (
         derive(accepted, hour_start=hour, delay=DELAY_US)

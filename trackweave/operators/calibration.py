@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trackweave.config import DEFAULT_CONFIG, SECOND_US
-from trackweave.functions.geometry import bearing, norm, wrap
+from trackweave.functions.geometry import bearing, by_sensor, norm, wrap
 from trackweave.functions.numbers import double, finite, floor_div, seconds_between
 from trackweave.operators.frames import derive, expressions
 from trackweave.operators.ordered import over
@@ -120,8 +120,11 @@ def remove_radar_bias(
     by_track = tracks.join(plausible, "station_id").select(
         "track_id", "range_offset", "range_gain", "bearing_offset"
     )
-    applies = "sensor_type = 'R' AND array_size(z) = 3 AND get(z, 0) != 0 AND range_gain IS NOT NULL"
-    marked = derive(readings.join(by_track, "track_id", "left"), corrected=f"({applies}) IS TRUE")
+    has_range = "sensor_type = 'R' AND array_size(z) = 3 AND get(z, 0) != 0"
+    marked = derive(
+        readings.join(by_track, "track_id", "left"),
+        corrected=f"({has_range} AND range_gain IS NOT NULL) IS TRUE",
+    )
     unbiased = "array((z[0] - range_offset) / (1 + range_gain), z[1] - bearing_offset, z[2])"
     return derive(marked, z=f"if(corrected, {unbiased}, z)").select(*readings.columns, "corrected")
 
@@ -138,40 +141,37 @@ def learn_noise_without_truth(readings: DataFrame, tracks: DataFrame) -> DataFra
         .groupBy("track_id", "sensor_type", "ts_us")
         .agg(*expressions(n="count(*)", **{z: f"min_by({z}, seq)" for z in MEASURED}))
     )
-    # Differences don't reach across the ten-minute blocks that spread a long track over tasks.
-    window = over(f"track_id, sensor_type, {floor_div('ts_us', 600 * SECOND_US)}", "ts_us")
-    steps = range(4)
+    columns = {name: z for noise in ASSUMED_NOISE.values() for name, z in zip(noise, MEASURED)}
+    samples = _by_component(at_known_station(_roughness(instants), tracks), "roughness", columns)
+    learned = f"{double(_DEVIATIONS_PER_MAD)} * approx_percentile(roughness, 0.5, 2000)"
+    return samples.groupBy("station_id", "component").agg(
+        *expressions(
+            n_readings="sum(n)",
+            deviation=f"if({finite(learned)} AND {learned} > 0, {learned}, max(assumed))",
+        )
+    )
+
+
+def _roughness(instants: DataFrame) -> DataFrame:
+    """Replace z0 to z2 by the size of their scaled third difference with the rows before."""
+    # Differences don't reach across the one-minute blocks that spread a long track over tasks.
+    window = over(f"track_id, sensor_type, {floor_div('ts_us', 60 * SECOND_US)}", "ts_us")
+    points, earlier = range(4), range(1, 4)
     lagged = derive(
         instants,
-        **{f"t{i}": seconds_between(f"lag(ts_us, {i}) {window}", "ts_us") for i in steps[1:]},
-        **{f"{z}_{i}": f"lag({z}, {i}) {window} - {z}" for z in MEASURED for i in steps[1:]},
         t0="0D",
+        **{f"t{i}": seconds_between(f"lag(ts_us, {i}) {window}", "ts_us") for i in earlier},
+        **{f"{z}_{i}": f"lag({z}, {i}) {window} - {z}" for z in MEASURED for i in earlier},
     )
-    spans = {i: " * ".join(f"(t{i} - t{j})" for j in steps if j != i) for i in steps}
-    weighted = derive(lagged, **{f"w{i}": f"1 / ({spans[i]})" for i in steps})
-
-    def roughness(z: str, adjust=str) -> str:
-        difference = " + ".join(f"w{i} * {adjust(f'{z}_{i}')}" for i in steps[1:])
-        return f"abs({difference}) / sqrt({' + '.join(f'w{i} * w{i}' for i in steps)})"
-
-    rough = derive(
-        weighted,
-        z0=roughness("z0"),
-        z1=f"if(sensor_type = 'R', {roughness('z1', wrap)}, {roughness('z1')})",
-        z2=roughness("z2"),
-    )
-    columns = {name: z for noise in ASSUMED_NOISE.values() for name, z in zip(noise, MEASURED)}
-    learned = f"{double(_DEVIATIONS_PER_MAD)} * approx_percentile(roughness, 0.5, 2000)"
-    return (
-        _by_component(at_known_station(rough, tracks), "roughness", columns)
-        .groupBy("station_id", "component")
-        .agg(
-            *expressions(
-                n_readings="sum(n)",
-                deviation=f"if({finite(learned)} AND {learned} > 0, {learned}, max(assumed))",
-            )
-        )
+    spans = {i: " * ".join(f"(t{i} - t{j})" for j in points if j != i) for i in points}
+    weighted = derive(
+        lagged,
+        **{f"w{i}": f"1 / ({spans[i]})" for i in points},
+        **{f"z1_{i}": by_sensor({"L": f"z1_{i}", "R": wrap(f"z1_{i}")}) for i in earlier},
     )
+    gain = " + ".join(f"w{i} * w{i}" for i in points)
+    differences = {z: " + ".join(f"w{i} * {z}_{i}" for i in earlier) for z in MEASURED}
+    return derive(weighted, **{z: f"abs({sql}) / sqrt({gain})" for z, sql in differences.items()})
 
 
 def _by_component(rows: DataFrame, name: str, values: dict[str, str]) -> DataFrame:

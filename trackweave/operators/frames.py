@@ -53,10 +53,16 @@ def types_of(rows: DataFrame, columns: Iterable[str]) -> dict[str, str]:
     return {name: types[name] for name in columns}
 
 
-def schema_of(rows: DataFrame, columns: Iterable[str], added: Mapping[str, str] | None = None) -> str:
-    """The DDL schema of some of a DataFrame's columns, followed by ``added`` name-type pairs."""
-    fields = types_of(rows, columns) | dict(added or {})
-    return ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+def ddl(types: Mapping[str, str]) -> str:
+    """Column names and types as a schema string."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+
+
+def schema_of(
+    rows: DataFrame, columns: Iterable[str], added: Mapping[str, str] | None = None
+) -> str:
+    """The schema of some of a DataFrame's columns, followed by ``added`` name-type pairs."""
+    return ddl(types_of(rows, columns) | dict(added or {}))
 
 
 def map_groups(

@@ -65,9 +65,10 @@ def learn_forecast(readings: DataFrame, held_out: str = EVERY_FIFTH_TRACK) -> Da
     )
     weights = _least_squares(examples, names, target="miss", weight="weight")
 
-    corrections = {a: finite_or_null(_dot(weights, terms(a))) for a in "xy"}
-    forecasts = derive(cases, **{f"p{a}": f"coast_{a} + coalesce({corrections[a]}, 0)" for a in "xy"})
-    return forecasts.selectExpr(
+    def forecast(axis: str) -> str:
+        return f"coast_{axis} + coalesce({finite_or_null(_dot(weights, terms(axis)))}, 0)"
+
+    return derive(cases, px=forecast("x"), py=forecast("y")).selectExpr(
         "track_id",
         "seq",
         "target_seq",
@@ -148,14 +149,14 @@ def classify_objects(
 
     forest = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=2, seed=seed)
     predicted = forest.fit(indexer.transform(examples)).transform(cases)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=indexer.labels)
-    return naming.transform(predicted).select(result)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_class")
+    return naming.setLabels(indexer.labels).transform(predicted).select(result)
 
 
 def cluster_motion_patterns(
     estimates: DataFrame, k: int = 4, min_estimates: int = 10, restarts: int = 6
 ) -> DataFrame:
-    """Group tracks by standardised mean speed, peak speed and turn rate: the best of some k-means."""
+    """Group tracks by standardised speeds and turn rate, with the best of several k-means runs."""
     features = dict(zip(("f_speed", "f_peak", "f_turn"), MOTION_SUMMARY.values()))
     summaries = materialize(
         estimates.groupBy("track_id")

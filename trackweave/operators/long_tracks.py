@@ -11,7 +11,6 @@ filtered like any short track; that is what yields final states and reports brea
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
@@ -19,20 +18,25 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trackweave.kernel import models, scan
 from trackweave.kernel.arrays import Groups, matrix, stack, values, with_columns
-from trackweave.kernel.tracks import STATE_FIELDS, TrackFilter, state_columns
+from trackweave.kernel.tracks import STATE_FIELDS, Filtered, TrackFilter, state_columns
 from trackweave.operators.frames import derive, join_on_keys, map_groups, schema_of
 from trackweave.operators.skew import PIECE, HotKeys
 from trackweave.sources.scratch import materialize, store
 
 # A range makes three pieces: its head, its body, and its last row, which is cheap to hand back.
 _PIECES_PER_RANGE = 3
+_HEAD, _BODY, _LAST_ROW = range(_PIECES_PER_RANGE)
 
 # What is kept of a piece's run: the memories that it went from and to, its last time, its length.
-_RUN_FIELDS = {"start": "array<double>", "end": "array<double>", "end_us": "bigint", "size": "bigint"}
+_RUN_FIELDS = {
+    "start": "array<double>",
+    "end": "array<double>",
+    "end_us": "bigint",
+    "size": "bigint",
+}
 
 # What linking adds: the state that opens the piece, and what is to be done with the piece.
 _LINK_FIELDS = {
@@ -62,25 +66,11 @@ class LongTracks:
         self.piece_keys = (*hot.keys, PIECE)
         self._filter = replace(track_filter, keys=self.piece_keys)
         self._columns = rows.columns
-
-        self._passes = [self._run(hot.cut(rows, order), attempt=0)]
-        self._links = self._link(self._passes[0].where("end IS NOT NULL"), attempt=0)
-        for attempt in itertools.count(1):
-            stale = self._links.where("redo")
-            if stale.isEmpty():
-                break
-            self._passes.append(self._run(self.arranged(self._opened(stale)), attempt))
-            reruns = join_on_keys(
-                self._passes[-1].where("end IS NOT NULL").drop("start"),
-                stale.select(*self.piece_keys, "start"),
-                self.piece_keys,
-                "inner",
-            )
-            runs = reruns.unionByName(self._links.where("NOT redo"), allowMissingColumns=True)
-            self._links = self._link(runs, attempt)
+        self._passes: list[DataFrame] = []
+        self._links = self._settle(rows)
 
     def estimates(self, columns: Sequence[str]) -> DataFrame:
-        """The given input columns and the outputs of every reading before its track's last piece."""
+        """The given columns and the outputs of every reading before its track's last piece."""
         current = [*self.piece_keys, "attempt"]
         fixes = self._links.where("pieces_left > 0").selectExpr(
             *current, "half_turns", "n_readings AS _earlier"
@@ -101,10 +91,23 @@ class LongTracks:
         return self._opened(self._links)
 
     def arranged(self, pieces: DataFrame) -> DataFrame:
-        """Rows of pieces in order, with a partition for each range."""
-        ranges = pieces.repartitionById(self.hot.n_tasks, F.expr(f"int({PIECE} div {_PIECES_PER_RANGE})"))
+        """Rows of pieces, spread evenly over tasks and in order."""
+        ranges = self.hot.spread(pieces, f"{PIECE} div {_PIECES_PER_RANGE}")
         return ranges.sortWithinPartitions(*self.piece_keys, *self.order)
 
+    def _settle(self, rows: DataFrame) -> DataFrame:
+        """Run the pieces, and then the stale ones, until none is left; return their last links."""
+        runs = self._run(self.hot.cut(rows, self.order))
+        while True:
+            links = self._link(runs)
+            stale = links.where("redo")
+            if stale.isEmpty():
+                return links
+            ends = self._run(self.arranged(self._opened(stale))).drop("start")
+            starts = stale.select(*self.piece_keys, "start")
+            reruns = join_on_keys(ends, starts, self.piece_keys, "inner")
+            runs = reruns.union(links.where("NOT redo").select(reruns.columns))
+
     def _opened(self, links: DataFrame) -> DataFrame:
         rows = self._passes[0].where("is_reading IS NOT NULL").select(*self._columns, PIECE)
         chosen = self.hot.shared(links.select(*self.piece_keys))
@@ -113,16 +116,18 @@ class LongTracks:
             derive(states, is_reading="false"), allowMissingColumns=True
         )
 
-    def _run(self, arranged: DataFrame, attempt: int) -> DataFrame:
-        """Filter pieces, giving their rows with the outputs and a summary row for each piece."""
+    def _run(self, arranged: DataFrame) -> DataFrame:
+        """Filter pieces, store their rows and outputs as a pass, and return a summary of each."""
+        attempt, columns = len(self._passes), [*self._columns, PIECE]
         added = {name: self._filter.output_type(name) for name in self.outputs} | _RUN_FIELDS
-        columns = [*self._columns, PIECE]
         run = partial(_run_pieces, self._filter, columns, self.outputs, attempt == 0)
         ran = map_groups(arranged, self.piece_keys, run, schema_of(arranged, columns, added))
-        return derive(store(ran), attempt=str(attempt))
+        stored = derive(store(ran), attempt=str(attempt))
+        self._passes.append(stored)
+        return stored.where("size IS NOT NULL").select(*self.piece_keys, "attempt", *_RUN_FIELDS)
 
-    def _link(self, runs: DataFrame, attempt: int) -> DataFrame:
-        runs, members = runs.select(*self.piece_keys, "attempt", *_RUN_FIELDS), len(self._filter.configs)
+    def _link(self, runs: DataFrame) -> DataFrame:
+        members, attempt = len(self._filter.configs), len(self._passes) - 1
         links = runs.groupBy(*self.hot.keys).applyInArrow(
             lambda track: _link_runs(track, members, attempt),
             schema_of(runs, runs.columns, _LINK_FIELDS),
@@ -152,13 +157,10 @@ def _run_pieces(
     rows: pa.Table,
 ) -> pa.Table:
     filtered = track_filter.run(rows)
-    rows, memory, pieces = filtered.rows, filtered.memory, filtered.tracks
+    rows, memory = filtered.rows, filtered.memory
     if are_ranges:
-        kind = (pieces.position >= scan.warm_up_rows(filtered.readings, pieces)[pieces.of_row]) * 1
-        kind[pieces.lasts] *= 2
-        numbers = values(rows[PIECE]) * _PIECES_PER_RANGE + kind.astype(np.int32)
-        rows = with_columns(rows, **{PIECE: numbers})
-        pieces = Groups.by(rows, track_filter.keys)
+        rows = with_columns(rows, **{PIECE: _pieces_of_ranges(filtered)})
+    pieces = Groups.by(rows, track_filter.keys)
 
     # Steps count from each piece's first reading. A stored state, which has a seq, belongs to its
     # piece and stands for the readings behind it; a state that was handed on does not.
@@ -179,6 +181,14 @@ def _run_pieces(
     return stack(results, summaries)
 
 
+def _pieces_of_ranges(filtered: Filtered) -> np.ndarray:
+    ranges = filtered.tracks
+    head_rows = scan.warm_up_rows(filtered.readings, ranges)
+    part = np.where(ranges.position < head_rows[ranges.of_row], _HEAD, _BODY)
+    part[ranges.lasts[ranges.sizes > head_rows]] = _LAST_ROW
+    return values(filtered.rows[PIECE]) * _PIECES_PER_RANGE + part
+
+
 def _link_runs(runs: pa.Table, members: int, attempt: int) -> pa.Table:
     """Check the seams between one track's pieces, and give each piece its opening state."""
     runs, place = runs.sort_by(PIECE), np.arange(len(runs))

@@ -84,7 +84,9 @@ def with_earlier(
     inside = over("_place", listed(order), _BEFORE)
     across = over("_place.key", "_place.block", _BEFORE)
     whole = {name: f"{merge}({value})" for name, (merge, value) in measures.items()}
-    carried = {f"_earlier_{name}": f"{merge}({name}) {across}" for name, (merge, _) in measures.items()}
+    carried = {
+        f"_earlier_{name}": f"{merge}({name}) {across}" for name, (merge, _) in measures.items()
+    }
     earlier_blocks = (
         placed.groupBy("_place").agg(*expressions(**whole)).selectExpr("_place", *named(carried))
     )

@@ -75,7 +75,9 @@ def track_summary(estimates: DataFrame) -> DataFrame:
     )
 
 
-def turn_episodes(estimates: DataFrame, min_rate: float = 0.2, min_seconds: float = 1.0) -> DataFrame:
+def turn_episodes(
+    estimates: DataFrame, min_rate: float = 0.2, min_seconds: float = 1.0
+) -> DataFrame:
     """Runs of estimates that turn one way faster than ``min_rate`` for at least ``min_seconds``."""
     direction = f"if(abs(yaw_rate) > {double(min_rate)}, if(yaw_rate > 0, 'left', 'right'), NULL)"
     runs = find_runs(
@@ -106,20 +108,15 @@ def occupancy_grid(estimates: DataFrame, tracks: DataFrame, cell_m: float = 10.0
     Estimates are first reduced to one row for each track and cell. That shrinks the join with the
     register, and makes the number of tracks a plain count that needs no sketch.
     """
+    cells = {f"cell_{axis}": f"floor(p{axis} / {double(cell_m)})" for axis in "xy"}
     visits = (
         estimates.where(f"greatest(abs(px), abs(py)) <= {double(_MAX_MAPPED_M)}")
-        .groupBy(
-            "track_id",
-            *expressions(cell_x=f"floor(px / {double(cell_m)})", cell_y=f"floor(py / {double(cell_m)})"),
-        )
+        .groupBy("track_id", *expressions(**cells))
         .agg(*expressions(n="count(*)", speeds="sum(abs(vel))"))
     )
-    return (
-        at_known_station(visits, tracks)
-        .groupBy("station_id", "cell_x", "cell_y")
-        .agg(
-            *expressions(n_estimates="sum(n)", mean_speed="sum(speeds) / sum(n)", n_tracks="count(*)")
-        )
+    by_cell = at_known_station(visits, tracks).groupBy("station_id", *cells)
+    return by_cell.agg(
+        *expressions(n_estimates="sum(n)", mean_speed="sum(speeds) / sum(n)", n_tracks="count(*)")
     )
 
 
@@ -144,7 +141,9 @@ def simplify_tracks(
     return thinned(hot.cut(hot.taken_from(points), _PATH_ORDER), "track_id", PIECE).union(marked)
 
 
-def _thin(keys: Sequence[str], columns: Sequence[str], tolerance_m: float, rows: pa.Table) -> pa.Table:
+def _thin(
+    keys: Sequence[str], columns: Sequence[str], tolerance_m: float, rows: pa.Table
+) -> pa.Table:
     """Douglas-Peucker, splitting all open segments of all paths at once."""
     paths = Groups.by(rows, keys)
     points = values(rows["px"]) + 1j * values(rows["py"])
@@ -158,8 +157,8 @@ def _thin(keys: Sequence[str], columns: Sequence[str], tolerance_m: float, rows:
         distance = np.nan_to_num(np.abs(offset - along * chord), nan=np.inf)
 
         segments = Groups(np.diff(left, prepend=-1) != 0)
-        worst = np.maximum.reduceat(distance, segments.firsts)[segments.of_row]
-        split = np.maximum.reduceat(undecided * (distance == worst), segments.firsts)[segments.of_row]
+        worst = segments.greatest(distance)[segments.of_row]
+        split = segments.greatest(undecided * (distance == worst))[segments.of_row]
         kept[split[worst > tolerance_m]] = True
 
         left, right = np.where(undecided > split, (split, right), (left, split))

@@ -6,8 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from trackweave.functions.geometry import POSITION_ERROR
+from trackweave.functions.numbers import rms
+from trackweave.operators.frames import expressions
 from trackweave.operators.readings import measured_position
-from trackweave.schemas import REPORT, TRACK_KEY, TRUE_POSITION
+from trackweave.schemas import REPORT, STATE, TRACK_KEY, TRUE_POSITION
 
 # The reading's columns that estimates must carry for the report.
 REPORT_CARRY = ("sensor_type", "z0", "z1", *TRUE_POSITION)
@@ -16,3 +19,16 @@ REPORT_CARRY = ("sensor_type", "z0", "z1", *TRUE_POSITION)
 def track_report(estimates: DataFrame, identity: Sequence[str] = (*TRACK_KEY, "seq")) -> DataFrame:
     """The ``identity`` columns, if any, followed by the nine report columns."""
     return measured_position(estimates).select(*identity, *REPORT)
+
+
+def log_accounts(logs: DataFrame, parsed: DataFrame, report: DataFrame) -> DataFrame:
+    """For each log: its lines read, rejected and reported, its last state and its position RMSE."""
+    read = parsed.groupBy("log_id").agg(
+        *expressions(n_lines="count(*)", n_rejected="count(reject_reason)")
+    )
+    last_state = {name: f"max_by({name}, seq)" for name in STATE}
+    reported = report.groupBy("log_id").agg(
+        *expressions(n_reported="count(*)", **last_state, position_rmse=rms(POSITION_ERROR))
+    )
+    accounts = logs.join(read, "log_id", "left").join(reported, "log_id", "left")
+    return accounts.fillna(0, ["n_lines", "n_rejected", "n_reported"])

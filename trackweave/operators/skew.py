@@ -7,47 +7,60 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackweave.operators.frames import expressions, join_on_keys
+from trackweave.operators.frames import derive, expressions, join_on_keys
 from trackweave.sources.scratch import materialize
 
 PIECE = "_piece"
 
-_MAX_BROADCAST_PIECES = 100_000
+_MAX_BROADCAST_ROWS = 100_000
+
+# monotonically_increasing_id() counts a partition's rows in this many bits, below its number.
+_ROW_BITS = 33
+
+# Once every core has this many tasks, tasks grow, up to this multiple of their usual rows.
+_ENOUGH_WAVES = 4
+_MAX_FILL = 16
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Keys with more rows than a task should take, and the number of tasks to spread them over."""
+    """The keys that have more than ``task_rows`` rows each, and ``n_rows`` between them."""
 
     keys: tuple[str, ...]
     found: DataFrame
+    n_rows: int
+    task_rows: int
     n_tasks: int
 
     def excluded_from(self, rows: DataFrame) -> DataFrame:
-        return join_on_keys(rows, self.shared(self.found), self.keys, "anti")
+        return join_on_keys(rows, self.found, self.keys, "anti")
 
     def taken_from(self, rows: DataFrame) -> DataFrame:
-        return join_on_keys(rows, self.shared(self.found), self.keys, "semi")
+        return join_on_keys(rows, self.found, self.keys, "semi")
 
     def cut(self, their_rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Sort the keys' rows into even partitions, with a ``PIECE`` number that rises along a key.
+        """Sort the keys' rows into pieces of bounded size, whose ``PIECE`` rises along each key.
 
         The cuts come from a sample, so each evaluation of the result may place them differently.
         """
         ranged = their_rows.repartitionByRange(self.n_tasks, *self.keys, *order)
-        return ranged.sortWithinPartitions(*self.keys, *order).withColumn(
-            PIECE, F.spark_partition_id()
-        )
+        ordered = ranged.sortWithinPartitions(*self.keys, *order)
+        numbered = ordered.withColumn(PIECE, F.monotonically_increasing_id())
+        place = f"({PIECE} % {1 << _ROW_BITS})"
+        piece_rows = math.ceil(1.5 * self.task_rows)
+        return derive(numbered, **{PIECE: f"{PIECE} - {place} + {place} div {piece_rows}"})
 
-    def shared(self, summary: DataFrame) -> DataFrame:
-        """Broadcast a narrow table with a few rows for each key or piece, if there are few of those.
+    def spread(self, rows: DataFrame, piece: str) -> DataFrame:
+        """Send rows back to the even partitions in which ``cut`` numbered their ``piece``."""
+        return rows.repartitionById(self.n_tasks, F.expr(f"int(shiftright({piece}, {_ROW_BITS}))"))
 
-        Every key fills more than a task, so there are fewer keys than tasks.
-        """
-        return F.broadcast(summary) if self.n_tasks <= _MAX_BROADCAST_PIECES else summary
+    def shared(self, summary: DataFrame) -> DataFrame:
+        """Broadcast a narrow table with a few rows for each key or piece, if those are few."""
+        few = self.n_rows / self.task_rows <= _MAX_BROADCAST_ROWS
+        return F.broadcast(summary) if few else summary
 
 
 class Census(NamedTuple):
@@ -61,17 +74,26 @@ def take_census(rows: DataFrame, keys: Sequence[str], task_rows: int) -> Census:
     """Count rows by key, which reads no other column and combines before it shuffles."""
     counts = rows.groupBy(*keys).agg(*expressions(_rows="count(*)"))
     is_hot = f"_rows > {task_rows}"
-    [(n_ordinary, n_hot)] = counts.selectExpr(
-        f"sum(_rows) FILTER (WHERE NOT {is_hot})", f"sum(_rows) FILTER (WHERE {is_hot})"
+    [(n_ordinary, n_hot, n_hot_keys)] = counts.selectExpr(
+        f"sum(_rows) FILTER (WHERE NOT {is_hot})",
+        f"sum(_rows) FILTER (WHERE {is_hot})",
+        f"count_if({is_hot})",
     ).collect()
-    n_tasks = tasks_for(rows, n_ordinary or 0, task_rows)
+    n_tasks = tasks_for(rows.sparkSession, n_ordinary or 0, task_rows)
     if not n_hot:
         return Census(n_tasks, None)
     found = materialize(counts.where(is_hot).select(*keys))
-    return Census(n_tasks, HotKeys(tuple(keys), found, tasks_for(rows, n_hot, task_rows, 0.2)))
+    if n_hot_keys <= _MAX_BROADCAST_ROWS:
+        found = F.broadcast(found)
+    hot_tasks = tasks_for(rows.sparkSession, n_hot, task_rows, min_fill=0.2)
+    return Census(n_tasks, HotKeys(tuple(keys), found, n_hot, task_rows, hot_tasks))
+
 
+def tasks_for(spark: SparkSession, n_rows: int, task_rows: int, min_fill: float = 0.02) -> int:
+    """How many tasks to use for so many rows, given that ``task_rows`` make a usual task.
 
-def tasks_for(rows: DataFrame, n_rows: int, task_rows: int, min_fill: float = 0.02) -> int:
-    """Enough tasks for so many rows; more while cores are idle and tasks stay ``min_fill`` full."""
-    needed, cores = n_rows / task_rows, rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, math.ceil(needed), min(cores, math.ceil(needed / min_fill)))
+    Tasks come in whole waves of the cores, unless that leaves them less than ``min_fill`` full.
+    """
+    usual, cores = n_rows / task_rows, spark.sparkContext.defaultParallelism
+    waves = min(usual / cores, max(_ENOUGH_WAVES, usual / cores / _MAX_FILL))
+    return max(1, min(cores * math.ceil(waves), math.ceil(usual / min_fill)))

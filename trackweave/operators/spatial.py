@@ -59,7 +59,8 @@ def join_within_reach(
         spots = spots.join(boxes.select(grid).distinct(), [*keys, "_slot"])
     else:
         sizes = _each_axis("_size", [double(4 * reach)] * 2)
-        boxes = derive(boxes, **sizes, **_each_axis("_reach", [f"{double(reach)} * {_PADDING}"] * 2))
+        padded = [f"{double(reach)} * {_PADDING}"] * 2
+        boxes = derive(boxes, **sizes, **_each_axis("_reach", padded))
         spots = derive(spots, **sizes)
 
     inside = [f"point.ts_us - origin.ts_us BETWEEN {after_us[0]} AND {after_us[1]}"]

@@ -109,7 +109,8 @@ def predict_states(
     """Move ``ts_us``, ``x`` and ``cov`` on by ``dt`` seconds, without a shuffle."""
     later = derive(states, ts_us=f"try_add(ts_us, bigint(rint({double(dt)} * {SECOND_US})))")
     kept = [name for name in states.columns if name not in _STATE_ARRAYS]
-    return _map_states(later, dt, config, stored.predicted, kept, _STATE_ARRAYS).select(states.columns)
+    predicted = _map_states(later, dt, config, stored.predicted, kept, _STATE_ARRAYS)
+    return predicted.select(states.columns)
 
 
 def uncertainty_ellipse(states: DataFrame) -> DataFrame:
@@ -190,6 +191,7 @@ def _map_states(
     kept: Sequence[str],
     outputs: Mapping[str, str],
 ) -> DataFrame:
+    """The ``kept`` columns of each row and the ``outputs`` of a filter stage on it."""
     blank_reading = {"sensor_type": "'L'"} | dict.fromkeys(MEASURED, "0D")
     added = {
         "dt": double(dt),

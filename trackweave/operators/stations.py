@@ -44,7 +44,7 @@ def usable_settings(configs: DataFrame) -> DataFrame:
 def with_station_settings(
     rows: DataFrame, tracks: DataFrame, stations: DataFrame, configs: DataFrame
 ) -> DataFrame:
-    """Add the settings of each track's station, and their ``config_id`` unless they are defaults."""
+    """Add the settings of each track's station, and their ``config_id``, null for the defaults."""
     by_station = stations.select("station_id", "config_id").join(
         configs.select("config_id", *SETTING_NAMES), "config_id"
     )

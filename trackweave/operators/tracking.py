@@ -26,6 +26,8 @@ from trackweave.operators.skew import take_census
 from trackweave.schemas import ARRIVAL_ORDER, MEASURED, STATE, TRACK_KEY
 from trackweave.sources.scratch import materialize
 
+Emit = Callable[[Filtered], pa.Table]
+
 _SINGLE_OBJECT = "_object"
 
 
@@ -47,6 +49,8 @@ class Workload(NamedTuple):
 
 
 class Advance(NamedTuple):
+    """The estimates of some readings, and their tracks' states afterwards."""
+
     estimates: DataFrame
     states: DataFrame
 
@@ -62,15 +66,18 @@ class Tracker:
     Methods that take ``states`` resume from them. A state has the keys, ``seq``, ``ts_us``, ``x``
     and ``cov``, and must be sound; its track skips the readings up to that ``seq``.
 
+    Calling a method counts the readings by key, and filters any long tracks, at once. The rest of
+    the result is lazy.
+
     Attributes:
         keys: the columns that tell tracks apart. Null is a key; no columns means a single object.
         order: the columns that order a track's readings, ending in ``seq``.
-        config: the noise settings. A tuple runs several side by side, at the cost of one shuffle,
+        config: the noise settings. A tuple runs several side by side, after a single shuffle,
             and turns each output into an array with an element for each.
         model: how a reading is applied; see ``trackweave.kernel.models``.
         strict: fail when a track breaks down. Otherwise its estimates end there, and the track
             and seq are logged.
-        task_rows: about the most filter steps that one track may put on one task.
+        task_rows: a track that needs more filter steps than this is spread over several tasks.
     """
 
     keys: Sequence[str] = TRACK_KEY
@@ -117,13 +124,12 @@ class Tracker:
         """Both the estimates and the final states, from one pass over the readings."""
         workload = self.workload(readings, states=states, outputs=STATE)
         columns = [*self.keys, "seq", "ts_us"]
-        both = materialize(
-            self.map_filtered(
-                workload,
-                lambda filtered: stack(filtered.estimates(columns, STATE), filtered.states(columns)),
-                schema_of(workload.short, columns, self.output_types(STATE) | STATE_FIELDS),
-            )
-        )
+        schema = schema_of(workload.short, columns, self.output_types(STATE) | STATE_FIELDS)
+
+        def emit_both(filtered: Filtered) -> pa.Table:
+            return stack(filtered.estimates(columns, STATE), filtered.states(columns))
+
+        both = materialize(self.map_filtered(workload, emit_both, schema))
         return Advance(
             workload.completed(both.where("x IS NULL").select(*columns, *STATE), columns),
             both.where("x IS NOT NULL").select(*columns, *STATE_FIELDS),
@@ -157,19 +163,17 @@ class Tracker:
         long = LongTracks(long_rows, hot, ["is_reading", *self.order], self.track_filter(), outputs)
         return Workload(hot.excluded_from(_union(rows, openings)), n_tasks, long)
 
-    def map_filtered(
-        self, workload: Workload, emit: Callable[[Filtered], pa.Table], schema: str
-    ) -> DataFrame:
-        """Filter what remains of a workload, turning each chunk of tracks into rows with ``emit``."""
-        # Left to itself, Spark would size tasks by bytes, and a reading is far more work than bytes.
+    def map_filtered(self, workload: Workload, emit: Emit, schema: str) -> DataFrame:
+        """Filter what remains of a workload; ``emit`` turns each chunk of tracks into rows."""
+        # Spark would size these tasks by bytes, which understates the work in a reading.
         spread = workload.remaining.repartition(workload.n_tasks, *self.group_keys)
         arranged = spread.sortWithinPartitions(*self.group_keys, "is_reading", *self.order)
         return self.map_arranged(arranged, emit, schema)
 
     def map_arranged(
-        self, arranged: DataFrame, emit: Callable[[Filtered], pa.Table], schema: str, *more_keys: str
+        self, arranged: DataFrame, emit: Emit, schema: str, *more_keys: str
     ) -> DataFrame:
-        """As ``map_filtered``, for rows that are partitioned and sorted, perhaps by further keys."""
+        """As ``map_filtered``, for rows already partitioned and sorted, perhaps by more keys."""
         track_filter, keys = self.track_filter(*more_keys), self.keys
         return map_groups(
             arranged.drop("is_reading"),

@@ -66,7 +66,8 @@ def track_unlabelled_detections(
     chains = connected_components(seams.select("earlier", "fragment")).toDF("fragment", "object_id")
 
     def with_object(rows: DataFrame) -> DataFrame:
-        return derive(rows.join(chains, "fragment", "left"), object_id="coalesce(object_id, fragment)")
+        chained = rows.join(chains, "fragment", "left")
+        return derive(chained, object_id="coalesce(object_id, fragment)")
 
     origins = with_object(seams).groupBy("object_id").agg(*expressions(stored_id="min(track_id)"))
     continued = seams.selectExpr("previous_id AS detection_id", "true AS continued")

@@ -12,12 +12,12 @@ from trackweave.functions.geometry import wrap
 from trackweave.functions.numbers import double, seconds_between
 from trackweave.kernel.models import Switching
 from trackweave.operators.frames import derive, expressions, join_on_keys, schema_of
-from trackweave.operators.ordered import SEQ_BLOCK, with_earlier
+from trackweave.operators.ordered import counter_block, with_earlier
 from trackweave.operators.readings import valid_readings
 from trackweave.operators.skew import tasks_for
 from trackweave.operators.tracking import Tracker, Workload
 from trackweave.schemas import STATE, TRACK_KEY
-from trackweave.sources.scratch import materialize
+from trackweave.sources.scratch import materialize, store
 
 
 def track_switching(
@@ -33,9 +33,8 @@ def track_switching(
     ids = ", ".join(f"bigint('{config_id}')" for config_id in configs) or "bigint(NULL)"
     members = tuple(configs.values()) or (DEFAULT_CONFIG,)
     estimates = replace(tracker, config=members).estimates(readings, [*STATE, "weight"])
-    blend = {
-        name: " + ".join(f"weight[{i}] * {name}[{i}]" for i in range(len(members))) for name in STATE
-    }
+    places = range(len(members))
+    blend = {name: " + ".join(f"weight[{i}] * {name}[{i}]" for i in places) for name in STATE}
     return derive(
         estimates,
         **(blend | {"yaw": wrap(blend["yaw"])}),
@@ -49,7 +48,7 @@ def track_overlapped(
     keys: Sequence[str] = TRACK_KEY,
     overlap_rows: int = 200,
     overlap_seconds: float = 20.0,
-    piece_overlaps: int = 5,
+    piece_overlaps: int = 4,
 ) -> DataFrame:
     """Estimate long tracks in overlapping pieces, in a single pass and without checking the seams.
 
@@ -58,37 +57,57 @@ def track_overlapped(
     object's filter to forget its start: the deviation from the exact filter is then far below
     0.01 m and 0.01 m/s. A piece is ``piece_overlaps`` overlaps long, and a track's first is exact.
     """
-    rows = valid_readings(readings).select(*keys, "seq", "ts_us", "sensor_type", "z")
+    blocked = derive(readings, block="shiftright(seq, 6)")
+    plan = store(_plan_pieces(blocked, keys, overlap_rows, overlap_seconds, piece_overlaps))
+    pieces = derive(
+        join_on_keys(blocked, plan, [*keys, "block"], "left"),
+        piece="explode(sequence(coalesce(home, 0), coalesce(ahead, 0)))",
+    )
 
-    # The rate is taken over the middle half of a track, so that stray times don't distort it.
-    quartiles = "approx_percentile(ts_us, array(0.25, 0.75), 100)"
-    seconds = f"greatest(2 * {seconds_between('q[0]', 'q[1]')}, {double(overlap_seconds)})"
-    long = materialize(
-        rows.groupBy(*keys)
-        .agg(*expressions(n="count(*)", q=quartiles))
-        .where(f"n > {overlap_rows * piece_overlaps}")
-        .selectExpr(
-            *keys,
-            f"greatest(ceil(n * {double(overlap_seconds)} / {seconds}), {overlap_rows}) AS overlap",
-        )
+    # Pieces are of bounded size already, so the tracker needn't look for long ones.
+    tracker, columns = Tracker((*keys, "piece")), [*keys, "seq", "ts_us", "lead_in"]
+    rows = tracker.filter_input(derive(pieces, lead_in="(piece > home) IS TRUE"), ["lead_in"])
+    n_tasks = tasks_for(readings.sparkSession, readings.count(), tracker.task_rows)
+    estimates = tracker.map_filtered(
+        Workload(rows, n_tasks, long=None),
+        lambda filtered: filtered.estimates(columns, STATE),
+        schema_of(rows, columns, tracker.output_types(STATE)),
     )
+    return estimates.where("NOT lead_in").drop("lead_in")
+
 
-    long_rows = join_on_keys(rows, long, keys, "inner").distinct()
-    numbered = derive(
-        with_earlier(long_rows, keys, ["seq"], SEQ_BLOCK, total={"place": "1"}),
-        home=f"place div (overlap * {piece_overlaps})",
-        ahead=f"(place + overlap) div (overlap * {piece_overlaps})",
+def _plan_pieces(
+    blocked: DataFrame, keys: Sequence[str], min_rows: int, min_seconds: float, piece_overlaps: int
+) -> DataFrame:
+    """For each block of a long track, its ``home`` piece and the one it leads ``ahead`` into."""
+    # One bit for each seq of a block counts its distinct readings in a single aggregation.
+    blocks = materialize(
+        valid_readings(blocked)
+        .groupBy(*keys, "block")
+        .agg(
+            *expressions(
+                n="bit_count(bit_or(shiftleft(1L, int(seq & 63))))",
+                # A stray time mustn't make a fast sensor look slow.
+                seconds=f"least({seconds_between('min(ts_us)', 'max(ts_us)')}, 64)",
+            )
+        )
     )
-    pieces = derive(numbered, piece="explode(sequence(home, ahead))").selectExpr(
-        *rows.columns, "piece", "piece = home AS at_home"
+    timed_rows = f"sum(n) / greatest(sum(seconds) / {double(min_seconds)}, 1)"
+    long = (
+        blocks.groupBy(*keys)
+        .agg(*expressions(total="sum(n)", overlap=f"greatest(ceil({timed_rows}), {min_rows})"))
+        .where(f"total > overlap * {piece_overlaps}")
     )
-    whole = derive(join_on_keys(rows, long, keys, "anti"), piece="0L", at_home="true")
-    tracker, columns = Tracker((*keys, "piece")), [*keys, "seq", "ts_us", "at_home"]
-    inputs = tracker.filter_input(pieces.unionByName(whole), carry=["at_home"])
-    n_tasks = tasks_for(readings, readings.count(), tracker.task_rows)
-    estimates = tracker.map_filtered(
-        Workload(inputs, n_tasks, long=None),
-        lambda filtered: filtered.estimates(columns, STATE),
-        schema_of(inputs, columns, tracker.output_types(STATE)),
+    placed = with_earlier(
+        join_on_keys(blocks, long, keys, "inner"),
+        keys,
+        ["block"],
+        counter_block("block"),
+        total={"place": "n"},
+    )
+    return placed.selectExpr(
+        *keys,
+        "block",
+        f"place div (overlap * {piece_overlaps}) AS home",
+        f"(place + n + overlap) div (overlap * {piece_overlaps}) AS ahead",
     )
-    return estimates.where("at_home").drop("at_home")

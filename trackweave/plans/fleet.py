@@ -99,7 +99,7 @@ def forecast_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_scans_into_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the waiting scans into a copy of the state table, and tell what became of each track."""
+    """Upsert the waiting scans into a copy of the state table, with each track's outcome."""
     work, scans = work_folder(spark, "merge"), read_table(spark, data_dir, "scans")
     upkeep.import_states(read_table(spark, data_dir, "track_states"), f"{work}/states")
     merged = upkeep.merge_scans(scans, "scans", f"{work}/states", f"{work}/quarantine")

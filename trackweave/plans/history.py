@@ -34,7 +34,8 @@ def track_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_track_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bare nine-column CSV report, without track or seq, written and read back."""
     folder = f"{work_folder(spark, 'report')}/report"
-    estimates = Tracker().estimates(read_table(spark, data_dir, "readings"), carry=report.REPORT_CARRY)
+    readings = read_table(spark, data_dir, "readings")
+    estimates = Tracker().estimates(readings, carry=report.REPORT_CARRY)
     reports.write_track_csv(report.track_report(estimates, identity=()), folder)
     return reports.read_track_csv(spark, folder, identity="")
 

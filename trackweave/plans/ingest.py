@@ -56,7 +56,7 @@ def radar_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the stored readings into a clean table and a quarantine, and give each one's verdict."""
+    """Split the stored readings into a clean table and a quarantine, with each one's verdict."""
     work, table = work_folder(spark, "validate"), read_table(spark, data_dir, "readings")
     archive.clean_readings(table, f"{work}/valid", f"{work}/quarantine")
     verdicts = spark.read.schema("track_id BIGINT, seq BIGINT, reject_reason STRING")
@@ -65,7 +65,8 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measured_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Cartesian position that each distinct valid reading measured."""
-    valid = readings.distinct_valid(read_table(spark, data_dir, "readings"), "sensor_type", "z0", "z1")
+    table = read_table(spark, data_dir, "readings")
+    valid = readings.distinct_valid(table, "sensor_type", "z0", "z1")
     return readings.measured_position(valid).drop("z0", "z1")
 
 

@@ -17,7 +17,8 @@ _POSITION = ("px", "py")
 def track_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's error against the truth, next to that of its unfiltered readings."""
     readings = read_table(spark, data_dir, "readings")
-    return accuracy.track_rmse(Tracker().estimates(readings, carry=["sensor_type", "z0", "z1", *TRUTH]))
+    estimates = Tracker().estimates(readings, carry=["sensor_type", "z0", "z1", *TRUTH])
+    return accuracy.track_rmse(estimates)
 
 
 def worst_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def calibrate_radar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_noise_without_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's five sensor noise levels, from its readings alone."""
-    return calibration.learn_noise_without_truth(*read_tables(spark, data_dir, "readings", "tracks"))
+    readings, tracks = read_tables(spark, data_dir, "readings", "tracks")
+    return calibration.learn_noise_without_truth(readings, tracks)
 
 
 def track_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:

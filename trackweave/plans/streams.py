@@ -6,6 +6,7 @@ The table arrives in several deliveries, and the job is stopped and restarted be
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from trackweave.sources.scratch import work_folder
 from trackweave.sources.tables import read_table
 from trackweave.sources.topics import DEFAULT_TOPIC, open_topic
 from trackweave.sources.versioned import VersionedTable
-from trackweave.streaming import duplicates, monitoring, timing, tracking
+from trackweave.streaming import alerts, duplicates, monitoring, reordering, sessions, tracking
 from trackweave.streaming.replay import Replay, in_deliveries
 from trackweave.streaming.runs import StreamRun, await_all
 
@@ -29,7 +30,7 @@ _RECEIVED = "unix_micros(received_at)"
 def fuse_topic_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: fuse the topic's lines into a CSV report of every object's motion."""
     replay = Replay(read_table(spark, data_dir, "sensor_messages"), order="msg_offset")
-    replay.through(lambda run: feed.fuse_topic(spark, *_topic_paths(replay), run))
+    replay.through(partial(feed.fuse_topic, spark, *_topic_paths(replay)))
     return read_track_csv(spark, replay.output, feed.TOPIC_REPORT_IDENTITY)
 
 
@@ -47,9 +48,7 @@ def fuse_topic_from_latest(
     earlier = marked.where("msg_offset <= end_offset").select(messages.columns)
     later = marked.where("end_offset IS NULL OR msg_offset > end_offset").select(messages.columns)
     replay = Replay(later, order="msg_offset", min_deliveries=2)
-
-    def job(run: StreamRun):
-        return feed.fuse_topic(spark, *_topic_paths(replay), run, start="latest")
+    job = partial(feed.fuse_topic, spark, *_topic_paths(replay), start="latest")
 
     replay.inbox.deliver(earlier, "earlier")
     await_all(job(StreamRun(replay.checkpoint, until="caught_up")))
@@ -69,20 +68,21 @@ def read_sensor_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_logs_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the recorded logs into a watched folder as they were uploaded, and track each."""
     work = work_folder(spark, "watch")
+    inbox, report, quarantine = (f"{work}/{name}" for name in ("logs", "report", "quarantine"))
     uploads = read_table(spark, data_dir, "sensor_logs")
     logs, n_deliveries = in_deliveries(uploads, order="unix_micros(uploaded_at)")
     run = StreamRun(f"{work}/checkpoint", until="caught_up")
     for number in range(n_deliveries):
-        write_log_files(logs.where(f"delivery = {number}"), f"{work}/logs")
-        await_all(feed.watch_logs(spark, f"{work}/logs", f"{work}/report", f"{work}/quarantine", run))
-    return read_track_csv(spark, f"{work}/report", feed.LOG_REPORT_IDENTITY)
+        write_log_files(logs.where(f"delivery = {number}"), inbox)
+        await_all(feed.watch_logs(spark, inbox, report, quarantine, run))
+    return read_track_csv(spark, report, feed.LOG_REPORT_IDENTITY)
 
 
 def land_topic_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic as typed readings and a quarantine, and account for every message."""
     replay = Replay(read_table(spark, data_dir, "sensor_messages"), order="msg_offset")
     source, topic, *folders = _topic_paths(replay)
-    replay.through(lambda run: feed.land_topic(spark, source, topic, *folders, run))
+    replay.through(partial(feed.land_topic, spark, source, topic, *folders))
     landed = spark.read.schema(
         "partition_id BIGINT, msg_offset BIGINT, ts_us BIGINT, sensor_type STRING, "
         f"reject_reason STRING, {', '.join(f'{name} DOUBLE' for name in TRUTH)}"
@@ -107,7 +107,7 @@ def stream_latest_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of where each of the topic's objects is now."""
     replay = Replay(read_table(spark, data_dir, "sensor_messages"), order="msg_offset")
     source, topic, output, _ = _topic_paths(replay)
-    replay.through(lambda run: feed.keep_latest_states(spark, source, topic, output, run))
+    replay.through(partial(feed.keep_latest_states, spark, source, topic, output))
     return VersionedTable(spark, output, feed.TOPIC_TRACK).read().drop("msg_key")
 
 
@@ -115,7 +115,7 @@ def stream_sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume, sensor mix, unusable lines and delay, minute by minute."""
     replay = Replay(read_table(spark, data_dir, "sensor_messages"), order="unix_micros(broker_ts)")
     source, topic, output, _ = _topic_paths(replay)
-    replay.through(lambda run: feed.watch_health(spark, source, topic, output, run))
+    replay.through(partial(feed.watch_health, spark, source, topic, output))
     return spark.read.parquet(output)
 
 
@@ -128,18 +128,18 @@ def stream_from_stored_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting scans through a tracker that starts from the stored states."""
     replay = Replay(read_table(spark, data_dir, "scans"), order="seq")
     states = read_table(spark, data_dir, "track_states")
-    replay.through(lambda run: live.append_estimates(replay.stream(), replay.output, run, states))
+    replay.through(partial(live.append_estimates, replay.stream(), replay.output, states=states))
     return spark.read.parquet(replay.output)
 
 
 def stream_reordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates with readings held half a second to apply them in sensor-time order."""
-    return _appended(spark, data_dir, "seq", timing.track_reordered)
+    return _appended(spark, data_dir, "seq", reordering.track_reordered)
 
 
 def stream_idle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spell of a track's activity, closed after two silent seconds, with its last state."""
-    return _appended(spark, data_dir, _RECEIVED, timing.track_sessions)
+    return _appended(spark, data_dir, _RECEIVED, sessions.track_sessions)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,14 +153,14 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_nis_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever three readings in a row contradict a track's filter."""
-    return _appended(spark, data_dir, "seq", lambda readings, _: tracking.nis_alerts(readings))
+    return _appended(spark, data_dir, "seq", lambda readings, _: alerts.nis_alerts(readings))
 
 
 def stream_pair_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate lidar and radar streams, joined into one record for each track and instant."""
     replay = Replay(read_table(spark, data_dir, "readings").drop(*TRUTH), order="seq")
     lidar, radar = (replay.stream().where(F.col("sensor_type") == tag) for tag in "LR")
-    replay.through(lambda run: live.keep_sensor_pairs(lidar, radar, replay.output, run))
+    replay.through(partial(live.keep_sensor_pairs, lidar, radar, replay.output))
     return VersionedTable(spark, replay.output, live.SENSOR_PAIR).read()
 
 
@@ -168,7 +168,7 @@ def stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's tracking error in one-minute windows that slide by half a minute."""
     replay = Replay(read_table(spark, data_dir, "readings"), order="seq")
     tracks = read_table(spark, data_dir, "tracks")
-    replay.through(lambda run: live.keep_error_windows(replay.stream(), tracks, replay.output, run))
+    replay.through(partial(live.keep_error_windows, replay.stream(), tracks, replay.output))
     return VersionedTable(spark, replay.output, monitoring.ERROR_WINDOW).read().drop("squares")
 
 
@@ -176,7 +176,7 @@ def stream_proximity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects at a station that are within two metres of each other, second by second."""
     replay = Replay(read_table(spark, data_dir, "readings").drop(*TRUTH), order="seq")
     tracks = read_table(spark, data_dir, "tracks")
-    replay.through(lambda run: live.keep_proximity_alerts(replay.stream(), tracks, replay.output, run))
+    replay.through(partial(live.keep_proximity_alerts, replay.stream(), tracks, replay.output))
     return VersionedTable(spark, replay.output, live.STATION_TICK).read()
 
 

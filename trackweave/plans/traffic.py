@@ -55,7 +55,8 @@ def collision_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def stitch_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The object behind each track, joining fragments that were picked up again under new ids."""
     readings, tracks = read_tables(spark, data_dir, "readings", "tracks")
-    return encounters.stitch_tracks(initial_states(readings), Tracker().final_states(readings), tracks)
+    firsts, lasts = initial_states(readings), Tracker().final_states(readings)
+    return encounters.stitch_tracks(firsts, lasts, tracks)
 
 
 def associate_detections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +76,5 @@ def assign_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_unlabelled_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow stored and new objects through the anonymous returns, sweep by sweep."""
     detections, tracks = read_tables(spark, data_dir, "detections", "tracks")
-    return unlabelled.track_unlabelled_detections(detections, stored_states(spark, data_dir), tracks)
+    states = stored_states(spark, data_dir)
+    return unlabelled.track_unlabelled_detections(detections, states, tracks)

@@ -1,4 +1,4 @@
-"""Column names and table layouts. Units are metres, seconds and radians; ``_us`` is microseconds."""
+"""Column names and table layouts, in metres, seconds and radians; ``_us`` means microseconds."""
 
 TRACK_KEY = ("track_id",)
 STATE = ("px", "py", "vel", "yaw", "yaw_rate")

@@ -18,7 +18,9 @@ from trackweave.sources.scratch import materialize
 _LOG_ID = r"(?:^|/)(-?\d+)\.\w+$"
 
 
-def read_sensor_log(spark: SparkSession, folder: str, whole_file_bytes: int = 32 << 20) -> DataFrame:
+def read_sensor_log(
+    spark: SparkSession, folder: str, whole_file_bytes: int = 32 << 20
+) -> DataFrame:
     """Every line of every log as ``log_id``, ``seq`` (its place from 0) and ``line``.
 
     Lines end at LF, CRLF or CR. A file of up to ``whole_file_bytes`` is numbered by the task that
@@ -70,7 +72,7 @@ def write_log_files(logs: DataFrame, folder: str) -> None:
 
 
 def _write_once(files: FileSystem, folder: str, name: str, content: pa.Buffer | bytes) -> None:
-    """Make a file appear whole, since readers skip hidden drafts. A retried task may find it done."""
+    """Make a file appear whole, as readers skip hidden drafts. A retried task may find it done."""
     if files.get_file_info(f"{folder}/{name}").is_file:
         with files.open_input_stream(f"{folder}/{name}") as existing:
             if existing.read() != bytes(content):

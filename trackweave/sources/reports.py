@@ -1,4 +1,4 @@
-"""The tracking report as CSV without a header: identifying columns, then the nine report columns."""
+"""The tracking report as CSV without a header: any identifying columns, then the nine."""
 
 from __future__ import annotations
 

@@ -42,7 +42,8 @@ class KafkaTopic:
 
     def read_stream(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
         """The topic's messages. ``start`` only matters until a query has a checkpoint."""
-        return from_kafka(spark.readStream.format("kafka").options(**self.read_options(start)).load())
+        reader = spark.readStream.format("kafka").options(**self.read_options(start))
+        return from_kafka(reader.load())
 
     def read_options(self, start: Start) -> dict[str, str]:
         return {
@@ -97,7 +98,8 @@ class FolderTopic:
             block="shiftright(log_id, 20)",
             total={"lines_before": "n_lines"},
         ).join(self._end_offsets(spark), "partition_id", "left")
-        messages = lines.join(placed, "log_id").withColumn("topic", F.lit(self.name)).selectExpr(
+        addressed = lines.join(placed, "log_id").withColumn("topic", F.lit(self.name))
+        messages = addressed.selectExpr(
             "binary(string(log_id)) AS msg_key",
             "binary(line) AS msg_value",
             "topic",
@@ -114,7 +116,8 @@ class FolderTopic:
         return reader.parquet(self.path).where(F.col("topic") == self.name)
 
     def _end_offsets(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark).groupBy("partition_id").agg(*expressions(last_offset="max(msg_offset)"))
+        partitions = self.read(spark).groupBy("partition_id")
+        return partitions.agg(*expressions(last_offset="max(msg_offset)"))
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -6,17 +6,17 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from trackweave.config import SECOND_US
 from trackweave.functions.numbers import floor_div
 from trackweave.kernel.arrays import Groups, sort, stack, values
 from trackweave.kernel.tracks import seconds_between
+from trackweave.operators.frames import derive
 from trackweave.operators.readings import valid_readings
 from trackweave.schemas import MEASURED, TRACK_KEY
 from trackweave.streaming.runs import StreamRun
-from trackweave.streaming.stateful import State, Update, cohort, map_with_state
+from trackweave.streaming.stateful import State, Update, cohort, first_expiry_us, map_with_state
 
 _BLOCK_OFFSETS = 1 << 16
 
@@ -28,11 +28,12 @@ def drop_copies(messages: DataFrame) -> DataFrame:
     a busy partition is spread over tasks in blocks of offsets.
     """
 
-    def update(arrived: pa.Table, state: State, _: int) -> Update:
-        seen = np.unpackbits(values(state["seen"]["bits"])) if state else np.zeros(_BLOCK_OFFSETS, "u1")
-        places, firsts = np.unique(values(arrived["msg_offset"]) % _BLOCK_OFFSETS, return_index=True)
-        unseen = arrived.take(firsts[seen[places] == 0])
-        seen[places] = 1
+    def update(arrived: pa.Table, state: State, watermark_us: int) -> Update:
+        bits = values(state["seen"]["bits"]) if state else np.zeros(_BLOCK_OFFSETS // 8, np.uint8)
+        seen = np.unpackbits(bits)
+        offsets, firsts = np.unique(values(arrived["msg_offset"]), return_index=True)
+        unseen = arrived.take(firsts[seen[offsets % _BLOCK_OFFSETS] == 0])
+        seen[offsets % _BLOCK_OFFSETS] = 1
         return Update(unseen, {"seen": pa.table({"bits": np.packbits(seen)})})
 
     block = ["partition_id", floor_div("msg_offset", _BLOCK_OFFSETS)]
@@ -52,27 +53,27 @@ def drop_resends(
     is forgotten once that has passed. Readings are passed on at once, and must arrive in order of
     ``received_at`` to within ``lateness``.
     """
-    valid = valid_readings(readings)
     measurement = [*keys, "ts_us", "sensor_type", *MEASURED]
 
     def update(arrived: pa.Table, state: State, watermark_us: int) -> Update:
-        fresh = sort(arrived.filter(arrived["seq"].is_valid()), ["seq"])
-        rows = sort(stack(state.get("recent"), fresh), [*measurement, "received_at"])
+        rows = stack(state.get("recent"), sort(arrived, ["seq"]))
+        rows = sort(rows, [*measurement, "received_at"])
         repeats, received = Groups.by(rows, measurement), values(rows["received_at"])
-        is_news = repeats.opens | (seconds_between(np.roll(received, 1), received) > within_seconds)
+        pause = seconds_between(np.roll(received, 1), received)
+        is_news = (repeats.opens | (pause > within_seconds)) & values(rows["seq"].is_valid())
 
-        can_recur = seconds_between(received[repeats.lasts], np.int64(watermark_us)) <= within_seconds
+        can_recur = seconds_between(received[repeats.lasts], watermark_us) <= within_seconds
         recent = rows.select([*measurement, "received_at"]).take(repeats.lasts[can_recur])
-        oldest = pc.min(recent["received_at"]).as_py()
-        return Update(
-            rows.filter(is_news & values(rows["seq"].is_valid())),
-            {"recent": recent},
-            wake_us=None if oldest is None else oldest + round(within_seconds * SECOND_US),
-        )
-
-    # Repeats share their sensor time, so a long track can be spread over tasks by that time.
-    group = [*cohort(keys), floor_div("ts_us", 600 * SECOND_US)]
-    flat = valid.drop("z")
-    clocked = run.with_clock(flat, "unix_micros(received_at)", lateness)
-    kept = map_with_state(clocked, group, update, dict(flat.dtypes), identity=[*keys, "seq"])
-    return kept.selectExpr("*", "if(z2 IS NULL, array(z0, z1), array(z0, z1, z2)) AS z")
+        wake_us = first_expiry_us(recent["received_at"], within_seconds)
+        return Update(rows.filter(is_news), {"recent": recent}, wake_us)
+
+    flat = valid_readings(readings).drop("z")
+    kept = map_with_state(
+        run.with_clock(flat, "unix_micros(received_at)", lateness),
+        # Repeats share their sensor time, so a long track can be spread over tasks by that time.
+        [*cohort(keys), floor_div("ts_us", 600 * SECOND_US)],
+        update,
+        output=dict(flat.dtypes),
+        identity=[*keys, "seq"],
+    )
+    return derive(kept, z="if(sensor_type = 'R', array(z0, z1, z2), array(z0, z1))")

@@ -66,7 +66,9 @@ def pair_sensors(lidar: DataFrame, radar: DataFrame) -> DataFrame:
     seqs = {side: f"if(sensor_type = '{tag}', seq, NULL)" for side, tag in sides.items()}
     firsts = {f"{side}_seq": f"min({seq})" for side, seq in seqs.items()}
     positions = {
-        f"{side}_{axis}": f"min_by({axis}, {seq})" for side, seq in seqs.items() for axis in ("p1", "p2")
+        f"{side}_{axis}": f"min_by({axis}, {seq})"
+        for side, seq in seqs.items()
+        for axis in ("p1", "p2")
     }
     return (
         measured_position(valid_readings(lidar.unionByName(radar)))
@@ -85,10 +87,9 @@ def changed_error_windows(
     slides_per_window: int = 2,
 ) -> DataFrame:
     """The sliding windows that a batch of estimates falls in, merged with their ``stored`` rows."""
-    slides = (
-        scored(estimates)
-        .groupBy("track_id", *expressions(slide=floor_div("ts_us", slide_us)))
-        .agg(*expressions(n_scored="count(*)", squares="sum(error * error)", max_error="max(error)"))
+    errors = derive(scored(estimates), slide=floor_div("ts_us", slide_us))
+    slides = errors.groupBy("track_id", "slide").agg(
+        *expressions(n_scored="count(*)", squares="sum(error * error)", max_error="max(error)")
     )
     windows = (
         with_station(slides, tracks)

@@ -20,7 +20,8 @@ def in_deliveries(
     """Add a ``delivery`` number from 0 that rises with the integer ``order``; also say how many."""
     count = max(min_deliveries, math.ceil(rows.count() / delivery_rows))
     shares = ", ".join(f"{i / count!r}D" for i in range(count))
-    starts = rows.selectExpr(f"approx_percentile({order}, array({shares}), {100 * count})").first()[0]
+    quantiles = f"approx_percentile({order}, array({shares}), {20 * count})"
+    [starts] = rows.selectExpr(quantiles).first()
     cuts = ", ".join(f"bigint('{cut}')" for cut in (starts or [])[1:])
     return derive(rows, delivery=f"size(filter(array({cuts}), cut -> cut < {order}))"), count
 
@@ -45,7 +46,7 @@ class Replay:
         numbered, _ = in_deliveries(self.rows, self.order, self.min_deliveries)
         numbered.write.partitionBy("delivery").parquet(staged)
         entries = Folder(self.rows.sparkSession, staged).names()
-        numbers = sorted(int(name.split("=")[1]) for name in entries if name.startswith("delivery="))
+        numbers = sorted(int(name.removeprefix("delivery=")) for name in entries if "=" in name)
         if not numbers:
             # An empty delivery still makes the job create its tables.
             self.inbox.deliver(self.rows, "delivery-0")

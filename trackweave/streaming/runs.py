@@ -1,4 +1,4 @@
-"""Start a job's streaming queries under one checkpoint folder, and tell them when input has ended."""
+"""Start a job's streaming queries under one checkpoint folder, and tell them when input ends."""
 
 from __future__ import annotations
 
@@ -102,7 +102,8 @@ class StreamRun:
         if not ended and Folder(spark, f"{self.checkpoint}/end_of_input").contains("rows"):
             raise ValueError(f"the stream at {self.checkpoint} has ended and can't take more input")
         low, high = CLOCK_RANGE_US
-        timed = derive(rows, **{CLOCK: f"timestamp_micros(least(greatest({time_us}, {low}), {high}))"})
+        clock = f"timestamp_micros(least(greatest({time_us}, {low}), {high}))"
+        timed = derive(rows, **{CLOCK: clock})
         signal = self.once("end_of_input", spark.sql("SELECT true AS ended"), deliver=ended)
         closing = signal.selectExpr(f"timestamp_micros({_END_OF_INPUT_US}) AS {CLOCK}")
         return timed.unionByName(closing, allowMissingColumns=True).withWatermark(CLOCK, lateness)
@@ -117,7 +118,8 @@ class StreamRun:
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         cores = str(spark.sparkContext.defaultParallelism)
         # By default a batch of many small files takes a task for each, just to look up its size.
-        settings = _STATE_ON_DISK | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        settings |= _STATE_ON_DISK
         if runs_locally(spark):
             settings["spark.sql.shuffle.partitions"] = cores
         if Folder(spark, self.checkpoint).uri().startswith("file:"):

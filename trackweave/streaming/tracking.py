@@ -1,20 +1,13 @@
-"""Fuse a stream of readings, with each track's filter state in the state store.
-
-Each track's readings must arrive in ``seq`` order from batch to batch; within a batch any order
-will do. Results then equal the batch tracker's, wherever batches and restarts fall.
-"""
+"""Fuse a stream of readings, with each track's filter state in the state store."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from trackweave.config import CHI2_95
-from trackweave.kernel.arrays import Groups, sort, stack, values, with_columns
+from trackweave.kernel.arrays import Groups, sort
 from trackweave.operators.frames import derive, types_of
 from trackweave.operators.tracking import Tracker
 from trackweave.schemas import STATE
@@ -32,6 +25,9 @@ def track_stream(
 ) -> DataFrame:
     """One estimate for each distinct valid reading, as in ``Tracker.estimates``. Nothing expires.
 
+    Each track's readings must arrive in ``seq`` order from batch to batch; within a batch any
+    order will do. Results then equal the batch tracker's, wherever batches and restarts fall.
+
     ``states`` is a stream of sound states for tracks to resume from. One that arrives after its
     track has begun is ignored, and estimates gain the column ``resumed``. With ``latest_only``, a
     batch gives just the last estimate of each track that it changed.
@@ -44,52 +40,20 @@ def track_stream(
     track_filter, keys = tracker.track_filter(), tracker.group_keys
     columns = ["seq", "ts_us", *inherited, *carry]
 
-    def update(arrived: pa.Table, state: State, _: int) -> Update:
+    def update(arrived: pa.Table, state: State, watermark_us: int) -> Update:
         ordered = sort(arrived, ["is_reading", "seq"])
-        estimates, tracks = track_filter.advance(
-            state.get("tracks"), ordered, [*keys, *columns], outputs, inherited
+        estimates, filters = track_filter.advance(
+            state.get("filters"), ordered, [*keys, *columns], outputs, inherited
         )
         if latest_only:
             estimates = sort(estimates, keys)
             estimates = estimates.take(Groups.by(estimates, keys).lasts)
-        return Update(estimates, {"tracks": tracks})
-
-    output = types_of(rows, [*tracker.keys, *columns]) | tracker.output_types(outputs)
-    identity = [*keys, "seq", "is_reading"]
-    return map_with_state(rows, cohort(keys, cohort_digits), update, output, identity)
-
-
-def nis_alerts(readings: DataFrame, tracker: Tracker = Tracker(), run_length: int = 3) -> DataFrame:
-    """One alert as soon as a track has ``run_length`` suspect steps in a row.
-
-    A step is suspect if its NIS exceeds the 95 % limit. An alert has the ``seq``, ``ts_us`` and
-    position of the step that raised it, the run's ``first_seq`` and its ``peak_nis`` so far.
-    """
-    rows = tracker.filter_input(readings)
-    track_filter, keys = tracker.track_filter(), tracker.group_keys
-    columns = [*keys, "seq", "ts_us", "sensor_type"]
-
-    def update(arrived: pa.Table, state: State, _: int) -> Update:
-        estimates, tracks = track_filter.advance(
-            state.get("tracks"), sort(arrived, ["seq"]), columns, ["nis", "px", "py"]
-        )
-        fresh = with_columns(estimates, is_new=np.ones(len(estimates), dtype=bool))
-        steps = sort(stack(state.get("open_runs"), fresh), keys)
-        nis, by_track = values(steps["nis"]), Groups.by(steps, keys)
-        suspect = nis > np.where(values(pc.equal(steps["sensor_type"], "R")), CHI2_95["R"], CHI2_95["L"])
-        runs = Groups(by_track.opens | (suspect != np.roll(suspect, 1)))
-
-        raising = suspect & (runs.position == run_length - 1) & values(steps["is_new"], null=False)
-        members = np.flatnonzero(raising)[:, None] - np.arange(run_length)
-        alerts = with_columns(
-            steps.filter(raising),
-            first_seq=steps["seq"].take(members[:, -1]),
-            peak_nis=nis[members].max(axis=1),
-        )
-        is_open = suspect & (runs.lasts[runs.of_row] == by_track.lasts[by_track.of_row])
-        open_runs = steps.filter(is_open & (runs.position < run_length)).drop_columns("is_new")
-        return Update(alerts, {"tracks": tracks, "open_runs": open_runs})
-
-    added = {"first_seq": "bigint", "peak_nis": "double", "px": "double", "py": "double"}
-    output = types_of(rows, [*tracker.keys, "seq", "ts_us"]) | added
-    return map_with_state(rows, cohort(keys), update, output, identity=[*keys, "seq"])
+        return Update(estimates, {"filters": filters})
+
+    return map_with_state(
+        rows,
+        cohort(keys, cohort_digits),
+        update,
+        output=types_of(rows, [*tracker.keys, *columns]) | tracker.output_types(outputs),
+        identity=[*keys, "seq", "is_reading"],
+    )
