@@ -1,4 +1,4 @@
-"""Learned models on made-up tracks: what they must not look at, and training sets that fall short."""
+"""Learned models on made-up tracks: what they must not look at, and too little to learn from."""
 
 from __future__ import annotations
 

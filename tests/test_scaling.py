@@ -70,7 +70,7 @@ def test_a_hot_key_is_cut_into_bounded_pieces_in_order(spark):
 
 
 def test_tasks_grow_in_number_and_then_in_size(spark):
-    assert tasks_for(spark, 0, 1000) == tasks_for(spark, 10, 1000) == 1
+    assert tasks_for(spark, 0, 1000) == tasks_for(spark, 10, 1000) == 2
     assert 10**12 / tasks_for(spark, 10**12, 500_000) == pytest.approx(8_000_000, rel=0.01)
 
 

@@ -87,9 +87,8 @@ def test_kafka_is_read_from_the_chosen_end_and_across_missing_offsets():
 
 
 def test_lines_keep_their_order_and_text_through_kafkas_row_layout(spark):
-    sent = topics.to_kafka(frame(spark, [(7, seq, f"süd {seq}") for seq in (2, 0, 1)], LINES)).collect(
-        
-    )
+    lines = frame(spark, [(7, seq, f"süd {seq}") for seq in (2, 0, 1)], LINES)
+    sent = topics.to_kafka(lines).collect()
     records = frame(
         spark,
         [

@@ -37,7 +37,7 @@ class Feeder:
     def run(self, job, rows, until="caught_up") -> None:
         if rows:
             frame(self.spark, rows, self.table).coalesce(1).write.parquet(self.inbox, mode="append")
-        await_all(job(StreamRun(self.checkpoint, until)))
+        await_all(job(StreamRun(self.checkpoint, until, state_partitions=2)))
 
     def appended(self, operator, rows, until="caught_up") -> list[dict]:
         self.run(
@@ -56,14 +56,6 @@ class Feeder:
             path.unlink(missing_ok=True)
 
 
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "2")
-    yield
-    spark.conf.set("spark.sql.shuffle.partitions", before)
-
-
 def message(offset: int, line: str, second: int = 0) -> dict:
     place = dict(topic="yard", partition_id=0, msg_offset=offset, ts_type=1)
     return dict(

@@ -141,8 +141,9 @@ def covariance(memory: np.ndarray) -> np.ndarray:
     return root @ root.swapaxes(-1, -2)
 
 
-def memory_of(mean: np.ndarray, cov: np.ndarray, mode: np.ndarray) -> np.ndarray:
-    """The memory that resumes from the given means and covariances."""
+def memory_of(mean: np.ndarray, cov: np.ndarray, mode: np.ndarray | None = None) -> np.ndarray:
+    """The memory that resumes from means and covariances; without modes, of one member each."""
+    mode = np.zeros((len(mean), 1)) if mode is None else mode
     memory = np.full((*mode.shape, MEMORY_SLOTS), np.nan)
     root = unscented.cholesky(cov.reshape(-1, 5, 5).transpose(1, 2, 0))
     memory[..., MEAN] = mean.reshape(*mode.shape, 5)

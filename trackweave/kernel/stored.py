@@ -41,9 +41,12 @@ def corrected(rows: pa.Table, config: FilterConfig) -> dict[str, np.ndarray]:
     }
 
 
+def stored_memory(rows: pa.Table) -> np.ndarray:
+    """The rows' ``x`` and ``cov`` in the layout that models take."""
+    return models.memory_of(matrix(rows["x"], [5]), matrix(rows["cov"], [5, 5]))
+
+
 def _inputs(rows: pa.Table, config: FilterConfig) -> tuple[np.ndarray, np.ndarray]:
-    mode = np.zeros((len(rows), 1))
-    memory = models.memory_of(matrix(rows["x"], [5]), matrix(rows["cov"], [5, 5]), mode)
     readings = reading_slots(rows, [config])
     readings[:, 0, models.DT] = values(rows["dt"])
-    return memory, readings
+    return stored_memory(rows), readings

@@ -10,8 +10,9 @@ import pyarrow as pa
 
 from trackweave.config import CHI2_99, DEFAULT_CONFIG, FilterConfig
 from trackweave.kernel import models
-from trackweave.kernel.arrays import Groups, changes, matrix, values, with_columns
+from trackweave.kernel.arrays import Groups, changes, values, with_columns
 from trackweave.kernel.matching import best_matching
+from trackweave.kernel.stored import stored_memory
 from trackweave.kernel.tracks import reading_slots, seconds_between
 from trackweave.schemas import STATE
 
@@ -31,13 +32,18 @@ FOLLOWED_FIELDS = {
 _MODEL = models.Standard(proper_angles=True)
 _NONE = -1
 
+# A new track gets a heading once it has moved this many deviations, with this doubt in turn rate.
+_CLEAR_DEVIATIONS = 2.0
+_STD_NEW_TURN = 0.3
+
 
 @dataclass(frozen=True)
 class SweepRules:
-    """When a track is confirmed and when it ends."""
+    """When a track is confirmed and when it ends, and how fast a new object may be, in m/s."""
 
     confirm_hits: int = 3
     max_silence_seconds: float = 1.0
+    std_new_speed: float = 3.0
     config: FilterConfig = DEFAULT_CONFIG
 
 
@@ -66,7 +72,7 @@ def follow(
         started=started,
         confirmed=scene.hits >= rules.confirm_hits,
         ended=~np.isin(np.arange(len(rows)), scene.previous),
-        nis=scene.memory[:, 0, models.NIS],
+        nis=scene.nis,
         **dict(zip(STATE, scene.memory[:, 0, models.MEAN].T)),
     ).filter(scene.reported)
 
@@ -84,12 +90,11 @@ class _Scene:
         self.ts_us = values(rows["ts_us"])
         self.readings = reading_slots(rows, [rules.config])
 
-        states = rows.filter(self.is_state)
         self.memory = _MODEL.start(self.readings)
-        self.memory[self.is_state] = models.memory_of(
-            matrix(states["x"], [5]), matrix(states["cov"], [5, 5]), np.zeros((len(states), 1))
-        )
+        self.memory[self.is_state] = stored_memory(rows.filter(self.is_state))
+        self.nis = np.full(len(rows), np.nan)
         self.hits = np.where(self.is_state, rules.confirm_hits, 1)
+        self.has_heading = self.is_state.copy()
         self.previous = np.full(len(rows), _NONE)
         self.founder = np.arange(len(rows))
         self.fragment = np.arange(len(rows))
@@ -111,8 +116,8 @@ class _Scene:
         self, heads: np.ndarray, sweeps: np.ndarray, found: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a head and a detection whose z0 alone passes the gate, by binary search."""
-        readings = self._readings_after(heads, sweeps)
-        mean, cov = _MODEL.forecast(self.memory[heads], readings)
+        memory, readings = self._step_inputs(heads, sweeps)
+        mean, cov = _MODEL.forecast(memory, readings)
         reach = np.sqrt(_gate(readings) * cov[0, 0])
 
         # Complex numbers sort by their real part first, which keeps each search inside its window.
@@ -127,25 +132,57 @@ class _Scene:
     def _link_best(self, heads: np.ndarray, detections: np.ndarray) -> None:
         if not heads.size:
             return
-        readings = self._readings_after(heads, detections)
-        after = _MODEL.step(self.memory[heads], readings)
+        memory, readings = self._step_inputs(heads, detections)
+        after = _MODEL.step(memory, readings)
         margin = _gate(readings) - after[:, 0, models.NIS]
-        # A confirmed track outbids a tentative one, whose gate is wide.
-        score = margin + _gate(readings) * (self.hits[heads] >= self.rules.confirm_hits)
+        # Older tracks outbid younger ones, so a second track on the same object soon starves.
+        score = margin + _gate(readings) * np.log(self.hits[heads])
         gated = np.flatnonzero(margin >= 0)
         won = gated[best_matching(heads[gated], detections[gated], score[gated])]
 
         old, new = heads[won], detections[won]
         self.memory[new] = after[won]
+        self.nis[new] = after[won, 0, models.NIS]
         self.previous[new] = old
         self.founder[new] = self.founder[old]
         self.hits[new] = self.hits[old] + 1
         self.fragment[new] = np.where(self.reported[old], self.fragment[old], new)
-
-    def _readings_after(self, heads: np.ndarray, detections: np.ndarray) -> np.ndarray:
-        readings = self.readings[detections]
-        readings[:, 0, models.DT] = seconds_between(self.ts_us[heads], self.ts_us[detections])
-        return readings
+        self.has_heading[new] = self.has_heading[old]
+        self._find_heading(new[~self.has_heading[new]])
+
+    def _find_heading(self, heads: np.ndarray) -> None:
+        """Give speed and yaw to the new tracks that have clearly left their starting place."""
+        founders = self.founder[heads]
+        mean, cov = _moments(self.memory[heads])
+        first_mean, first_cov = _moments(self.memory[founders])
+        dx, dy = (mean - first_mean)[:, :2].T
+        distance = np.hypot(dx, dy)
+        doubt = np.sqrt((cov + first_cov)[:, [0, 1], [0, 1]].mean(axis=1))
+        age = seconds_between(self.ts_us[founders], self.ts_us[heads])
+
+        mean[:, 2:] = np.transpose([distance / age, np.arctan2(dy, dx), np.zeros(len(heads))])
+        stds = np.transpose([doubt / age, doubt / distance, np.full(len(heads), _STD_NEW_TURN)])
+        cov[:, 2:] = cov[:, :, 2:] = 0.0
+        cov[:, [2, 3, 4], [2, 3, 4]] = stds**2
+        moved = (distance > _CLEAR_DEVIATIONS * doubt) & (age > 0)
+        self.memory[heads[moved]] = models.memory_of(mean[moved], cov[moved])
+        self.has_heading[heads[moved]] = True
+
+    def _step_inputs(
+        self, heads: np.ndarray, detections: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        memory, readings = self.memory[heads], self.readings[detections]
+        readings[:, 0, models.DT] = dt = seconds_between(self.ts_us[heads], self.ts_us[detections])
+        # The filter only moves a track along its yaw. Until that is known, allow for any direction.
+        adrift = ~self.has_heading[heads]
+        mean, cov = _moments(memory[adrift])
+        cov[:, [0, 1], [0, 1]] += (self.rules.std_new_speed * dt[adrift, None]) ** 2
+        memory[adrift] = models.memory_of(mean, cov)
+        return memory, readings
+
+
+def _moments(memory: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return memory[:, 0, models.MEAN], models.covariance(memory)[:, 0]
 
 
 def _gate(readings: np.ndarray) -> np.ndarray:

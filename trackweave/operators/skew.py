@@ -93,7 +93,8 @@ def tasks_for(spark: SparkSession, n_rows: int, task_rows: int, min_fill: float
     """How many tasks to use for so many rows, given that ``task_rows`` make a usual task.
 
     Tasks come in whole waves of the cores, unless that leaves them less than ``min_fill`` full.
+    There are at least two, so that small input takes the same plan as large.
     """
     usual, cores = n_rows / task_rows, spark.sparkContext.defaultParallelism
     waves = min(usual / cores, max(_ENOUGH_WAVES, usual / cores / _MAX_FILL))
-    return max(1, min(cores * math.ceil(waves), math.ceil(usual / min_fill)))
+    return max(2, min(cores * math.ceil(waves), math.ceil(usual / min_fill)))

@@ -109,9 +109,8 @@ def merge_scans_into_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a table of current states from the stored history, taken in as successive loads."""
     work = work_folder(spark, "loads")
-    readings, n_loads = in_deliveries(read_table(spark, data_dir, "readings"), order="seq")
-    for number in range(n_loads):
-        load = readings.where(f"delivery = {number}")
+    loads = in_deliveries(read_table(spark, data_dir, "readings"), order="seq")
+    for number, load in enumerate(loads.each()):
         upkeep.load_readings(load, f"load {number}", f"{work}/states", f"{work}/history")
     return _spread(VersionedTable(spark, f"{work}/states", TRACK_KEY).read(), "n_readings", "seq")
 

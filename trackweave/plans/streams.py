@@ -70,10 +70,9 @@ def replay_logs_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "watch")
     inbox, report, quarantine = (f"{work}/{name}" for name in ("logs", "report", "quarantine"))
     uploads = read_table(spark, data_dir, "sensor_logs")
-    logs, n_deliveries = in_deliveries(uploads, order="unix_micros(uploaded_at)")
     run = StreamRun(f"{work}/checkpoint", until="caught_up")
-    for number in range(n_deliveries):
-        write_log_files(logs.where(f"delivery = {number}"), inbox)
+    for logs in in_deliveries(uploads, order="unix_micros(uploaded_at)").each():
+        write_log_files(logs, inbox)
         await_all(feed.watch_logs(spark, inbox, report, quarantine, run))
     return read_track_csv(spark, report, feed.LOG_REPORT_IDENTITY)
 

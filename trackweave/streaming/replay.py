@@ -3,27 +3,47 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from trackweave.functions.numbers import double
 from trackweave.operators.frames import derive
+from trackweave.operators.skew import tasks_for
 from trackweave.sources.folders import Folder
 from trackweave.sources.scratch import work_folder
 from trackweave.streaming.runs import StreamRun, await_all
 
+# A delivery becomes one batch, and one track's share of a batch has to fit in a task.
+_BATCH_ROWS = 5_000_000
+_STATE_TASK_ROWS = 500_000
+
+
+class Deliveries(NamedTuple):
+    """Rows with a ``delivery`` number below ``n_deliveries``, and a delivery's average size."""
+
+    rows: DataFrame
+    n_deliveries: int
+    mean_rows: int
+
+    def each(self) -> Iterator[DataFrame]:
+        for number in range(self.n_deliveries):
+            yield self.rows.where(f"delivery = {number}").drop("delivery")
+
 
 def in_deliveries(
-    rows: DataFrame, order: str, min_deliveries: int = 3, delivery_rows: int = 5_000_000
-) -> tuple[DataFrame, int]:
-    """Add a ``delivery`` number from 0 that rises with the integer ``order``; also say how many."""
-    count = max(min_deliveries, math.ceil(rows.count() / delivery_rows))
-    shares = ", ".join(f"{i / count!r}D" for i in range(count))
-    quantiles = f"approx_percentile({order}, array({shares}), {20 * count})"
-    [starts] = rows.selectExpr(quantiles).first()
+    rows: DataFrame, order: str, min_deliveries: int = 3, delivery_rows: int | None = None
+) -> Deliveries:
+    """Cut rows at quantiles of the integer ``order``, into about ``delivery_rows`` each at most."""
+    n_rows = rows.count()
+    count = max(min_deliveries, math.ceil(n_rows / delivery_rows) if delivery_rows else 0)
+    shares = ", ".join(double(i / count) for i in range(count))
+    [starts] = rows.selectExpr(f"approx_percentile({order}, array({shares}), {20 * count})").first()
     cuts = ", ".join(f"bigint('{cut}')" for cut in (starts or [])[1:])
-    return derive(rows, delivery=f"size(filter(array({cuts}), cut -> cut < {order}))"), count
+    numbered = derive(rows, delivery=f"size(filter(array({cuts}), cut -> cut < {order}))")
+    return Deliveries(numbered, count, n_rows // count)
 
 
 class Replay:
@@ -42,16 +62,18 @@ class Replay:
 
     def through(self, job: Callable[[StreamRun], Sequence[StreamingQuery]]) -> None:
         """Run ``job`` after each delivery, restarting it from its checkpoint every time."""
-        staged = f"{self.folder}/staged"
-        numbered, _ = in_deliveries(self.rows, self.order, self.min_deliveries)
-        numbered.write.partitionBy("delivery").parquet(staged)
-        entries = Folder(self.rows.sparkSession, staged).names()
+        spark, staged = self.rows.sparkSession, f"{self.folder}/staged"
+        deliveries = in_deliveries(self.rows, self.order, self.min_deliveries, _BATCH_ROWS)
+        deliveries.rows.write.partitionBy("delivery").parquet(staged)
+        entries = Folder(spark, staged).names()
         numbers = sorted(int(name.removeprefix("delivery=")) for name in entries if "=" in name)
         if not numbers:
             # An empty delivery still makes the job create its tables.
             self.inbox.deliver(self.rows, "delivery-0")
+
+        partitions = tasks_for(spark, deliveries.mean_rows, _STATE_TASK_ROWS, min_fill=0.004)
         for number in numbers:
             self.inbox.move_in(f"{staged}/delivery={number}", f"delivery-{number}")
             if number != numbers[-1]:
-                await_all(job(StreamRun(self.checkpoint, until="caught_up")))
-        await_all(job(StreamRun(self.checkpoint, until="end_of_input")))
+                await_all(job(StreamRun(self.checkpoint, "caught_up", partitions)))
+        await_all(job(StreamRun(self.checkpoint, "end_of_input", partitions)))

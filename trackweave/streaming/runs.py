@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ CLOCK = "_clock"
 CLOCK_RANGE_US = (SECOND_US, 9_000_000_000 * SECOND_US)
 _END_OF_INPUT_US = 9_200_000_000 * SECOND_US
 
+_STARTING = threading.Lock()
+
 # Track state never expires, so it belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,10 +49,14 @@ class StreamRun:
 
     It goes on ``until`` it is "stopped", or has "caught_up" with the input there is now. With
     "end_of_input" it catches up and then releases everything held back; that is final.
+
+    ``state_partitions`` counts at a job's first start only, and defaults to the session's number
+    of shuffle partitions.
     """
 
     checkpoint: str
     until: Literal["stopped", "caught_up", "end_of_input"] = "stopped"
+    state_partitions: int | None = None
 
     def append(
         self,
@@ -112,18 +119,22 @@ class StreamRun:
         if self.until != "stopped":
             writer = writer.trigger(availableNow=True)
         # A query takes its own copy of the session's settings when it starts.
-        with _defaults(spark, self._settings(spark)):
+        with _STARTING, _temporarily(spark, self._settings(spark)):
             return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
+        """Better defaults for what the session leaves unset, and this run's own settings."""
         cores = str(spark.sparkContext.defaultParallelism)
-        # By default a batch of many small files takes a task for each, just to look up its size.
-        settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        settings |= _STATE_ON_DISK
+        # Otherwise a batch of many small files takes a task for each, just to look up its size.
+        defaults = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        defaults |= _STATE_ON_DISK
         if runs_locally(spark):
-            settings["spark.sql.shuffle.partitions"] = cores
+            defaults["spark.sql.shuffle.partitions"] = cores
         if Folder(spark, self.checkpoint).uri().startswith("file:"):
-            settings |= _LOCAL_CHECKPOINTS
+            defaults |= _LOCAL_CHECKPOINTS
+        settings = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return settings
 
 
@@ -139,12 +150,15 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
