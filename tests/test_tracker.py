@@ -13,7 +13,7 @@ from tests.brute_force import STATE, flat, upper_triangle
 from tests.support import START_US, assert_same, drive, frame, reading, rows_of, state
 from trackweave.config import FilterConfig
 from trackweave.kernel.models import Gated, Standard, Switching
-from trackweave.operators import states, variants
+from trackweave.operators import overlapped, states, switching
 from trackweave.operators.smoothing import smooth_tracks
 from trackweave.operators.tracking import Tracker
 from trackweave.schemas import COVARIANCE, TIME_ORDER
@@ -178,7 +178,7 @@ def test_switching_equals_textbook_model_mixing(spark):
     rows = drive(1, 40) + drive(2, 1600, period_us=150_000)
     configs = {7: FilterConfig(0.2, 0.1), 8: FilterConfig(2.0, 1.0, std_laspx=0.4)}
     tracker = Tracker(model=Switching(proper_angles=True, dwell_seconds=4))
-    result = rows_of(variants.track_switching(frame(spark, rows), configs, tracker))
+    result = rows_of(switching.track_switching(frame(spark, rows), configs, tracker))
     settings = {key: asdict(config) for key, config in configs.items()}
     tracks = brute_force.valid_tracks(rows).values()
     assert_same(
@@ -188,7 +188,7 @@ def test_switching_equals_textbook_model_mixing(spark):
 
 def test_overlapped_pieces_adapt_to_fast_sensors_and_sparse_numbers(spark):
     rows = drive(1, 6000, period_us=20_000, seqs=[i * i for i in range(6000)])
-    result = rows_of(variants.track_overlapped(frame(spark, rows), piece_overlaps=2))
+    result = rows_of(overlapped.track_overlapped(frame(spark, rows), piece_overlaps=2))
     assert_same(result, brute_force.run(rows), READING, 1e-4, columns=["px", "py", "yaw_rate"])
 
 

@@ -35,6 +35,8 @@ def fuse_logs(
         parse_readings(read_sensor_log(spark, logs))
         .transform(derive, line="if(reject_reason IS NULL, NULL, line)")
         .select(*reject, "ts_us", "sensor_type", "z", *TRUE_POSITION)
+        # Small files make a great many small partitions, which every later step would pay for.
+        .hint("rebalance")
     )
     quarantine = VersionedTable(spark, f"{output}/quarantine")
     quarantine.replace(parsed.where("reject_reason IS NOT NULL").select(reject))

@@ -31,8 +31,8 @@ STATE_FIELDS = {
     "broken_seq": "bigint",
 }
 
-# As many readings as this have their memories in RAM at a time while states are advanced.
-_ADVANCE_ROWS = 500_000
+# States advance over at most this many readings at a time, each taking about 400 bytes of RAM.
+_ADVANCE_ROWS = 2_000_000
 
 _SLOTS = {
     **{name: models.MEAN.start + i for i, name in enumerate(STATE)},

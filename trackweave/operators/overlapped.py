@@ -1,46 +1,22 @@
-"""Trackers built on top of the standard one: blended noise settings, and a one-pass shortcut."""
+"""A one-pass shortcut for very long tracks, at the price of a small deviation."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trackweave.config import DEFAULT_CONFIG, FilterConfig
-from trackweave.functions.geometry import wrap
-from trackweave.functions.numbers import double, seconds_between
-from trackweave.kernel.models import Switching
+from trackweave.functions.numbers import double, listed, seconds_between
 from trackweave.operators.frames import derive, expressions, join_on_keys, schema_of
 from trackweave.operators.ordered import counter_block, with_earlier
 from trackweave.operators.readings import valid_readings
 from trackweave.operators.skew import tasks_for
-from trackweave.operators.tracking import Tracker, Workload
+from trackweave.operators.tracking import Tracker
 from trackweave.schemas import STATE, TRACK_KEY
 from trackweave.sources.scratch import materialize, store
 
-
-def track_switching(
-    readings: DataFrame,
-    configs: dict[int, FilterConfig],
-    tracker: Tracker = Tracker(model=Switching(proper_angles=True)),
-) -> DataFrame:
-    """Run several noise settings side by side and blend them by how well each explains the track.
-
-    Gives the blended state after each reading, with yaw wrapped, the ``config_id`` that is most
-    likely at that point, and its probability ``config_weight``.
-    """
-    ids = ", ".join(f"bigint('{config_id}')" for config_id in configs) or "bigint(NULL)"
-    members = tuple(configs.values()) or (DEFAULT_CONFIG,)
-    estimates = replace(tracker, config=members).estimates(readings, [*STATE, "weight"])
-    places = range(len(members))
-    blend = {name: " + ".join(f"weight[{i}] * {name}[{i}]" for i in places) for name in STATE}
-    return derive(
-        estimates,
-        **(blend | {"yaw": wrap(blend["yaw"])}),
-        config_id=f"element_at(array({ids}), int(array_position(weight, array_max(weight))))",
-        config_weight="array_max(weight)",
-    ).drop("weight")
+_LOCKSTEP_ROWS = 1_500_000
 
 
 def track_overlapped(
@@ -59,19 +35,30 @@ def track_overlapped(
     """
     blocked = derive(readings, block="shiftright(seq, 6)")
     plan = store(_plan_pieces(blocked, keys, overlap_rows, overlap_seconds, piece_overlaps))
-    pieces = derive(
-        join_on_keys(blocked, plan, [*keys, "block"], "left"),
-        piece="explode(sequence(coalesce(home, 0), coalesce(ahead, 0)))",
+    n_long = plan.selectExpr("coalesce(sum(n), 0)").first()[0]
+    placed = (
+        join_on_keys(blocked, plan.drop("n"), [*keys, "block"], "left")
+        .transform(derive, piece="explode_outer(sequence(home, ahead))")
+        .transform(derive, lead_in="(piece > home) IS TRUE")
     )
 
-    # Pieces are of bounded size already, so the tracker needn't look for long ones.
-    tracker, columns = Tracker((*keys, "piece")), [*keys, "seq", "ts_us", "lead_in"]
-    rows = tracker.filter_input(derive(pieces, lead_in="(piece > home) IS TRUE"), ["lead_in"])
-    n_tasks = tasks_for(readings.sparkSession, readings.count(), tracker.task_rows)
-    estimates = tracker.map_filtered(
-        Workload(rows, n_tasks, long=None),
+    # Pieces get tasks of their own, where many of them advance in lockstep. Mixed in with the
+    # short tracks, they would keep every task stepping for as long as a piece is.
+    tracker, spark = Tracker((*keys, "piece"), task_rows=_LOCKSTEP_ROWS), readings.sparkSession
+    long_tasks = tasks_for(spark, n_long, _LOCKSTEP_ROWS // 2)
+    short_tasks = tasks_for(spark, readings.count() - n_long, Tracker.task_rows)
+    task = f"""int(if(piece IS NULL, {long_tasks} + pmod(hash({listed(keys)}), {short_tasks}),
+                      pmod(piece + hash({listed(keys)}), {long_tasks})))"""
+    arranged = (
+        tracker.filter_input(placed, ["lead_in"])
+        .repartitionById(long_tasks + short_tasks, F.expr(task))
+        .sortWithinPartitions(*tracker.keys, "seq")
+    )
+    columns = [*keys, "seq", "ts_us", "lead_in"]
+    estimates = tracker.map_arranged(
+        arranged,
         lambda filtered: filtered.estimates(columns, STATE),
-        schema_of(rows, columns, tracker.output_types(STATE)),
+        schema_of(arranged, columns, tracker.output_types(STATE)),
     )
     return estimates.where("NOT lead_in").drop("lead_in")
 
@@ -108,6 +95,7 @@ def _plan_pieces(
     return placed.selectExpr(
         *keys,
         "block",
+        "n",
         f"place div (overlap * {piece_overlaps}) AS home",
         f"(place + n + overlap) div (overlap * {piece_overlaps}) AS ahead",
     )

@@ -8,7 +8,7 @@ from trackweave.functions.geometry import VELOCITY, wrap
 from trackweave.functions.numbers import named
 from trackweave.jobs import archive, upkeep
 from trackweave.kernel.models import Gated, Standard
-from trackweave.operators import calibration, report, smoothing, stations, variants
+from trackweave.operators import calibration, overlapped, report, smoothing, stations, switching
 from trackweave.operators.frames import derive
 from trackweave.operators.tracking import Tracker
 from trackweave.plans.inputs import log_folder
@@ -98,10 +98,10 @@ def smooth_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_switching_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates that blend all stored noise settings by how well each explains the readings."""
     configs = stations.collect_configs(read_table(spark, data_dir, "filter_configs"))
-    return variants.track_switching(read_table(spark, data_dir, "readings"), configs)
+    return switching.track_switching(read_table(spark, data_dir, "readings"), configs)
 
 
 def track_long_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position and velocity with long tracks filtered in overlapping pieces, to within 0.01."""
-    estimates = variants.track_overlapped(read_table(spark, data_dir, "readings"))
+    estimates = overlapped.track_overlapped(read_table(spark, data_dir, "readings"))
     return estimates.selectExpr("track_id", "seq", "ts_us", "px", "py", *named(VELOCITY))
