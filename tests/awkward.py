@@ -59,7 +59,8 @@ def write_awkward_tables(source: Path, target: Path) -> None:
     for name in TABLES:
         given = pq.read_table(source / f"{name}.parquet")
         added = pa.Table.from_pylist(additions[name], given.schema)
-        pq.write_table(pa.concat_tables([given, added]), target / f"{name}.parquet")
+        both = pa.concat_tables([given, added])
+        pq.write_table(both, target / f"{name}.parquet", row_group_size=500)
 
 
 def _readings() -> list[dict]:

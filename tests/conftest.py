@@ -7,11 +7,28 @@ import pytest
 
 from tests import brute_force
 from tests.awkward import write_awkward_tables
-from tests.support import Tables
-from trackweave.session import build_session
+from tests.support import Tables, rows_of
+from trackweave.session import build_session, temporary_settings
+
+
+# These make Spark treat small tables as it does large ones: many splits, no broadcasts, and skewed
+# joins divided.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
+    "spark.sql.files.maxPartitionBytes": "64k",
+}
 
 
 def pytest_addoption(parser):
+    parser.addoption(
+        "--as-if-large", action="store_true", help="check the queries with the plans of large data"
+    )
     parser.addoption(
         "--tables",
         help="check the queries on this folder of TEST_DATA_DIR, not on sf0.01 plus awkward rows",
@@ -55,9 +72,21 @@ def tables(data_dir) -> Tables:
 
 
 @pytest.fixture(scope="session")
-def result_of(spark, data_dir):
+def result_of(request, spark, data_dir):
     """Runs a ready-made query and returns its rows."""
-    return lambda query: query(spark, data_dir).toArrow().to_pylist()
+    settings = AS_IF_LARGE if request.config.getoption("--as-if-large") else {}
+
+    def run(query) -> list[dict]:
+        with temporary_settings(spark, settings):
+            return rows_of(query(spark, data_dir))
+
+    return run
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with temporary_settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(scope="session")

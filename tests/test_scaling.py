@@ -7,22 +7,24 @@ from itertools import pairwise
 import pytest
 
 from tests import brute_force
-from tests.support import rows_of
+from tests.support import assert_same, drive, frame, rows_of
+from trackweave.operators.frames import join_on_keys
 from trackweave.operators.paths import simplify_tracks
 from trackweave.operators.skew import PIECE, take_census, tasks_for
+from trackweave.operators.stations import with_station
+from trackweave.operators.tracking import Tracker
 from trackweave.plans import fleet, history, ingest, quality, traffic
 
 
-@pytest.fixture(scope="module")
-def plan_of(spark, data_root):
-    """The plan that a ready-made query really ran."""
+def final_plan(result) -> str:
+    """The plan that a DataFrame really ran."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
-    def final_plan(query) -> str:
-        result = query(spark, str(data_root / "sf0.001"))
-        result.collect()
-        return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
-    return final_plan
+@pytest.fixture(scope="module")
+def plan_of(spark, data_root):
+    return lambda query: final_plan(query(spark, str(data_root / "sf0.001")))
 
 
 @pytest.mark.parametrize(
@@ -59,6 +61,19 @@ def test_the_filter_runs_once_and_nothing_is_joined(plan_of, query):
     assert "Join" not in plan
 
 
+def test_a_join_that_spark_splits_for_skew_does_not_split_a_track(spark, as_if_large):
+    rows = drive(1, 500) + [row for key in range(2, 40) for row in drive(key, 3)]
+    tracks = frame(spark, [(key, 7, None) for key in range(40)], "tracks")
+    estimates = Tracker(task_rows=4000).estimates(with_station(frame(spark, rows), tracks))
+    assert "skew=true" in final_plan(estimates)
+    assert_same(rows_of(estimates), brute_force.flat(brute_force.run_all(rows)), "track_id seq")
+
+
+def test_a_hot_key_is_split_even_when_joined_with_its_own_aggregate(spark, as_if_large):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, id % 1000) AS k", "id")
+    assert "skew=true" in final_plan(join_on_keys(rows, rows.groupBy("k").count(), ["k"], "left"))
+
+
 def test_a_hot_key_is_cut_into_bounded_pieces_in_order(spark):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, NULL, id % 1000) AS k", "id * id AS seq")
     hot = take_census(rows, ["k"], task_rows=100).hot

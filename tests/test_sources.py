@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import START_US, frame, instant, rows_of
 from trackweave.schemas import REPORT
+from trackweave.session import temporary_settings
 from trackweave.sources import logs, reports, scratch, topics
 from trackweave.sources.versioned import VersionedTable
 
@@ -54,11 +55,8 @@ def test_large_logs_are_split_among_tasks_and_numbered_without_gaps(spark, tmp_p
     logs.write_log_files(
         frame(spark, list(texts.items()), "log_id BIGINT, log_text STRING"), str(tmp_path)
     )
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1001")
-    try:
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1001"}):
         lines = logs.read_sensor_log(spark, str(tmp_path), whole_file_bytes=100).collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [
         (key, *line) for key, text in texts.items() for line in enumerate(text.splitlines())
     ]

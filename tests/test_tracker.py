@@ -17,6 +17,7 @@ from trackweave.operators import overlapped, states, switching
 from trackweave.operators.smoothing import smooth_tracks
 from trackweave.operators.tracking import Tracker
 from trackweave.schemas import COVARIANCE, TIME_ORDER
+from trackweave.session import temporary_settings
 
 READING = "track_id seq"
 
@@ -81,11 +82,8 @@ def test_caller_chooses_the_keys(spark):
 
 def test_arrow_batch_size_changes_nothing(spark):
     rows = [row for key in range(40) for row in drive(key, 1 + key % 13)]
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
-    try:
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         result = rows_of(Tracker(task_rows=30).estimates(frame(spark, rows[::-1] + rows)))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert_same(result, flat(brute_force.run_all(rows)), READING)
 
 

@@ -44,6 +44,12 @@ def floor_div(value: str, divisor: int) -> str:
     return f"(({value}) div {divisor} - if(({value}) % {divisor} < 0, 1, 0))"
 
 
+def period_start(timestamp: str, seconds: int) -> str:
+    """A timestamp cut down to a multiple of ``seconds`` in UTC, whatever the session's zone."""
+    period_us = seconds * SECOND_US
+    return f"timestamp_micros({floor_div(f'unix_micros({timestamp})', period_us)} * {period_us})"
+
+
 def seconds_between(start_us: str, end_us: str) -> str:
     """A time difference in seconds, subtracted as integers unless that overflows."""
     exact, wide = f"try_subtract({end_us}, {start_us})", f"double({end_us}) - double({start_us})"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from trackweave.jobs.upkeep import load_readings
-from trackweave.operators.frames import run_through
+from trackweave.operators.frames import join_on_keys, run_through
 from trackweave.operators.spatial import close_pairs
 from trackweave.operators.states import sound_states
 from trackweave.schemas import TRUE_POSITION
@@ -95,7 +95,7 @@ def keep_proximity_alerts(
         first, last = touched.selectExpr("min(tick_us)", "max(tick_us)").first()
         nearby = positions.read(f"tick_us BETWEEN {first or 0} AND {last or 0}")
         seconds = touched.distinct()
-        redone = close_pairs(nearby.join(seconds, list(STATION_TICK), "semi"), limit_m)
+        redone = close_pairs(join_on_keys(nearby, seconds, STATION_TICK, "semi"), limit_m)
         alerts.upsert(redone, label, clear=seconds)
 
     return [run.maintain("alerts", track_stream(readings), alerts, apply)]

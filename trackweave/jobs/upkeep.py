@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trackweave.functions.numbers import double, seconds_between
-from trackweave.operators.frames import derive
+from trackweave.operators.frames import derive, join_on_keys
 from trackweave.operators.readings import invalid_readings, valid_readings
 from trackweave.operators.states import sound_states, unsound_states
 from trackweave.operators.tracking import Tracker
@@ -85,4 +85,4 @@ def backfill(delayed: DataFrame, earlier: DataFrame, estimates: str) -> None:
 
 
 def _of_tracks_in(rows: DataFrame, readings: DataFrame) -> DataFrame:
-    return rows.join(readings.select("track_id").distinct(), "track_id", "semi")
+    return join_on_keys(rows, readings.select("track_id").distinct(), TRACK_KEY, "semi")

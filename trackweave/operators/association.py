@@ -13,7 +13,15 @@ from trackweave.functions.geometry import bearing, by_sensor, coasted_position,
 from trackweave.functions.numbers import double, listed, seconds_between
 from trackweave.kernel.arrays import Groups, values
 from trackweave.kernel.matching import best_matching
-from trackweave.operators.frames import derive, evaluated_once, expressions, map_groups, schema_of
+from trackweave.operators.frames import (
+    arrange,
+    derive,
+    evaluated_once,
+    expressions,
+    join_on_keys,
+    map_groups,
+    schema_of,
+)
 from trackweave.operators.graph import connected_components
 from trackweave.operators.readings import valid_readings
 from trackweave.operators.skew import take_census
@@ -81,16 +89,13 @@ def assign_detections(
     compete with each other. Those are independent, so the result is still the exact optimum.
     """
     contests = _contests(materialize(derive(pairs, score=f"{_GATE} - nis")), task_rows)
-    arranged = contests.repartition(*_CONTEST).sortWithinPartitions(
-        *_CONTEST, "detection_id", "track_id"
-    )
+    arranged = arrange(contests, _CONTEST, ["detection_id", "track_id"])
     chosen = materialize(
         map_groups(arranged, _CONTEST, _choose, schema_of(arranged, arranged.columns))
     )
     totals = chosen.groupBy(*SWEEP).agg(*expressions(total="sum(score)"))
     return (
-        valid_readings(detections)
-        .join(totals, list(SWEEP), "left")
+        join_on_keys(valid_readings(detections), totals, SWEEP, "left")
         .join(chosen.select("detection_id", "track_id", "nis"), "detection_id", "left")
         .selectExpr("detection_id", "track_id", "nis", "coalesce(total, 0) AS sweep_score")
     )

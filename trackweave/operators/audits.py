@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trackweave.config import SECOND_US
 from trackweave.functions.geometry import bearing, norm, wrap
-from trackweave.functions.numbers import double, floor_div, seconds_between
+from trackweave.functions.numbers import double, period_start, seconds_between
 from trackweave.operators.frames import derive, expressions
 from trackweave.operators.ordered import (
     SEQ_BLOCK,
@@ -22,8 +21,6 @@ from trackweave.schemas import MEASURED, TRACK_KEY
 # How long after its sensor time a parsed message reached the broker.
 DELAY_US = "try_subtract(unix_micros(broker_ts), ts_us)"
 
-_HOUR_US = 3600 * SECOND_US
-
 
 def track_feed_audit(readings: DataFrame) -> DataFrame:
     """Count each track's copies and its invalid, resent and late readings; find its longest gap."""
@@ -128,9 +125,8 @@ def sensor_disagreement(readings: DataFrame, tolerance_us: int = 150_000) -> Dat
 
 def delay_quantiles(accepted: DataFrame) -> DataFrame:
     """How late messages reach the broker, by UTC hour and sensor, from mergeable sketches."""
-    hour = f"timestamp_micros({floor_div('unix_micros(broker_ts)', _HOUR_US)} * {_HOUR_US})"
     return (
-        derive(accepted, hour_start=hour, delay=DELAY_US)
+        derive(accepted, hour_start=period_start("broker_ts", seconds=3600), delay=DELAY_US)
         .groupBy("hour_start", "sensor_type")
         .agg(
             *expressions(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from trackweave.config import DEFAULT_CONFIG, SECOND_US
 from trackweave.functions.geometry import bearing, by_sensor, norm, wrap
 from trackweave.functions.numbers import double, finite, floor_div, seconds_between
-from trackweave.operators.frames import derive, expressions
+from trackweave.operators.frames import derive, evaluated_once, expressions
 from trackweave.operators.ordered import over
 from trackweave.operators.readings import distinct_valid
 from trackweave.operators.stations import at_known_station, with_station
@@ -126,7 +126,8 @@ def remove_radar_bias(
         corrected=f"({has_range} AND range_gain IS NOT NULL) IS TRUE",
     )
     unbiased = "array((z[0] - range_offset) / (1 + range_gain), z[1] - bearing_offset, z[2])"
-    return derive(marked, z=f"if(corrected, {unbiased}, z)").select(*readings.columns, "corrected")
+    adjusted = derive(marked, z=f"if(corrected, {unbiased}, z)")
+    return evaluated_once(adjusted, "z").select(*readings.columns, "corrected")
 
 
 def learn_noise_without_truth(readings: DataFrame, tracks: DataFrame) -> DataFrame:

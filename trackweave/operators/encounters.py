@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from trackweave.config import SECOND_US
 from trackweave.functions.geometry import coasted_position, norm
 from trackweave.functions.numbers import double, seconds_between
-from trackweave.operators.frames import derive, evaluated_once, expressions
+from trackweave.operators.frames import derive, evaluated_once, expressions, join_on_keys
 from trackweave.operators.graph import connected_components
 from trackweave.operators.spatial import close_pairs, join_within_reach
 from trackweave.operators.states import flatten_state
@@ -119,10 +119,11 @@ def stitch_tracks(
 
     members = connected_components(materialize(links)).toDF("track_id", "object_id")
     sizes = members.groupBy("object_id").agg(*expressions(n_others="count(*)"))
-    return (
-        derive(ends.join(members, "track_id", "left"), object_id="coalesce(object_id, track_id)")
-        .join(sizes, "object_id", "left")
-        .selectExpr("track_id", "object_id", "coalesce(n_others, 0) + 1 AS n_tracks")
+    objects = derive(
+        ends.join(members, "track_id", "left"), object_id="coalesce(object_id, track_id)"
+    )
+    return join_on_keys(objects, sizes, ["object_id"], "left").selectExpr(
+        "track_id", "object_id", "coalesce(n_others, 0) + 1 AS n_tracks"
     )
 
 

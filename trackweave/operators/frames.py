@@ -36,7 +36,11 @@ def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which a null key matches a null key."""
+    """An inner, left, semi or anti join in which a null key matches a null key.
+
+    Both sides are shuffled afresh. So adaptive execution can split a hot key even if one side is
+    an aggregate by the same keys, where it leaves a plain join alone.
+    """
     key = F.expr(f"struct({listed(keys)})")
     right = right.withColumn("_key", key).drop(*keys)
     return left.withColumn("_key", key).join(right, "_key", how).drop("_key")
@@ -65,6 +69,17 @@ def schema_of(
     return ddl(types_of(rows, columns) | dict(added or {}))
 
 
+def arrange(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_tasks: int | None = None
+) -> DataFrame:
+    """Bring each key's rows together in one partition, sorted by ``order``."""
+    # Asked to partition by the keys themselves after a join on them, Spark skips the shuffle. It
+    # may then split that join's partitions for skew, which would tear groups apart unnoticed.
+    place = F.xxhash64(*keys)
+    spread = rows.repartition(n_tasks, place) if n_tasks else rows.repartition(place)
+    return spread.sortWithinPartitions(*keys, *order)
+
+
 def map_groups(
     arranged: DataFrame,
     keys: Sequence[str],
@@ -74,7 +89,7 @@ def map_groups(
 ) -> DataFrame:
     """Apply ``function`` to Arrow tables that each hold many whole groups.
 
-    ``arranged`` must be partitioned and sorted by ``keys``, with groups of bounded size. Unlike
+    ``arranged`` must be laid out as by ``arrange``, with groups of bounded size. Unlike
     ``applyInArrow``, this lets the function vectorise across groups. Null arrays arrive empty.
     """
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trackweave.operators.frames import expressions
+from trackweave.operators.frames import expressions, join_on_keys
 from trackweave.sources.scratch import materialize
 
 
@@ -27,14 +27,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least neighbour."""
     least = links.groupBy("node").agg(*expressions(low="min(other)")).toDF("other", "low")
-    return links.join(least, "other", "left").selectExpr("node", "coalesce(low, other) AS other")
+    joined = join_on_keys(links, least, ["other"], "left")
+    return joined.selectExpr("node", "coalesce(low, other) AS other")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(*expressions(low="min(other)"))
     return (
-        links.join(least, "node")
+        join_on_keys(links, least, ["node"], "inner")
         .selectExpr("if(other = low, node, other) AS node", "low AS other")
         .distinct()
     )

@@ -13,7 +13,7 @@ from trackweave.config import SECOND_US
 from trackweave.functions.geometry import moved, norm
 from trackweave.functions.numbers import double, named, seconds_between
 from trackweave.kernel.arrays import Groups, values, with_columns
-from trackweave.operators.frames import derive, expressions, map_groups, schema_of
+from trackweave.operators.frames import arrange, derive, expressions, map_groups, schema_of
 from trackweave.operators.ordered import TIME_BLOCK, find_runs, with_neighbours
 from trackweave.operators.skew import PIECE, take_census
 from trackweave.operators.stations import at_known_station
@@ -134,8 +134,8 @@ def simplify_tracks(
         return map_groups(arranged, keys, partial(_thin, keys, points.columns, tolerance_m), schema)
 
     n_tasks, hot = take_census(points, TRACK_KEY, task_rows)
-    short = (hot.excluded_from(points) if hot else points).repartition(n_tasks, "track_id")
-    marked = thinned(short.sortWithinPartitions("track_id", *_PATH_ORDER), "track_id")
+    short = hot.excluded_from(points) if hot else points
+    marked = thinned(arrange(short, TRACK_KEY, _PATH_ORDER, n_tasks), "track_id")
     if hot is None:
         return marked
     return thinned(hot.cut(hot.taken_from(points), _PATH_ORDER), "track_id", PIECE).union(marked)

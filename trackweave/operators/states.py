@@ -33,9 +33,9 @@ _SLICE_ROWS = 1024
 
 def validate_states(states: DataFrame) -> DataFrame:
     """Add ``reject_reason``, which is null for a sound state."""
-    asymmetry = ", ".join(
-        f"abs(cov[{5 * i + j}] - cov[{5 * j + i}])" for i, j in combinations(range(5), 2)
-    )
+    # Unrolled, this test would make the generated code too long for the JVM to compile well.
+    upper = ", ".join(str(5 * i + j) for i, j in combinations(range(5), 2))
+    asymmetry = f"array_max(transform(array({upper}), k -> abs(cov[k] - cov[k % 5 * 5 + k div 5])))"
     positive = " AND ".join(
         f"_a{i}{i} > abs(cov[{6 * i}]) * {double(_MIN_PIVOT)}" for i in range(5)
     )
@@ -45,7 +45,7 @@ def validate_states(states: DataFrame) -> DataFrame:
             WHEN ts_us IS NULL THEN 'bad_timestamp'
             WHEN (array_size(x) = 5 AND array_size(cov) = 25) IS NOT TRUE THEN 'bad_dimension'
             WHEN NOT ({all_finite("x")} AND {all_finite("cov")}) THEN 'bad_number'
-            WHEN greatest({asymmetry}) > {double(_MAX_ASYMMETRY)} THEN 'asymmetric'
+            WHEN {asymmetry} > {double(_MAX_ASYMMETRY)} THEN 'asymmetric'
             WHEN ({positive}) IS NOT TRUE THEN 'not_positive_definite'
         END""",
     )

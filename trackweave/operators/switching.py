@@ -27,8 +27,10 @@ def track_switching(
     ids = ", ".join(f"bigint('{config_id}')" for config_id in configs) or "bigint(NULL)"
     members = tuple(configs.values()) or (DEFAULT_CONFIG,)
     estimates = replace(tracker, config=members).estimates(readings, [*STATE, "weight"])
-    places = range(len(members))
-    blend = {name: " + ".join(f"weight[{i}] * {name}[{i}]" for i in places) for name in STATE}
+    blend = {
+        name: " + ".join(f"get(weight, {i}) * get({name}, {i})" for i in range(len(members)))
+        for name in STATE
+    }
     return derive(
         estimates,
         **(blend | {"yaw": wrap(blend["yaw"])}),

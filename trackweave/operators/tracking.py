@@ -19,7 +19,7 @@ from trackweave.functions.numbers import double
 from trackweave.kernel.arrays import stack
 from trackweave.kernel.models import Standard
 from trackweave.kernel.tracks import STATE_FIELDS, Filtered, TrackFilter, setting_columns
-from trackweave.operators.frames import derive, join_on_keys, map_groups, schema_of
+from trackweave.operators.frames import arrange, derive, join_on_keys, map_groups, schema_of
 from trackweave.operators.long_tracks import LongTracks
 from trackweave.operators.readings import valid_readings
 from trackweave.operators.skew import take_census
@@ -165,9 +165,9 @@ class Tracker:
 
     def map_filtered(self, workload: Workload, emit: Emit, schema: str) -> DataFrame:
         """Filter what remains of a workload; ``emit`` turns each chunk of tracks into rows."""
+        order = ["is_reading", *self.order]
         # Spark would size these tasks by bytes, which understates the work in a reading.
-        spread = workload.remaining.repartition(workload.n_tasks, *self.group_keys)
-        arranged = spread.sortWithinPartitions(*self.group_keys, "is_reading", *self.order)
+        arranged = arrange(workload.remaining, self.group_keys, order, workload.n_tasks)
         return self.map_arranged(arranged, emit, schema)
 
     def map_arranged(

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from trackweave.config import SECOND_US
 from trackweave.functions.numbers import floor_div
 from trackweave.kernel.sweeps import FOLLOWED_FIELDS, SweepRules, follow
-from trackweave.operators.frames import derive, expressions, map_groups, schema_of
+from trackweave.operators.frames import (
+    arrange,
+    derive,
+    expressions,
+    join_on_keys,
+    map_groups,
+    schema_of,
+)
 from trackweave.operators.graph import connected_components
 from trackweave.operators.readings import valid_readings
 from trackweave.operators.stations import at_known_station
@@ -18,6 +25,7 @@ from trackweave.sources.scratch import materialize
 
 _DETECTION = ("detection_id", "station_id", "ts_us", "sensor_type")
 _WINDOW = ("station_id", "window")
+_SWEEP_ORDER = ("ts_us", "sensor_type", "z0", "detection_id", "track_id")
 
 
 def track_unlabelled_detections(
@@ -43,13 +51,12 @@ def track_unlabelled_detections(
     events = valid_readings(detections).select(*_DETECTION, *MEASURED)
     home = floor_div("ts_us", window_us)
     last = f"{home} + (pmod(ts_us, {window_us}) + {lead_in_us}) div {window_us}"
-    arranged = (
+    windowed = (
         events.unionByName(stored, allowMissingColumns=True)
         .transform(derive, window=f"explode(sequence({home}, {last}))")
         .transform(derive, lead_in=f"window > {home}")
-        .repartition(*_WINDOW)
-        .sortWithinPartitions(*_WINDOW, "ts_us", "sensor_type", "z0", "detection_id", "track_id")
     )
+    arranged = arrange(windowed, _WINDOW, _SWEEP_ORDER)
     schema = schema_of(arranged, _DETECTION, FOLLOWED_FIELDS)
     followed = materialize(
         map_groups(arranged, _WINDOW, partial(follow, rules, _WINDOW, _DETECTION), schema)
@@ -72,8 +79,7 @@ def track_unlabelled_detections(
     origins = with_object(seams).groupBy("object_id").agg(*expressions(stored_id="min(track_id)"))
     continued = seams.selectExpr("previous_id AS detection_id", "true AS continued")
     return (
-        with_object(followed)
-        .join(origins, "object_id", "left")
+        join_on_keys(with_object(followed), origins, ["object_id"], "left")
         .join(continued, "detection_id", "left")
         .selectExpr(
             *_DETECTION,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackweave.jobs import archive
 from trackweave.operators import parsing, readings
-from trackweave.operators.frames import expressions
+from trackweave.operators.frames import expressions, join_on_keys
 from trackweave.plans.inputs import accepted_messages, log_folder, parsed_messages
 from trackweave.schemas import MEASURED, TRUTH
 from trackweave.sources import logs
@@ -87,7 +87,7 @@ def publish_sensor_log(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = parsing.decode_payload(topic.read(spark))
     # A log's messages have consecutive offsets, so their rank is the distance from the first.
     firsts = messages.groupBy("track_key").agg(*expressions(first_offset="min(msg_offset)"))
-    return messages.join(firsts, "track_key").selectExpr(
+    return join_on_keys(messages, firsts, ["track_key"], "inner").selectExpr(
         "track_key", "msg_offset - first_offset AS seq", "topic", "line", *MESSAGE_ID
     )
 

@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# By default, a watched folder passes over files a week older than the newest that it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """The few Hadoop file system calls that jobs need around their reads and writes."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackweave.operators.frames import derive, run_through
 from trackweave.operators.ordered import with_earlier
-from trackweave.sources.folders import Folder
+from trackweave.sources.folders import ANY_FILE_AGE, Folder
 from trackweave.sources.scratch import materialize
 
 _LOG_ID = r"(?:^|/)(-?\d+)\.\w+$"
@@ -47,8 +47,8 @@ def read_sensor_log(
 
 def stream_sensor_log(spark: SparkSession, folder: str, batch_bytes: int = 1 << 30) -> DataFrame:
     """The lines of log files as they appear in a folder. Files must be moved in complete."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    return _numbered_lines(reader.option("maxFileAge", "36500d").text(folder, wholetext=True))
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
+    return _numbered_lines(reader.text(folder, wholetext=True))
 
 
 def list_logs(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,9 +35,10 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for results that are used again and again."""
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    spark = rows.sparkSession
+    shared, current = Folder(spark, shared_folder(spark)), spark.sparkContext.getCheckpointDir()
+    if not current or not Folder(spark, current).uri().startswith(shared.uri()):
+        spark.sparkContext.setCheckpointDir(shared.path)
     return rows.checkpoint()
 
 

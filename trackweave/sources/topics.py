@@ -9,10 +9,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackweave.operators.frames import derive, expressions
+from trackweave.operators.frames import arrange, derive, expressions
 from trackweave.operators.ordered import with_earlier
 from trackweave.schemas import TABLES
-from trackweave.sources.folders import Folder
+from trackweave.sources.folders import ANY_FILE_AGE, Folder
 from trackweave.sources.scratch import materialize
 from trackweave.sources.versioned import VersionedTable
 
@@ -74,7 +74,7 @@ class FolderTopic:
 
     def read_stream(self, spark: SparkSession, start: Start, checkpoint: str) -> DataFrame:
         """The topic's messages. The end found at a first ``latest`` start is kept for restarts."""
-        messages = self._messages(spark, spark.readStream)
+        messages = self._messages(spark, spark.readStream.options(**ANY_FILE_AGE))
         skipped = VersionedTable(spark, f"{checkpoint}/start_offsets")
         if start == "latest" and set(Folder(spark, checkpoint).names()) <= {"start_offsets"}:
             skipped.replace(self._end_offsets(spark), label="first start")
@@ -135,5 +135,5 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 def to_kafka(lines: DataFrame) -> DataFrame:
     """Log lines as rows for Spark's Kafka sink. Kafka keeps order only within one producer."""
-    ordered = lines.repartition("log_id").sortWithinPartitions("log_id", "seq")
+    ordered = arrange(lines, ["log_id"], ["seq"])
     return ordered.selectExpr("binary(string(log_id)) AS key", "binary(line) AS value")

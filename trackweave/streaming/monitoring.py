@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackweave.config import SECOND_US
 from trackweave.functions.geometry import coasted_position, norm
-from trackweave.functions.numbers import floor_div, named, seconds_between
+from trackweave.functions.numbers import floor_div, named, period_start, seconds_between
 from trackweave.operators.accuracy import scored
 from trackweave.operators.audits import DELAY_US
 from trackweave.operators.frames import derive, expressions
@@ -26,13 +26,18 @@ def sensor_health(messages: DataFrame, run: StreamRun, lateness: str = "1 minute
     Messages must arrive in order of ``broker_ts`` to within ``lateness``.
     """
     parsed = parse_readings(decode_payload(messages)).selectExpr(
-        *MESSAGE_ID, "msg_key", "broker_ts", "sensor_type", f"{DELAY_US} AS delay"
+        *MESSAGE_ID,
+        "msg_key",
+        "broker_ts",
+        "sensor_type",
+        f"{DELAY_US} AS delay",
+        f"{period_start('broker_ts', seconds=60)} AS window_start",
     )
     # Streams can't count distinct values, so tracks are counted as the rows of a first grouping.
     per_track = (
         run.with_clock(parsed, "unix_micros(broker_ts)", lateness)
         .dropDuplicates([*MESSAGE_ID, CLOCK])
-        .groupBy(F.window(CLOCK, "1 minute"), "partition_id", "msg_key")
+        .groupBy(F.window(CLOCK, "1 minute"), "partition_id", "window_start", "msg_key")
         .agg(
             *expressions(
                 lidar="count_if(sensor_type = 'L')",
@@ -49,11 +54,8 @@ def sensor_health(messages: DataFrame, run: StreamRun, lateness: str = "1 minute
         "n_tracks": "count_if(lidar + radar > 0)",
         "max_delay_us": "max(delay)",
     }
-    return (
-        per_track.groupBy("window", "partition_id")
-        .agg(*expressions(**totals))
-        .selectExpr("partition_id", "window.start AS window_start", *totals)
-    )
+    per_minute = per_track.groupBy("window", "partition_id", "window_start")
+    return per_minute.agg(*expressions(**totals)).drop("window")
 
 
 def pair_sensors(lidar: DataFrame, radar: DataFrame) -> DataFrame:

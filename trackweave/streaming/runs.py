@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -13,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trackweave.config import SECOND_US
 from trackweave.operators.frames import derive, run_through
+from trackweave.session import temporary_settings
 from trackweave.sources.folders import Folder
 from trackweave.sources.scratch import runs_locally
 from trackweave.sources.versioned import VersionedTable
@@ -119,7 +119,7 @@ class StreamRun:
         if self.until != "stopped":
             writer = writer.trigger(availableNow=True)
         # A query takes its own copy of the session's settings when it starts.
-        with _STARTING, _temporarily(spark, self._settings(spark)):
+        with _STARTING, temporary_settings(spark, self._settings(spark)):
             return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
@@ -147,18 +147,3 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
