@@ -31,7 +31,7 @@ class Feeder:
         self.inbox, self.output, self.checkpoint = (
             str(folder / name) for name in ("in", "out", "cp")
         )
-        Path(self.inbox).mkdir()
+        Path(self.inbox).mkdir(parents=True)
         self.stream = spark.readStream.schema(TABLES[table]).parquet(self.inbox)
 
     def run(self, job, rows, until="caught_up") -> None:
@@ -171,6 +171,15 @@ def test_a_repeated_batch_is_not_counted_twice(spark, tmp_path):
     assert [window["n_scored"] for window in windows] == [20, 20]
 
 
+def test_a_new_checkpoint_can_go_on_with_an_existing_table(spark, tmp_path):
+    table = str(tmp_path / "pairs")
+    for track_id in (1, 2):
+        feeder = Feeder(spark, tmp_path / str(track_id))
+        job = partial(live.keep_sensor_pairs, feeder.stream, feeder.stream, table)
+        feeder.run(job, drive(track_id, 3))
+    assert VersionedTable(spark, table, live.SENSOR_PAIR).read().count() == 6
+
+
 def test_a_later_reading_can_withdraw_a_proximity_alert(spark, tmp_path):
     feeder, tracks = Feeder(spark, tmp_path), frame(spark, [(1, 9, None), (2, 9, None)], "tracks")
 

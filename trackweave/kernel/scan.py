@@ -27,7 +27,7 @@ LANES = 512
 _STEP_OVERHEAD = 45
 
 # A guess is warmed up over this much sensor time, and over no fewer rows than this.
-_WARM_UP_SECONDS = 40.0
+_WARM_UP_SECONDS = 32.0
 _WARM_UP_ROWS = 300
 
 # A track shorter than this many warm-ups is not worth cutting.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trackweave.functions.numbers import listed, named
 from trackweave.kernel.arrays import changes
 
-_OUTPUT_BATCH_ROWS = 20_000
+OUTPUT_BATCH_ROWS = 20_000
 
 
 def expressions(**columns: str) -> list[Column]:
@@ -97,7 +97,7 @@ def map_groups(
         for chunk in _whole_groups(batches, keys, chunk_rows):
             with np.errstate(all="ignore"):
                 result = function(chunk)
-            yield from result.to_batches(_OUTPUT_BATCH_ROWS)
+            yield from result.to_batches(OUTPUT_BATCH_ROWS)
 
     # Converting a run of null arrays to Arrow takes Spark quadratic time; empty ones are cheap.
     arrays = [name for name, kind in arranged.dtypes if kind.startswith("array")]

@@ -23,7 +23,7 @@ def track_overlapped(
     readings: DataFrame,
     keys: Sequence[str] = TRACK_KEY,
     overlap_rows: int = 200,
-    overlap_seconds: float = 20.0,
+    overlap_seconds: float = 15.0,
     piece_overlaps: int = 4,
 ) -> DataFrame:
     """Estimate long tracks in overlapping pieces, in a single pass and without checking the seams.

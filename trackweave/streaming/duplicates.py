@@ -45,13 +45,13 @@ def drop_resends(
     run: StreamRun,
     keys: Sequence[str] = TRACK_KEY,
     within_seconds: float = 10.0,
-    lateness: str = "5 seconds",
+    lateness_seconds: int = 5,
 ) -> DataFrame:
     """Keep the valid readings whose measurement wasn't also received in the seconds before.
 
     A measurement is a track, time, sensor and values. Each repeat restarts its time span, and it
     is forgotten once that has passed. Readings are passed on at once, and must arrive in order of
-    ``received_at`` to within ``lateness``.
+    ``received_at`` to within ``lateness_seconds``.
     """
     measurement = [*keys, "ts_us", "sensor_type", *MEASURED]
 
@@ -62,14 +62,17 @@ def drop_resends(
         pause = seconds_between(np.roll(received, 1), received)
         is_news = (repeats.opens | (pause > within_seconds)) & values(rows["seq"].is_valid())
 
-        can_recur = seconds_between(received[repeats.lasts], watermark_us) <= within_seconds
+        # These rows are about to move the watermark on, so what it will expire needn't be stored.
+        newest_us = int(received.max(initial=watermark_us))
+        horizon_us = max(watermark_us, newest_us - lateness_seconds * SECOND_US)
+        can_recur = seconds_between(received[repeats.lasts], horizon_us) <= within_seconds
         recent = rows.select([*measurement, "received_at"]).take(repeats.lasts[can_recur])
         wake_us = first_expiry_us(recent["received_at"], within_seconds)
         return Update(rows.filter(is_news), {"recent": recent}, wake_us)
 
     flat = valid_readings(readings).drop("z")
     kept = map_with_state(
-        run.with_clock(flat, "unix_micros(received_at)", lateness),
+        run.with_clock(flat, "unix_micros(received_at)", lateness_seconds),
         # Repeats share their sensor time, so a long track can be spread over tasks by that time.
         [*cohort(keys), floor_div("ts_us", 600 * SECOND_US)],
         update,

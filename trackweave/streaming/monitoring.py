@@ -20,10 +20,10 @@ from trackweave.streaming.runs import CLOCK, StreamRun
 ERROR_WINDOW = ("station_id", "window_start_us")
 
 
-def sensor_health(messages: DataFrame, run: StreamRun, lateness: str = "1 minute") -> DataFrame:
+def sensor_health(messages: DataFrame, run: StreamRun, lateness_seconds: int = 60) -> DataFrame:
     """Volume, sensor mix, rejects, tracks and delay for each partition and minute, once it closes.
 
-    Messages must arrive in order of ``broker_ts`` to within ``lateness``.
+    Messages must arrive in order of ``broker_ts`` to within ``lateness_seconds``.
     """
     parsed = parse_readings(decode_payload(messages)).selectExpr(
         *MESSAGE_ID,
@@ -35,7 +35,7 @@ def sensor_health(messages: DataFrame, run: StreamRun, lateness: str = "1 minute
     )
     # Streams can't count distinct values, so tracks are counted as the rows of a first grouping.
     per_track = (
-        run.with_clock(parsed, "unix_micros(broker_ts)", lateness)
+        run.with_clock(parsed, "unix_micros(broker_ts)", lateness_seconds)
         .dropDuplicates([*MESSAGE_ID, CLOCK])
         .groupBy(F.window(CLOCK, "1 minute"), "partition_id", "window_start", "msg_key")
         .agg(

@@ -37,7 +37,7 @@ def track_reordered(
     rows = tracker.filter_input(readings)
     return map_with_state(
         # The stream's clock stands still until the end of input, so no reading is dropped as late.
-        run.with_clock(rows, time_us="0", lateness="1 minute"),
+        run.with_clock(rows, time_us="0", lateness_seconds=60),
         cohort(tracker.group_keys),
         _Reorder(tracker.track_filter(), wait_seconds),
         output={

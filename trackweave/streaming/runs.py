@@ -81,7 +81,9 @@ class StreamRun:
         """Upsert each batch into ``table``, or let ``apply`` commit it under the given label."""
 
         def apply_once(batch: DataFrame, number: int) -> None:
-            label = f"batch {number}"
+            # Batches count from 0 again under a new checkpoint, which also has a new query id.
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            label = f"{query_id} batch {number}"
             if table.has(label):
                 # The table has the batch, but stateful operators still need to see it through.
                 run_through(batch)
@@ -100,7 +102,7 @@ class StreamRun:
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         return reader.parquet(folder.path)
 
-    def with_clock(self, rows: DataFrame, time_us: str, lateness: str) -> DataFrame:
+    def with_clock(self, rows: DataFrame, time_us: str, lateness_seconds: int) -> DataFrame:
         """Add the watermarked column ``CLOCK``, which runs out at the end of input.
 
         The end arrives as one row that is null in every other column.
@@ -113,7 +115,8 @@ class StreamRun:
         timed = derive(rows, **{CLOCK: clock})
         signal = self.once("end_of_input", spark.sql("SELECT true AS ended"), deliver=ended)
         closing = signal.selectExpr(f"timestamp_micros({_END_OF_INPUT_US}) AS {CLOCK}")
-        return timed.unionByName(closing, allowMissingColumns=True).withWatermark(CLOCK, lateness)
+        both = timed.unionByName(closing, allowMissingColumns=True)
+        return both.withWatermark(CLOCK, f"{lateness_seconds} seconds")
 
     def _start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         if self.until != "stopped":

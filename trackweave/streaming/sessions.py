@@ -31,17 +31,17 @@ def track_sessions(
     run: StreamRun,
     tracker: Tracker = Tracker(),
     idle_seconds: float = 2.0,
-    lateness: str = "5 seconds",
+    lateness_seconds: int = 5,
 ) -> DataFrame:
     """Filter each spell of a track's activity by itself, and give one row when it closes.
 
     A session closes when its track receives nothing for more than ``idle_seconds``; its state is
     then freed. Each track's readings must arrive in order of ``received_at``, and at most
-    ``lateness`` behind those of other tracks.
+    ``lateness_seconds`` behind those of other tracks.
     """
     rows = tracker.filter_input(readings, carry=["received_at"])
     return map_with_state(
-        run.with_clock(rows, "unix_micros(received_at)", lateness),
+        run.with_clock(rows, "unix_micros(received_at)", lateness_seconds),
         cohort(tracker.group_keys),
         _Sessions(tracker.track_filter("first_seq"), idle_seconds),
         output={

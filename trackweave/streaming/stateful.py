@@ -15,7 +15,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trackweave.config import SECOND_US
 from trackweave.kernel.arrays import Groups, changes, sort, stack, values, with_columns
-from trackweave.operators.frames import ddl, derive
+from trackweave.operators.frames import OUTPUT_BATCH_ROWS, ddl, derive
 from trackweave.streaming.runs import CLOCK, CLOCK_RANGE_US
 
 COHORT_DIGITS = 3
@@ -142,7 +142,8 @@ class _GroupCall:
         state = dict(zip(names, map(_unpack, packed)))
         result = self.update(arrived, state, self._watermark_us(stored))
         self._save(result, stored)
-        yield result.output.select(self.output).to_pandas(integer_object_nulls=True)
+        for batch in result.output.select(self.output).to_batches(OUTPUT_BATCH_ROWS):
+            yield batch.to_pandas(integer_object_nulls=True)
 
     def _to_arrow(self, frame: pd.DataFrame) -> pa.Table:
         if self.has_clock:
