@@ -2,10 +2,14 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from tests import brute_force, brute_lines
 from tests.brute_force import STATE, flat, position_error, rms
 from tests.support import assert_same, micros
+from trackweave.operators.overlapped import track_overlapped
 from trackweave.plans import history, quality
+from trackweave.sources.tables import read_table
 
 READING = "track_id seq"
 
@@ -108,9 +112,14 @@ def test_blended_settings_track_better_than_the_defaults(result_of, tables, filt
         assert 1 / len(config_ids) - 1e-9 <= row["config_weight"] <= 1
 
 
-def test_overlapped_pieces_stay_close_to_the_exact_filter(result_of, filtered):
+def cut_early(spark, data_dir):
+    return track_overlapped(read_table(spark, data_dir, "readings"), long_rows=0).drop("vel", "yaw")
+
+
+@pytest.mark.parametrize("query", [history.track_long_approx, cut_early])
+def test_overlapped_pieces_stay_close_to_the_exact_filter(query, result_of, filtered):
     expected = [
         row | dict(vx=row["vel"] * math.cos(row["yaw"]), vy=row["vel"] * math.sin(row["yaw"]))
         for row in flat(filtered)
     ]
-    assert_same(result_of(history.track_long_approx), expected, READING, tolerance=1e-4)
+    assert_same(result_of(query), expected, READING, tolerance=1e-4)

@@ -36,42 +36,32 @@ _MIN_STRETCHES = 5
 _HOPEFUL_ATTEMPTS = 3
 
 
-def scan(model, readings: np.ndarray, tracks: Groups, openings: np.ndarray) -> np.ndarray:
+def scan(
+    model: models.Standard, readings: np.ndarray, tracks: Groups, openings: np.ndarray
+) -> np.ndarray:
     """The memory after every row, given that after each track's first. NaN once it breaks down."""
     memory = np.empty((*readings.shape[:2], MEMORY_SLOTS))
     memory[tracks.firsts] = openings
 
-    # A stretch starts from the memory at its anchor row and fills the rows after it.
-    warm_up = warm_up_rows(readings, tracks)
-    lanes = max(LANES // readings.shape[1], 1)
-    room = tracks.sizes // warm_up
-    # More stretches mean fewer steps but more warm-ups; the square root balances the two.
-    balanced = np.ceil(np.sqrt(room * _STEP_OVERHEAD / readings.shape[1])).astype(np.int64)
-    counts = np.where(room < _MIN_STRETCHES, 1, np.minimum(room, balanced))
-    stretches = Groups.sized(counts)
-    track = stretches.of_row
-    anchors = tracks.firsts[track] + stretches.position * tracks.sizes[track] // counts[track]
-    ends = np.roll(anchors, -1)
-    ends[stretches.lasts] = tracks.lasts
-
+    stretches, anchors, ends, warm_up = _cut(readings, tracks)
     guessed = ~stretches.opens
-    cold = (anchors - warm_up[track])[guessed]
-    _fill(model, readings, memory, cold, anchors[guessed], model.start(readings[cold]), lanes)
+    cold = (anchors - warm_up)[guessed]
+    _fill(model, readings, memory, cold, anchors[guessed], model.start(readings[cold]))
 
     starts = memory[anchors]
     redo = np.ones(len(anchors), dtype=bool)
     for attempt in itertools.count():
-        _fill(model, readings, memory, anchors[redo], ends[redo], starts[redo], lanes)
+        _fill(model, readings, memory, anchors[redo], ends[redo], starts[redo])
         half_turns, stale = check_seams(starts, memory[anchors])
         redo = worth_redoing(stale, attempt)
         if not redo.any():
             break
         starts[redo] = memory[anchors[redo]]
 
-    for anchor, end, turns in zip(
-        anchors[guessed], ends[guessed], stretches.running_sum(half_turns)[guessed]
-    ):
-        memory[anchor + 1 : end + 1] = models.turned(memory[anchor + 1 : end + 1], turns)
+    total_turns = stretches.running_sum(half_turns)
+    for stretch in np.flatnonzero(total_turns.any(axis=1)):
+        rows = slice(anchors[stretch] + 1, ends[stretch] + 1)
+        memory[rows] = models.turned(memory[rows], total_turns[stretch])
     _blank_after_breakdown(memory, tracks)
     return memory
 
@@ -102,7 +92,34 @@ def warm_up_rows(readings: np.ndarray, tracks: Groups) -> np.ndarray:
     return np.maximum(tracks.sizes * _WARM_UP_SECONDS // seconds, _WARM_UP_ROWS).astype(np.int64)
 
 
-def _fill(model, readings, memory, anchors, ends, starts, lanes: int) -> None:
+def _cut(readings: np.ndarray, tracks: Groups) -> tuple[Groups, np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches, grouped by track, with each one's anchor row, last row and warm-up length.
+
+    A stretch starts from the memory at its anchor and fills the rows after it.
+    """
+    warm_up = warm_up_rows(readings, tracks)
+    room = tracks.sizes // warm_up
+    # More stretches mean fewer steps but more warm-ups; the square root balances the two.
+    balanced = np.ceil(np.sqrt(room * _STEP_OVERHEAD / readings.shape[1])).astype(np.int64)
+    counts = np.where(room < _MIN_STRETCHES, 1, np.minimum(room, balanced))
+    stretches = Groups.sized(counts)
+    track = stretches.of_row
+    anchors = tracks.firsts[track] + stretches.position * tracks.sizes[track] // counts[track]
+    ends = np.roll(anchors, -1)
+    ends[stretches.lasts] = tracks.lasts
+    return stretches, anchors, ends, warm_up[track]
+
+
+def _fill(
+    model: models.Standard,
+    readings: np.ndarray,
+    memory: np.ndarray,
+    anchors: np.ndarray,
+    ends: np.ndarray,
+    starts: np.ndarray,
+) -> None:
+    """Run stretches in lockstep. Longest first, so the unfinished ones are always a prefix."""
+    lanes = max(LANES // readings.shape[1], 1)
     lengths = ends - anchors
     longest_first = np.argsort(-lengths, kind="stable")
     for offset in range(0, len(lengths), lanes):

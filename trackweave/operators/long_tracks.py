@@ -5,6 +5,9 @@ cold start. A filter forgets, so only the first rows of a range, its *head*, com
 heads then run again from the state that the range before them ended in. Every seam between two
 pieces is checked, and a piece that started from a wrong state runs again until all agree.
 
+A cold start may settle on the same motion under another spelling, with yaw off by half turns and
+speed negated. Seams record those half turns, and the outputs are corrected as they are read.
+
 The last piece of a track is not settled here. It is handed back, opened by its true state, to be
 filtered like any short track; that is what yields final states and reports breakdowns.
 """
@@ -32,17 +35,17 @@ _HEAD, _BODY, _LAST_ROW = range(_PIECES_PER_RANGE)
 
 # What is kept of a piece's run: the memories that it went from and to, its last time, its length.
 _RUN_FIELDS = {
-    "start": "array<double>",
-    "end": "array<double>",
-    "end_us": "bigint",
-    "size": "bigint",
+    "_start": "array<double>",
+    "_end": "array<double>",
+    "_end_us": "bigint",
+    "_size": "bigint",
 }
 
 # What linking adds: the state that opens the piece, and what is to be done with the piece.
 _LINK_FIELDS = {
     "ts_us": "bigint",
     **STATE_FIELDS,
-    "half_turns": "array<double>",
+    "_half_turns": "array<double>",
     "redo": "boolean",
     "pieces_left": "bigint",
 }
@@ -71,9 +74,9 @@ class LongTracks:
 
     def estimates(self, columns: Sequence[str]) -> DataFrame:
         """The given columns and the outputs of every reading before its track's last piece."""
-        current = [*self.piece_keys, "attempt"]
+        current = [*self.piece_keys, "_attempt"]
         fixes = self._links.where("pieces_left > 0").selectExpr(
-            *current, "half_turns", "n_readings AS _earlier"
+            *current, "_half_turns", "n_readings AS _earlier"
         )
         rows = reduce(DataFrame.union, self._passes).where("is_reading")
         fixed = derive(
@@ -103,12 +106,13 @@ class LongTracks:
             stale = links.where("redo")
             if stale.isEmpty():
                 return links
-            ends = self._run(self.arranged(self._opened(stale))).drop("start")
-            starts = stale.select(*self.piece_keys, "start")
+            ends = self._run(self.arranged(self._opened(stale))).drop("_start")
+            starts = stale.select(*self.piece_keys, "_start")
             reruns = join_on_keys(ends, starts, self.piece_keys, "inner")
             runs = reruns.union(links.where("NOT redo").select(reruns.columns))
 
     def _opened(self, links: DataFrame) -> DataFrame:
+        """The input rows of the linked pieces, and the state rows that open them."""
         rows = self._passes[0].where("is_reading IS NOT NULL").select(*self._columns, PIECE)
         chosen = self.hot.shared(links.select(*self.piece_keys))
         states = links.where("ts_us IS NOT NULL").select(*self.piece_keys, "ts_us", *STATE_FIELDS)
@@ -122,9 +126,9 @@ class LongTracks:
         added = {name: self._filter.output_type(name) for name in self.outputs} | _RUN_FIELDS
         run = partial(_run_pieces, self._filter, columns, self.outputs, attempt == 0)
         ran = map_groups(arranged, self.piece_keys, run, schema_of(arranged, columns, added))
-        stored = derive(store(ran), attempt=str(attempt))
+        stored = derive(store(ran), _attempt=str(attempt))
         self._passes.append(stored)
-        return stored.where("size IS NOT NULL").select(*self.piece_keys, "attempt", *_RUN_FIELDS)
+        return stored.where("_size IS NOT NULL").select(*self.piece_keys, "_attempt", *_RUN_FIELDS)
 
     def _link(self, runs: DataFrame) -> DataFrame:
         members, attempt = len(self._filter.configs), len(self._passes) - 1
@@ -139,13 +143,13 @@ class LongTracks:
         if output == "step":
             return "step + _earlier"
         side_by_side = self._filter.side_by_side
-        value, turns = ("value", "turns") if side_by_side else (output, "half_turns[0]")
+        value, turns = ("value", "turns") if side_by_side else (output, "_half_turns[0]")
         if output == "yaw":
             value = f"{value} + pi() * {turns}"
         elif output in _ODD_OUTPUTS:
             value = f"if({turns} % 2 = 0, {value}, -{value})"
         if side_by_side:
-            return f"zip_with({output}, half_turns, (value, turns) -> nvl2(turns, {value}, NULL))"
+            return f"zip_with({output}, _half_turns, (value, turns) -> nvl2(turns, {value}, NULL))"
         return value
 
 
@@ -156,6 +160,7 @@ def _run_pieces(
     are_ranges: bool,
     rows: pa.Table,
 ) -> pa.Table:
+    """The rows with their outputs, then a row of ``_RUN_FIELDS`` for each piece."""
     filtered = track_filter.run(rows)
     rows, memory = filtered.rows, filtered.memory
     if are_ranges:
@@ -172,10 +177,10 @@ def _run_pieces(
     closing = rows.take(pieces.lasts)
     summaries = with_columns(
         closing.select(track_filter.keys),
-        start=np.where(follows_on[:, None, None], memory[pieces.firsts - 1], np.nan),
-        end=memory[pieces.lasts],
-        end_us=closing["ts_us"],
-        size=local.step[pieces.lasts] + 1,
+        _start=np.where(follows_on[:, None, None], memory[pieces.firsts - 1], np.nan),
+        _end=memory[pieces.lasts],
+        _end_us=closing["ts_us"],
+        _size=local.step[pieces.lasts] + 1,
     )
     results = with_columns(rows.select(columns), **{name: local.output(name) for name in outputs})
     return stack(results, summaries)
@@ -192,7 +197,7 @@ def _pieces_of_ranges(filtered: Filtered) -> np.ndarray:
 def _link_runs(runs: pa.Table, members: int, attempt: int) -> pa.Table:
     """Check the seams between one track's pieces, and give each piece its opening state."""
     runs, place = runs.sort_by(PIECE), np.arange(len(runs))
-    start, end = (matrix(runs[name], [members, models.MEMORY_SLOTS]) for name in ("start", "end"))
+    start, end = (matrix(runs[name], [members, models.MEMORY_SLOTS]) for name in ("_start", "_end"))
     half_turns, stale = scan.check_seams(start, np.concatenate([start[:1], end[:-1]]))
     half_turns = np.cumsum(half_turns, axis=0)
     end = models.turned(end, half_turns)
@@ -206,12 +211,12 @@ def _link_runs(runs: pa.Table, members: int, attempt: int) -> pa.Table:
     handed_on, redo = np.roll(end, 1, axis=0), scan.worth_redoing(stale, attempt)
     return with_columns(
         runs,
-        start=np.where(redo[:, None, None], handed_on, start),
-        ts_us=pa.array(np.roll(values(runs["end_us"]), 1), mask=place == 0),
+        _start=np.where(redo[:, None, None], handed_on, start),
+        ts_us=pa.array(np.roll(values(runs["_end_us"]), 1), mask=place == 0),
         **state_columns(handed_on),
-        n_readings=np.cumsum(values(runs["size"])) - values(runs["size"]),
+        n_readings=np.cumsum(values(runs["_size"])) - values(runs["_size"]),
         broken_seq=pa.nulls(len(runs), pa.int64()),
-        half_turns=np.where(is_over, np.nan, half_turns),
+        _half_turns=np.where(is_over, np.nan, half_turns),
         redo=redo,
         pieces_left=last - place,
     )

@@ -16,12 +16,14 @@ from trackweave.operators.tracking import Tracker
 from trackweave.schemas import STATE, TRACK_KEY
 from trackweave.sources.scratch import materialize, store
 
+# The pieces of a fast sensor are long, so a task needs many rows to have many of them in hand.
 _LOCKSTEP_ROWS = 1_500_000
 
 
 def track_overlapped(
     readings: DataFrame,
     keys: Sequence[str] = TRACK_KEY,
+    long_rows: int = 4000,
     overlap_rows: int = 200,
     overlap_seconds: float = 15.0,
     piece_overlaps: int = 4,
@@ -31,10 +33,12 @@ def track_overlapped(
     Each piece starts afresh an overlap early and discards those estimates. An overlap is at least
     ``overlap_rows`` readings and ``overlap_seconds`` of sensor time, which is ample for a moving
     object's filter to forget its start: the deviation from the exact filter is then far below
-    0.01 m and 0.01 m/s. A piece is ``piece_overlaps`` overlaps long, and a track's first is exact.
+    0.01 m and 0.01 m/s. A piece is ``piece_overlaps`` overlaps long. A track's first piece is
+    exact, and so are all tracks of up to ``long_rows`` readings, which aren't cut.
     """
     blocked = derive(readings, block="shiftright(seq, 6)")
-    plan = store(_plan_pieces(blocked, keys, overlap_rows, overlap_seconds, piece_overlaps))
+    long_blocks = _blocks_of_long_tracks(blocked, keys, long_rows, overlap_rows, overlap_seconds)
+    plan = store(_plan_pieces(long_blocks, keys, piece_overlaps))
     n_long = plan.selectExpr("coalesce(sum(n), 0)").first()[0]
     placed = (
         join_on_keys(blocked, plan.drop("n"), [*keys, "block"], "left")
@@ -63,10 +67,10 @@ def track_overlapped(
     return estimates.where("NOT lead_in").drop("lead_in")
 
 
-def _plan_pieces(
-    blocked: DataFrame, keys: Sequence[str], min_rows: int, min_seconds: float, piece_overlaps: int
+def _blocks_of_long_tracks(
+    blocked: DataFrame, keys: Sequence[str], long_rows: int, min_rows: int, min_seconds: float
 ) -> DataFrame:
-    """For each block of a long track, its ``home`` piece and the one it leads ``ahead`` into."""
+    """Each block of a long track, with its ``n`` readings and its track's ``overlap`` in rows."""
     # One bit for each seq of a block counts its distinct readings in a single aggregation.
     blocks = materialize(
         valid_readings(blocked)
@@ -83,15 +87,14 @@ def _plan_pieces(
     long = (
         blocks.groupBy(*keys)
         .agg(*expressions(total="sum(n)", overlap=f"greatest(ceil({timed_rows}), {min_rows})"))
-        .where(f"total > overlap * {piece_overlaps}")
-    )
-    placed = with_earlier(
-        join_on_keys(blocks, long, keys, "inner"),
-        keys,
-        ["block"],
-        counter_block("block"),
-        total={"place": "n"},
+        .where(f"total > {long_rows}")
     )
+    return join_on_keys(blocks, long, keys, "inner")
+
+
+def _plan_pieces(blocks: DataFrame, keys: Sequence[str], piece_overlaps: int) -> DataFrame:
+    """Give each block its ``home`` piece, and the one that it leads ``ahead`` into."""
+    placed = with_earlier(blocks, keys, ["block"], counter_block("block"), total={"place": "n"})
     return placed.selectExpr(
         *keys,
         "block",

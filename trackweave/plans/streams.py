@@ -16,7 +16,7 @@ from trackweave.operators.frames import derive, expressions
 from trackweave.schemas import TRUTH
 from trackweave.sources.logs import write_log_files
 from trackweave.sources.reports import read_track_csv
-from trackweave.sources.scratch import work_folder
+from trackweave.sources.scratch import store, work_folder
 from trackweave.sources.tables import read_table
 from trackweave.sources.topics import DEFAULT_TOPIC, open_topic
 from trackweave.sources.versioned import VersionedTable
@@ -39,7 +39,7 @@ def fuse_topic_from_latest(
 ) -> DataFrame:
     """The main job, had it been started from the end of the topic at ``joined_at``."""
     messages = read_table(spark, data_dir, "sensor_messages")
-    ends = (
+    ends = store(
         messages.where(F.col("broker_ts") < F.lit(joined_at).cast("timestamp"))
         .groupBy("topic", "partition_id")
         .agg(*expressions(end_offset="max(msg_offset)"))

@@ -22,15 +22,22 @@ _STATE_TASK_ROWS = 500_000
 
 
 class Deliveries(NamedTuple):
-    """Rows with a ``delivery`` number below ``n_deliveries``, and a delivery's average size."""
+    """Rows divided by rising ``order``: each delivery but the last ends at one of the ``cuts``."""
 
     rows: DataFrame
-    n_deliveries: int
+    order: str
+    cuts: list[int]
     mean_rows: int
 
     def each(self) -> Iterator[DataFrame]:
-        for number in range(self.n_deliveries):
-            yield self.rows.where(f"delivery = {number}").drop("delivery")
+        lower = ["true", *(f"{self.order} > {cut}L" for cut in self.cuts)]
+        upper = [*(f"{self.order} <= {cut}L" for cut in self.cuts), "true"]
+        return (self.rows.where(low).where(high) for low, high in zip(lower, upper))
+
+    def numbered(self) -> DataFrame:
+        """All the rows, with their ``delivery`` number."""
+        cuts = ", ".join(f"{cut}L" for cut in self.cuts)
+        return derive(self.rows, delivery=f"size(filter(array({cuts}), cut -> cut < {self.order}))")
 
 
 def in_deliveries(
@@ -41,9 +48,7 @@ def in_deliveries(
     count = max(min_deliveries, math.ceil(n_rows / delivery_rows) if delivery_rows else 0)
     shares = ", ".join(double(i / count) for i in range(count))
     [starts] = rows.selectExpr(f"approx_percentile({order}, array({shares}), {20 * count})").first()
-    cuts = ", ".join(f"bigint('{cut}')" for cut in (starts or [])[1:])
-    numbered = derive(rows, delivery=f"size(filter(array({cuts}), cut -> cut < {order}))")
-    return Deliveries(numbered, count, n_rows // count)
+    return Deliveries(rows, order, (starts or [0] * count)[1:], n_rows // count)
 
 
 class Replay:
@@ -64,7 +69,7 @@ class Replay:
         """Run ``job`` after each delivery, restarting it from its checkpoint every time."""
         spark, staged = self.rows.sparkSession, f"{self.folder}/staged"
         deliveries = in_deliveries(self.rows, self.order, self.min_deliveries, _BATCH_ROWS)
-        deliveries.rows.write.partitionBy("delivery").parquet(staged)
+        deliveries.numbered().write.partitionBy("delivery").parquet(staged)
         entries = Folder(spark, staged).names()
         numbers = sorted(int(name.removeprefix("delivery=")) for name in entries if "=" in name)
         if not numbers:
