@@ -157,7 +157,9 @@ def cluster_motion_patterns(
     estimates: DataFrame, k: int = 4, min_estimates: int = 10, restarts: int = 6
 ) -> DataFrame:
     """Group tracks by standardised speeds and turn rate, with the best of several k-means runs."""
-    features = dict(zip(("f_speed", "f_peak", "f_turn"), MOTION_SUMMARY.values()))
+    # Equal tracks can differ in their last bits, which standardising would blow up.
+    rounded = (f"round({sql}, 10)" for sql in MOTION_SUMMARY.values())
+    features = dict(zip(("f_speed", "f_peak", "f_turn"), rounded))
     summaries = materialize(
         estimates.groupBy("track_id")
         .agg(*expressions(n="count(*)", **features))
