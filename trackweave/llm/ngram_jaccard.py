@@ -190,14 +190,16 @@ class JaccardJoin:
         return merged.selectExpr("set_key", "nvl(component, label) AS component")
 
     def _labelled_rows(self) -> DataFrame:
-        rows = stored(self._members.join(self._node_components(), "set_key", "left").drop("set_key"))
-        grouped = rows.where("component IS NOT NULL")
-        first = "min(struct(id IS NULL AS missing, id, text_hash))"
-        firsts = grouped.groupBy("component").agg(*expressions(first=first))
-        stays = "id <=> first.id AND text_hash = first.text_hash"
-        grouped = join_on_keys(grouped, firsts, ["component"], "inner")
-        alone = derive(rows.where("component IS NULL"), component_id="id", stays="true")
-        return alone.unionByName(derive(grouped, component_id="first.id", stays=stays).drop("first"))
+        """Each row's ``component_id``, and whether it ``stays``. An unlinked set is a group too."""
+        rows = self._members.join(self._node_components(), "set_key", "left")
+        rows = stored(derive(rows, set_key="nvl2(component, NULL, set_key)"))
+        group, first = ["component", "set_key"], "min(struct(id IS NULL AS missing, id, text_hash))"
+        groups = rows.where("n > 0").groupBy(*group).agg(*expressions(first=first, size="count(*)"))
+        return derive(
+            join_on_keys(rows, groups.where("size > 1"), group, "left"),
+            component_id="nvl2(first, first.id, id)",
+            stays="first IS NULL OR id <=> first.id AND text_hash = first.text_hash",
+        )
 
 
 def _within_reach(pairs: DataFrame) -> DataFrame:
