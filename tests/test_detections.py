@@ -9,7 +9,7 @@ from tests import brute_force
 from tests.brute_force import grouped
 from tests.support import START_US, assert_same, drive, frame, rows_of, state
 from trackweave.operators import association
-from trackweave.operators.unlabelled import track_unlabelled_detections
+from trackweave.operators.unlabelled import NEW_TRACK_VARIANCES, track_unlabelled_detections
 
 GATE = {"L": 9.21, "R": 11.345}
 
@@ -60,7 +60,7 @@ def test_a_crowded_sweep_is_split_and_still_shared_out_optimally(spark):
     assert [row["sweep_score"] for row in result] == pytest.approx([best] * 40)
 
 
-def test_objects_keep_their_identity_through_clutter_and_across_windows(spark):
+def test_objects_keep_their_identity_through_clutter(spark):
     starts = {key: (30 + 8 * key, -10, 1.5, 0.5 * key, 0.05) for key in (1, 2, 3)}
     rows = [row for key, x in starts.items() for row in drive(key, 200 if key < 3 else 60, x)]
     rows += [dict(rows[2 * i], track_id=None, z=[-50.0 - 9 * i, 70.0]) for i in range(50)]
@@ -69,16 +69,31 @@ def test_objects_keep_their_identity_through_clutter_and_across_windows(spark):
         spark, [state(1, starts[1], [0.1] * 5)]
     )
 
-    whole = rows_of(track_unlabelled_detections(*inputs, window_us=10**12))
-    cut = rows_of(track_unlabelled_detections(*inputs, window_us=6_000_000))
-    for result in (whole, cut):
-        by_truth = grouped(result, lambda row: rows[row["detection_id"]]["track_id"])
-        assert not any(row["confirmed"] for row in by_truth.pop(None))
-        for key, own in by_truth.items():
-            main = max(grouped(own, "object_id").values(), key=len)
-            assert len(main) >= 0.95 * len(own)
-            assert {row["track_id"] for row in main} == {1 if key == 1 else None}
-            assert sum(row["ended"] for row in main) == 1
-            errors = (brute_force.position_error(rows[row["detection_id"]] | row) for row in main)
-            assert brute_force.rms(errors) < 0.3
-    assert_same(cut, whole, "detection_id", columns=["object_id", "started", "confirmed"])
+    result = rows_of(track_unlabelled_detections(*inputs))
+    by_truth = grouped(result, lambda row: rows[row["detection_id"]]["track_id"])
+    assert not any(row["confirmed"] for row in by_truth.pop(None))
+    for key, own in by_truth.items():
+        main = max(grouped(own, "first_detection_id").values(), key=len)
+        assert len(main) >= 0.95 * len(own)
+        assert {row["track_id"] for row in main} == {1 if key == 1 else None}
+        assert sum(row["ended"] for row in main) == 1
+        errors = (brute_force.position_error(rows[row["detection_id"]] | row) for row in main)
+        assert brute_force.rms(errors) < 0.3
+
+
+def test_a_crowded_station_and_a_long_track_get_the_states_of_labelled_tracking(spark):
+    places = [(10 + 8 * (key % 20), -60 + 8 * (key // 20)) for key in range(400)]
+    rows = [row for key, at in enumerate(places) for row in drive(key, 12, (*at, 1, 0, 0))[::2]]
+    rows += drive(-1, 400, x=(-40, -80, 2, 0, 0.15), period_us=450_000)[::2]
+    rows = [dict(row, detection_id=i, station_id=1) for i, row in enumerate(rows)]
+    result = track_unlabelled_detections(frame(spark, rows, "detections"), *at_one_station(spark, []))
+    expected = []
+    for key, track in grouped(rows, "track_id").items():
+        early = [row for row in track if row["ts_us"] <= START_US + 10**6]
+        ages = [(row["ts_us"] - START_US) / 1e6 for row in early]
+        (vx, vy), _ = np.polyfit(ages, [brute_force.measured_position(row) for row in early], 1)
+        x = [*track[0]["z"], np.hypot(vx, vy), np.arctan2(vy, vx), 0]
+        filtered = brute_force.run(track, state=state(key, x, NEW_TRACK_VARIANCES), proper_angles=True)
+        expected += [dict(row, first_detection_id=track[0]["detection_id"]) for row in filtered]
+    columns = ["first_detection_id", *brute_force.STATE]
+    assert_same(rows_of(result), expected, "detection_id", columns=columns)

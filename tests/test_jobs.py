@@ -14,6 +14,7 @@ from trackweave.cli import main
 from trackweave.jobs import archive, upkeep
 from trackweave.operators.states import flatten_state
 from trackweave.schemas import TRACK_KEY, TRUTH
+from trackweave.sources.topics import MESSAGE_ID
 from trackweave.sources.versioned import VersionedTable
 
 
@@ -47,7 +48,7 @@ def test_a_published_log_is_fused_into_the_nine_column_report(command, spark, tm
     for written, row in zip(csv.reader(lines), estimates, strict=True):
         expected = [*row["x"], *brute_force.measured_position(row), row["px_gt"], row["py_gt"]]
         assert [float(value) for value in written] == pytest.approx(expected, abs=1e-9)
-    [reject] = rows_of(spark.read.parquet(f"{tmp_path}/out-quarantine"))
+    [reject] = rows_of(VersionedTable(spark, f"{tmp_path}/out-quarantine", MESSAGE_ID).read())
     assert (reject["msg_offset"], reject["reject_reason"]) == (0, "unknown_sensor")
 
 

@@ -10,8 +10,9 @@ import pytest
 from tests import brute_force, brute_lines
 from tests.brute_force import finite, flat, grouped, position_error, rms
 from tests.brute_lines import TRUTH
-from tests.support import assert_same, micros, rows_of
+from tests.support import assert_same, drive, frame, micros, rows_of
 from trackweave.config import FilterConfig
+from trackweave.operators.calibration import learn_noise_without_truth
 from trackweave.operators.tracking import Tracker
 from trackweave.plans import quality
 from trackweave.sources.tables import read_tables
@@ -249,10 +250,28 @@ def test_noise_learned_without_truth_matches_the_real_noise(result_of, filtered,
         (r["station_id"], r["component"]): r for r in result_of(quality.learn_noise_without_truth)
     }
     assert {key: row["n_readings"] for key, row in result.items()} == counts
-    assert all(0 < row["deviation"] < math.inf for row in result.values())
+    sampled = {
+        (station_of(key), component)
+        for key, rows in filtered.items()
+        for own in grouped(rows, "sensor_type").values()
+        if len({row["ts_us"] for row in own}) >= 4
+        for component in brute_force.sensor_errors(own[0])
+    }
+    for key, row in result.items():
+        assert 0 < row["deviation"] < math.inf if key in sampled else row["deviation"] is None
     ratios = [
         result[key]["deviation"] / (1.4826 * np.median(np.abs(np.subtract(known, median(known)))))
         for key, known in errors.items()
         if len(known) >= 500
     ]
     assert sum(abs(ratio - 1) <= 0.25 for ratio in ratios) >= 0.9 * len(ratios)
+
+
+def test_noise_is_learned_from_a_sensor_that_reports_once_a_minute(spark):
+    rows = drive(1, 600, x=(30, 5, 0, 0, 0), period_us=30_000_000) + drive(2, 6)
+    tracks = frame(spark, [(1, 1, None), (2, 2, None)], "tracks")
+    result = rows_of(learn_noise_without_truth(frame(spark, rows), tracks))
+    learned = {(row["station_id"], row["component"]): row["deviation"] for row in result}
+    for component, real in dict(px=0.15, py=0.15, rho=0.3, phi=0.03, rho_dot=0.3).items():
+        assert learned[1, component] == pytest.approx(real, rel=0.25)
+        assert learned[2, component] is None

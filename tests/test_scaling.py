@@ -97,6 +97,8 @@ def test_a_long_path_is_thinned_in_pieces_within_the_tolerance(spark):
     points = [complex(row["px"], row["py"]) for row in rows]
     kept = [row["seq"] for row in rows if row["kept"]]
     assert (len(rows), kept[0], kept[-1]) == (3000, 0, 2999)
+    assert {999, 1000, 1999, 2000} <= set(kept)
+    assert_same(rows_of(simplify_tracks(path.repartition(3), task_rows=1000)), rows, "seq")
     assert len(kept) <= 2 * len(brute_force.douglas_peucker(points, 0.5))
     for a, b in pairwise(kept):
         for point in points[a:b]:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import START_US, frame, instant, rows_of
 from trackweave.schemas import REPORT
 from trackweave.session import temporary_settings
 from trackweave.sources import logs, reports, scratch, topics
-from trackweave.sources.versioned import VersionedTable
+from trackweave.sources.versioned import Clustering, VersionedTable
+from trackweave.streaming.runs import StreamRun, await_all
 
 PAIRS = "k STRING, v INT"
 LINES = "log_id BIGINT, seq BIGINT, line STRING"
@@ -47,20 +49,44 @@ def test_a_change_that_fails_halfway_leaves_the_table_as_it_was(spark, tmp_path)
     assert contents(table.read()) == [(0,)]
 
 
+def test_upserts_rewrite_only_their_peers_and_lookups_skip_other_spans(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"], 2, Clustering("id", span=100))
+    for batch in range(7):
+        table.upsert(spark.range(1000 * batch, 1000 * batch + 1001, 1, 1).selectExpr("*", f"{batch} v"))
+    written = [pq.read_table(folder).num_rows for folder in tmp_path.glob("[0-9a-f]*")]
+    assert sorted(written) == [1001] * 7 + [3001] * 2
+    assert table.read().count() == 7001
+
+    found = table.lookup(frame(spark, [(5,), (6000,), (-1,)], "id BIGINT"))
+    assert contents(found) == [(5, 0), (6000, 6)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert ">= 6000" in plan and "<= 5)" in plan
+
+
 def test_large_logs_are_split_among_tasks_and_numbered_without_gaps(spark, tmp_path):
-    endings = ["\n", "\r\n", "\r", "\n\n"]
+    endings, folder = ["\n", "\r\n", "\r", "\n\n"], str(tmp_path / "süd logs")
     texts = {
-        1: "".join(f"süd {i}{endings[i % 4]}" for i in range(3000)), 2: "x\n" * 999 + "y", 3: "z"
+        1: "".join(f"süd {i}{endings[i % 4]}" for i in range(3000)),
+        2: "\ufeff" + "x\n" * 999 + "y",
+        3: "\ufeffz",
+        4: "",
     }
-    logs.write_log_files(
-        frame(spark, list(texts.items()), "log_id BIGINT, log_text STRING"), str(tmp_path)
-    )
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1001"}):
-        lines = logs.read_sensor_log(spark, str(tmp_path), whole_file_bytes=100).collect()
+    logs.write_log_files(frame(spark, list(texts.items()), "log_id BIGINT, log_text STRING"), folder)
     expected = [
         (key, *line) for key, text in texts.items() for line in enumerate(text.splitlines())
     ]
-    assert sorted(map(tuple, lines)) == expected
+    watched = []
+
+    def keep(batch):
+        tasks = batch.rows.where("log_id = 1").selectExpr("spark_partition_id()").distinct()
+        watched.append((tasks.count() > 1, sorted(logs.number_lines(batch.rows).collect())))
+
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1001"}):
+        assert sorted(logs.read_sensor_log(spark, folder, whole_file_bytes=100).collect()) == expected
+        stream = logs.stream_sensor_log(spark, folder, whole_file_bytes=100)
+        await_all([StreamRun(f"{tmp_path}/checkpoint", "caught_up").each_batch("lines", stream, keep)])
+    assert watched == [(True, expected)]
+    assert contents(logs.empty_logs(spark, folder)) == [(4,)]
 
 
 def test_a_file_that_is_not_named_after_a_log_is_reported(spark, tmp_path):

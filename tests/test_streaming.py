@@ -10,9 +10,13 @@ import pytest
 from tests import brute_force
 from tests.support import START_US, assert_same, drive, frame, instant, reading, rows_of, state
 from trackweave.jobs import feed, live
+from trackweave.operators.long_tracks import LongTracks
 from trackweave.operators.tracking import Tracker
 from trackweave.schemas import TABLES
+from trackweave.sources.reports import read_track_csv
+from trackweave.sources.topics import MESSAGE_ID
 from trackweave.sources.versioned import VersionedTable
+from trackweave.streaming.alerts import nis_alerts
 from trackweave.streaming.duplicates import drop_resends
 from trackweave.streaming.monitoring import ERROR_WINDOW
 from trackweave.streaming.reordering import track_reordered
@@ -40,13 +44,27 @@ class Feeder:
         await_all(job(StreamRun(self.checkpoint, until, state_partitions=2)))
 
     def appended(self, operator, rows, until="caught_up") -> list[dict]:
-        self.run(
-            lambda run: [run.append("rows", operator(self.stream, run), self.output)], rows, until
-        )
+        """All that an operator on batches has put out so far."""
+
+        def job(run):
+            return [run.append_batches("rows", self.stream, operator, self.output, holds_back=True)]
+
+        self.run(job, rows, until)
+        return rows_of(self.spark.read.parquet(self.output))
+
+    def tracked(self, in_state_store: bool, tracker: Tracker, rows) -> list[dict]:
+        """All estimates so far, from either of the two trackers."""
+        if not in_state_store:
+            return self.appended(lambda batch: batch.track(tracker).estimates, rows)
+        estimates = track_stream(self.stream, 1000, tracker)
+        self.run(lambda run: [run.append("rows", estimates, self.output)], rows)
         return rows_of(self.spark.read.parquet(self.output))
 
-    def state_rows(self) -> int:
-        return self.spark.read.format("statestore").load(f"{self.checkpoint}/rows").count()
+    def state_rows(self, memory: str | None) -> int:
+        if memory is None:
+            return self.spark.read.format("statestore").load(f"{self.checkpoint}/rows").count()
+        table = VersionedTable(self.spark, f"{self.checkpoint}/rows_memory/{memory}", ["track_id"])
+        return table.read().count()
 
     def forget_last_commit(self, query: str) -> None:
         """Make it look as if the job died after writing a batch but before recording that."""
@@ -63,43 +81,79 @@ def message(offset: int, line: str, second: int = 0) -> dict:
     )
 
 
-def test_copies_in_later_batches_count_once_and_broken_tracks_stay_ended(spark, tmp_path):
+@pytest.mark.parametrize("in_store", [True, False])
+def test_copies_in_later_batches_count_once_and_broken_tracks_stay_ended(spark, tmp_path, in_store):
     sound, doomed = drive(None, 12), drive(2, 12)
     doomed[3].update(sensor_type="L", z=[1e200, 0.0])
     doomed[4].update(sensor_type="R", z=[1.0, 0.0, 0.0])
     feeder = Feeder(spark, tmp_path)
     for batch in (sound[:6] + doomed[:6], sound[2:6], sound[:3:-1] + doomed[6:]):
-        result = feeder.appended(lambda stream, _: track_stream(stream, cohort_digits=0), batch)
+        result = feeder.tracked(in_store, Tracker(), batch)
     assert_same([r for r in result if r["track_id"] is None], brute_force.run(sound), READING)
     assert sorted(row["seq"] for row in result if row["track_id"] == 2) == [0, 1, 2, 3]
-    assert feeder.state_rows() == 2
+    assert feeder.state_rows(None if in_store else "filters") == 2
+    at_once = rows_of(Tracker().estimates(frame(spark, sound + doomed)))
+    assert_same(result, at_once, READING, tolerance=0)
 
 
-def test_a_stream_without_keys_is_one_object(spark, tmp_path):
+@pytest.mark.parametrize("in_store", [True, False])
+def test_a_stream_without_keys_is_one_object(spark, tmp_path, in_store):
     rows, feeder = drive(1, 8), Feeder(spark, tmp_path)
-    for batch in (rows[:3], rows[3:]):
-        result = feeder.appended(lambda stream, _: track_stream(stream, Tracker([])), batch)
+    for batch in (rows[:3], rows[3:5], rows[5:]):
+        result = feeder.tracked(in_store, Tracker([]), batch)
     assert_same(result, brute_force.run(rows), "seq")
 
 
-def test_batches_can_be_applied_as_loads_of_the_batch_tracker(spark, tmp_path):
-    rows, feeder = drive(1, 9), Feeder(spark, tmp_path)
-    job = partial(
-        live.append_estimates_in_loads, feeder.stream, f"{tmp_path}/states", feeder.output
+def test_a_dominant_track_is_spread_over_tasks_in_every_batch(spark, tmp_path, monkeypatch):
+    tasks, settle = [], LongTracks._settle
+    monkeypatch.setattr(
+        LongTracks, "_settle", lambda long, rows: tasks.append(long.hot.n_tasks) or settle(long, rows)
     )
-    for batch in (rows[:5], rows[4:]):
+    long, short, feeder = drive(1, 2000, period_us=150_000), drive(2, 9), Feeder(spark, tmp_path)
+    job = partial(live.append_estimates, feeder.stream, feeder.output, tracker=Tracker(task_rows=900))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("stored-*"))
+    feeder.run(job, short[:5])
+    feeder.forget_last_commit("estimates")
+    for batch in (long[:1000] + short[4:], long[990:]):
         feeder.run(job, batch)
-        feeder.forget_last_commit("loads")
-    assert_same(
-        rows_of(VersionedTable(spark, feeder.output).read()), brute_force.run(rows), READING
-    )
+    assert len(tasks) == 2 and min(tasks) > 1
+    expected = brute_force.run(long) + brute_force.run(short)
+    assert_same(rows_of(spark.read.parquet(feeder.output)), expected, READING, 1e-8)
+    assert set(scratch.glob("stored-*")) == before
+
+
+def test_report_and_quarantine_account_for_every_message(spark, tmp_path):
+    # Made-up lines, of which the fourth breaks the filter.
+    lines = ["L\t1\t2\t3", "spoiled", "L\t1e200\t0\t4", "R\t1\t0\t0\t5", "L\t1\t2\t6", "L\t1\t2\t7"]
+    messages = [message(offset, line) for offset, line in enumerate(lines)]
+    feeder, quarantine = Feeder(spark, tmp_path, "sensor_messages"), str(tmp_path / "quarantine")
+    job = partial(feed.fuse_topic, spark, feeder.inbox, "yard", feeder.output, quarantine)
+    for batch in (messages[:5], messages[1:]):
+        feeder.run(job, batch)
+        feeder.forget_last_commit("report")
+    report = read_track_csv(spark, feeder.output, feed.TOPIC_REPORT_IDENTITY)
+    assert sorted(row["msg_offset"] for row in rows_of(report)) == [0, 2]
+    set_aside = VersionedTable(spark, quarantine, MESSAGE_ID).read()
+    assert sorted(set_aside.select("msg_offset", "reject_reason").collect()) == [
+        (1, "unknown_sensor"),
+        *((offset, "track_broke_down") for offset in (3, 4, 5)),
+    ]
+
+
+def test_a_run_of_suspect_steps_raises_one_alert_across_batches(spark, tmp_path):
+    rows = [reading(1, seq, START_US, "L", [50 * (seq % 2), 0]) for seq in range(7)]
+    feeder = Feeder(spark, tmp_path)
+    for batch in (rows[:3], rows[3:4], rows[3:]):
+        alerts = feeder.appended(nis_alerts, batch)
+    assert [(alert["first_seq"], alert["seq"]) for alert in alerts] == [(1, 3)]
 
 
 def test_checkpointed_state_wins_over_the_stored_table(spark, tmp_path):
     rows, stored, feeder = drive(1, 9), state(1, [40, -10, 2, 0, 0], seq=1), Feeder(spark, tmp_path)
     for batch, table in [(rows[:5], [stored]), (rows[5:], [state(1, [0, 0, 0, 0, 0], seq=6)])]:
         states = frame(spark, table, "track_states")
-        job = partial(live.append_estimates, feeder.stream, feeder.output, states=states)
+        job = partial(live.resume_estimates, feeder.stream, feeder.output, states=states)
         feeder.run(job, batch)
     result = rows_of(spark.read.parquet(feeder.output))
     assert_same(result, brute_force.resume_all([stored], rows)[1], READING)
@@ -137,11 +191,16 @@ def test_idle_sessions_close_by_the_streams_clock_and_free_their_state(spark, tm
     batch = [
         heard(1, 5, 0), heard(1, 3, 2_000_000), heard(1, 4, 4_000_001), heard(2, 0, 60_000_000)
     ]
-    closed = feeder.appended(track_sessions, batch)
-    assert spans(closed) == [(1, 4, 4, 1), (1, 5, 3, 2), (5000, 0, 0, 1)]
-    assert feeder.state_rows() == 1
-    assert len(feeder.appended(track_sessions, [], until="end_of_input")) == 4
-    assert feeder.state_rows() == 0
+    assert spans(feeder.appended(track_sessions, batch)) == [(1, 5, 3, 2), (5000, 0, 0, 1)]
+    feeder.forget_last_commit("rows")
+    # Tracks 1 and 3 are now ten minutes behind track 4, and lose nothing by that.
+    batch = [heard(1, 6, 5_000_000), heard(3, 0, 0), heard(4, 0, 605_000_000)]
+    assert len(feeder.appended(track_sessions, batch)) == 3
+    closed = feeder.appended(track_sessions, [heard(5, 0, 613_000_000)])
+    assert spans(closed) == [(1, 4, 6, 2), (1, 5, 3, 2), *((key, 0, 0, 1) for key in (2, 3, 4, 5000))]
+    assert feeder.state_rows("sessions") == 1
+    assert len(feeder.appended(track_sessions, [], until="end_of_input")) == 7
+    assert feeder.state_rows("sessions") == 0
 
 
 def test_each_repeat_keeps_a_measurement_fresh_until_it_is_forgotten(spark, tmp_path):
@@ -159,7 +218,13 @@ def test_each_repeat_keeps_a_measurement_fresh_until_it_is_forgotten(spark, tmp_
     much_later = reading(9000, 0, START_US, "L", [1, 1], received_us=START_US + 60_000_000)
     kept = feeder.appended(drop_resends, [*batch, much_later])
     assert sorted(row["seq"] for row in kept if row["track_id"] == 1) == [0, 3, 4]
-    assert feeder.state_rows() == 1
+    assert feeder.state_rows("recent") == 2
+
+    ahead = reading(8000, 0, START_US, "L", [1, 1], received_us=START_US + 700_000_000)
+    feeder.appended(drop_resends, [ahead])
+    assert feeder.state_rows("recent") == 1
+    behind = [dict(sent(seq, 0), track_id=2) for seq in (0, 1)]
+    assert [r["seq"] for r in feeder.appended(drop_resends, behind) if r["track_id"] == 2] == [0]
 
 
 def test_a_repeated_batch_is_not_counted_twice(spark, tmp_path):
@@ -216,4 +281,6 @@ def test_the_last_minute_of_health_is_written_when_the_input_ends(spark, tmp_pat
 
     messages = [message(0, "L\t1\t2\t3"), message(1, "", second=200)]
     assert minutes_after(messages, "caught_up") == [(1, 0)]
-    assert minutes_after([], "end_of_input") == [(1, 0), (0, 1)]
+    behind = [dict(message(offset, "", second=-400), partition_id=1) for offset in range(3)]
+    assert minutes_after(behind[:2], "caught_up") == [(1, 0)]
+    assert minutes_after([*behind, *messages], "end_of_input") == [(0, 3), (1, 0), (0, 1)]

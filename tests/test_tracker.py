@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from dataclasses import asdict
 
 import pytest
@@ -13,9 +14,10 @@ from tests.brute_force import STATE, flat, upper_triangle
 from tests.support import START_US, assert_same, drive, frame, reading, rows_of, state
 from trackweave.config import FilterConfig
 from trackweave.kernel.models import Gated, Standard, Switching
-from trackweave.operators import overlapped, states, switching
+from trackweave.operators import states, switching
 from trackweave.operators.smoothing import smooth_tracks
 from trackweave.operators.tracking import Tracker
+from trackweave.plans import history
 from trackweave.schemas import COVARIANCE, TIME_ORDER
 from trackweave.session import temporary_settings
 
@@ -184,10 +186,48 @@ def test_switching_equals_textbook_model_mixing(spark):
     )
 
 
-def test_overlapped_pieces_adapt_to_fast_sensors_and_sparse_numbers(spark):
-    rows = drive(1, 6000, period_us=20_000, seqs=[i * i for i in range(6000)])
-    result = rows_of(overlapped.track_overlapped(frame(spark, rows), piece_overlaps=2))
-    assert_same(result, brute_force.run(rows), READING, 1e-4, columns=["px", "py", "yaw_rate"])
+def stop_and_go(track_id: int, count: int) -> list[dict]:
+    """Ten readings a second of a shuttle that stands still for 40 s of every 120 s."""
+    noise, rows, x = random.Random(track_id).gauss, [], [40, -10, 2, 0, 0.15]
+    for seq in range(count):
+        moving = seq % 1200 < 800
+        x = brute_force.move([*x[:2], 2 * moving, x[3], 0.15 * moving], 0.1)
+        exact = zip(brute_force.radar_view(x), (0.3, 0.03, 0.3)) if seq % 2 else zip(x, (0.15, 0.15))
+        z = [noise(*pair) for pair in exact]
+        rows.append(reading(track_id, seq, START_US + seq * 100_000, "LR"[seq % 2], z))
+    return rows
+
+
+def test_approximate_tracks_have_the_exact_rows_and_stay_close(spark, tmp_path):
+    fast = drive(0, 6000, period_us=20_000, seqs=[i * i for i in range(6000)])
+    rows = [*fast, *breaking(drive(9, 8000), seq=2000)]
+    rows += [row for key in range(1, 7) for row in stop_and_go(key, 8000)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/readings.parquet")
+    result = rows_of(history.track_long_approx(spark, str(tmp_path)))
+    exact = history.track_batch(spark, str(tmp_path))
+    exact = exact.selectExpr("*", "vel * cos(yaw) AS vx", "vel * sin(yaw) AS vy")
+    assert_same(result, rows_of(exact), READING, 1e-4)
+    own = [row for row in result if row["track_id"] == 0]
+    assert_same(own, brute_force.run(fast), READING, 1e-4, columns=["px", "py"])
+
+
+def test_a_track_is_the_same_to_the_last_bit_alone_and_among_others(spark):
+    parked = drive(0, 400, x=(30, 5, 0, 0, 0))
+    others = [row for key in range(1, 701) for row in drive(key, 2 + key % 40)]
+    alone = rows_of(Tracker().estimates(frame(spark, parked)))
+    among = rows_of(Tracker().estimates(frame(spark, parked + others)).where("track_id = 0"))
+    assert_same(among, alone, READING, tolerance=0)
+
+
+def test_a_parked_track_settles_in_at_most_four_passes(spark, as_if_large):
+    readings = frame(spark, drive(1, 6000, x=(30, 5, 0, 0, 0)))
+    tracker, outputs = Tracker(task_rows=500), ["px", "py", "step"]
+    long = tracker.workload(readings, outputs=outputs).long
+    assert 2 < len(long._passes) <= 4
+    pieces = rows_of(long.estimates(["seq"]))
+    whole = rows_of(Tracker().estimates(readings, outputs).where(f"seq < {len(pieces)}"))
+    assert len(pieces) > 5000
+    assert_same(pieces, whole, "seq")
 
 
 @pytest.mark.parametrize("value", [0, -1.0, math.nan, math.inf])

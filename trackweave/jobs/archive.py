@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackweave.config import DEFAULT_CONFIG, FilterConfig
@@ -11,13 +13,21 @@ from trackweave.operators.readings import invalid_readings, validate_readings
 from trackweave.operators.report import REPORT_CARRY, log_accounts, track_report
 from trackweave.operators.tracking import Tracker
 from trackweave.schemas import TRUE_POSITION
-from trackweave.sources.logs import list_logs, read_sensor_log
+from trackweave.sources.logs import empty_logs, read_sensor_log
 from trackweave.sources.reports import write_track_csv
 from trackweave.sources.scratch import materialize
 from trackweave.sources.topics import open_topic
 from trackweave.sources.versioned import VersionedTable
 
 
+class FusedLines(NamedTuple):
+    """All lines of some logs, the report of the accepted ones, and the others with their reason."""
+
+    parsed: DataFrame
+    report: DataFrame
+    rejects: DataFrame
+
+
 def publish_logs(spark: SparkSession, logs: str, target: str, topic: str) -> None:
     """Replay a folder of logs into a topic: a message for each line, keyed by file and in order."""
     open_topic(target, topic).publish(read_sensor_log(spark, logs))
@@ -30,21 +40,26 @@ def fuse_logs(
 
     Replaces the versioned tables ``report`` and ``quarantine`` in the output folder.
     """
+    fused = fuse_lines(read_sensor_log(spark, logs), config)
+    VersionedTable(spark, f"{output}/quarantine").replace(fused.rejects)
+    report = VersionedTable(spark, f"{output}/report")
+    report.replace(fused.report)
+    return log_accounts(empty_logs(spark, logs), fused.parsed, report.read())
+
+
+def fuse_lines(lines: DataFrame, config: FilterConfig = DEFAULT_CONFIG) -> FusedLines:
+    """Parse the numbered lines of whole logs, and track each log as one object."""
     reject = ["log_id", "seq", "line", "reject_reason"]
     parsed = materialize(
-        parse_readings(read_sensor_log(spark, logs))
+        parse_readings(lines)
         .transform(derive, line="if(reject_reason IS NULL, NULL, line)")
         .select(*reject, "ts_us", "sensor_type", "z", *TRUE_POSITION)
         # Small files make a great many small partitions, which every later step would pay for.
         .hint("rebalance")
     )
-    quarantine = VersionedTable(spark, f"{output}/quarantine")
-    quarantine.replace(parsed.where("reject_reason IS NOT NULL").select(reject))
-
     estimates = Tracker(["log_id"], config=config).estimates(parsed, carry=REPORT_CARRY)
-    report = VersionedTable(spark, f"{output}/report")
-    report.replace(track_report(estimates, ["log_id", "seq"]))
-    return log_accounts(list_logs(spark, logs), parsed, report.read())
+    rejects = parsed.where("reject_reason IS NOT NULL").select(reject)
+    return FusedLines(parsed, track_report(estimates, ["log_id", "seq"]), rejects)
 
 
 def export_report(

@@ -7,19 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackweave.config import DEFAULT_CONFIG, FilterConfig
 from trackweave.functions import wire
-from trackweave.operators.frames import derive
+from trackweave.jobs.archive import fuse_lines
+from trackweave.operators.frames import derive, join_on_keys
 from trackweave.operators.parsing import decode_payload, parse_readings
 from trackweave.operators.report import REPORT_CARRY, track_report
+from trackweave.operators.states import flatten_state
 from trackweave.operators.tracking import Tracker
-from trackweave.schemas import STATE
-from trackweave.sources.logs import stream_sensor_log
+from trackweave.schemas import STATE, TRUE_POSITION
+from trackweave.sources.folders import Folder
+from trackweave.sources.logs import number_lines, stream_sensor_log
 from trackweave.sources.reports import CSV_OPTIONS
 from trackweave.sources.topics import MESSAGE_ID, Start, open_topic
 from trackweave.sources.versioned import VersionedTable
+from trackweave.streaming.batches import Batch
 from trackweave.streaming.duplicates import drop_copies
-from trackweave.streaming.monitoring import sensor_health
+from trackweave.streaming.monitoring import health_facts, sensor_health
 from trackweave.streaming.runs import StreamRun
-from trackweave.streaming.tracking import track_stream
 
 # Offsets only order a partition, so a key is one track in each partition that it occurs in.
 TOPIC_TRACK = ("partition_id", "msg_key")
@@ -44,20 +47,25 @@ def fuse_topic(
 ) -> list[StreamingQuery]:
     """Fuse a topic's lines into a CSV report with a row for each accepted message.
 
-    Rows begin with partition, offset and key unless ``nine_columns`` is set.
+    Rows begin with partition, offset and key unless ``nine_columns`` is set. Every other message
+    goes to the quarantine, a versioned table keyed by ``MESSAGE_ID``: rejected lines, and a track's
+    messages from the one at which its filter broke down.
     """
-    parsed = _parsed(open_topic(source, topic).read_stream(spark, start, run.checkpoint))
-    estimates = track_stream(
-        derive(parsed, seq="msg_offset"), Tracker(TOPIC_TRACK, config=config), carry=REPORT_CARRY
-    )
-    report = track_report(
-        derive(estimates, msg_offset="seq", track_key=wire.text("msg_key")),
-        identity=() if nine_columns else (*MESSAGE_ID, "track_key"),
-    )
-    return [
-        run.append("report", report, output, "csv", CSV_OPTIONS),
-        run.append("quarantine", drop_copies(_rejects(parsed, *_RAW)), quarantine),
-    ]
+    identity = () if nine_columns else (*MESSAGE_ID, "track_key")
+
+    def apply(batch: Batch) -> None:
+        estimates, states = batch.track(Tracker(TOPIC_TRACK, config=config), carry=REPORT_CARRY)
+        named = derive(estimates, msg_offset="seq", track_key=wire.text("msg_key"))
+        _append_csv(track_report(named, identity), output, batch.label)
+
+        broken = states.where("broken_seq IS NOT NULL").select(*TOPIC_TRACK, "broken_seq")
+        reason = "nvl(reject_reason, if(seq >= broken_seq, 'track_broke_down', NULL))"
+        judged = derive(join_on_keys(batch.rows, broken, TOPIC_TRACK, "left"), reject_reason=reason)
+        set_aside = _rejects(judged, *_RAW).distinct()
+        VersionedTable(spark, quarantine, MESSAGE_ID).upsert(set_aside, batch.label)
+
+    messages = open_topic(source, topic).read_stream(spark, start, run.checkpoint)
+    return [run.each_batch("report", _readings(messages, *_RAW, *TRUE_POSITION), apply)]
 
 
 def land_topic(
@@ -77,18 +85,20 @@ def keep_latest_states(
     spark: SparkSession, source: str, topic: str, output: str, run: StreamRun
 ) -> list[StreamingQuery]:
     """Keep a versioned table, keyed by ``TOPIC_TRACK``, of where each object is now."""
-    parsed = _parsed(open_topic(source, topic).read_stream(spark, "earliest", run.checkpoint))
-    latest = track_stream(
-        derive(parsed, seq="msg_offset"), Tracker(TOPIC_TRACK), [*STATE, "step"], latest_only=True
-    ).selectExpr(
-        *TOPIC_TRACK,
-        f"{wire.text('msg_key')} AS track_key",
-        "step + 1 AS n_readings",
-        "seq AS last_offset",
-        "ts_us",
-        *STATE,
-    )
-    return [run.maintain("latest", latest, VersionedTable(spark, output, TOPIC_TRACK))]
+
+    def apply(batch: Batch) -> None:
+        latest = flatten_state(batch.track(Tracker(TOPIC_TRACK), outputs=()).states).selectExpr(
+            *TOPIC_TRACK,
+            f"{wire.text('msg_key')} AS track_key",
+            "n_readings",
+            "seq AS last_offset",
+            "ts_us",
+            *STATE,
+        )
+        VersionedTable(spark, output, TOPIC_TRACK).upsert(latest, batch.label)
+
+    messages = open_topic(source, topic).read_stream(spark, "earliest", run.checkpoint)
+    return [run.each_batch("latest", _readings(messages, *TOPIC_TRACK), apply)]
 
 
 def watch_health(
@@ -96,7 +106,8 @@ def watch_health(
 ) -> list[StreamingQuery]:
     """Append a row for each partition and minute of a topic as that minute closes."""
     messages = open_topic(source, topic).read_stream(spark, "earliest", run.checkpoint)
-    return [run.append("health", sensor_health(messages, run), output)]
+    facts = drop_copies(health_facts(messages))
+    return [run.append_batches("health", facts, sensor_health, output, holds_back=True)]
 
 
 def watch_logs(
@@ -107,15 +118,27 @@ def watch_logs(
     run: StreamRun,
     config: FilterConfig = DEFAULT_CONFIG,
 ) -> list[StreamingQuery]:
-    """Track each log file that appears in a folder as one object, and append the CSV report."""
-    parsed = parse_readings(stream_sensor_log(spark, logs))
-    estimates = track_stream(parsed, Tracker(["log_id"], config=config), carry=REPORT_CARRY)
-    report = track_report(estimates, ["log_id", "seq"])
-    rejects = _rejects(parsed, "log_id", "seq", "line")
-    return [
-        run.append("report", report, output, "csv", CSV_OPTIONS),
-        run.append("quarantine", rejects, quarantine),
-    ]
+    """Track each log file that appears in a folder as one object, and append the CSV report.
+
+    A file is a whole track, so nothing is remembered of it but that it was read.
+    """
+
+    def apply(batch: Batch) -> None:
+        fused = fuse_lines(number_lines(batch.rows), config)
+        _append_csv(fused.report, output, batch.label)
+        Folder(spark, quarantine).append_once(fused.rejects, batch.label)
+
+    return [run.each_batch("report", stream_sensor_log(spark, logs), apply)]
+
+
+def _append_csv(report: DataFrame, output: str, label: str) -> None:
+    Folder(report.sparkSession, output).append_once(report, label, "csv", **CSV_OPTIONS)
+
+
+def _readings(messages: DataFrame, *columns: str) -> DataFrame:
+    """The messages as readings in offset order, with their ``reject_reason`` and these columns."""
+    reading = ["msg_offset AS seq", "ts_us", "sensor_type", "z", "reject_reason"]
+    return _parsed(messages).selectExpr(*columns, *reading)
 
 
 def _parsed(messages: DataFrame) -> DataFrame:

@@ -2,60 +2,62 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trackweave.jobs.upkeep import load_readings
-from trackweave.operators.frames import join_on_keys, run_through
+from trackweave.config import SECOND_US
+from trackweave.operators.frames import union
 from trackweave.operators.spatial import close_pairs
 from trackweave.operators.states import sound_states
+from trackweave.operators.tracking import Tracker
 from trackweave.schemas import TRUE_POSITION
-from trackweave.sources.versioned import VersionedTable
-from trackweave.streaming.monitoring import (
-    ERROR_WINDOW,
-    changed_error_windows,
-    pair_sensors,
-    positions_by_second,
-)
+from trackweave.sources.scratch import materialize
+from trackweave.sources.versioned import Clustering, VersionedTable
+from trackweave.streaming import monitoring
+from trackweave.streaming.batches import Batch
 from trackweave.streaming.runs import StreamRun
-from trackweave.streaming.tracking import track_stream
+from trackweave.streaming.tracking import groups_for, track_stream
 
 SENSOR_PAIR = ("track_id", "ts_us")
 STATION_TICK = ("station_id", "tick_us")
 
 
 def append_estimates(
-    readings: DataFrame, output: str, run: StreamRun, states: DataFrame | None = None
+    readings: DataFrame, output: str, run: StreamRun, tracker: Tracker = Tracker()
 ) -> list[StreamingQuery]:
-    """Append an estimate for each reading, resuming from a table of ``states`` if one is given.
+    """Append an estimate for each distinct valid reading, with long tracks spread over tasks."""
+    return [run.append_batches("estimates", readings, lambda b: b.track(tracker).estimates, output)]
 
-    The states are loaded into the state store at the first start; restarts don't look at them.
-    """
-    openings = None if states is None else run.once("starting_states", sound_states(states))
-    return [run.append("estimates", track_stream(readings, states=openings), output)]
 
-
-def append_estimates_in_loads(
-    readings: DataFrame, states: str, history: str, run: StreamRun
+def resume_estimates(
+    readings: DataFrame, output: str, run: StreamRun, states: DataFrame
 ) -> list[StreamingQuery]:
-    """Apply each batch as one load of the batch tracker, with state in a versioned table.
+    """Append an estimate for each reading of a fleet that goes on from a table of ``states``.
 
-    The state store gives each track a single task. This way is slower to start, but it spreads one
-    track over the cluster, so it suits catching up on a backlog that a single track dominates.
+    The states are loaded into the state store at the first start; restarts don't look at them.
     """
-    table = VersionedTable(readings.sparkSession, states)
-    apply = partial(load_readings, states=states, history=history)
-    return [run.maintain("loads", readings, table, apply)]
+    spark = readings.sparkSession
+    n_groups = run.fixed(spark, "n_groups", lambda: groups_for(spark, states.count()))
+    openings = run.once("starting_states", sound_states(states))
+    return [run.append("estimates", track_stream(readings, n_groups, states=openings), output)]
 
 
 def keep_sensor_pairs(
     lidar: DataFrame, radar: DataFrame, output: str, run: StreamRun
 ) -> list[StreamingQuery]:
-    """Keep a versioned table, keyed by ``SENSOR_PAIR``, of both sensors' view of each instant."""
-    table = VersionedTable(lidar.sparkSession, output, SENSOR_PAIR)
-    return [run.maintain("pairs", pair_sensors(lidar, radar), table, output_mode="update")]
+    """Keep a versioned table, keyed by ``SENSOR_PAIR``, of both sensors' view of each instant.
+
+    A row appears with the first reading and is completed whenever its partner comes.
+    """
+
+    def apply(batch: Batch) -> None:
+        table = _timed_table(batch, output, SENSOR_PAIR)
+        halves = _with_stored(monitoring.sensor_halves(batch.rows), table)
+        table.upsert(monitoring.merge_sensor_pairs(halves), batch.label)
+
+    return [run.each_batch("pairs", lidar.unionByName(radar), apply)]
 
 
 def keep_error_windows(
@@ -65,14 +67,14 @@ def keep_error_windows(
 
     Windows never close, so a reading counts in its own windows however late it comes.
     """
-    table = VersionedTable(readings.sparkSession, output, ERROR_WINDOW)
 
-    def apply(estimates: DataFrame, label: str) -> None:
-        stored = table.read() if table.exists() else None
-        table.upsert(changed_error_windows(estimates, tracks, stored), label)
+    def apply(batch: Batch) -> None:
+        table = _timed_table(batch, output, monitoring.ERROR_WINDOW)
+        estimates = batch.track(outputs=["px", "py"], carry=TRUE_POSITION).estimates
+        parts = _with_stored(materialize(monitoring.error_windows(estimates, tracks)), table)
+        table.upsert(monitoring.merge_error_windows(parts), batch.label)
 
-    estimates = track_stream(readings, outputs=["px", "py"], carry=TRUE_POSITION)
-    return [run.maintain("windows", estimates, table, apply)]
+    return [run.each_batch("windows", readings, apply)]
 
 
 def keep_proximity_alerts(
@@ -83,19 +85,23 @@ def keep_proximity_alerts(
     A later reading can move an object's position in a past second. So each batch redoes the
     seconds it touches, which adds, corrects or withdraws their alerts.
     """
-    spark = readings.sparkSession
-    positions = VersionedTable(spark, f"{run.checkpoint}/positions", ["track_id", "tick_us"])
-    alerts = VersionedTable(spark, output, STATION_TICK)
-
-    def apply(estimates: DataFrame, label: str) -> None:
-        if positions.has(label):
-            run_through(estimates)
-        positions.upsert(positions_by_second(estimates, tracks), label)
-        touched = positions.written_by(label).select(*STATION_TICK)
-        first, last = touched.selectExpr("min(tick_us)", "max(tick_us)").first()
-        nearby = positions.read(f"tick_us BETWEEN {first or 0} AND {last or 0}")
-        seconds = touched.distinct()
-        redone = close_pairs(join_on_keys(nearby, seconds, STATION_TICK, "semi"), limit_m)
-        alerts.upsert(redone, label, clear=seconds)
-
-    return [run.maintain("alerts", track_stream(readings), alerts, apply)]
+
+    def apply(batch: Batch) -> None:
+        positions = _timed_table(batch, f"{batch.folder}/positions", ["track_id", "tick_us"])
+        moved = monitoring.positions_by_second(batch.track().estimates, tracks)
+        positions.upsert(moved, batch.label)
+        seconds = positions.written_by(batch.label).select(*STATION_TICK).distinct()
+        redone = close_pairs(positions.lookup(seconds), limit_m)
+        _timed_table(batch, output, STATION_TICK).upsert(redone, batch.label, clear=seconds)
+
+    return [run.each_batch("alerts", readings, apply)]
+
+
+def _timed_table(batch: Batch, path: str, keys: Sequence[str]) -> VersionedTable:
+    """A table whose last key is a time, so that a batch reads only the minutes that it touches."""
+    by_time = Clustering(keys[-1], span=60 * SECOND_US)
+    return VersionedTable(batch.rows.sparkSession, path, keys, clustering=by_time)
+
+
+def _with_stored(rows: DataFrame, table: VersionedTable) -> DataFrame:
+    return union(rows, table.lookup(rows.select(*table.keys).distinct()) if table.exists() else None)

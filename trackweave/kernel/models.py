@@ -47,11 +47,13 @@ class Standard:
 
     def step(self, memory: np.ndarray, readings: np.ndarray) -> np.ndarray:
         """The memory after one more reading."""
-        return self._step(_slots(memory), _slots(readings)).T.reshape(*memory.shape[:2], -1)
+        after = self._step(_slots(memory), _slots(readings))
+        return after.T[: memory[..., 0].size].reshape(*memory.shape[:2], -1)
 
     def forecast(self, memory: np.ndarray, readings: np.ndarray) -> unscented.Forecast:
         """What is expected at the readings' times, before their values are looked at."""
-        return self._forecast(_slots(memory), _slots(readings))
+        prior = self._forecast(_slots(memory), _slots(readings))
+        return unscented.Forecast(*(part[..., : memory[..., 0].size] for part in prior))
 
     def _step(self, before: np.ndarray, reading: np.ndarray) -> np.ndarray:
         return self._correct(self._forecast(before, reading), reading)
@@ -170,7 +172,9 @@ def half_turns_between(start: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def _slots(rows: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(rows.reshape(-1, rows.shape[-1]).T)
+    """Objects along the last axis. A lone one is doubled, or NumPy would sum in another order."""
+    slots = rows.reshape(-1, rows.shape[-1]).T
+    return slots.repeat(2, axis=1) if slots.shape[1] == 1 else np.ascontiguousarray(slots)
 
 
 def _lean_to_blend(memory: np.ndarray, share: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ track would leave that lockstep one track wide. But a filter forgets: started af
 before a row, it reaches the same state as if it had seen everything. So a long track is cut into
 stretches that run side by side from such guesses. Every seam is then checked against the state
 that really arrives there, and a stretch whose guess was wrong runs again. The result is that of
-the sequential filter to within ``SEAM_TOLERANCE``, whether or not the filter forgets quickly.
+the sequential filter to within a tolerance at each seam, however slowly the filter forgets.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ LANES = 512
 # The fixed cost of a step is about that of this many filters in it.
 _STEP_OVERHEAD = 45
 
-# A guess is warmed up over this much sensor time, and over no fewer rows than this.
+# To reach that tolerance, a guess is warmed up over this much sensor time and this many rows.
 _WARM_UP_SECONDS = 32.0
 _WARM_UP_ROWS = 300
 
@@ -37,13 +37,17 @@ _HOPEFUL_ATTEMPTS = 3
 
 
 def scan(
-    model: models.Standard, readings: np.ndarray, tracks: Groups, openings: np.ndarray
+    model: models.Standard,
+    readings: np.ndarray,
+    tracks: Groups,
+    openings: np.ndarray,
+    tolerance: float = SEAM_TOLERANCE,
 ) -> np.ndarray:
     """The memory after every row, given that after each track's first. NaN once it breaks down."""
     memory = np.empty((*readings.shape[:2], MEMORY_SLOTS))
     memory[tracks.firsts] = openings
 
-    stretches, anchors, ends, warm_up = _cut(readings, tracks)
+    stretches, anchors, ends, warm_up = _cut(readings, tracks, tolerance)
     guessed = ~stretches.opens
     cold = (anchors - warm_up)[guessed]
     _fill(model, readings, memory, cold, anchors[guessed], model.start(readings[cold]))
@@ -52,8 +56,9 @@ def scan(
     redo = np.ones(len(anchors), dtype=bool)
     for attempt in itertools.count():
         _fill(model, readings, memory, anchors[redo], ends[redo], starts[redo])
-        half_turns, stale = check_seams(starts, memory[anchors])
-        redo = worth_redoing(stale, attempt)
+        half_turns, stale = check_seams(starts, memory[anchors], tolerance)
+        # If redoing all stale stretches keeps failing, only those after a sound one are worth it.
+        redo = stale if attempt < _HOPEFUL_ATTEMPTS else stale & ~np.append(False, stale[:-1])
         if not redo.any():
             break
         starts[redo] = memory[anchors[redo]]
@@ -66,38 +71,38 @@ def scan(
     return memory
 
 
-def check_seams(assumed: np.ndarray, arrived: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def check_seams(
+    assumed: np.ndarray, arrived: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The half turns from each assumed memory to the one that arrived, and which still differ."""
     half_turns = models.half_turns_between(assumed, arrived)
     error = np.abs(models.turned(assumed, half_turns) - arrived)[..., :CARRIED].max(axis=-1)
     resolution = 1e-13 * np.abs(arrived[..., MEAN]).max(axis=-1)
-    agrees = (error <= SEAM_TOLERANCE + resolution) | is_spent(arrived)
+    agrees = (error <= tolerance + resolution) | is_spent(arrived)
     return half_turns, ~agrees.all(axis=-1)
 
 
-def worth_redoing(stale: np.ndarray, attempt: int) -> np.ndarray:
-    """All stale stretches at first; if that keeps failing, only those after a sound one."""
-    return stale if attempt < _HOPEFUL_ATTEMPTS else stale & ~np.append(False, stale[:-1])
-
-
 def is_spent(memory: np.ndarray) -> np.ndarray:
     """Which members cannot take another step."""
     return ~np.isfinite(memory[..., :CARRIED]).all(axis=-1)
 
 
-def warm_up_rows(readings: np.ndarray, tracks: Groups) -> np.ndarray:
+def warm_up_rows(readings: np.ndarray, tracks: Groups, tolerance: float) -> np.ndarray:
     """For each track, the number of rows after which a filter should have forgotten its start."""
     steps = np.where(tracks.opens, 0.0, np.clip(readings[:, 0, DT], -2.0, 2.0))
     seconds = np.maximum(tracks.total(steps), _WARM_UP_SECONDS)
-    return np.maximum(tracks.sizes * _WARM_UP_SECONDS // seconds, _WARM_UP_ROWS).astype(np.int64)
+    rows = np.maximum(tracks.sizes * _WARM_UP_SECONDS // seconds, _WARM_UP_ROWS)
+    return np.ceil(rows * (np.log(tolerance) / np.log(SEAM_TOLERANCE))).astype(np.int64)
 
 
-def _cut(readings: np.ndarray, tracks: Groups) -> tuple[Groups, np.ndarray, np.ndarray, np.ndarray]:
+def _cut(
+    readings: np.ndarray, tracks: Groups, tolerance: float
+) -> tuple[Groups, np.ndarray, np.ndarray, np.ndarray]:
     """The stretches, grouped by track, with each one's anchor row, last row and warm-up length.
 
     A stretch starts from the memory at its anchor and fills the rows after it.
     """
-    warm_up = warm_up_rows(readings, tracks)
+    warm_up = warm_up_rows(readings, tracks, tolerance)
     room = tracks.sizes // warm_up
     # More stretches mean fewer steps but more warm-ups; the square root balances the two.
     balanced = np.ceil(np.sqrt(room * _STEP_OVERHEAD / readings.shape[1])).astype(np.int64)

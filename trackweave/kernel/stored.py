@@ -32,21 +32,12 @@ def expected(rows: pa.Table, config: FilterConfig) -> dict[str, np.ndarray]:
 
 
 def corrected(rows: pa.Table, config: FilterConfig) -> dict[str, np.ndarray]:
-    """``x``, ``cov`` and ``nis`` after each row's reading, taken ``dt`` seconds on."""
+    """``x`` and ``cov`` after each row's reading, taken ``dt`` seconds on."""
     memory = models.Standard().step(*_inputs(rows, config))
-    return {
-        "x": memory[..., models.MEAN],
-        "cov": models.covariance(memory),
-        "nis": memory[:, 0, models.NIS],
-    }
-
-
-def stored_memory(rows: pa.Table) -> np.ndarray:
-    """The rows' ``x`` and ``cov`` in the layout that models take."""
-    return models.memory_of(matrix(rows["x"], [5]), matrix(rows["cov"], [5, 5]))
+    return {"x": memory[..., models.MEAN], "cov": models.covariance(memory)}
 
 
 def _inputs(rows: pa.Table, config: FilterConfig) -> tuple[np.ndarray, np.ndarray]:
     readings = reading_slots(rows, [config])
     readings[:, 0, models.DT] = values(rows["dt"])
-    return stored_memory(rows), readings
+    return models.memory_of(matrix(rows["x"], [5]), matrix(rows["cov"], [5, 5])), readings

@@ -18,14 +18,16 @@ import pyarrow.compute as pc
 from trackweave.config import SECOND_US, FilterConfig
 from trackweave.kernel import models
 from trackweave.kernel.arrays import Groups, changes, matrix, sort, stack, values, with_columns
-from trackweave.kernel.scan import scan
+from trackweave.kernel.scan import SEAM_TOLERANCE, scan
 from trackweave.schemas import COVARIANCE, MEASURED, STATE
 
 # What a state row holds beside the keys, seq and ts_us of the last reading applied. A track with
-# a broken_seq broke down at that reading and takes no further ones.
+# a broken_seq broke down at that reading and takes no further ones. The root of the covariance is
+# optional; with it, a track resumes to the last bit as if it had never paused.
 STATE_FIELDS = {
     "x": "array<double>",
     "cov": "array<double>",
+    "root": "array<double>",
     "mode": "array<double>",
     "n_readings": "bigint",
     "broken_seq": "bigint",
@@ -55,6 +57,7 @@ class TrackFilter:
     model: models.Standard
     config: FilterConfig | tuple[FilterConfig, ...]
     strict: bool = False
+    seam_tolerance: float = SEAM_TOLERANCE
 
     @property
     def side_by_side(self) -> bool:
@@ -88,7 +91,7 @@ class TrackFilter:
             if is_state.any():
                 openings[is_state[tracks.firsts]] = self._stored_memory(rows.filter(is_state))
                 step = step + (values(rows["n_readings"], null=1) - 1)[tracks.first_of_row]
-            memory = scan(self.model, readings, tracks, openings)
+            memory = scan(self.model, readings, tracks, openings, self.seam_tolerance)
         return Filtered(self, rows, tracks, is_state, step, readings, memory)
 
     def advance(
@@ -115,11 +118,14 @@ class TrackFilter:
 
     def _stored_memory(self, states: pa.Table) -> np.ndarray:
         members = len(self.configs)
-        return models.memory_of(
+        memory = models.memory_of(
             matrix(states["x"], [members, 5]),
             matrix(states["cov"], [members, 5, 5]),
             matrix(states["mode"], [members]),
         )
+        has_root = values(pc.list_value_length(states["root"]), null=0) > 0
+        memory[has_root, :, models.ROOT] = matrix(states["root"].filter(has_root), [members, 25])
+        return memory
 
 
 @dataclass(frozen=True)
@@ -217,19 +223,15 @@ def reading_slots(rows: pa.Table | pa.RecordBatch, configs: Sequence[FilterConfi
 
 
 def state_columns(memory: np.ndarray) -> dict[str, np.ndarray]:
-    """The ``x``, ``cov`` and ``mode`` that a state row keeps of a memory."""
+    """The ``x``, ``cov``, ``root`` and ``mode`` that a state row keeps of a memory."""
     return {
         "x": memory[..., models.MEAN],
         "cov": models.covariance(memory),
+        "root": memory[..., models.ROOT],
         "mode": memory[..., models.MODE],
     }
 
 
-def open_to_any_seq(states: pa.Table) -> pa.Table:
-    """State rows without their seq, for tracks whose next readings need not have a greater one."""
-    return with_columns(states, seq=pa.nulls(len(states), states["seq"].type))
-
-
 def seconds_between(start_us: np.ndarray, end_us: np.ndarray | int) -> np.ndarray:
     """Differences of 64-bit times, taken in halves so that they are exact and can't overflow."""
     high = (end_us >> 32) - (start_us >> 32)

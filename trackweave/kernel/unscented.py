@@ -3,7 +3,8 @@
 Objects lie along the last axis of every array: a mean is ``(5, n)``, a covariance ``(5, 5, n)``
 and a set of sigma points ``(components, 15, n)``. A covariance travels as its lower Cholesky
 factor, called its root. Nothing here raises on bad numbers: an object whose arithmetic fails
-turns into NaN and leaves its neighbours alone.
+turns into NaN and leaves its neighbours alone. Given two objects or more, each goes through the
+same operations in the same order, so not even its last bit depends on the others.
 """
 
 from __future__ import annotations
@@ -26,9 +27,6 @@ _WEIGHT = 1.0 / 6.0
 READING, STATE = slice(0, 3), slice(3, 8)
 _BEARING, _YAW = 1, 6
 
-# Below this many objects LAPACK factorises faster than whole-array arithmetic does.
-_LAPACK_OBJECTS = 192
-
 
 class Forecast(NamedTuple):
     """The joint mean and covariance of an object's next reading and its state at that time."""
@@ -58,15 +56,10 @@ def outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def cholesky(matrix: np.ndarray) -> np.ndarray:
     """Lower factors from lower triangles; NaN from the first pivot that is not positive."""
-    if matrix.shape[-1] < _LAPACK_OBJECTS:
-        try:
-            return np.linalg.cholesky(matrix.transpose(2, 0, 1)).transpose(1, 2, 0)
-        except np.linalg.LinAlgError:
-            pass  # LAPACK fails the whole stack; the loop below fails only the offenders.
-    root = np.zeros(matrix.shape)
+    rest, root = matrix, np.zeros(matrix.shape)
     for j in range(len(matrix)):
-        column = matrix[j:, j] - np.einsum("ikn,kn->in", root[j:, :j], root[j, :j])
-        root[j:, j] = column / np.sqrt(column[0])
+        below = np.divide(rest[:, 0], np.sqrt(rest[0, 0]), out=root[j:, j])[1:]
+        rest = rest[1:, 1:] - below[:, None] * below
     return root
 
 

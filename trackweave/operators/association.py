@@ -26,7 +26,7 @@ from trackweave.operators.graph import connected_components
 from trackweave.operators.readings import valid_readings
 from trackweave.operators.skew import take_census
 from trackweave.operators.spatial import join_within_reach
-from trackweave.operators.states import flatten_covariance, flatten_state, score_readings
+from trackweave.operators.states import expected_reading, flatten_covariance, flatten_state
 from trackweave.operators.stations import at_known_station
 from trackweave.schemas import MEASURED
 from trackweave.sources.scratch import materialize
@@ -60,12 +60,18 @@ def gated_pairs(
         after_us=(0, max_age_us),
         origin_columns=["track_id", "ts_us"],
     )
-    candidates = nearby.selectExpr("point.*", "origin.track_id", "origin.ts_us AS state_us").join(
-        located.select("track_id", "x", "cov"), "track_id"
+    # Each state is predicted once for a sweep, however many of its detections are near.
+    in_sweeps = (
+        nearby.selectExpr("point.*", "origin.track_id", "origin.ts_us AS state_us")
+        .repartition("track_id")
+        .groupBy("track_id", "state_us", *SWEEP)
+        .agg(*expressions(near=f"collect_list(struct(detection_id, {listed(MEASURED)}))"))
+        .join(located.select("track_id", "x", "cov"), "track_id")
     )
-    kept = ["detection_id", *SWEEP, "track_id"]
-    pairs = score_readings(candidates, seconds_between("state_us", "ts_us"), kept, config)
-    return pairs.where(f"nis <= {_GATE}")
+    expected = expected_reading(in_sweeps, seconds_between("state_us", "ts_us"), config)
+    pairs = _with_nis(expected.selectExpr("*", "explode(near) AS seen"))
+    pairs = pairs.select("seen.detection_id", *SWEEP, "track_id", "nis")
+    return evaluated_once(pairs, "nis").where(f"nis BETWEEN 0 AND {_GATE}")
 
 
 def associate_detections(detections: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -101,6 +107,22 @@ def assign_detections(
     )
 
 
+def _with_nis(pairs: DataFrame) -> DataFrame:
+    """Add the ``nis`` of a ``seen`` reading against an expected one, by Gaussian elimination."""
+    first = derive(pairs, r0="seen.z0 - z0", k1="try_divide(s01, s00)", k2="try_divide(s02, s00)")
+    second = derive(
+        first,
+        r1="seen.z1 - z1 - k1 * r0",
+        r2="seen.z2 - z2 - k2 * r0",
+        s11="s11 - k1 * s01",
+        s12="s12 - k1 * s02",
+        s22="s22 - k2 * s02",
+    )
+    third = derive(second, r2="r2 - try_divide(s12, s11) * r1", s22="s22 - try_divide(s12 * s12, s11)")
+    terms = [f"try_divide(r{i} * r{i}, s{i}{i})" for i in range(3)]
+    return derive(third, nis=f"{terms[0]} + {terms[1]} + if(sensor_type = 'R', {terms[2]}, 0)")
+
+
 def _gate_boxes(states: DataFrame, span: float, config: FilterConfig) -> DataFrame:
     """For each state and sensor, bounds on z0 and z1 of any reading gated within ``span`` seconds.
 

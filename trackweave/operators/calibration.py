@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trackweave.config import DEFAULT_CONFIG, SECOND_US
+from trackweave.config import DEFAULT_CONFIG
 from trackweave.functions.geometry import bearing, by_sensor, norm, wrap
-from trackweave.functions.numbers import double, finite, floor_div, seconds_between
+from trackweave.functions.numbers import double, finite, listed, seconds_between
 from trackweave.operators.frames import derive, evaluated_once, expressions
-from trackweave.operators.ordered import over
+from trackweave.operators.ordered import TIME_BLOCK, with_neighbours
 from trackweave.operators.readings import distinct_valid
 from trackweave.operators.stations import at_known_station, with_station
 from trackweave.schemas import MEASURED, TRUE_POSITION, TRUTH
@@ -23,6 +23,9 @@ ASSUMED_NOISE = {
     },
 }
 
+# Readings without any noise still get a deviation that a filter can use.
+_LEAST_DEVIATION = double(1e-9)
+
 # An error of more than this many assumed deviations is an outlier.
 OUTLIER_DEVIATIONS = 5
 
@@ -135,7 +138,7 @@ def learn_noise_without_truth(readings: DataFrame, tracks: DataFrame) -> DataFra
 
     The third divided difference of four consecutive readings cancels bias and any motion of steady
     acceleration. Scaled to unit gain, it is distributed like the noise, and its median size
-    ignores outliers. Where that tells nothing, the deviation stays at the assumed one.
+    ignores outliers. The deviation is null if no track has four readings of the sensor.
     """
     instants = (
         distinct_valid(readings, "sensor_type", "ts_us", *MEASURED)
@@ -148,31 +151,32 @@ def learn_noise_without_truth(readings: DataFrame, tracks: DataFrame) -> DataFra
     return samples.groupBy("station_id", "component").agg(
         *expressions(
             n_readings="sum(n)",
-            deviation=f"if({finite(learned)} AND {learned} > 0, {learned}, max(assumed))",
+            deviation=f"if({finite(learned)}, greatest({learned}, {_LEAST_DEVIATION}), NULL)",
         )
     )
 
 
 def _roughness(instants: DataFrame) -> DataFrame:
     """Replace z0 to z2 by the size of their scaled third difference with the rows before."""
-    # Differences don't reach across the one-minute blocks that spread a long track over tasks.
-    window = over(f"track_id, sensor_type, {floor_div('ts_us', 60 * SECOND_US)}", "ts_us")
     points, earlier = range(4), range(1, 4)
+    before = {f"back{i}": (f"struct(ts_us, {listed(MEASURED)})", i) for i in earlier}
+    sensor = ["track_id", "sensor_type"]
     lagged = derive(
-        instants,
+        with_neighbours(instants, sensor, ["ts_us"], TIME_BLOCK, previous=before),
         t0="0D",
-        **{f"t{i}": seconds_between(f"lag(ts_us, {i}) {window}", "ts_us") for i in earlier},
-        **{f"{z}_{i}": f"lag({z}, {i}) {window} - {z}" for z in MEASURED for i in earlier},
+        **{f"t{i}": seconds_between(f"back{i}.ts_us", "ts_us") for i in earlier},
+        **{f"{z}_{i}": f"back{i}.{z} - {z}" for z in MEASURED for i in earlier},
     )
     spans = {i: " * ".join(f"(t{i} - t{j})" for j in points if j != i) for i in points}
     weighted = derive(
         lagged,
-        **{f"w{i}": f"1 / ({spans[i]})" for i in points},
+        **{f"w{i}": f"try_divide(1, {spans[i]})" for i in points},
         **{f"z1_{i}": by_sensor({"L": f"z1_{i}", "R": wrap(f"z1_{i}")}) for i in earlier},
     )
     gain = " + ".join(f"w{i} * w{i}" for i in points)
     differences = {z: " + ".join(f"w{i} * {z}_{i}" for i in earlier) for z in MEASURED}
-    return derive(weighted, **{z: f"abs({sql}) / sqrt({gain})" for z, sql in differences.items()})
+    scaled = {z: f"try_divide(abs({sql}), sqrt({gain}))" for z, sql in differences.items()}
+    return derive(weighted, **scaled)
 
 
 def _by_component(rows: DataFrame, name: str, values: dict[str, str]) -> DataFrame:

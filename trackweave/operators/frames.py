@@ -46,6 +46,11 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.withColumn("_key", key).join(right, "_key", how).drop("_key")
 
 
+def union(rows: DataFrame, more: DataFrame | None) -> DataFrame:
+    """The rows and any ``more``, with null for the columns that one side lacks."""
+    return rows if more is None else rows.unionByName(more, allowMissingColumns=True)
+
+
 def run_through(rows: DataFrame) -> None:
     """Compute every row for the sake of the side effects, and keep nothing."""
     rows.write.format("noop").mode("append").save()

@@ -1,4 +1,4 @@
-"""Connected components by large-star and small-star passes (Kiveris et al., 2014)."""
+"""Graph algorithms as rounds of joins and aggregations."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ from trackweave.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of a two-column edge list to its ``component``'s least node.
 
-    The least nodes themselves are left out. The number of passes is logarithmic in the length of
-    a chain, and a hub's edges are only ever aggregated or joined, never gathered.
+    The least nodes themselves are left out. The number of large-star and small-star passes (Kiveris
+    et al., 2014) is logarithmic in the length of a chain, and a hub's edges are only ever
+    aggregated or joined, never gathered.
     """
     a, b = edges.columns
     links = edges.where(f"{a} != {b}").selectExpr(
@@ -24,6 +25,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return links.withColumnRenamed("other", "component")
 
 
+def greedy_matching(pairs: DataFrame) -> DataFrame:
+    """Choose pairs of ``a`` and ``b`` by rising ``cost``, using no ``a`` and no ``b`` twice.
+
+    Each round takes every pair that is the cheapest at both its ends. That is the choice of going
+    through the pairs in order, in about a logarithmic number of rounds.
+    """
+    offer = "struct(cost, xxhash64(a, b) AS tie, a, b) AS offer"
+    pairs = materialize(pairs.selectExpr("a", "b", offer))
+    matched = pairs.select("a", "b").limit(0)
+    while not pairs.isEmpty():
+        best_a, best_b = (pairs.groupBy(end).agg(*expressions(offer="min(offer)")) for end in "ab")
+        mutual = materialize(best_a.join(best_b, "offer").select("offer.a", "offer.b"))
+        rest = pairs.join(mutual, "a", "anti").join(mutual, "b", "anti")
+        matched, pairs = matched.union(mutual), materialize(rest)
+    return matched
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least neighbour."""
     least = links.groupBy("node").agg(*expressions(low="min(other)")).toDF("other", "low")

@@ -3,7 +3,9 @@
 A long track is spread over tasks in ranges of consecutive rows, and each range is filtered from a
 cold start. A filter forgets, so only the first rows of a range, its *head*, come out wrong. The
 heads then run again from the state that the range before them ended in. Every seam between two
-pieces is checked, and a piece that started from a wrong state runs again until all agree.
+pieces is checked. Where they still disagree the filter doesn't forget, as with a parked object, so
+a third pass streams through each such stretch in order. If even that leaves a seam, a fourth runs
+from there to the track's end.
 
 A cold start may settle on the same motion under another spelling, with yaw off by half turns and
 speed negated. Seams record those half turns, and the outputs are corrected as they are read.
@@ -15,8 +17,8 @@ filtered like any short track; that is what yields final states and reports brea
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial, reduce
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from trackweave.kernel import models, scan
 from trackweave.kernel.arrays import Groups, matrix, stack, values, with_columns
 from trackweave.kernel.tracks import STATE_FIELDS, Filtered, TrackFilter, state_columns
-from trackweave.operators.frames import derive, join_on_keys, map_groups, schema_of
+from trackweave.operators.frames import derive, join_on_keys, map_groups, schema_of, union
 from trackweave.operators.skew import PIECE, HotKeys
 from trackweave.sources.scratch import materialize, store
 
@@ -33,6 +35,9 @@ from trackweave.sources.scratch import materialize, store
 _PIECES_PER_RANGE = 3
 _HEAD, _BODY, _LAST_ROW = range(_PIECES_PER_RANGE)
 
+# Consecutive pieces that run as one are a chain, which is named after the first of them.
+_CHAIN = "_chain"
+
 # What is kept of a piece's run: the memories that it went from and to, its last time, its length.
 _RUN_FIELDS = {
     "_start": "array<double>",
@@ -41,12 +46,12 @@ _RUN_FIELDS = {
     "_size": "bigint",
 }
 
-# What linking adds: the state that opens the piece, and what is to be done with the piece.
+# What linking adds: the state that opens the piece, and the chain to redo it in, if any.
 _LINK_FIELDS = {
     "ts_us": "bigint",
     **STATE_FIELDS,
     "_half_turns": "array<double>",
-    "redo": "boolean",
+    _CHAIN: "bigint",
     "pieces_left": "bigint",
 }
 
@@ -67,7 +72,7 @@ class LongTracks:
     ) -> None:
         self.hot, self.order, self.outputs = hot, order, outputs
         self.piece_keys = (*hot.keys, PIECE)
-        self._filter = replace(track_filter, keys=self.piece_keys)
+        self._filter = replace(track_filter, keys=(*hot.keys, _CHAIN))
         self._columns = rows.columns
         self._passes: list[DataFrame] = []
         self._links = self._settle(rows)
@@ -93,47 +98,46 @@ class LongTracks:
         """Every piece, opened by the state that the piece before it ends in."""
         return self._opened(self._links)
 
-    def arranged(self, pieces: DataFrame) -> DataFrame:
-        """Rows of pieces, spread evenly over tasks and in order."""
-        ranges = self.hot.spread(pieces, f"{PIECE} div {_PIECES_PER_RANGE}")
+    def arranged(self, pieces: DataFrame, unit: str = PIECE) -> DataFrame:
+        """Rows spread over tasks by piece or by chain, and in order."""
+        ranges = self.hot.spread(pieces, f"{unit} div {_PIECES_PER_RANGE}")
         return ranges.sortWithinPartitions(*self.piece_keys, *self.order)
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         """Run the pieces, and then the stale ones, until none is left; return their last links."""
-        runs = self._run(self.hot.cut(rows, self.order))
+        ranges = self.hot.cut(rows, self.order)
+        runs = self._run(derive(ranges, **{_CHAIN: PIECE}))
         while True:
             links = self._link(runs)
-            stale = links.where("redo")
+            stale = links.where(f"{_CHAIN} IS NOT NULL")
             if stale.isEmpty():
                 return links
-            ends = self._run(self.arranged(self._opened(stale))).drop("_start")
-            starts = stale.select(*self.piece_keys, "_start")
-            reruns = join_on_keys(ends, starts, self.piece_keys, "inner")
-            runs = reruns.union(links.where("NOT redo").select(reruns.columns))
+            reruns = self._run(self.arranged(self._opened(stale, _CHAIN), _CHAIN))
+            runs = reruns.union(links.where(f"{_CHAIN} IS NULL").select(reruns.columns))
 
-    def _opened(self, links: DataFrame) -> DataFrame:
-        """The input rows of the linked pieces, and the state rows that open them."""
+    def _opened(self, links: DataFrame, unit: str = PIECE) -> DataFrame:
+        """The input rows of the linked pieces, and the state row that opens each piece or chain."""
         rows = self._passes[0].where("is_reading IS NOT NULL").select(*self._columns, PIECE)
-        chosen = self.hot.shared(links.select(*self.piece_keys))
-        states = links.where("ts_us IS NOT NULL").select(*self.piece_keys, "ts_us", *STATE_FIELDS)
-        return join_on_keys(rows, chosen, self.piece_keys, "semi").unionByName(
-            derive(states, is_reading="false"), allowMissingColumns=True
-        )
+        names = list(dict.fromkeys([*self.piece_keys, unit]))
+        chosen = self.hot.shared(links.select(names))
+        states = links.where(f"ts_us IS NOT NULL AND {PIECE} = {unit}")
+        states = derive(states.select(*names, "ts_us", *STATE_FIELDS), is_reading="false")
+        return union(join_on_keys(rows, chosen, self.piece_keys, "inner"), states)
 
     def _run(self, arranged: DataFrame) -> DataFrame:
         """Filter pieces, store their rows and outputs as a pass, and return a summary of each."""
         attempt, columns = len(self._passes), [*self._columns, PIECE]
         added = {name: self._filter.output_type(name) for name in self.outputs} | _RUN_FIELDS
-        run = partial(_run_pieces, self._filter, columns, self.outputs, attempt == 0)
+        run = _PieceRunner(self._filter, columns, self.outputs, are_ranges=attempt == 0)
         ran = map_groups(arranged, self.piece_keys, run, schema_of(arranged, columns, added))
         stored = derive(store(ran), _attempt=str(attempt))
         self._passes.append(stored)
         return stored.where("_size IS NOT NULL").select(*self.piece_keys, "_attempt", *_RUN_FIELDS)
 
     def _link(self, runs: DataFrame) -> DataFrame:
-        members, attempt = len(self._filter.configs), len(self._passes) - 1
+        track_filter, attempt = self._filter, len(self._passes) - 1
         links = runs.groupBy(*self.hot.keys).applyInArrow(
-            lambda track: _link_runs(track, members, attempt),
+            lambda track: _link_runs(track, track_filter, attempt),
             schema_of(runs, runs.columns, _LINK_FIELDS),
         )
         return materialize(links)
@@ -153,52 +157,63 @@ class LongTracks:
         return value
 
 
-def _run_pieces(
-    track_filter: TrackFilter,
-    columns: Sequence[str],
-    outputs: Sequence[str],
-    are_ranges: bool,
-    rows: pa.Table,
-) -> pa.Table:
-    """The rows with their outputs, then a row of ``_RUN_FIELDS`` for each piece."""
-    filtered = track_filter.run(rows)
-    rows, memory = filtered.rows, filtered.memory
-    if are_ranges:
-        rows = with_columns(rows, **{PIECE: _pieces_of_ranges(filtered)})
-    pieces = Groups.by(rows, track_filter.keys)
-
-    # Steps count from each piece's first reading. A stored state, which has a seq, belongs to its
-    # piece and stands for the readings behind it; a state that was handed on does not.
-    follows_on = ~filtered.tracks.opens[pieces.firsts]
-    is_handed_on = values(rows["seq"].is_null())[pieces.firsts]
-    earlier = np.where(follows_on | is_handed_on, filtered.step[pieces.firsts] + is_handed_on, 0)
-    local = replace(filtered, step=filtered.step - earlier[pieces.of_row])
-
-    closing = rows.take(pieces.lasts)
-    summaries = with_columns(
-        closing.select(track_filter.keys),
-        _start=np.where(follows_on[:, None, None], memory[pieces.firsts - 1], np.nan),
-        _end=memory[pieces.lasts],
-        _end_us=closing["ts_us"],
-        _size=local.step[pieces.lasts] + 1,
-    )
-    results = with_columns(rows.select(columns), **{name: local.output(name) for name in outputs})
-    return stack(results, summaries)
+@dataclass
+class _PieceRunner:
+    """Filters a task's pieces chunk by chunk, carrying a chain on from one chunk to the next."""
+
+    chain_filter: TrackFilter
+    columns: Sequence[str]
+    outputs: Sequence[str]
+    are_ranges: bool
+    last_state: dict | None = None
+
+    def __call__(self, rows: pa.Table) -> pa.Table:
+        """The rows with their outputs, then a row of ``_RUN_FIELDS`` for each piece."""
+        piece_keys = [*self.chain_filter.keys[:-1], PIECE]
+        if not self.are_ranges and rows["is_reading"][0].as_py():
+            opening = with_columns(rows[:1].select([*piece_keys, _CHAIN]), **self.last_state)
+            rows = stack(opening, rows)
+        filtered = self.chain_filter.run(rows)
+        rows, memory = filtered.rows, filtered.memory
+        self.last_state = {"ts_us": rows["ts_us"][-1:], **state_columns(memory[-1:].copy())}
+        if self.are_ranges:
+            rows = with_columns(rows, **{PIECE: _pieces_of_ranges(filtered)})
+        pieces = Groups.by(rows, piece_keys)
+
+        # Steps count from each piece's first reading. A stored state belongs to its piece and
+        # stands for the readings behind it; a state that was handed on does not.
+        is_handed_on = filtered.is_state[pieces.firsts] & (not self.are_ranges)
+        continues = is_handed_on | ~filtered.tracks.opens[pieces.firsts]
+        before = pieces.firsts + is_handed_on - 1
+        earlier = np.where(continues, filtered.step[before] + 1, 0)
+        local = replace(filtered, step=filtered.step - earlier[pieces.of_row])
+
+        closing = rows.take(pieces.lasts)
+        summaries = with_columns(
+            closing.select(piece_keys),
+            _start=np.where(continues[:, None, None], memory[before], np.nan),
+            _end=memory[pieces.lasts],
+            _end_us=closing["ts_us"],
+            _size=local.step[pieces.lasts] + 1,
+        )
+        outputs = {name: local.output(name) for name in self.outputs}
+        return stack(with_columns(rows.select(self.columns), **outputs), summaries)
 
 
 def _pieces_of_ranges(filtered: Filtered) -> np.ndarray:
     ranges = filtered.tracks
-    head_rows = scan.warm_up_rows(filtered.readings, ranges)
+    head_rows = scan.warm_up_rows(filtered.readings, ranges, filtered.filter.seam_tolerance)
     part = np.where(ranges.position < head_rows[ranges.of_row], _HEAD, _BODY)
     part[ranges.lasts[ranges.sizes > head_rows]] = _LAST_ROW
     return values(filtered.rows[PIECE]) * _PIECES_PER_RANGE + part
 
 
-def _link_runs(runs: pa.Table, members: int, attempt: int) -> pa.Table:
+def _link_runs(runs: pa.Table, track_filter: TrackFilter, attempt: int) -> pa.Table:
     """Check the seams between one track's pieces, and give each piece its opening state."""
-    runs, place = runs.sort_by(PIECE), np.arange(len(runs))
+    runs, place, members = runs.sort_by(PIECE), np.arange(len(runs)), len(track_filter.configs)
     start, end = (matrix(runs[name], [members, models.MEMORY_SLOTS]) for name in ("_start", "_end"))
-    half_turns, stale = scan.check_seams(start, np.concatenate([start[:1], end[:-1]]))
+    arrived = np.concatenate([start[:1], end[:-1]])
+    half_turns, stale = scan.check_seams(start, arrived, track_filter.seam_tolerance)
     half_turns = np.cumsum(half_turns, axis=0)
     end = models.turned(end, half_turns)
 
@@ -208,15 +223,26 @@ def _link_runs(runs: pa.Table, members: int, attempt: int) -> pa.Table:
     end[is_over] = np.nan
     last = place[np.isnan(end[..., 0]).all(axis=1)].min(initial=len(runs) - 1)
 
-    handed_on, redo = np.roll(end, 1, axis=0), scan.worth_redoing(stale, attempt)
     return with_columns(
         runs,
-        _start=np.where(redo[:, None, None], handed_on, start),
         ts_us=pa.array(np.roll(values(runs["_end_us"]), 1), mask=place == 0),
-        **state_columns(handed_on),
+        **state_columns(np.roll(end, 1, axis=0)),
         n_readings=np.cumsum(values(runs["_size"])) - values(runs["_size"]),
         broken_seq=pa.nulls(len(runs), pa.int64()),
         _half_turns=np.where(is_over, np.nan, half_turns),
-        redo=redo,
+        **{_CHAIN: runs[PIECE].take(_chains_to_redo(stale, attempt))},
         pieces_left=last - place,
     )
+
+
+def _chains_to_redo(stale: np.ndarray, attempt: int) -> pa.Array:
+    """For each piece, the first piece of the chain in which it must run again; else null.
+
+    A stale piece runs alone at first, then on through the next range, and at last to the end.
+    """
+    place = np.arange(len(stale))
+    if attempt == 0:
+        return pa.array(place, mask=~stale)
+    run_on = _PIECES_PER_RANGE + 1 if attempt == 1 else len(stale)
+    redo = place <= np.maximum.accumulate(np.where(stale, place + run_on, -1))
+    return pa.array(Groups(~np.append(False, redo[:-1])).first_of_row, mask=~redo)

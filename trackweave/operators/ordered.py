@@ -40,20 +40,24 @@ def with_neighbours(
     order: Sequence[str],
     block: str,
     *,
-    previous: Mapping[str, str] | None = None,
-    following: Mapping[str, str] | None = None,
+    previous: Mapping[str, str | tuple[str, int]] | None = None,
+    following: Mapping[str, str | tuple[str, int]] | None = None,
 ) -> DataFrame:
     """Add values of the row before and the row after, like ``lag`` and ``lead``.
 
-    Each mapping goes from a new column's name to an expression. ``block`` must rise with ``order``.
+    Each mapping goes from a new column's name to an expression, or to an expression and a distance
+    in rows. ``block`` must rise with ``order``.
     """
-    shifts = {name: ("_opens", f"lag({value})") for name, value in (previous or {}).items()}
-    shifts |= {name: ("_closes", f"lead({value})") for name, value in (following or {}).items()}
+    shifts, depth = {}, 1
+    for edge, function, wanted in (("_opens", "lag", previous), ("_closes", "lead", following)):
+        for name, value in (wanted or {}).items():
+            value, distance = (value, 1) if isinstance(value, str) else value
+            shifts[name], depth = (edge, f"{function}({value}, {distance})"), max(depth, distance)
     inside = over(listed([*keys, "_block"]), listed(order))
-    across = over(listed(keys), listed(order))
+    across = over(listed(keys) or "true", listed(order))
     local = derive(
         derive(rows, _block=block),
-        **_edge_flags(inside),
+        **_edge_flags(inside, depth),
         **{name: f"{shift} {inside}" for name, (_, shift) in shifts.items()},
     )
     # Both branches read the same shuffle, so the input is computed once.
@@ -203,8 +207,9 @@ def _measures(
     return sums | {name: ("max", value) for name, value in (greatest or {}).items()}
 
 
-def _edge_flags(window: str) -> dict[str, str]:
-    return {"_opens": f"lag(false, 1, true) {window}", "_closes": f"lead(false, 1, true) {window}"}
+def _edge_flags(window: str, depth: int = 1) -> dict[str, str]:
+    beyond = f"(false, {depth}, true) {window}"
+    return {"_opens": f"lag{beyond}", "_closes": f"lead{beyond}"}
 
 
 def _numbered_runs(

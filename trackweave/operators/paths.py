@@ -14,7 +14,7 @@ from trackweave.functions.geometry import moved, norm
 from trackweave.functions.numbers import double, named, seconds_between
 from trackweave.kernel.arrays import Groups, values, with_columns
 from trackweave.operators.frames import arrange, derive, expressions, map_groups, schema_of
-from trackweave.operators.ordered import TIME_BLOCK, find_runs, with_neighbours
+from trackweave.operators.ordered import TIME_BLOCK, find_runs, with_earlier, with_neighbours
 from trackweave.operators.skew import PIECE, take_census
 from trackweave.operators.stations import at_known_station
 from trackweave.schemas import TRACK_KEY
@@ -125,7 +125,8 @@ def simplify_tracks(
 ) -> DataFrame:
     """Mark as ``kept`` the points that Douglas-Peucker needs to stay within ``tolerance_m``.
 
-    A track of more than ``task_rows`` points is thinned in pieces, each of which keeps its ends.
+    A track of more than ``task_rows`` points is cut after every so many, and each piece keeps its
+    ends. So the result depends on the data alone.
     """
     points = materialize(estimates.select("track_id", "seq", "ts_us", "px", "py"))
     schema = schema_of(points, points.columns, {"kept": "boolean"})
@@ -138,7 +139,10 @@ def simplify_tracks(
     marked = thinned(arrange(short, TRACK_KEY, _PATH_ORDER, n_tasks), "track_id")
     if hot is None:
         return marked
-    return thinned(hot.cut(hot.taken_from(points), _PATH_ORDER), "track_id", PIECE).union(marked)
+    long, keys = hot.taken_from(points), [*TRACK_KEY, PIECE]
+    numbered = with_earlier(long, TRACK_KEY, _PATH_ORDER, TIME_BLOCK, total={PIECE: "1"})
+    pieces = derive(numbered, **{PIECE: f"{PIECE} div {task_rows}"})
+    return thinned(arrange(pieces, keys, _PATH_ORDER, hot.n_tasks), *keys).union(marked)
 
 
 def _thin(

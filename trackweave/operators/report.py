@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from trackweave.functions.geometry import POSITION_ERROR
 from trackweave.functions.numbers import rms
-from trackweave.operators.frames import expressions
+from trackweave.operators.frames import expressions, union
 from trackweave.operators.readings import measured_position
 from trackweave.schemas import REPORT, STATE, TRACK_KEY, TRUE_POSITION
 
@@ -21,7 +21,7 @@ def track_report(estimates: DataFrame, identity: Sequence[str] = (*TRACK_KEY, "s
     return measured_position(estimates).select(*identity, *REPORT)
 
 
-def log_accounts(logs: DataFrame, parsed: DataFrame, report: DataFrame) -> DataFrame:
+def log_accounts(empty_logs: DataFrame, parsed: DataFrame, report: DataFrame) -> DataFrame:
     """For each log: its lines read, rejected and reported, its last state and its position RMSE."""
     read = parsed.groupBy("log_id").agg(
         *expressions(n_lines="count(*)", n_rejected="count(reject_reason)")
@@ -30,5 +30,5 @@ def log_accounts(logs: DataFrame, parsed: DataFrame, report: DataFrame) -> DataF
     reported = report.groupBy("log_id").agg(
         *expressions(n_reported="count(*)", **last_state, position_rmse=rms(POSITION_ERROR))
     )
-    accounts = logs.join(read, "log_id", "left").join(reported, "log_id", "left")
+    accounts = union(read, empty_logs).join(reported, "log_id", "left")
     return accounts.fillna(0, ["n_lines", "n_rejected", "n_reported"])

@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from trackweave.functions.numbers import listed
 from trackweave.operators.frames import derive, expressions, join_on_keys
 from trackweave.sources.scratch import materialize
 
@@ -71,20 +74,23 @@ class Census(NamedTuple):
 
 
 def take_census(rows: DataFrame, keys: Sequence[str], task_rows: int) -> Census:
-    """Count rows by key, which reads no other column and combines before it shuffles."""
+    """Count rows by key in one pass, which reads no other column and combines before it shuffles."""
     counts = rows.groupBy(*keys).agg(*expressions(_rows="count(*)"))
-    is_hot = f"_rows > {task_rows}"
-    [(n_ordinary, n_hot, n_hot_keys)] = counts.selectExpr(
-        f"sum(_rows) FILTER (WHERE NOT {is_hot})",
-        f"sum(_rows) FILTER (WHERE {is_hot})",
-        f"count_if({is_hot})",
-    ).collect()
-    n_tasks = tasks_for(rows.sparkSession, n_ordinary or 0, task_rows)
+    hot_key = f"if(_rows > {task_rows}, struct({listed(keys)}), NULL)"
+    sizes = counts.groupBy(*expressions(hot_key=hot_key)).agg(*expressions(n="sum(_rows)"))
+    known = sizes.limit(_MAX_BROADCAST_ROWS + 1).collect()
+    if are_few := len(known) <= _MAX_BROADCAST_ROWS:
+        n_rows, n_hot = sum(row.n for row in known), sum(row.n for row in known if row.hot_key)
+    else:
+        sizes = materialize(sizes)
+        n_rows, n_hot = sizes.selectExpr("sum(n)", "sum(nvl2(hot_key, n, 0))").first()
+    n_tasks = tasks_for(rows.sparkSession, n_rows - n_hot, task_rows)
     if not n_hot:
         return Census(n_tasks, None)
-    found = materialize(counts.where(is_hot).select(*keys))
-    if n_hot_keys <= _MAX_BROADCAST_ROWS:
-        found = F.broadcast(found)
+    if are_few:
+        table = pa.Table.from_struct_array(pa.array(known, to_arrow_type(sizes.schema)))
+        sizes = F.broadcast(rows.sparkSession.createDataFrame(table))
+    found = sizes.where("hot_key IS NOT NULL").select("hot_key.*")
     hot_tasks = tasks_for(rows.sparkSession, n_hot, task_rows, min_fill=0.2)
     return Census(n_tasks, HotKeys(tuple(keys), found, n_hot, task_rows, hot_tasks))
 

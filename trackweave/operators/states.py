@@ -107,6 +107,7 @@ def predict_states(
     states: DataFrame, dt: float | str, config: FilterConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Move ``ts_us``, ``x`` and ``cov`` on by ``dt`` seconds, without a shuffle."""
+    states = states.drop("root")  # It would be that of the old covariance.
     later = derive(states, ts_us=f"try_add(ts_us, bigint(rint({double(dt)} * {SECOND_US})))")
     kept = [name for name in states.columns if name not in _STATE_ARRAYS]
     predicted = _map_states(later, dt, config, stored.predicted, kept, _STATE_ARRAYS)
@@ -153,13 +154,6 @@ def update_states(
     return _map_states(pairs, dt, config, stored.corrected, kept, _STATE_ARRAYS)
 
 
-def score_readings(
-    pairs: DataFrame, dt: str, kept: Sequence[str], config: FilterConfig = DEFAULT_CONFIG
-) -> DataFrame:
-    """The ``kept`` columns and the ``nis`` of rows that each hold a state and a valid reading."""
-    return _map_states(pairs, dt, config, stored.corrected, kept, {"nis": "double"})
-
-
 def _first_readings(valid: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Fixed-width values keep this a hash aggregation, which needs no sort.
     firsts = {name: f"min_by({name}, seq)" for name in ("ts_us", *MEASURED)}

@@ -18,8 +18,9 @@ from trackweave.config import DEFAULT_CONFIG, FilterConfig
 from trackweave.functions.numbers import double
 from trackweave.kernel.arrays import stack
 from trackweave.kernel.models import Standard
+from trackweave.kernel.scan import SEAM_TOLERANCE
 from trackweave.kernel.tracks import STATE_FIELDS, Filtered, TrackFilter, setting_columns
-from trackweave.operators.frames import arrange, derive, join_on_keys, map_groups, schema_of
+from trackweave.operators.frames import arrange, derive, join_on_keys, map_groups, schema_of, union
 from trackweave.operators.long_tracks import LongTracks
 from trackweave.operators.readings import valid_readings
 from trackweave.operators.skew import take_census
@@ -41,11 +42,11 @@ class Workload(NamedTuple):
     @property
     def remaining(self) -> DataFrame:
         """The rows that are still to be filtered: short tracks, and the ends of long ones."""
-        return _union(self.short, self.long and self.long.last_pieces())
+        return union(self.short, self.long and self.long.last_pieces())
 
     def completed(self, estimates: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The estimates of the remaining rows, together with all the others."""
-        return _union(estimates, self.long and self.long.estimates(columns))
+        return union(estimates, self.long and self.long.estimates(columns))
 
 
 class Advance(NamedTuple):
@@ -64,7 +65,7 @@ class Tracker:
     even if its time is the same as or before the last one's.
 
     Methods that take ``states`` resume from them. A state has the keys, ``seq``, ``ts_us``, ``x``
-    and ``cov``, and must be sound; its track skips the readings up to that ``seq``.
+    and ``cov``, and must be sound; its track skips the readings up to that ``seq``, unless it is null.
 
     Calling a method counts the readings by key, and filters any long tracks, at once. The rest of
     the result is lazy.
@@ -78,6 +79,8 @@ class Tracker:
         strict: fail when a track breaks down. Otherwise its estimates end there, and the track
             and seq are logged.
         task_rows: a track that needs more filter steps than this is spread over several tasks.
+        seam_tolerance: how far the state that a piece of a long track starts from may differ
+            from the one that the piece before it ends in. Between 0 and 1.
     """
 
     keys: Sequence[str] = TRACK_KEY
@@ -86,6 +89,7 @@ class Tracker:
     model: Standard = Standard()
     strict: bool = False
     task_rows: int = 500_000
+    seam_tolerance: float = SEAM_TOLERANCE
 
     def estimates(
         self,
@@ -120,19 +124,26 @@ class Tracker:
         schema = schema_of(workload.short, columns, STATE_FIELDS)
         return self.map_filtered(workload, lambda filtered: filtered.states(columns), schema)
 
-    def advance(self, readings: DataFrame, states: DataFrame | None = None) -> Advance:
+    def advance(
+        self,
+        readings: DataFrame,
+        states: DataFrame | None = None,
+        outputs: Sequence[str] = STATE,
+        carry: Sequence[str] = (),
+    ) -> Advance:
         """Both the estimates and the final states, from one pass over the readings."""
-        workload = self.workload(readings, states=states, outputs=STATE)
-        columns = [*self.keys, "seq", "ts_us"]
-        schema = schema_of(workload.short, columns, self.output_types(STATE) | STATE_FIELDS)
+        workload = self.workload(readings, carry, states, outputs)
+        place = [*self.keys, "seq", "ts_us"]
+        columns = [*place, *carry]
+        schema = schema_of(workload.short, columns, self.output_types(outputs) | STATE_FIELDS)
 
         def emit_both(filtered: Filtered) -> pa.Table:
-            return stack(filtered.estimates(columns, STATE), filtered.states(columns))
+            return stack(filtered.estimates(columns, outputs), filtered.states(place))
 
         both = materialize(self.map_filtered(workload, emit_both, schema))
         return Advance(
-            workload.completed(both.where("x IS NULL").select(*columns, *STATE), columns),
-            both.where("x IS NOT NULL").select(*columns, *STATE_FIELDS),
+            workload.completed(both.where("x IS NULL").select(*columns, *outputs), columns),
+            both.where("x IS NOT NULL").select(*place, *STATE_FIELDS),
         )
 
     def breakdowns(self, readings: DataFrame) -> DataFrame:
@@ -153,15 +164,15 @@ class Tracker:
         openings = None if states is None else self.state_input(states)
         n_tasks, hot = take_census(self._keyed(readings), self.group_keys, self._limit)
         if hot is None:
-            return Workload(_union(rows, openings), n_tasks, None)
+            return Workload(union(rows, openings), n_tasks, None)
 
         # A track may be long only because of copies, and those combine before the shuffle.
         long_rows = hot.taken_from(rows).distinct()
         if openings is not None:
             long_openings = hot.taken_from(openings)
-            long_rows = _union(self._unseen(long_rows, hot.shared(long_openings)), long_openings)
+            long_rows = union(self._unseen(long_rows, hot.shared(long_openings)), long_openings)
         long = LongTracks(long_rows, hot, ["is_reading", *self.order], self.track_filter(), outputs)
-        return Workload(hot.excluded_from(_union(rows, openings)), n_tasks, long)
+        return Workload(hot.excluded_from(union(rows, openings)), n_tasks, long)
 
     def map_filtered(self, workload: Workload, emit: Emit, schema: str) -> DataFrame:
         """Filter what remains of a workload; ``emit`` turns each chunk of tracks into rows."""
@@ -194,6 +205,7 @@ class Tracker:
     def state_input(self, states: DataFrame) -> DataFrame:
         """Stored states as the rows that open their tracks."""
         defaults = {
+            "root": "cast(array() AS array<double>)",
             "mode": f"array_repeat(0D, {len(self._configs)})",
             "n_readings": "0L",
             "broken_seq": "bigint(NULL)",
@@ -205,7 +217,8 @@ class Tracker:
 
     def track_filter(self, *more_keys: str) -> TrackFilter:
         """The part of the tracker that runs inside tasks."""
-        return TrackFilter((*self.group_keys, *more_keys), self.model, self.config, self.strict)
+        keys = (*self.group_keys, *more_keys)
+        return TrackFilter(keys, self.model, self.config, self.strict, self.seam_tolerance)
 
     def output_types(self, outputs: Sequence[str]) -> dict[str, str]:
         return {name: self.track_filter().output_type(name) for name in outputs}
@@ -231,10 +244,6 @@ class Tracker:
         seen = derive(openings, _seen="struct(seq, broken_seq)").select(*self.group_keys, "_seen")
         return (
             join_on_keys(rows, seen, self.group_keys, "left")
-            .where("_seen IS NULL OR (seq > _seen.seq AND _seen.broken_seq IS NULL)")
+            .where("(seq <= _seen.seq) IS NOT TRUE AND _seen.broken_seq IS NULL")
             .drop("_seen")
         )
-
-
-def _union(rows: DataFrame, more: DataFrame | None) -> DataFrame:
-    return rows if more is None else rows.unionByName(more, allowMissingColumns=True)

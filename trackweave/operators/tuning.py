@@ -17,7 +17,7 @@ from trackweave.operators.frames import derive, expressions
 from trackweave.operators.stations import at_known_station, collect_configs
 from trackweave.operators.tracking import Tracker
 from trackweave.schemas import TRUE_POSITION
-from trackweave.sources.scratch import materialize
+from trackweave.sources.scratch import materialize, store
 
 _CONFIGS_PER_PASS = 16
 
@@ -57,16 +57,18 @@ def tune_process_noise(
     """Search each station's ``std_a`` and ``std_yawdd`` by the filter's own likelihood.
 
     A coarse grid picks the start. Then each station steps to its best neighbouring setting until
-    none lowers the cost by ``min_gain``. All stations search in the same passes over the
-    readings, and one that has settled takes no part in later ones.
+    none lowers the cost by ``min_gain``. The readings are joined with their stations once. All
+    stations search in the same passes, and one that has settled takes no part in later ones.
     """
+    measured = readings.select("track_id", "seq", "ts_us", "sensor_type", "z")
+    located = store(at_known_station(measured, tracks))
     grid = list(product(_START_STD_A, _START_STD_YAWDD))
     is_default = (
         f"std_a = {double(DEFAULT_CONFIG.std_a)} AND std_yawdd = {double(DEFAULT_CONFIG.std_yawdd)}"
     )
     cheapest = "min(struct(cost, std_a, std_yawdd))"
     search = materialize(
-        _station_costs(at_known_station(readings, tracks), grid, tracker)
+        _station_costs(located, grid, tracker)
         .groupBy("station_id")
         .agg(
             *expressions(
@@ -81,9 +83,8 @@ def tune_process_noise(
 
     neighbours = [(_scaled("best.std_a", a), _scaled("best.std_yawdd", b)) for a, b in _STEPS]
     while not (moving := search.where("moving").select("station_id", "best")).isEmpty():
-        centres = tracks.select("track_id", "station_id").join(moving, "station_id")
         offers = (
-            _station_costs(readings.join(centres, "track_id"), neighbours, tracker, moving)
+            _station_costs(located.join(moving, "station_id"), neighbours, tracker, moving)
             .groupBy("station_id")
             .agg(*expressions(offer=cheapest))
         )

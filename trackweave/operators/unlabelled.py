@@ -1,94 +1,162 @@
-"""Multi-object tracking from returns that carry no object id."""
+"""Multi-object tracking from returns that carry no object id.
+
+Every step is a join or an aggregation over single detections, so no task ever holds a station, a
+sweep or a span of time, however dense the traffic. Links are found first, for all sweeps at once;
+each chain of links is then filtered from end to end like any other track.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from trackweave.config import SECOND_US
-from trackweave.functions.numbers import floor_div
-from trackweave.kernel.sweeps import FOLLOWED_FIELDS, SweepRules, follow
-from trackweave.operators.frames import (
-    arrange,
-    derive,
-    expressions,
-    join_on_keys,
-    map_groups,
-    schema_of,
-)
-from trackweave.operators.graph import connected_components
-from trackweave.operators.readings import valid_readings
-from trackweave.operators.stations import at_known_station
-from trackweave.schemas import MEASURED, STATE
+from trackweave.config import DEFAULT_CONFIG, SECOND_US, FilterConfig
+from trackweave.functions.geometry import by_sensor
+from trackweave.functions.numbers import double, listed, seconds_between
+from trackweave.kernel.models import Standard
+from trackweave.operators.association import SWEEP, gated_pairs
+from trackweave.operators.frames import derive, expressions, join_on_keys
+from trackweave.operators.graph import connected_components, greedy_matching
+from trackweave.operators.readings import measured_position, valid_readings
+from trackweave.operators.spatial import join_within_reach
+from trackweave.operators.tracking import Tracker
+from trackweave.schemas import STATE, TIME_ORDER
 from trackweave.sources.scratch import materialize
 
-_DETECTION = ("detection_id", "station_id", "ts_us", "sensor_type")
-_WINDOW = ("station_id", "window")
-_SWEEP_ORDER = ("ts_us", "sensor_type", "z0", "detection_id", "track_id")
+# Of a new track's position, speed, heading and turn rate.
+NEW_TRACK_VARIANCES = (1.0, 1.0, 1.0, 0.5, 0.1)
+
+_PLACE = "struct(ts_us, sensor_type, detection_id)"
+
+
+@dataclass(frozen=True)
+class SweepRules:
+    """When a track is confirmed and when it ends, and how far an object may move between returns.
+
+    ``std_speed`` is in m/s, in any direction. ``link_gate`` is in squared deviations.
+    """
+
+    confirm_hits: int = 3
+    max_silence_us: int = SECOND_US
+    std_speed: float = 3.0
+    link_gate: float = 14.0
+    config: FilterConfig = DEFAULT_CONFIG
 
 
 def track_unlabelled_detections(
-    detections: DataFrame,
-    states: DataFrame,
-    tracks: DataFrame,
-    rules: SweepRules = SweepRules(),
-    window_us: int = 60 * SECOND_US,
-    lead_in_us: int = 5 * SECOND_US,
+    detections: DataFrame, states: DataFrame, tracks: DataFrame, rules: SweepRules = SweepRules()
 ) -> DataFrame:
-    """Give every valid detection an ``object_id`` and that object's state after it.
+    """Give every valid detection its track, named ``first_detection_id``, and the state after it.
 
-    Sweep by sweep, detections are gated and shared out one to one among a station's live tracks,
-    which include the sound stored ``states``. A detection that is left over has ``started`` a
-    track. A track is ``confirmed`` once it has enough hits or if it was stored, in which case
-    ``track_id`` names it. It has ``ended`` at the detection after which it stays silent too long.
-
-    A station's time is cut into windows that run in parallel. Each first replays a lead-in from
-    the window before, to pick up the objects already under way; a track is then joined to the one
-    that ended, in that window, on the very detection it continues from.
+    In each sweep, the sound stored ``states`` first claim the detections in their gates, one to
+    one. Any other detection continues the most recent one within reach that is still free, the
+    nearest among equals; failing that it has ``started`` a track. A track is ``confirmed`` once it
+    has enough hits or if it was stored, in which case ``track_id`` names it. It has ``ended`` at
+    the detection that nothing continues. Should its filter break down, the states are null.
     """
-    stored = at_known_station(states.select("track_id", "ts_us", "x", "cov"), tracks)
-    events = valid_readings(detections).select(*_DETECTION, *MEASURED)
-    home = floor_div("ts_us", window_us)
-    last = f"{home} + (pmod(ts_us, {window_us}) + {lead_in_us}) div {window_us}"
-    windowed = (
-        events.unionByName(stored, allowMissingColumns=True)
-        .transform(derive, window=f"explode(sequence({home}, {last}))")
-        .transform(derive, lead_in=f"window > {home}")
+    pairs = gated_pairs(detections, states, tracks, rules.max_silence_us, rules.config)
+    claims = greedy_matching(
+        pairs.selectExpr("nis AS cost", f"struct(track_id, {listed(SWEEP)}) AS a", "detection_id AS b")
+    ).selectExpr("b AS detection_id", "a.*")
+    last_claims = claims.groupBy("track_id").agg(*expressions(anchor=f"max({_PLACE}).detection_id"))
+    claimed = claims.join(last_claims, "track_id").select("detection_id", "track_id", "anchor")
+    # A stored track goes on from the last detection that it claimed, which stands for them all.
+    found = materialize(
+        measured_position(valid_readings(detections))
+        .join(claimed, "detection_id", "left")
+        .transform(derive, anchor="nvl(anchor, detection_id)")
+    )
+    chains = connected_components(greedy_matching(_possible_links(found, rules)))
+    chained = found.join(chains.toDF("anchor", "chain"), "anchor", "left")
+    chained = derive(chained, chain="nvl(chain, anchor)", seq="detection_id")
+    spans = chained.groupBy("chain").agg(
+        *expressions(first=f"min({_PLACE})", last=f"max({_PLACE})", stored_id="min(track_id)")
     )
-    arranged = arrange(windowed, _WINDOW, _SWEEP_ORDER)
-    schema = schema_of(arranged, _DETECTION, FOLLOWED_FIELDS)
-    followed = materialize(
-        map_groups(arranged, _WINDOW, partial(follow, rules, _WINDOW, _DETECTION), schema)
+    chained = materialize(join_on_keys(chained, spans, ["chain"], "inner"))
+
+    tracker = Tracker(["chain"], TIME_ORDER, rules.config, Standard(proper_angles=True))
+    estimates = tracker.estimates(chained, ["step", "nis", *STATE], states=_openings(chained, states))
+    started = "stored_id IS NULL AND detection_id = first.detection_id"
+    return chained.join(estimates.drop("chain", "ts_us"), "seq", "left").selectExpr(
+        "detection_id",
+        *SWEEP,
+        "first.detection_id AS first_detection_id",
+        "stored_id AS track_id",
+        f"{started} AS started",
+        f"(stored_id IS NOT NULL OR step + 1 >= {rules.confirm_hits}) IS TRUE AS confirmed",
+        "detection_id = last.detection_id AS ended",
+        f"if({started}, NULL, nis) AS nis",
+        *STATE,
     )
 
-    ends = followed.where("ended").selectExpr(
-        "detection_id AS previous_id", "fragment AS earlier", "track_id"
+
+def _openings(chained: DataFrame, states: DataFrame) -> DataFrame:
+    """Each chain's stored state, or else its first position with the motion of its first second.
+
+    The filter only moves a track along its yaw, so it settles much sooner with a rough heading.
+    """
+    resumed = (
+        chained.where("track_id IS NOT NULL AND anchor = detection_id")
+        .select("track_id", "chain")
+        .join(states, "track_id")
+    )
+    age = seconds_between("first.ts_us", "ts_us")
+    vx, vy = (f"nvl(try_divide(covar_pop({p}, {age}), var_pop({age})), 0)" for p in ("p1", "p2"))
+    position = f"min_by(p1, {_PLACE}), min_by(p2, {_PLACE})"
+    new = chained.where(f"stored_id IS NULL AND {age} <= 1").groupBy("chain")
+    x = f"array({position}, hypot({vx}, {vy}), atan2({vy}, {vx}), 0D)"
+    cov = f"array({', '.join(map(double, np.diag(NEW_TRACK_VARIANCES).ravel()))})"
+    new = new.agg(*expressions(ts_us="min(ts_us)", x=x, cov=cov))
+    return derive(new.union(resumed.select(new.columns)), seq="bigint(NULL)")
+
+
+def _possible_links(found: DataFrame, rules: SweepRules) -> DataFrame:
+    """The pairs of a detection ``a`` and a later one ``b`` that one object could have caused."""
+    config, gate = rules.config, double(rules.link_gate)
+    along = f"pow({config.std_radr}, 2)"
+    across = f"((z0 * z0 + {along}) * pow({config.std_radphi}, 2))"
+
+    def variance(lidar_std: float, share_along: str) -> str:
+        radar = f"{across} + ({along} - {across}) * pow({share_along}, 2)"
+        return by_sensor({"L": f"pow({lidar_std}, 2)", "R": radar})
+
+    spots = derive(
+        found,
+        xx=variance(config.std_laspx, "cos(z1)"),
+        yy=variance(config.std_laspy, "sin(z1)"),
+        xy=by_sensor({"L": "0", "R": f"({along} - {across}) * cos(z1) * sin(z1)"}),
     )
-    seams = materialize(
-        followed.where("detection_id = fragment")
-        .select("previous_id", "fragment")
-        .join(ends, "previous_id")
+    columns = ["detection_id", *SWEEP, "p1", "p2", "xx", "yy", "xy"]
+    most_drift = double((rules.std_speed * rules.max_silence_us / SECOND_US) ** 2)
+    # The other detection's noise is taken to be at most that of a radar at this range.
+    noise = f"{along} + (p1 * p1 + p2 * p2) * pow({config.std_radphi}, 2)"
+    reach = f"sqrt({gate} * ({most_drift} + xx + yy + {noise}))"
+    nearby = join_within_reach(
+        spots.where("anchor = detection_id").select(columns),
+        spots.where("track_id IS NULL").select(columns),
+        ["station_id"],
+        centre=("p1", "p2"),
+        reach=(reach, reach),
+        position=("p1", "p2"),
+        after_us=(0, rules.max_silence_us),
     )
-    chains = connected_components(seams.select("earlier", "fragment")).toDF("fragment", "object_id")
-
-    def with_object(rows: DataFrame) -> DataFrame:
-        chained = rows.join(chains, "fragment", "left")
-        return derive(chained, object_id="coalesce(object_id, fragment)")
-
-    origins = with_object(seams).groupBy("object_id").agg(*expressions(stored_id="min(track_id)"))
-    continued = seams.selectExpr("previous_id AS detection_id", "true AS continued")
-    return (
-        join_on_keys(with_object(followed), origins, ["object_id"], "left")
-        .join(continued, "detection_id", "left")
-        .selectExpr(
-            *_DETECTION,
-            "object_id",
-            "coalesce(stored_id, track_id) AS track_id",
-            "started",
-            "confirmed",
-            "ended AND continued IS NULL AS ended",
-            "nis",
-            *STATE,
-        )
+    drift = f"pow({double(rules.std_speed)} * {seconds_between('origin.ts_us', 'point.ts_us')}, 2)"
+    measured = derive(
+        nearby,
+        # At one time, lidar sweeps come before radar sweeps.
+        gap="""2 * (point.ts_us - origin.ts_us)
+               + int(point.sensor_type = 'R') - int(origin.sensor_type = 'R')""",
+        dx="point.p1 - origin.p1",
+        dy="point.p2 - origin.p2",
+        xx=f"point.xx + origin.xx + {drift}",
+        yy=f"point.yy + origin.yy + {drift}",
+        xy="point.xy + origin.xy",
     )
+    distance = "try_divide(yy * dx * dx - 2 * xy * dx * dy + xx * dy * dy, xx * yy - xy * xy)"
+    return measured.selectExpr(
+        f"struct(gap, {distance} AS distance) AS cost",
+        "origin.detection_id AS a",
+        "point.detection_id AS b",
+    ).where(f"cost.gap > 0 AND cost.distance <= {gate}")

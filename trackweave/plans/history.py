@@ -8,7 +8,7 @@ from trackweave.functions.geometry import VELOCITY, wrap
 from trackweave.functions.numbers import named
 from trackweave.jobs import archive, upkeep
 from trackweave.kernel.models import Gated, Standard
-from trackweave.operators import calibration, overlapped, report, smoothing, stations, switching
+from trackweave.operators import calibration, report, smoothing, stations, switching
 from trackweave.operators.frames import derive
 from trackweave.operators.tracking import Tracker
 from trackweave.plans.inputs import log_folder
@@ -18,6 +18,10 @@ from trackweave.sources.scratch import materialize, work_folder
 from trackweave.sources.tables import read_table, read_tables
 from trackweave.sources.versioned import VersionedTable
 
+# While an object stands still, its filter can magnify a difference a hundred thousand times. This
+# keeps even that below 0.01 m and 0.01 m/s.
+APPROXIMATE_SEAMS = 1e-8
+
 
 def track_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object's position, speed, heading and turn rate after each of its readings."""
@@ -102,6 +106,7 @@ def track_switching_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_long_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Position and velocity with long tracks filtered in overlapping pieces, to within 0.01."""
-    estimates = overlapped.track_overlapped(read_table(spark, data_dir, "readings"))
+    """Position and velocity with long tracks in smaller pieces, whose seams agree less closely."""
+    tracker = Tracker(task_rows=100_000, seam_tolerance=APPROXIMATE_SEAMS)
+    estimates = tracker.estimates(read_table(spark, data_dir, "readings"))
     return estimates.selectExpr("track_id", "seq", "ts_us", "px", "py", *named(VELOCITY))

@@ -20,7 +20,8 @@ from trackweave.sources.scratch import store, work_folder
 from trackweave.sources.tables import read_table
 from trackweave.sources.topics import DEFAULT_TOPIC, open_topic
 from trackweave.sources.versioned import VersionedTable
-from trackweave.streaming import alerts, duplicates, monitoring, reordering, sessions, tracking
+from trackweave.streaming import alerts, duplicates, monitoring, reordering, sessions
+from trackweave.streaming.batches import Batch
 from trackweave.streaming.replay import Replay, in_deliveries
 from trackweave.streaming.runs import StreamRun, await_all
 
@@ -120,39 +121,37 @@ def stream_sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object's state after each reading, from the streaming tracker."""
-    return _appended(spark, data_dir, "seq", lambda readings, _: tracking.track_stream(readings))
+    replay = Replay(read_table(spark, data_dir, "readings").drop(*TRUTH, "received_at"), "seq")
+    replay.through(partial(live.append_estimates, replay.stream(), replay.output))
+    return spark.read.parquet(replay.output)
 
 
 def stream_from_stored_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting scans through a tracker that starts from the stored states."""
-    replay = Replay(read_table(spark, data_dir, "scans"), order="seq")
+    replay = Replay(read_table(spark, data_dir, "scans"), order="seq", delivery_rows=5_000_000)
     states = read_table(spark, data_dir, "track_states")
-    replay.through(partial(live.append_estimates, replay.stream(), replay.output, states=states))
+    replay.through(partial(live.resume_estimates, replay.stream(), replay.output, states=states))
     return spark.read.parquet(replay.output)
 
 
 def stream_reordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates with readings held half a second to apply them in sensor-time order."""
-    return _appended(spark, data_dir, "seq", reordering.track_reordered)
+    return _appended(spark, data_dir, "seq", reordering.track_reordered, holds_back=True)
 
 
 def stream_idle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spell of a track's activity, closed after two silent seconds, with its last state."""
-    return _appended(spark, data_dir, _RECEIVED, sessions.track_sessions)
+    return _appended(spark, data_dir, _RECEIVED, sessions.track_sessions, holds_back=True)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that are left once measurements repeated within ten seconds are dropped."""
-
-    def without_resends(readings: DataFrame, run: StreamRun) -> DataFrame:
-        return duplicates.drop_resends(readings, run).drop("received_at", "z")
-
-    return _appended(spark, data_dir, _RECEIVED, without_resends)
+    return _appended(spark, data_dir, _RECEIVED, duplicates.drop_resends).drop("received_at", "z")
 
 
 def stream_nis_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever three readings in a row contradict a track's filter."""
-    return _appended(spark, data_dir, "seq", lambda readings, _: alerts.nis_alerts(readings))
+    return _appended(spark, data_dir, "seq", alerts.nis_alerts)
 
 
 def stream_pair_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +159,8 @@ def stream_pair_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(read_table(spark, data_dir, "readings").drop(*TRUTH), order="seq")
     lidar, radar = (replay.stream().where(F.col("sensor_type") == tag) for tag in "LR")
     replay.through(partial(live.keep_sensor_pairs, lidar, radar, replay.output))
-    return VersionedTable(spark, replay.output, live.SENSOR_PAIR).read()
+    pairs = VersionedTable(spark, replay.output, live.SENSOR_PAIR).read()
+    return pairs.select(*live.SENSOR_PAIR, "lidar_seq", "radar_seq", "gap_m")
 
 
 def stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,9 +188,11 @@ def _appended(
     spark: SparkSession,
     data_dir: str,
     order: str,
-    operator: Callable[[DataFrame, StreamRun], DataFrame],
+    operator: Callable[[Batch], DataFrame],
+    holds_back: bool = False,
 ) -> DataFrame:
     """All that an operator appends when the stored readings are replayed through it."""
     replay = Replay(read_table(spark, data_dir, "readings").drop(*TRUTH), order)
-    replay.through(lambda run: [run.append("rows", operator(replay.stream(), run), replay.output)])
+    readings, output = replay.stream(), replay.output
+    replay.through(lambda run: [run.append_batches("rows", readings, operator, output, holds_back)])
     return spark.read.parquet(replay.output)

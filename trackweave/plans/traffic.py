@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackweave.operators import association, encounters, paths, unlabelled
+from trackweave.operators import association, encounters, paths, scoring, unlabelled
 from trackweave.operators.states import initial_states
 from trackweave.operators.tracking import Tracker
 from trackweave.plans.history import track_batch
@@ -78,3 +78,21 @@ def track_unlabelled_detections(spark: SparkSession, data_dir: str) -> DataFrame
     detections, tracks = read_tables(spark, data_dir, "detections", "tracks")
     states = stored_states(spark, data_dir)
     return unlabelled.track_unlabelled_detections(detections, states, tracks)
+
+
+def score_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often nearest and one-to-one association find a return's true track, by station."""
+    detections, tracks, truth = read_tables(spark, data_dir, "detections", "tracks", "detection_truth")
+    states = stored_states(spark, data_dir)
+    pairs = materialize(association.gated_pairs(detections, states, tracks))
+    choices = {
+        "nearest": association.associate_detections(detections, pairs),
+        "one_to_one": association.assign_detections(detections, pairs),
+    }
+    return scoring.score_associations(choices, detections, states, tracks, truth)
+
+
+def score_unlabelled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The switches, mix-ups, misses and false tracks of following the anonymous returns."""
+    truth = read_table(spark, data_dir, "detection_truth")
+    return scoring.score_tracks(track_unlabelled_detections(spark, data_dir), truth)

@@ -27,6 +27,7 @@ TABLES = {
     "detections": """
         detection_id BIGINT, station_id BIGINT, ts_us BIGINT, sensor_type STRING,
         z ARRAY<DOUBLE>""",
+    "detection_truth": "detection_id BIGINT, object_id BIGINT",
     "tracks": "track_id BIGINT, station_id BIGINT, object_class STRING",
     "stations": "station_id BIGINT, station_name STRING, config_id BIGINT",
     "filter_configs": """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._made: set[str] = set()
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,8 +30,16 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
         self._fs.mkdirs(self._at(name))
         self._fs.deleteOnExit(self._at(name))
+        self._made.add(name)
         return f"{self.path}/{name}"
 
+    def remove_temporaries(self) -> None:
+        """Remove the subfolders that this very object made with ``create_temporary``."""
+        while self._made:
+            made = self._at(self._made.pop())
+            self._fs.delete(made, True)
+            self._fs.cancelDeleteOnExit(made)
+
     def uri(self) -> str:
         """The path with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._at()).toUri().toASCIIString()
@@ -37,11 +47,12 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it doesn't exist."""
-        if not self._fs.exists(self._at()):
+    def names(self, inside: str = "") -> list[str]:
+        """The sorted names of the entries, or of a subfolder's; none if it doesn't exist."""
+        if not self.contains(inside):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at()))
+        statuses = self._fs.listStatus(self._at(inside))
+        return sorted(status.getPath().getName() for status in statuses)
 
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
@@ -58,5 +69,16 @@ class Folder:
         rows.write.parquet(draft)
         self.move_in(draft, name)
 
+    def append_once(self, rows: DataFrame, label: str, kind: str = "parquet", **options) -> None:
+        """Add rows as plain files. Doing so again with the same label only completes the work."""
+        written = f"_appended/{quote(label, safe='')}"
+        if not self.contains(written):
+            draft = f"{self.path}/_appended/{uuid.uuid4().hex}"
+            rows.write.format(kind).options(**options).save(draft)
+            self.move_in(draft, written)
+        for name in self.names(written):
+            if name.startswith("part-"):
+                self.move_in(f"{self.path}/{written}/{name}", name)
+
     def _at(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")

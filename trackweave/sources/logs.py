@@ -2,67 +2,87 @@
 
 from __future__ import annotations
 
+import codecs
 import re
+import string
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from trackweave.operators.frames import derive, run_through
+from trackweave.operators.frames import derive, run_through, union
 from trackweave.operators.ordered import with_earlier
 from trackweave.sources.folders import ANY_FILE_AGE, Folder
 from trackweave.sources.scratch import materialize
 
 _LOG_ID = r"(?:^|/)(-?\d+)\.\w+$"
+_WHOLE_FILE_BYTES = 32 << 20
 
 
 def read_sensor_log(
-    spark: SparkSession, folder: str, whole_file_bytes: int = 32 << 20
+    spark: SparkSession, folder: str, whole_file_bytes: int = _WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """Every line of every log as ``log_id``, ``seq`` (its place from 0) and ``line``.
+    """Every line of every log as ``log_id``, ``seq`` (its place from 0) and ``line``, unchanged.
 
     Lines end at LF, CRLF or CR. A file of up to ``whole_file_bytes`` is numbered by the task that
-    reads it, with no shuffle; a larger one is split among tasks and numbered afterwards.
+    reads it, with no shuffle; a larger one is split among tasks and numbered afterwards. The rows
+    are the same either way.
     """
     files = spark.read.text(folder, wholetext=True)
     is_large = f"_metadata.file_size > {whole_file_bytes}"
     lines = _numbered_lines(files.where(f"NOT {is_large}"))
     if files.where(is_large).isEmpty():
         return lines
+    return lines.union(_number_splits(_split_lines(spark.read.text(folder).where(is_large))))
 
-    # Ids rise along a split. They are stored, because the numbering reads them twice.
-    unnumbered = materialize(
-        _with_log_id(spark.read.text(folder).where(is_large), "_metadata.file_name").selectExpr(
-            "log_id",
-            "value AS line",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS place",
-        )
-    )
-    numbered = with_earlier(unnumbered, ["log_id"], ["place"], "split", total={"seq": "1"})
-    return lines.union(numbered.select(lines.columns))
 
+def stream_sensor_log(
+    spark: SparkSession,
+    folder: str,
+    batch_bytes: int = 1 << 36,
+    whole_file_bytes: int = _WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """The lines of log files as they appear in a folder. Files must be moved in complete.
+
+    A batch holds whole files, and ``number_lines`` turns it into the rows of ``read_sensor_log``.
+    """
+
+    def files(wholetext: bool) -> DataFrame:
+        reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
+        is_small = f"_metadata.file_size <= {whole_file_bytes}"
+        return reader.text(folder, wholetext).where(f"({is_small}) = {wholetext}")
 
-def stream_sensor_log(spark: SparkSession, folder: str, batch_bytes: int = 1 << 30) -> DataFrame:
-    """The lines of log files as they appear in a folder. Files must be moved in complete."""
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
-    return _numbered_lines(reader.text(folder, wholetext=True))
+    return union(_numbered_lines(files(wholetext=True)), _split_lines(files(wholetext=False)))
 
 
-def list_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``log_id`` of every file, from Spark's file listing, since a scan skips empty files."""
-    paths = pa.table({"path": pa.array(spark.read.text(folder).inputFiles(), pa.string())})
-    return _with_log_id(spark.createDataFrame(paths), "path").select("log_id")
+def number_lines(batch: DataFrame) -> DataFrame:
+    """Give a ``seq`` to the lines of large files in a batch, whose rows must be as they were read."""
+    lines, split = batch.where("seq IS NOT NULL").drop("path", "split"), batch.where("seq IS NULL")
+    return lines if split.isEmpty() else lines.union(_number_splits(split.drop("seq")))
+
+
+def empty_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``log_id`` of every empty file. Scans skip those, so a task lists the folder for them."""
+    uri = Folder(spark, folder).uri()
+
+    def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = _open(uri)
+        names = [file.base_name for file in files.get_file_info(FileSelector(base)) if file.size == 0]
+        yield pa.record_batch([pa.array(names, pa.string())], ["name"])
+
+    names = spark.range(1, numPartitions=1).mapInArrow(find, "name STRING")
+    return _with_log_id(names.where("NOT name RLIKE '^[._]'"), "name").select("log_id")
 
 
 def write_log_files(logs: DataFrame, folder: str) -> None:
     """Write each row's ``log_text`` to a new file named by its ``log_id``, from the executors."""
-    uri = re.sub("^s3[an]:", "s3:", Folder(logs.sparkSession, folder).create().uri())
+    uri = Folder(logs.sparkSession, folder).create().uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = FileSystem.from_uri(uri)
+        files, base = _open(uri)
         for batch in batches:
             for log_id, text in zip(batch["log_id"].to_pylist(), batch["log_text"]):
                 _write_once(files, base, f"{log_id}.log", text.as_buffer() or b"")
@@ -71,6 +91,10 @@ def write_log_files(logs: DataFrame, folder: str) -> None:
     run_through(logs.select("log_id", "log_text").mapInArrow(write, "log_id BIGINT"))
 
 
+def _open(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe=string.punctuation)))
+
+
 def _write_once(files: FileSystem, folder: str, name: str, content: pa.Buffer | bytes) -> None:
     """Make a file appear whole, as readers skip hidden drafts. A retried task may find it done."""
     if files.get_file_info(f"{folder}/{name}").is_file:
@@ -99,3 +123,35 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
         .selectExpr("log_id", f"posexplode({lines}) AS (place, line)")
         .selectExpr("log_id", "bigint(place) AS seq", "line")
     )
+
+
+def _split_lines(lines: DataFrame) -> DataFrame:
+    return _with_log_id(lines, "_metadata.file_name").selectExpr(
+        "log_id",
+        "value AS line",
+        "_metadata.file_block_start AS split",
+        "_metadata.file_path AS path",
+    )
+
+
+def _number_splits(lines: DataFrame) -> DataFrame:
+    # Ids rise along a split. They are stored, because the numbering reads them twice.
+    placed = materialize(derive(lines, place="monotonically_increasing_id()"))
+    numbered = with_earlier(placed, ["log_id"], ["place"], "split", total={"seq": "1"})
+
+    # The reader of splits swallows a byte-order mark, so each file's first bytes are looked at.
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            has_mark = pa.array(map(_starts_with_mark, batch["path"].to_pylist()), pa.bool_())
+            yield batch.select(["log_id"]).filter(has_mark)
+
+    marks = placed.select("log_id", "path").distinct().mapInArrow(marked, "log_id BIGINT")
+    marks = derive(marks, seq="0L", mark=r"'\uFEFF'")
+    restored = numbered.join(marks, ["log_id", "seq"], "left")
+    return restored.selectExpr("log_id", "seq", "nvl(mark || line, line) AS line")
+
+
+def _starts_with_mark(uri: str) -> bool:
+    files, path = _open(uri)
+    with files.open_input_stream(path) as file:
+        return file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trackweave.sources.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
+_ABSURD_BYTES = 2**256
+_SCOPE: ContextVar[list[Folder]] = ContextVar("scratch_scope")
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -29,12 +34,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).create_temporary(f"{purpose}-{uuid.uuid4().hex}")
+    """A new, empty shared folder that lasts as long as its ``scratch_scope``, or the application."""
+    shared = Folder(spark, shared_folder(spark))
+    _SCOPE.get([]).append(shared)
+    return shared.create_temporary(f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the work folders made inside the block at its end, for jobs that run indefinitely."""
+    token = _SCOPE.set(parents := [])
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for parent in parents:
+            parent.remove_temporaries()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of ``rows``; for a plain scan, that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for results that are used again and again."""
+    # A checkpoint inherits the size estimate, which every join multiplies. In a loop its digits
+    # grow exponentially until planning stalls, whereas Parquet files start from their true size.
+    if estimated_bytes(rows) > _ABSURD_BYTES:
+        return store(rows)
     spark = rows.sparkSession
     shared, current = Folder(spark, shared_folder(spark)), spark.sparkContext.getCheckpointDir()
     if not current or not Folder(spark, current).uri().startswith(shared.uri()):

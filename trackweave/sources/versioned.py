@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -9,10 +10,19 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackweave.functions.numbers import listed
 from trackweave.operators.frames import derive, expressions, join_on_keys
 from trackweave.sources.folders import Folder
 
 _MARKS = ("_version", "_removed")
+_MAX_RANGES = 64
+
+
+class Clustering(NamedTuple):
+    """An integer column that is never null, and in which one change touches only a few spans."""
+
+    column: str
+    span: int
 
 
 class _Commit(NamedTuple):
@@ -21,20 +31,33 @@ class _Commit(NamedTuple):
     folder: str
     label: str
 
+    @property
+    def tier(self) -> int:
+        return int(self.kind.removeprefix("fold")) if self.kind.startswith("fold") else 0
+
 
 class VersionedTable:
     """A table made of Parquet folders, one for each change, for a single writer at a time.
 
     A change counts once an empty file names it in ``_commits``, so a job that stops halfway leaves
     the table as it was. A change may carry a label, such as a batch number; a second change with
-    the same label is ignored. An upsert writes only its own rows, and every ``compact_every``
-    upserts are folded into a new snapshot. Nothing is ever deleted: see ``obsolete_folders``.
+    the same label is ignored. Nothing is ever deleted: see ``obsolete_folders``.
+
+    A table takes either appends or upserts. An upsert writes only its own rows. More than
+    ``compact_every`` upserts are folded into one, as many folds into one of the next tier, and so
+    on, so that a row is rewritten only a few times however long the table lives.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        compact_every: int = 16,
+        clustering: Clustering | None = None,
     ) -> None:
-        self.spark, self.path, self.keys, self.compact_every = spark, path, keys, compact_every
+        self.spark, self.path, self.keys = spark, path, keys
+        self.compact_every, self.clustering = compact_every, clustering
         self._log = Folder(spark, f"{path}/_commits")
         self._commits = [_parse(name) for name in self._log.names()]
         self._schema = None
@@ -45,16 +68,30 @@ class VersionedTable:
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self._commits)
 
-    def read(self, where: str = "true") -> DataFrame:
-        """The rows as of opening the table and this object's changes; ``where`` may test keys."""
+    def before(self, label: str) -> VersionedTable:
+        """The table as it was before the change with this label, if there is one. For reading."""
+        earlier = copy.copy(self)
+        versions = (commit.version for commit in self._commits if commit.label == label)
+        earlier._commits = self._commits[: next(versions, None)]
+        return earlier
+
+    def read(self) -> DataFrame:
+        """The rows as of opening the table and this object's changes."""
+        return self._newest(self._live()).where("NOT _removed").drop(*_MARKS)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that equal a ``wanted`` row in its columns, which a key's changes mustn't alter.
+
+        With a clustering, whose column must be among those, the scan skips all other spans.
+        """
         live = self._live()
-        rows = self._scan(live).where(where)
-        upserts = [commit for commit in live if commit.kind == "upsert"]
-        if upserts and len(live) > 1:
-            changed = self._scan(upserts).where(where)
-            newest = changed.groupBy(*self.keys).agg(*expressions(_newest="max(_version)"))
-            rows = join_on_keys(rows, newest, self.keys, "left")
-            rows = rows.where("_version >= coalesce(_newest, 0)").drop("_newest")
+        rows = self._scan(live)
+        if self.clustering and len(self._commits) > 2:
+            rows = rows.where(self._within_spans_of(wanted))
+        rows = join_on_keys(rows, wanted, wanted.columns, "semi")
+        if len(live) > 1:
+            newest = f"max(_version) OVER (PARTITION BY {listed(self.keys) or 'true'})"
+            rows = derive(rows, _removed=f"_removed OR _version < {newest}")
         return rows.where("NOT _removed").drop(*_MARKS)
 
     def written_by(self, label: str) -> DataFrame:
@@ -75,17 +112,47 @@ class VersionedTable:
             removals = derive(clear.select(*self.keys), _removed="true")
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._commit("upsert", changes, label)
-        if len(self._live()) > self.compact_every:
-            self.replace(self.read())
+        self._fold()
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that a newer snapshot has superseded, for a retention job to remove."""
-        superseded = self._commits[: len(self._commits) - len(self._live())]
-        return [f"{self.path}/{commit.folder}" for commit in superseded]
+        """The folders that a snapshot or fold has superseded, for a retention job to remove."""
+        live = set(self._live())
+        return [f"{self.path}/{commit.folder}" for commit in self._commits if commit not in live]
+
+    def _fold(self) -> None:
+        live = self._live()
+        peers = [commit for commit in live if commit.tier == live[-1].tier]
+        if len(peers) > self.compact_every:
+            rows = self._newest(peers).where("NOT _removed" if peers == live else "true")
+            if by := self.clustering and self.clustering.column:
+                rows = rows.repartitionByRange(by, *self.keys).sortWithinPartitions(by)
+            self._commit(f"fold{live[-1].tier + 1}", rows, "")
+            self._fold()
 
     def _live(self) -> list[_Commit]:
-        snapshots = (c.version for c in reversed(self._commits) if c.kind == "snapshot")
-        return self._commits[next(snapshots, 0) :]
+        live = []
+        for commit in self._commits:
+            while live and (commit.kind == "snapshot" or live[-1].tier < commit.tier):
+                live.pop()
+            live.append(commit)
+        return live
+
+    def _newest(self, commits: Sequence[_Commit]) -> DataFrame:
+        rows = self._scan(commits)
+        if upserts := [commit for commit in commits[1:] if commit.kind != "append"]:
+            changed = self._scan(upserts).groupBy(*self.keys)
+            newest = changed.agg(*expressions(_newest="max(_version)"))
+            rows = join_on_keys(rows, newest, self.keys, "left")
+            rows = rows.where("_version >= coalesce(_newest, 0)").drop("_newest")
+        return rows
+
+    def _within_spans_of(self, wanted: DataFrame) -> str:
+        """A condition that Parquet can test against its statistics. Spans share a few ranges."""
+        column, span = self.clustering
+        spans = wanted.groupBy(*expressions(slot=f"pmod(`{column}` div {span}, {_MAX_RANGES})"))
+        ranges = spans.agg(*expressions(low=f"min(`{column}`)", high=f"max(`{column}`)")).collect()
+        tests = [f"`{column}` >= {row.low}L AND `{column}` <= {row.high}L" for row in ranges]
+        return " OR ".join(tests) or "false"
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:

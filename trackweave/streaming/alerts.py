@@ -2,69 +2,40 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from trackweave.config import CHI2_95
-from trackweave.kernel.arrays import Groups, sort, values, with_columns
-from trackweave.kernel.tracks import TrackFilter
-from trackweave.operators.frames import types_of
+from trackweave.operators.accuracy import IS_SUSPECT
+from trackweave.operators.frames import derive, union
+from trackweave.operators.ordered import SEQ_BLOCK, with_neighbours
 from trackweave.operators.tracking import Tracker
-from trackweave.streaming.stateful import State, Update, cohort, continued, map_with_state
+from trackweave.sources.scratch import materialize
+from trackweave.streaming.batches import Batch
 
 
-def nis_alerts(readings: DataFrame, tracker: Tracker = Tracker(), run_length: int = 3) -> DataFrame:
+def nis_alerts(batch: Batch, tracker: Tracker = Tracker(), run_length: int = 3) -> DataFrame:
     """One alert as soon as a track has ``run_length`` suspect steps in a row.
 
     A step is suspect if its NIS exceeds the 95 % limit. An alert has the ``seq``, ``ts_us`` and
     position of the step that raised it, the run's ``first_seq`` and its ``peak_nis`` so far.
     """
-    rows = tracker.filter_input(readings)
-    return map_with_state(
-        rows,
-        cohort(tracker.group_keys),
-        _SuspectRuns(tracker.track_filter(), run_length),
-        output={
-            **types_of(rows, [*tracker.keys, "seq", "ts_us"]),
-            "first_seq": "bigint",
-            **dict.fromkeys(["peak_nis", "px", "py"], "double"),
-        },
-        identity=[*tracker.group_keys, "seq"],
+    keys, last_steps = tracker.keys, batch.memory("last_steps", tracker.keys)
+    estimates = batch.track(tracker, ["nis", "px", "py"], ["sensor_type"]).estimates
+    steps = derive(estimates, back0=f"struct(seq, nis, ({IS_SUSPECT}) IS TRUE AS suspect)")
+    placed = with_neighbours(
+        union(steps, last_steps.recall(batch.rows)),
+        keys,
+        ["seq"],
+        SEQ_BLOCK,
+        previous={f"back{i}": ("back0", i) for i in range(1, run_length + 1)},
+        following={"outdated": ("true", run_length)},
+    )
+    run = [f"back{i}" for i in range(run_length)]
+    all_suspect = " AND ".join(f"{step}.suspect" for step in run)
+    # Remembered steps have no time, and raise nothing a second time.
+    raises = f"ts_us IS NOT NULL AND {all_suspect} AND back{run_length}.suspect IS NOT TRUE"
+    notable = materialize(placed.where(f"outdated IS NULL OR {raises}"))
+    last_steps.update(notable.where("outdated IS NULL").select(*keys, "seq", "back0"))
+    peak = f"array_max(array({', '.join(run)}).nis) AS peak_nis"
+    return notable.where(raises).selectExpr(
+        *keys, "seq", "ts_us", f"{run[-1]}.seq AS first_seq", peak, "px", "py"
     )
-
-
-@dataclass(frozen=True)
-class _SuspectRuns:
-    """Keeps the tracks' ``filters``, and the first steps of their ``open_runs`` of suspects."""
-
-    track_filter: TrackFilter
-    run_length: int
-
-    def __call__(self, arrived: pa.Table, state: State, watermark_us: int) -> Update:
-        keys = self.track_filter.keys
-        estimates, filters = self.track_filter.advance(
-            state.get("filters"),
-            sort(arrived, ["seq"]),
-            columns=[*keys, "seq", "ts_us", "sensor_type"],
-            outputs=["nis", "px", "py"],
-        )
-        steps = continued([state.get("open_runs")], estimates, keys, ["seq"])
-        nis, radar = values(steps["nis"]), values(pc.equal(steps["sensor_type"], "R"))
-        suspect = nis > np.where(radar, CHI2_95["R"], CHI2_95["L"])
-        tracks = Groups.by(steps, keys)
-        runs = Groups(tracks.opens | (suspect != np.roll(suspect, 1)))
-
-        raising = suspect & (runs.position == self.run_length - 1) & values(steps["is_new"])
-        members = np.flatnonzero(raising)[:, None] - np.arange(self.run_length)
-        alerts = with_columns(
-            steps.filter(raising),
-            first_seq=steps["seq"].take(members[:, -1]),
-            peak_nis=nis[members].max(axis=1),
-        )
-        is_open = suspect & (runs.lasts[runs.of_row] == tracks.lasts[tracks.of_row])
-        open_runs = steps.filter(is_open & (runs.position < self.run_length))
-        return Update(alerts, {"filters": filters, "open_runs": open_runs})

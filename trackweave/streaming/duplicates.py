@@ -8,15 +8,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trackweave.config import SECOND_US
-from trackweave.functions.numbers import floor_div
-from trackweave.kernel.arrays import Groups, sort, stack, values
-from trackweave.kernel.tracks import seconds_between
-from trackweave.operators.frames import derive
+from trackweave.functions.numbers import double, floor_div, listed, seconds_between
+from trackweave.kernel.arrays import values
+from trackweave.operators.frames import derive, expressions, join_on_keys, union
+from trackweave.operators.ordered import over
 from trackweave.operators.readings import valid_readings
 from trackweave.schemas import MEASURED, TRACK_KEY
-from trackweave.streaming.runs import StreamRun
-from trackweave.streaming.stateful import State, Update, cohort, first_expiry_us, map_with_state
+from trackweave.sources.scratch import materialize
+from trackweave.streaming.batches import Batch
+from trackweave.streaming.clocks import with_reception, with_silence
+from trackweave.streaming.stateful import map_with_state
 
 _BLOCK_OFFSETS = 1 << 16
 
@@ -28,55 +29,47 @@ def drop_copies(messages: DataFrame) -> DataFrame:
     a busy partition is spread over tasks in blocks of offsets.
     """
 
-    def update(arrived: pa.Table, state: State, watermark_us: int) -> Update:
-        bits = values(state["seen"]["bits"]) if state else np.zeros(_BLOCK_OFFSETS // 8, np.uint8)
+    def update(arrived: pa.Table, state: pa.Table | None) -> tuple[pa.Table, pa.Table]:
+        bits = values(state["bits"]) if state else np.zeros(_BLOCK_OFFSETS // 8, np.uint8)
         seen = np.unpackbits(bits)
         offsets, firsts = np.unique(values(arrived["msg_offset"]), return_index=True)
         unseen = arrived.take(firsts[seen[offsets % _BLOCK_OFFSETS] == 0])
         seen[offsets % _BLOCK_OFFSETS] = 1
-        return Update(unseen, {"seen": pa.table({"bits": np.packbits(seen)})})
+        return unseen, pa.table({"bits": np.packbits(seen)})
 
     block = ["partition_id", floor_div("msg_offset", _BLOCK_OFFSETS)]
     return map_with_state(messages, block, update, dict(messages.dtypes), identity=["msg_offset"])
 
 
 def drop_resends(
-    readings: DataFrame,
-    run: StreamRun,
+    batch: Batch,
     keys: Sequence[str] = TRACK_KEY,
     within_seconds: float = 10.0,
-    lateness_seconds: int = 5,
+    lateness_seconds: float = 5.0,
 ) -> DataFrame:
     """Keep the valid readings whose measurement wasn't also received in the seconds before.
 
     A measurement is a track, time, sensor and values. Each repeat restarts its time span, and it
-    is forgotten once that has passed. Readings are passed on at once, and must arrive in order of
-    ``received_at`` to within ``lateness_seconds``.
+    is forgotten once that has passed on its own track's clock; see ``with_silence``. Readings are
+    passed on at once. Each track's must arrive in order of ``received_at``, however far behind
+    those of other tracks.
     """
-    measurement = [*keys, "ts_us", "sensor_type", *MEASURED]
-
-    def update(arrived: pa.Table, state: State, watermark_us: int) -> Update:
-        rows = stack(state.get("recent"), sort(arrived, ["seq"]))
-        rows = sort(rows, [*measurement, "received_at"])
-        repeats, received = Groups.by(rows, measurement), values(rows["received_at"])
-        pause = seconds_between(np.roll(received, 1), received)
-        is_news = (repeats.opens | (pause > within_seconds)) & values(rows["seq"].is_valid())
-
-        # These rows are about to move the watermark on, so what it will expire needn't be stored.
-        newest_us = int(received.max(initial=watermark_us))
-        horizon_us = max(watermark_us, newest_us - lateness_seconds * SECOND_US)
-        can_recur = seconds_between(received[repeats.lasts], horizon_us) <= within_seconds
-        recent = rows.select([*measurement, "received_at"]).take(repeats.lasts[can_recur])
-        wake_us = first_expiry_us(recent["received_at"], within_seconds)
-        return Update(rows.filter(is_news), {"recent": recent}, wake_us)
-
-    flat = valid_readings(readings).drop("z")
-    kept = map_with_state(
-        run.with_clock(flat, "unix_micros(received_at)", lateness_seconds),
-        # Repeats share their sensor time, so a long track can be spread over tasks by that time.
-        [*cohort(keys), floor_div("ts_us", 600 * SECOND_US)],
-        update,
-        output=dict(flat.dtypes),
-        identity=[*keys, "seq"],
+    measurement, memory = [*keys, "ts_us", "sensor_type", *MEASURED], batch.memory("recent")
+    arrived = valid_readings(batch.rows).drop("z").dropDuplicates([*keys, "seq"])
+    # Remembered measurements have no seq, and come first.
+    order = listed(measurement), "seq IS NOT NULL, received_us, seq"
+    last_us = f"max(received_us) {over(*order, 'ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
+    rows = union(with_reception(arrived), memory.recall())
+    rows = with_silence(materialize(derive(rows, last_us=last_us)))
+
+    latest = rows.groupBy(*measurement).agg(
+        *expressions(received_us="max(received_us)", heard_us="max(heard_us)")
     )
+    clocks = rows.groupBy(*keys).agg(*expressions(now_us="max(received_us)", idle="min(silence)"))
+    age = f"{seconds_between('received_us', 'now_us')} + greatest(idle - {double(lateness_seconds)}, 0)"
+    recent = join_on_keys(latest, clocks, keys, "inner").where(f"{age} <= {double(within_seconds)}")
+    memory.replace(recent.select(latest.columns))
+
+    is_repeat = f"{seconds_between('last_us', 'received_us')} <= {double(within_seconds)}"
+    kept = rows.where(f"seq IS NOT NULL AND ({is_repeat}) IS NOT TRUE").select(arrived.columns)
     return derive(kept, z="if(sensor_type = 'R', array(z0, z1, z2), array(z0, z1))")

@@ -3,113 +3,112 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trackweave.config import SECOND_US
 from trackweave.functions.geometry import coasted_position, norm
 from trackweave.functions.numbers import floor_div, named, period_start, seconds_between
 from trackweave.operators.accuracy import scored
 from trackweave.operators.audits import DELAY_US
-from trackweave.operators.frames import derive, expressions
+from trackweave.operators.frames import derive, expressions, join_on_keys, union
 from trackweave.operators.parsing import decode_payload, parse_readings
 from trackweave.operators.readings import measured_position, valid_readings
 from trackweave.operators.stations import at_known_station, with_station
+from trackweave.sources.scratch import materialize
 from trackweave.sources.topics import MESSAGE_ID
-from trackweave.streaming.runs import CLOCK, StreamRun
+from trackweave.streaming.batches import Batch
 
 ERROR_WINDOW = ("station_id", "window_start_us")
 
+_SIDES = {"lidar": "L", "radar": "R"}
 
-def sensor_health(messages: DataFrame, run: StreamRun, lateness_seconds: int = 60) -> DataFrame:
-    """Volume, sensor mix, rejects, tracks and delay for each partition and minute, once it closes.
 
-    Messages must arrive in order of ``broker_ts`` to within ``lateness_seconds``.
-    """
-    parsed = parse_readings(decode_payload(messages)).selectExpr(
+def health_facts(messages: DataFrame) -> DataFrame:
+    """What ``sensor_health`` needs to know of each message."""
+    return parse_readings(decode_payload(messages)).selectExpr(
         *MESSAGE_ID,
         "msg_key",
-        "broker_ts",
-        "sensor_type",
-        f"{DELAY_US} AS delay",
         f"{period_start('broker_ts', seconds=60)} AS window_start",
+        "bigint(sensor_type <=> 'L') AS n_lidar",
+        "bigint(sensor_type <=> 'R') AS n_radar",
+        "bigint(sensor_type IS NULL) AS n_rejected",
+        f"{DELAY_US} AS max_delay_us",
     )
-    # Streams can't count distinct values, so tracks are counted as the rows of a first grouping.
-    per_track = (
-        run.with_clock(parsed, "unix_micros(broker_ts)", lateness_seconds)
-        .dropDuplicates([*MESSAGE_ID, CLOCK])
-        .groupBy(F.window(CLOCK, "1 minute"), "partition_id", "window_start", "msg_key")
-        .agg(
-            *expressions(
-                lidar="count_if(sensor_type = 'L')",
-                radar="count_if(sensor_type = 'R')",
-                rejected="count_if(sensor_type IS NULL)",
-                delay="max(delay)",
-            )
-        )
-    )
-    totals = {
-        "n_lidar": "sum(lidar)",
-        "n_radar": "sum(radar)",
-        "n_rejected": "sum(rejected)",
-        "n_tracks": "count_if(lidar + radar > 0)",
-        "max_delay_us": "max(delay)",
+
+
+def sensor_health(batch: Batch, lateness_seconds: int = 60) -> DataFrame:
+    """Volume, sensor mix, rejects, tracks and delay for each partition and minute, once it closes.
+
+    The rows are the ``health_facts`` of distinct messages. Each partition has its own clock, and a
+    minute closes once that is ``lateness_seconds`` past its end. Should a partition's time step
+    back further than that, the stragglers make a second row for their minute; none is dropped.
+    """
+    minute, memory = ["partition_id", "window_start"], batch.memory("open_minutes")
+    sums = {name: f"sum({name})" for name in ("n_lidar", "n_radar", "n_rejected")}
+    by_track = union(batch.rows, memory.recall()).groupBy(*minute, "msg_key")
+    tracks = materialize(by_track.agg(*expressions(**sums, max_delay_us="max(max_delay_us)")))
+
+    clocks = tracks.groupBy("partition_id").agg(*expressions(newest="max(window_start)"))
+    age = seconds_between("unix_micros(window_start)", "unix_micros(newest)")
+    is_open = "false" if batch.is_last else f"{age} < {60 + lateness_seconds}"
+    timed = join_on_keys(tracks, clocks, ["partition_id"], "inner")
+    memory.replace(timed.where(is_open).drop("newest"))
+    totals = dict(sums, n_tracks="count_if(n_lidar + n_radar > 0)", max_delay_us="max(max_delay_us)")
+    return timed.where(f"NOT ({is_open})").groupBy(*minute).agg(*expressions(**totals))
+
+
+def sensor_halves(readings: DataFrame) -> DataFrame:
+    """Each valid reading as its sensor's half of a pair: a seq and a measured position."""
+    halves = {
+        f"{side}_{name}": f"if(sensor_type = '{tag}', {name}, NULL)"
+        for side, tag in _SIDES.items()
+        for name in ("seq", "p1", "p2")
     }
-    per_minute = per_track.groupBy("window", "partition_id", "window_start")
-    return per_minute.agg(*expressions(**totals)).drop("window")
+    return measured_position(valid_readings(readings)).selectExpr("track_id", "ts_us", *named(halves))
 
 
-def pair_sensors(lidar: DataFrame, radar: DataFrame) -> DataFrame:
+def merge_sensor_pairs(halves: DataFrame) -> DataFrame:
     """For each track and instant, each sensor's first reading and the distance between the two.
 
-    This is a full outer join written as an aggregation. In update mode a row appears with the
-    first reading and is completed whenever its partner comes, so none has to be declared late.
+    This is a full outer join written as an aggregation, so its rows can be merged again.
     """
-    sides = {"lidar": "L", "radar": "R"}
-    seqs = {side: f"if(sensor_type = '{tag}', seq, NULL)" for side, tag in sides.items()}
-    firsts = {f"{side}_seq": f"min({seq})" for side, seq in seqs.items()}
+    firsts = {f"{side}_seq": f"min({side}_seq)" for side in _SIDES}
     positions = {
-        f"{side}_{axis}": f"min_by({axis}, {seq})"
-        for side, seq in seqs.items()
+        f"{side}_{axis}": f"min_by({side}_{axis}, {side}_seq)"
+        for side in _SIDES
         for axis in ("p1", "p2")
     }
-    return (
-        measured_position(valid_readings(lidar.unionByName(radar)))
-        .groupBy("track_id", "ts_us")
-        .agg(*expressions(**firsts, **positions))
-        .transform(derive, gap_m=norm("lidar_p1 - radar_p1", "lidar_p2 - radar_p2"))
-        .drop(*positions)
-    )
+    pairs = halves.groupBy("track_id", "ts_us").agg(*expressions(**firsts, **positions))
+    return derive(pairs, gap_m=norm("lidar_p1 - radar_p1", "lidar_p2 - radar_p2"))
 
 
-def changed_error_windows(
+def error_windows(
     estimates: DataFrame,
     tracks: DataFrame,
-    stored: DataFrame | None,
     slide_us: int = 30 * SECOND_US,
     slides_per_window: int = 2,
 ) -> DataFrame:
-    """The sliding windows that a batch of estimates falls in, merged with their ``stored`` rows."""
+    """Each station's position error in the sliding windows that some estimates fall in."""
     errors = derive(scored(estimates), slide=floor_div("ts_us", slide_us))
     slides = errors.groupBy("track_id", "slide").agg(
         *expressions(n_scored="count(*)", squares="sum(error * error)", max_error="max(error)")
     )
-    windows = (
+    return merge_error_windows(
         with_station(slides, tracks)
         .transform(derive, first=f"explode(sequence(slide - {slides_per_window - 1}, slide))")
-        .transform(derive, window_start_us=f"try_multiply(first, {slide_us})", changed="true")
+        .transform(derive, window_start_us=f"nvl(try_multiply(first, {slide_us}), {-(2**63)}L)")
     )
-    if stored is not None:
-        windows = windows.unionByName(stored, allowMissingColumns=True)
-    merged = windows.groupBy(*ERROR_WINDOW).agg(
+
+
+def merge_error_windows(parts: DataFrame) -> DataFrame:
+    """One row for each station and window, from rows that each cover some of its estimates."""
+    return parts.groupBy(*ERROR_WINDOW).agg(
         *expressions(
             n_scored="sum(n_scored)",
             position_rmse="sqrt(sum(squares) / sum(n_scored))",
             max_error="max(max_error)",
             squares="sum(squares)",
-            changed="bool_or(changed)",
         )
     )
-    return merged.where("changed").drop("changed")
 
 
 def positions_by_second(estimates: DataFrame, tracks: DataFrame) -> DataFrame:

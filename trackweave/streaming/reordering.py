@@ -2,31 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import replace
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trackweave.kernel.arrays import Groups, sort, stack, values, with_columns
-from trackweave.kernel.tracks import TrackFilter, open_to_any_seq, seconds_between
-from trackweave.operators.frames import types_of
+from trackweave.functions.numbers import double, seconds_between
+from trackweave.operators.frames import derive, expressions, join_on_keys, union
+from trackweave.operators.ordered import SEQ_BLOCK, with_earlier
+from trackweave.operators.readings import distinct_valid
 from trackweave.operators.tracking import Tracker
 from trackweave.schemas import STATE, TIME_ORDER
-from trackweave.streaming.runs import StreamRun
-from trackweave.streaming.stateful import (
-    END_OF_INPUT,
-    State,
-    Update,
-    cohort,
-    continued,
-    map_with_state,
-)
+from trackweave.sources.scratch import materialize
+from trackweave.streaming.batches import Batch
 
 
 def track_reordered(
-    readings: DataFrame, run: StreamRun, tracker: Tracker = Tracker(), wait_seconds: float = 0.5
+    batch: Batch, tracker: Tracker = Tracker(), wait_seconds: float = 0.5
 ) -> DataFrame:
     """Apply readings in sensor-time order, holding each until nothing can come before it.
 
@@ -34,58 +25,30 @@ def track_reordered(
     ``wait_seconds`` behind that clock is passed on as ``too_late``, without a state. Each track's
     readings must arrive in ``seq`` order from batch to batch.
     """
-    rows = tracker.filter_input(readings)
-    return map_with_state(
-        # The stream's clock stands still until the end of input, so no reading is dropped as late.
-        run.with_clock(rows, time_us="0", lateness_seconds=60),
-        cohort(tracker.group_keys),
-        _Reorder(tracker.track_filter(), wait_seconds),
-        output={
-            **types_of(rows, [*tracker.keys, "seq", "ts_us"]),
-            "too_late": "boolean",
-            **tracker.output_types(STATE),
-        },
-        identity=[*tracker.group_keys, "seq"],
-    )
-
-
-@dataclass(frozen=True)
-class _Reorder:
-    """Keeps each track's ``marks`` (last seq and clock), ``held`` readings and ``filters``."""
-
-    track_filter: TrackFilter
-    wait_seconds: float
 
-    def __call__(self, arrived: pa.Table, state: State, watermark_us: int) -> Update:
-        keys = self.track_filter.keys
-        rows = continued([state.get("marks"), state.get("held")], arrived, keys, ["seq"])
-        tracks, ts_us = Groups.by(rows, keys), values(rows["ts_us"])
-        clock_then = pd.Series(ts_us).groupby(tracks.of_row).cummax().to_numpy()
-        clock_now = clock_then[tracks.lasts]
-
-        too_late = values(rows["is_new"]) & self._is_behind(ts_us, clock_then)
-        waiting = values(rows["sensor_type"].is_valid()) & ~too_late
-        due = self._is_behind(ts_us, clock_now[tracks.of_row]) | (watermark_us == END_OF_INPUT)
-
-        columns = [*keys, "seq", "ts_us"]
-        estimates, filters = self.track_filter.advance(
-            state.get("filters"), sort(rows.filter(waiting & due), TIME_ORDER), columns, STATE
-        )
-        output = stack(
-            with_columns(estimates, too_late=False),
-            with_columns(rows.select(columns).filter(too_late), too_late=True),
-        )
-        marks = with_columns(
-            rows.select(keys).take(tracks.firsts),
-            seq=tracks.greatest(values(rows["seq"])),
-            ts_us=clock_now,
-        )
-        held = rows.filter(waiting & ~due)
-        return Update(
-            output,
-            {"marks": marks, "held": held, "filters": open_to_any_seq(filters)},
-            wake_us=END_OF_INPUT if len(held) else None,
-        )
+    def behind(clock: str) -> str:
+        return f"({seconds_between('ts_us', clock)} > {double(wait_seconds)}) IS TRUE"
+
+    # The reading that sets a track's clock is always among those held, so they carry the clock.
+    keys = tracker.keys
+    held, filters = batch.memory("held", keys), batch.memory("filters", keys)
+    arrived = distinct_valid(batch.rows, "ts_us", "sensor_type", "z", keys=keys)
+    arrived = derive(arrived, last_seq="bigint(NULL)")
+    rows = materialize(union(arrived, held.recall(None if batch.is_last else batch.rows)))
+    marks = rows.groupBy(*keys).agg(
+        *expressions(clock="max(ts_us)", seen="max(last_seq)", newest="max(nvl(last_seq, seq))")
+    )
+    timed = with_earlier(rows, keys, ["seq"], SEQ_BLOCK, greatest={"clock_then": "ts_us"})
+    judged = materialize(
+        join_on_keys(timed, marks, keys, "inner")
+        .where("last_seq IS NOT NULL OR (seq <= seen) IS NOT TRUE")
+        .transform(derive, too_late=behind("clock_then"), last_seq="newest")
+        .transform(derive, due="true" if batch.is_last else behind("clock"))
+    )
+    (held.replace if batch.is_last else held.update)(judged.where("NOT due").select(rows.columns))
 
-    def _is_behind(self, ts_us: np.ndarray, clock: np.ndarray) -> np.ndarray:
-        return seconds_between(ts_us, clock) > self.wait_seconds
+    due = judged.where("due AND NOT too_late")
+    advance = replace(tracker, order=TIME_ORDER).advance(due, filters.recall(due))
+    filters.update(derive(advance.states, seq="bigint(NULL)"))
+    both = union(derive(advance.estimates, too_late="false"), judged.where("too_late"))
+    return both.select(*keys, "seq", "ts_us", "too_late", *STATE)

@@ -16,8 +16,6 @@ from trackweave.sources.folders import Folder
 from trackweave.sources.scratch import work_folder
 from trackweave.streaming.runs import StreamRun, await_all
 
-# A delivery becomes one batch, and one track's share of a batch has to fit in a task.
-_BATCH_ROWS = 5_000_000
 _STATE_TASK_ROWS = 500_000
 
 
@@ -36,8 +34,15 @@ class Deliveries(NamedTuple):
 
     def numbered(self) -> DataFrame:
         """All the rows, with their ``delivery`` number."""
-        cuts = ", ".join(f"{cut}L" for cut in self.cuts)
-        return derive(self.rows, delivery=f"size(filter(array({cuts}), cut -> cut < {self.order}))")
+        return derive(self.rows, delivery=self._number(0, len(self.cuts)))
+
+    def _number(self, first: int, last: int) -> str:
+        """A binary search among these deliveries, as an expression."""
+        if first == last:
+            return str(first)
+        middle = (first + last) // 2
+        halves = f"{self._number(first, middle)}, {self._number(middle + 1, last)}"
+        return f"if({self.order} <= {self.cuts[middle]}L, {halves})"
 
 
 def in_deliveries(
@@ -52,10 +57,17 @@ def in_deliveries(
 
 
 class Replay:
-    """Delivers a table's rows to a watched folder in slices of rising ``order``."""
+    """Delivers a table's rows to a watched folder in slices of rising ``order``.
+
+    A delivery becomes one batch. Jobs that work on a batch as on a table take any size, so there
+    are only a few; ``delivery_rows`` bounds them for jobs that track in the state store.
+    """
 
-    def __init__(self, rows: DataFrame, order: str, min_deliveries: int = 3) -> None:
-        self.rows, self.order, self.min_deliveries = rows, order, min_deliveries
+    def __init__(
+        self, rows: DataFrame, order: str, min_deliveries: int = 3, delivery_rows: int | None = None
+    ) -> None:
+        self.rows, self.order = rows, order
+        self.min_deliveries, self.delivery_rows = min_deliveries, delivery_rows
         self.folder = work_folder(rows.sparkSession, "replay")
         self.inbox = Folder(rows.sparkSession, f"{self.folder}/inbox").create()
         self.checkpoint, self.output = f"{self.folder}/checkpoint", f"{self.folder}/output"
@@ -68,7 +80,7 @@ class Replay:
     def through(self, job: Callable[[StreamRun], Sequence[StreamingQuery]]) -> None:
         """Run ``job`` after each delivery, restarting it from its checkpoint every time."""
         spark, staged = self.rows.sparkSession, f"{self.folder}/staged"
-        deliveries = in_deliveries(self.rows, self.order, self.min_deliveries, _BATCH_ROWS)
+        deliveries = in_deliveries(self.rows, self.order, self.min_deliveries, self.delivery_rows)
         deliveries.numbered().write.partitionBy("delivery").parquet(staged)
         entries = Folder(spark, staged).names()
         numbers = sorted(int(name.removeprefix("delivery=")) for name in entries if "=" in name)

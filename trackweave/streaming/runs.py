@@ -3,26 +3,19 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trackweave.config import SECOND_US
-from trackweave.operators.frames import derive, run_through
 from trackweave.session import temporary_settings
 from trackweave.sources.folders import Folder
-from trackweave.sources.scratch import runs_locally
-from trackweave.sources.versioned import VersionedTable
+from trackweave.sources.scratch import materialize, runs_locally, scratch_scope, shared_folder
+from trackweave.streaming.batches import Batch
 
-CLOCK = "_clock"
-
-# A stream's clock stays within these times, which watermarks and pandas can both represent. The
-# end of input is announced by a time beyond them.
-CLOCK_RANGE_US = (SECOND_US, 9_000_000_000 * SECOND_US)
-_END_OF_INPUT_US = 9_200_000_000 * SECOND_US
+_END_OF_INPUT = "end_of_input"
 
 _STARTING = threading.Lock()
 
@@ -58,66 +51,75 @@ class StreamRun:
     until: Literal["stopped", "caught_up", "end_of_input"] = "stopped"
     state_partitions: int | None = None
 
-    def append(
-        self,
-        name: str,
-        rows: DataFrame,
-        folder: str,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-    ) -> StreamingQuery:
-        """Append a stream to a folder, exactly once."""
-        writer = rows.writeStream.format(file_format).options(path=folder, **(options or {}))
+    def append(self, name: str, rows: DataFrame, folder: str) -> StreamingQuery:
+        """Append a stream to a Parquet folder, exactly once."""
+        writer = rows.writeStream.format("parquet").option("path", folder)
         return self._start(rows.sparkSession, name, writer)
 
-    def maintain(
+    def each_batch(
+        self, name: str, rows: DataFrame, apply: Callable[[Batch], None], holds_back: bool = False
+    ) -> StreamingQuery:
+        """Read each batch of a stream once, and let ``apply`` work on it as on a table.
+
+        If that ``holds_back`` rows, then at the end of input this waits for the query to catch up
+        and gives it a last, empty batch.
+        """
+        spark, folder = rows.sparkSession, f"{self.checkpoint}/{name}_memory"
+        memory = Folder(spark, folder)
+        shared_folder(spark)  # Settled before the query copies the session's settings.
+        if memory.contains(_END_OF_INPUT) and self.until != "end_of_input":
+            raise ValueError(f"the stream at {self.checkpoint} has ended and can't take more input")
+
+        def apply_numbered(arrived: DataFrame, number: int) -> None:
+            # Batches count from 0 again under a new checkpoint, which also has a new query id.
+            session = arrived.sparkSession
+            query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with scratch_scope():
+                batch = Batch(materialize(arrived), f"{query_id}-batch-{number}", folder)
+                # Spark may have turned this off for the stream, but a batch is an ordinary table.
+                with temporary_settings(session, {"spark.sql.adaptive.enabled": "true"}):
+                    apply(batch)
+
+        query = self._start(spark, name, rows.writeStream.foreachBatch(apply_numbered))
+        if holds_back and self.until == "end_of_input":
+            await_all([query])
+            if not memory.contains(_END_OF_INPUT):
+                memory.touch(_END_OF_INPUT)
+            nothing = spark.createDataFrame([], rows.schema).limit(0)
+            with scratch_scope():
+                apply(Batch(nothing, f"{query.id}-end", folder, is_last=True))
+        return query
+
+    def append_batches(
         self,
         name: str,
         rows: DataFrame,
-        table: VersionedTable,
-        apply: Callable[[DataFrame, str], None] | None = None,
-        output_mode: str = "append",
+        operator: Callable[[Batch], DataFrame],
+        folder: str,
+        holds_back: bool = False,
     ) -> StreamingQuery:
-        """Upsert each batch into ``table``, or let ``apply`` commit it under the given label."""
-
-        def apply_once(batch: DataFrame, number: int) -> None:
-            # Batches count from 0 again under a new checkpoint, which also has a new query id.
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            label = f"{query_id} batch {number}"
-            if table.has(label):
-                # The table has the batch, but stateful operators still need to see it through.
-                run_through(batch)
-            else:
-                (apply or table.upsert)(batch, label)
-
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_once)
-        return self._start(rows.sparkSession, name, writer)
-
-    def once(self, name: str, rows: DataFrame, deliver: bool = True) -> DataFrame:
+        """Append what an operator makes of ``each_batch`` to a Parquet folder, exactly once."""
+        output = Folder(rows.sparkSession, folder)
+        return self.each_batch(
+            name, rows, lambda batch: output.append_once(operator(batch), batch.label), holds_back
+        )
+
+    def fixed(self, spark: SparkSession, name: str, choose: Callable[[], int]) -> int:
+        """A number that is chosen at the job's first start, and kept for all restarts."""
+        folder = Folder(spark, f"{self.checkpoint}/{name}")
+        if not folder.names():
+            folder.touch(str(choose()))
+        return int(folder.names()[0])
+
+    def once(self, name: str, rows: DataFrame) -> DataFrame:
         """A stream that delivers a table in one batch, and never again after a restart."""
         spark = rows.sparkSession
         folder = Folder(spark, f"{self.checkpoint}/{name}").create()
-        if deliver and not folder.contains("rows"):
+        if not folder.contains("rows"):
             folder.deliver(rows, "rows")
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         return reader.parquet(folder.path)
 
-    def with_clock(self, rows: DataFrame, time_us: str, lateness_seconds: int) -> DataFrame:
-        """Add the watermarked column ``CLOCK``, which runs out at the end of input.
-
-        The end arrives as one row that is null in every other column.
-        """
-        spark, ended = rows.sparkSession, self.until == "end_of_input"
-        if not ended and Folder(spark, f"{self.checkpoint}/end_of_input").contains("rows"):
-            raise ValueError(f"the stream at {self.checkpoint} has ended and can't take more input")
-        low, high = CLOCK_RANGE_US
-        clock = f"timestamp_micros(least(greatest({time_us}, {low}), {high}))"
-        timed = derive(rows, **{CLOCK: clock})
-        signal = self.once("end_of_input", spark.sql("SELECT true AS ended"), deliver=ended)
-        closing = signal.selectExpr(f"timestamp_micros({_END_OF_INPUT_US}) AS {CLOCK}")
-        both = timed.unionByName(closing, allowMissingColumns=True)
-        return both.withWatermark(CLOCK, f"{lateness_seconds} seconds")
-
     def _start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         if self.until != "stopped":
             writer = writer.trigger(availableNow=True)

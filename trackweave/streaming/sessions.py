@@ -2,105 +2,89 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trackweave.kernel.arrays import Groups, matrix, sort, values, with_columns
-from trackweave.kernel.tracks import TrackFilter, open_to_any_seq, seconds_between
-from trackweave.operators.frames import types_of
+from trackweave.config import SECOND_US
+from trackweave.functions.numbers import double, floor_div, listed, seconds_between
+from trackweave.kernel.tracks import STATE_FIELDS
+from trackweave.operators.frames import derive, expressions, join_on_keys, union
+from trackweave.operators.ordered import over, with_earlier, with_neighbours
+from trackweave.operators.readings import distinct_valid
+from trackweave.operators.states import flatten_state
 from trackweave.operators.tracking import Tracker
 from trackweave.schemas import STATE
-from trackweave.streaming.runs import StreamRun
-from trackweave.streaming.stateful import (
-    State,
-    Update,
-    cohort,
-    continued,
-    first_expiry_us,
-    map_with_state,
-)
+from trackweave.sources.scratch import materialize
+from trackweave.streaming.batches import Batch
+from trackweave.streaming.clocks import with_reception, with_silence
 
-_ORDER = ("received_at", "seq")
+_ORDER = ("received_us", "seq")
+_BLOCK = floor_div("received_us", 30 * SECOND_US)
 
 
 def track_sessions(
-    readings: DataFrame,
-    run: StreamRun,
+    batch: Batch,
     tracker: Tracker = Tracker(),
     idle_seconds: float = 2.0,
-    lateness_seconds: int = 5,
+    lateness_seconds: float = 5.0,
 ) -> DataFrame:
     """Filter each spell of a track's activity by itself, and give one row when it closes.
 
-    A session closes when its track receives nothing for more than ``idle_seconds``; its state is
-    then freed. Each track's readings must arrive in order of ``received_at``, and at most
-    ``lateness_seconds`` behind those of other tracks.
+    A session closes when its track receives nothing for more than ``idle_seconds``, by the clocks
+    of ``with_silence``; its state is then freed. Each track's readings must arrive in order of
+    ``received_at``, however far behind those of other tracks.
     """
-    rows = tracker.filter_input(readings, carry=["received_at"])
-    return map_with_state(
-        run.with_clock(rows, "unix_micros(received_at)", lateness_seconds),
-        cohort(tracker.group_keys),
-        _Sessions(tracker.track_filter("first_seq"), idle_seconds),
-        output={
-            **types_of(rows, tracker.keys),
-            "first_seq": "bigint",
-            "last_seq": "bigint",
-            "opened_at": "timestamp",
-            "closed_at": "timestamp",
-            "n_readings": "bigint",
-            **tracker.output_types(STATE),
-        },
-        identity=[*tracker.group_keys, "seq"],
-    )
-
-
-@dataclass(frozen=True)
-class _Sessions:
-    """Keeps the open ``sessions`` and their ``filters``, both sorted by track and first seq."""
+    keys, session = tracker.keys, [*tracker.keys, "first_seq"]
+    memory = batch.memory("sessions")
+    still_open = memory.recall()
+    arrived = distinct_valid(batch.rows, "ts_us", "sensor_type", "z", "received_at", keys=keys)
+    rows = _in_sessions(with_reception(arrived), still_open, keys, idle_seconds)
 
-    session_filter: TrackFilter
-    idle_seconds: float
+    openings = None if still_open is None else derive(still_open, seq="bigint(NULL)")
+    filters = replace(tracker, keys=session, order=_ORDER).final_states(rows, openings)
+    totals = rows.groupBy(*session, "opened_us").agg(
+        *expressions(
+            seq="max_by(seq, struct(received_us, seq))",
+            received_us="max(received_us)",
+            n_readings="sum(n_readings)",
+            heard_us="if(count(*) = 1, max(heard_us), NULL)",
+        )
+    )
+    filters = filters.select(*session, "ts_us", *STATE_FIELDS).drop("n_readings")
+    sessions = with_silence(materialize(join_on_keys(totals, filters, session, "inner")))
+    is_latest = f"lead(false, 1, true) {over(listed(keys) or 'true', 'opened_us')}"
+    is_open = f"{is_latest} AND silence <= {double(idle_seconds + lateness_seconds)}"
+    sessions = derive(sessions, is_open="false" if batch.is_last else is_open).drop("silence")
 
-    def __call__(self, arrived: pa.Table, state: State, watermark_us: int) -> Update:
-        readings, sessions = self._merge(state.get("sessions"), arrived)
-        _, filters = self.session_filter.advance(state.get("filters"), readings, ["seq"], [])
-        silence = seconds_between(values(sessions["received_at"]), watermark_us)
-        is_open = values(sessions["is_latest"]) & (silence <= self.idle_seconds)
+    memory.replace(sessions.where("is_open").drop("is_open"))
+    return flatten_state(sessions.where("NOT is_open")).selectExpr(
+        *session,
+        "seq AS last_seq",
+        "timestamp_micros(opened_us) AS opened_at",
+        "timestamp_micros(received_us) AS closed_at",
+        "n_readings",
+        *STATE,
+    )
 
-        summaries = with_columns(
-            sessions,
-            last_seq=sessions["seq"],
-            closed_at=sessions["received_at"],
-            **dict(zip(STATE, matrix(filters["x"], [5]).T)),
-        )
-        still_open = sessions.filter(is_open)
-        return Update(
-            summaries.filter(~is_open),
-            {"sessions": still_open, "filters": open_to_any_seq(filters.filter(is_open))},
-            wake_us=first_expiry_us(still_open["received_at"], self.idle_seconds),
-        )
 
-    def _merge(self, sessions: pa.Table | None, arrived: pa.Table) -> tuple[pa.Table, pa.Table]:
-        """The new readings with their session's ``first_seq``, and all sessions after them."""
-        keys = self.session_filter.keys[:-1]
-        # Every reading begins as a session of its own, and merges into the one before if close.
-        singles = with_columns(
-            arrived, first_seq=arrived["seq"], opened_at=arrived["received_at"], n_readings=1
-        )
-        rows = continued([sessions], singles, keys, _ORDER)
-        tracks, received = Groups.by(rows, keys), values(rows["received_at"])
-        pause = seconds_between(np.roll(received, 1), received)
-        spells = Groups(tracks.opens | (pause > self.idle_seconds))
+def _in_sessions(
+    arrived: DataFrame, still_open: DataFrame | None, keys: Sequence[str], idle_seconds: float
+) -> DataFrame:
+    """The open sessions and the readings after them, each with its session's start.
 
-        rows = with_columns(rows, first_seq=rows["first_seq"].take(spells.first_of_row))
-        merged = with_columns(
-            rows.select([*keys, "first_seq", *_ORDER]).take(spells.lasts),
-            opened_at=rows["opened_at"].take(spells.firsts),
-            n_readings=spells.total(values(rows["n_readings"])),
-            is_latest=np.isin(spells.lasts, tracks.lasts),
-        )
-        readings = rows.filter(rows["is_new"]).drop_columns("n_readings")
-        return readings, sort(merged, self.session_filter.keys)
+    Every reading begins as a session of its own, and joins the one before if that is close.
+    """
+    rows = derive(arrived, first_seq="seq", opened_us="received_us", n_readings="1L")
+    if still_open is not None:
+        ends = still_open.selectExpr(*keys, "struct(received_us, seq) AS seen")
+        unseen = "seen IS NULL OR struct(received_us, seq) > seen"
+        sessions = still_open.select(*keys, *_ORDER, "first_seq", "opened_us", "n_readings", "heard_us")
+        rows = union(join_on_keys(rows, ends, keys, "left").where(unseen).drop("seen"), sessions)
+    rows = materialize(with_neighbours(rows, keys, _ORDER, _BLOCK, previous={"last_us": "received_us"}))
+    joins = f"{seconds_between('last_us', 'received_us')} <= {double(idle_seconds)}"
+    start = {"start": f"if({joins}, NULL, struct(opened_us, first_seq))"}
+    rows = with_earlier(derive(rows, own_start=start["start"]), keys, _ORDER, _BLOCK, greatest=start)
+    started = {name: f"nvl(own_start, start).{name}" for name in ("opened_us", "first_seq")}
+    return materialize(derive(rows, **started).drop("start", "own_start", "last_us"))

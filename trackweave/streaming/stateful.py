@@ -2,43 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from trackweave.config import SECOND_US
-from trackweave.kernel.arrays import Groups, changes, sort, stack, values, with_columns
+from trackweave.kernel.arrays import stack
 from trackweave.operators.frames import OUTPUT_BATCH_ROWS, ddl, derive
-from trackweave.streaming.runs import CLOCK, CLOCK_RANGE_US
 
-COHORT_DIGITS = 3
-
-# The watermark before a stream's clock has started, and after its input has ended.
-BEFORE_INPUT, END_OF_INPUT = -(2**63), 2**63 - 1
-
-# Only the row that signals the end of input is later than this, in whatever time zone.
-_AFTER_ALL_CLOCKS = pd.Timestamp(CLOCK_RANGE_US[1], unit="us") + pd.Timedelta(days=1)
-
-# The tables that a group remembers, by name; empty until it has seen a row.
-State = Mapping[str, pa.Table]
-
-
-class Update(NamedTuple):
-    """A group's output and new state, and the time at which it wants to be called without input."""
-
-    output: pa.Table
-    state: State
-    wake_us: int | None = None
-
-
-Updater = Callable[[pa.Table, State, int], Update]
+# From a group's new rows and its state, None at first, to its output and its new state.
+Updater = Callable[[pa.Table, pa.Table | None], tuple[pa.Table, pa.Table]]
 
 
 def map_with_state(
@@ -48,18 +25,16 @@ def map_with_state(
     output: Mapping[str, str],
     identity: Sequence[str],
 ) -> DataFrame:
-    """Call ``update(arrived, state, watermark_us)`` for each group with new rows or a due wake-up.
+    """Call ``update(arrived, state)`` for each group with new rows.
 
     ``output`` maps the result's columns to their types. Rows with equal ``identity`` columns are
     copies; most are shed as they stream in, so that a flood of them can't fill a task's memory.
-
-    Inside ``update``, timestamps are plain microseconds. Wake-ups need a stream with a clock. A
-    group whose tables are all empty is removed from the state store.
+    Inside ``update``, timestamps are plain microseconds.
     """
     plain = derive(
         rows, **{name: f"unix_micros(`{name}`)" for name in _timestamps(dict(rows.dtypes))}
     )
-    schema = to_arrow_schema(plain.drop(CLOCK).schema)
+    schema = to_arrow_schema(plain.schema)
     group_columns = {f"_group_{i}": sql for i, sql in enumerate(group)}
 
     # pandas would turn integers with nulls into floats, so the nulls travel separately.
@@ -72,57 +47,17 @@ def map_with_state(
     )
     same = [*identity, *(_null_mask(name) for name in identity if name in integers)]
 
-    has_clock, instants = CLOCK in rows.columns, _timestamps(output)
+    instants = _timestamps(output)
     result = masked.groupBy(*group_columns).applyInPandasWithState(
-        _GroupCall(update, schema, same, list(output), has_clock).apply,
+        _GroupCall(update, schema, same, list(output)).apply,
         ddl({**output, **dict.fromkeys(instants, "bigint")}),
-        "names ARRAY<STRING>, tables ARRAY<BINARY>",
+        "packed BINARY",
         "append",
-        GroupStateTimeout.EventTimeTimeout if has_clock else GroupStateTimeout.NoTimeout,
+        GroupStateTimeout.NoTimeout,
     )
     return derive(result, **{name: f"timestamp_micros(`{name}`)" for name in instants})
 
 
-def cohort(keys: Sequence[str], digits: int = COHORT_DIGITS) -> list[str]:
-    """Group tracks whose keys differ only in their last few decimal digits.
-
-    A call per track would spend nearly all its time on overhead. Ids that are issued in sequence
-    are live at about the same time, so a cohort advances in lockstep instead. Three digits bound
-    its state at 1,111 tracks, about 300 kB; zero gives each track a state row of its own.
-    """
-    *leading, last = (f"`{key}`" for key in keys)
-    # Working in hexadecimal, where a digit is 30 to 39, keeps apart keys that aren't valid text.
-    return [*leading, rf"regexp_replace(hex(string({last})), r'(3\d){{0,{digits}}}\z', '')"]
-
-
-def continued(
-    remembered: Iterable[pa.Table | None],
-    arrived: pa.Table,
-    keys: Sequence[str],
-    order: Sequence[str],
-) -> pa.Table:
-    """Each track's remembered rows, then its arrivals in ``order``, told apart by ``is_new``.
-
-    An arrival is a copy, and is left out, if it repeats another or doesn't come after the first
-    remembered row of its track.
-    """
-    rows = sort(stack(*remembered, with_columns(sort(arrived, order), _arrived=True)), keys)
-    tracks, is_new = Groups.by(rows, keys), values(rows["_arrived"], null=False)
-    is_later = False
-    for name in reversed(order):
-        own = values(rows[name])
-        first = own[tracks.first_of_row]
-        is_later = (own > first) | ((own == first) & is_later)
-    keep = ~is_new | tracks.opens | (is_later & changes(rows, order))
-    return with_columns(rows.drop_columns("_arrived"), is_new=is_new).filter(keep)
-
-
-def first_expiry_us(times_us: pa.ChunkedArray, lifetime_seconds: float) -> int | None:
-    """When the oldest of the times will have outlived its lifetime; None if there are none."""
-    oldest = pc.min(times_us).as_py()
-    return None if oldest is None else oldest + int(lifetime_seconds * SECOND_US)
-
-
 @dataclass(frozen=True)
 class _GroupCall:
     """Translates between Spark's pandas frames and state object, and an updater."""
@@ -131,23 +66,18 @@ class _GroupCall:
     schema: pa.Schema
     identity: list[str]
     output: list[str]
-    has_clock: bool
 
     def apply(
         self, key: tuple, frames: Iterator[pd.DataFrame], stored: GroupState
     ) -> Iterator[pd.DataFrame]:
         chunks = (self._to_arrow(frame) for frame in frames if not frame.empty)
         arrived = stack(self.schema.empty_table(), *chunks)
-        names, packed = stored.get if stored.exists else ([], [])
-        state = dict(zip(names, map(_unpack, packed)))
-        result = self.update(arrived, state, self._watermark_us(stored))
-        self._save(result, stored)
-        for batch in result.output.select(self.output).to_batches(OUTPUT_BATCH_ROWS):
+        output, state = self.update(arrived, _unpack(*stored.get) if stored.exists else None)
+        stored.update((_pack(state),))
+        for batch in output.select(self.output).to_batches(OUTPUT_BATCH_ROWS):
             yield batch.to_pandas(integer_object_nulls=True)
 
     def _to_arrow(self, frame: pd.DataFrame) -> pa.Table:
-        if self.has_clock:
-            frame = frame[frame[CLOCK] < _AFTER_ALL_CLOCKS]
         frame = frame.drop_duplicates(self.identity)
         columns = {
             field.name: pa.array(frame[field.name], field.type, frame.get(_null_mask(field.name)))
@@ -155,24 +85,9 @@ class _GroupCall:
         }
         return pa.table(columns)
 
-    def _watermark_us(self, stored: GroupState) -> int:
-        watermark_us = stored.getCurrentWatermarkMs() * 1000 if self.has_clock else 0
-        if watermark_us > CLOCK_RANGE_US[1]:
-            return END_OF_INPUT
-        return watermark_us if watermark_us > CLOCK_RANGE_US[0] else BEFORE_INPUT
-
-    def _save(self, result: Update, stored: GroupState) -> None:
-        if not any(map(len, result.state.values())):
-            stored.remove()
-            return
-        stored.update((list(result.state), [_pack(table) for table in result.state.values()]))
-        if result.wake_us is not None:
-            wake_us = min(max(result.wake_us, CLOCK_RANGE_US[0]), CLOCK_RANGE_US[1])
-            stored.setTimeoutTimestamp(max(wake_us // 1000, stored.getCurrentWatermarkMs()))
-
 
 def _timestamps(types: Mapping[str, str]) -> list[str]:
-    return [name for name, kind in types.items() if kind == "timestamp" and name != CLOCK]
+    return [name for name, kind in types.items() if kind == "timestamp"]
 
 
 def _null_mask(column: str) -> str:

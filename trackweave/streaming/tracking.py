@@ -1,36 +1,49 @@
-"""Fuse a stream of readings, with each track's filter state in the state store."""
+"""A tracker in Spark's state store, for fleets in which no single track dominates a batch.
+
+It gives a streaming DataFrame, and takes one stage for each batch. Where one track can outgrow a
+task, use ``Batch.track``, which gives the same estimates.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from trackweave.functions.numbers import listed
 from trackweave.kernel.arrays import Groups, sort
 from trackweave.operators.frames import derive, types_of
 from trackweave.operators.tracking import Tracker
 from trackweave.schemas import STATE
-from trackweave.streaming.stateful import COHORT_DIGITS, State, Update, cohort, map_with_state
+from trackweave.streaming.stateful import map_with_state
+
+_GROUP_TRACKS = 1000
+
+
+def groups_for(spark: SparkSession, n_tracks: int) -> int:
+    """A number of groups that keeps all cores busy and a group's state at about half a megabyte."""
+    return max(n_tracks // _GROUP_TRACKS, 2 * spark.sparkContext.defaultParallelism)
 
 
 def track_stream(
     readings: DataFrame,
+    n_groups: int,
     tracker: Tracker = Tracker(),
     outputs: Sequence[str] = STATE,
     carry: Sequence[str] = (),
     states: DataFrame | None = None,
-    latest_only: bool = False,
-    cohort_digits: int = COHORT_DIGITS,
 ) -> DataFrame:
     """One estimate for each distinct valid reading, as in ``Tracker.estimates``. Nothing expires.
 
     Each track's readings must arrive in ``seq`` order from batch to batch; within a batch any
     order will do. Results then equal the batch tracker's, wherever batches and restarts fall.
 
+    Tracks are hashed into ``n_groups`` that each advance in lockstep, as a call for each track
+    would be nearly all overhead. That number must stay the same for a checkpoint.
+
     ``states`` is a stream of sound states for tracks to resume from. One that arrives after its
-    track has begun is ignored, and estimates gain the column ``resumed``. With ``latest_only``, a
-    batch gives just the last estimate of each track that it changed.
+    track has begun is ignored, and estimates gain the column ``resumed``.
     """
     rows, inherited = tracker.filter_input(readings, carry), []
     if states is not None:
@@ -40,19 +53,13 @@ def track_stream(
     track_filter, keys = tracker.track_filter(), tracker.group_keys
     columns = ["seq", "ts_us", *inherited, *carry]
 
-    def update(arrived: pa.Table, state: State, watermark_us: int) -> Update:
+    def update(arrived: pa.Table, filters: pa.Table | None) -> tuple[pa.Table, pa.Table]:
         ordered = sort(arrived, ["is_reading", "seq"])
-        estimates, filters = track_filter.advance(
-            state.get("filters"), ordered, [*keys, *columns], outputs, inherited
-        )
-        if latest_only:
-            estimates = sort(estimates, keys)
-            estimates = estimates.take(Groups.by(estimates, keys).lasts)
-        return Update(estimates, {"filters": filters})
+        return track_filter.advance(filters, ordered, [*keys, *columns], outputs, inherited)
 
     return map_with_state(
         rows,
-        cohort(keys, cohort_digits),
+        [f"pmod(xxhash64({listed(keys)}), {n_groups})"],
         update,
         output=types_of(rows, [*tracker.keys, *columns]) | tracker.output_types(outputs),
         identity=[*keys, "seq", "is_reading"],
