@@ -10,8 +10,9 @@ from __future__ import annotations
 import base64
 import heapq
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,15 +22,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackweave.llm.arrays import binaries, bounds_of, flat_bytes, lists
-from trackweave.llm.frames import carried, chunks, task_input, task_schema
-from trackweave.llm.pieces import KNOWN_WORDS, WORD_CHUNK_BYTES, SplitTexts, WordNumbers
+from trackweave.llm.frames import carried, chunks, in_long_tasks, task_input, task_schema
+from trackweave.llm.pieces import KNOWN_WORDS, SplitTexts, WordNumbers
 
 # The fold is quadratic in a word's bytes. Longer words take the same merges from a heap.
 LONGEST_FOLDED = 1024
 
-_NO_RANK = _EDGE = (1 << 31) - 1
+# A part of a word is one number: its id in the low bits and, above them, the rank of merging it
+# with the part before. Words are framed by edges, which merge with nothing.
+_ID_BITS = 21
+_EDGE = (1 << _ID_BITS) - 1
+_NO_MERGE = _EDGE << _ID_BITS
+
 _BUCKET_FACTOR = 40_503
-_NUMBERED = {"first_number": "int", "new_words": "array<array<int>>", "numbers": "binary"}
+_BLOCK_BYTES = 1 << 22
+_NUMBERED = {"first_number": "int", "new_words": "array<array<bigint>>", "numbers": "binary"}
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -51,10 +58,10 @@ def encode(
     tokens. Of two merges of the same rank, the left one goes first. ``known_words`` bounds a
     task's memory and has no effect on the ids.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary needs a token for every single byte")
+    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= 1 << 19:
+        raise ValueError("a vocabulary needs a token for every single byte, and ranks below 2^19")
     carry = carried(carry, ["ids"])
-    rows = task_input(docs, text, carry)
+    rows = task_input(in_long_tasks(docs), text, carry)
     numbered = rows.mapInArrow(
         partial(_number_words, dict(ranks), known_words), task_schema(rows, len(carry), _NUMBERED)
     )
@@ -79,66 +86,53 @@ def _literal(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often the body uses it."""
     return F.transform(F.array(value), body)[0]
 
 
 def _rank_map(ranks: Mapping[bytes, int], n_buckets: int) -> Column:
-    """The rank of every pair of ids that makes a token, as an array of small maps.
+    """For every two ids that make a token, the right one as a part; in an array of small maps.
 
     Spark searches a map from its start, so one large map would be far too slow. A bucket and a
-    left id imply the right id, as there are more buckets than ids.
+    right id imply the left id, as there are more buckets than ids.
     """
     buckets = [{} for _ in range(n_buckets)]
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
             left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
             if left is not None and right is not None:
-                buckets[(left * _BUCKET_FACTOR + right) % n_buckets][left] = rank
+                buckets[(left + right * _BUCKET_FACTOR) % n_buckets][right] = rank << _ID_BITS | right
     return _literal(buckets, "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
 
 
 def _merge_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
-    """Fold the ranked merges over each word of an array, given as the ids of its bytes.
+    """Fold the ranked merges over each word of an array, from the ids of its bytes to its parts.
 
-    The state has one number for each part of the word: its id in the low half, and the rank of
-    merging it with the next part in the high half. So the least number is the next merge.
+    The least part is the next merge, and only that part and the next need looking up afterwards.
     """
-    n_buckets = 1 << max(ranks.values()).bit_length()
-
-    def id_of(part: Column) -> Column:
-        return part.bitwiseAND(_EDGE)
+    n_buckets = 1 << (max(ranks.values()) + 1).bit_length()
 
     def merge_all(rank_map: Column) -> Column:
-        def part(left: Column, right: Column) -> Column:
-            bucket = (left * _BUCKET_FACTOR + right).bitwiseAND(n_buckets - 1)
-            rank = F.coalesce(rank_map[bucket][left], F.lit(_NO_RANK))
-            return F.shiftleft(rank, 32).bitwiseOR(left)
-
-        def merge_at(parts: Column, at: Column) -> Column:
-            token = F.shiftright(parts[at], 32)
-            changed = F.array(part(id_of(parts[at - 1]), token), part(token, id_of(parts[at + 2])))
-            before, after = F.slice(parts, 1, at - 1), F.slice(parts, at + 3, LONGEST_FOLDED)
-            return F.when(token == _NO_RANK, parts).otherwise(F.concat(before, changed, after))
+        def part(left: Column, right_id: Column) -> Column:
+            bucket = (left + right_id * _BUCKET_FACTOR).bitwiseAND(n_buckets - 1)
+            return F.coalesce(rank_map[bucket][right_id], right_id.bitwiseOR(_NO_MERGE))
 
         def step(parts: Column, _: Column) -> Column:
-            least = F.array_position(parts, F.array_min(parts)).cast("int") - 1
-            return _let(least, lambda at: merge_at(parts, at))
+            def merge(after: Column, token: Column) -> Column:
+                changed = part(parts[after - 3], token), part(token, parts[after].bitwiseAND(_EDGE))
+                head, tail = F.slice(parts, 1, after - 2), F.slice(parts, after + 2, LONGEST_FOLDED)
+                return F.flatten(F.array(head, F.array(*changed), tail))
+
+            least = F.array_min(parts)
+            found = F.array_position(parts, least).cast("int"), F.shiftright(least, _ID_BITS)
+            merged = F.zip_with(*map(F.array, found), merge)[0]
+            return F.call_function("if", least < _NO_MERGE, merged, parts)
 
         def fold(word: Column) -> Column:
-            edge = F.array(F.lit(_NO_RANK << 32 | _EDGE))
-            parts = F.transform(
-                word,
-                lambda byte, i: part(byte.cast("long"), F.nvl(F.get(word, i + 1), F.lit(_EDGE))),
-            )
-            folded = F.aggregate(
-                F.slice(word, 2, LONGEST_FOLDED),
-                F.concat(edge, parts, edge),
-                step,
-                lambda done: F.transform(F.slice(done, 2, F.size(done) - 2), id_of),
-            )
-            return F.when(F.size(word) > LONGEST_FOLDED, word).otherwise(folded.cast("array<int>"))
+            parts = F.transform(word, lambda byte, i: part(word[F.abs(i - 1)], byte))
+            folded = F.aggregate(F.slice(word, 4, LONGEST_FOLDED), parts, step)
+            return F.when(F.size(word) > LONGEST_FOLDED + 2, word).otherwise(folded)
 
         return F.transform(words, fold)
 
@@ -148,44 +142,49 @@ def _merge_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
 def _number_words(
     ranks: dict[bytes, int], known_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace texts by the numbers of their words. A chunk's first row brings its new words."""
+    """Replace texts by the numbers of their words. Each row brings the words that it uses first."""
     numbering, tokens = WordNumbers(known_words), pa.array(ranks.keys(), pa.binary())
-    token_ids = lists(np.fromiter(ranks.values(), np.int32), np.arange(len(ranks) + 1))
-    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    token_ids = lists(np.fromiter(ranks.values(), np.int64), np.arange(len(ranks) + 1))
+    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int64)
 
-    def starting_parts(words: pa.Array) -> pa.Array:
+    def framed_ids(words: pa.Array) -> pa.Array:
         """The ids of each word's bytes; its final ids if it is a token, or too long to fold."""
         data, bounds = flat_bytes(words)
-        parts = lists(byte_ids[data], bounds)
+        ids = lists(byte_ids[data], bounds)
         if (too_long := np.diff(bounds) > LONGEST_FOLDED).any():
             merged = [_merge_by_heap(word, ranks) for word in words.filter(too_long).to_pylist()]
             places = pa.array(np.cumsum(too_long) - 1, mask=~too_long)
-            parts = pc.coalesce(pa.array(merged, parts.type).take(places), parts)
-        return pc.coalesce(token_ids.take(pc.index_in(words, tokens)), parts)
-
-    for chunk in chunks(batches, WORD_CHUNK_BYTES):
-        *others, texts = chunk.columns
-        split = SplitTexts(texts)
-        numbers, first, new_words = numbering.assign(split.words())
-        new_bounds = np.append(0, np.full(len(chunk), len(new_words)))
+            ids = pc.coalesce(pa.array(merged, ids.type).take(places), ids)
+        ids = pc.coalesce(token_ids.take(pc.index_in(words, tokens)), ids)
+        lengths = ids.value_lengths().to_numpy()
+        framed = np.insert(ids.flatten().to_numpy(), np.repeat(bounds_of(lengths), 2)[1:-1], _EDGE)
+        return lists(framed, bounds_of(lengths + 2))
+
+    for block in chunks(batches, _BLOCK_BYTES):
+        splits = (SplitTexts(chunk["text"]) for chunk in chunks([block]))
+        words, n_words = zip(*((split.words(), np.diff(split.first_words)) for split in splits))
+        numbers, first, new_words = numbering.assign(pa.concat_arrays(words))
+        bounds = bounds_of(np.concatenate(n_words))
+        n_known = np.maximum.accumulate(np.append(np.int32(first), numbers + 1))[bounds]
         numbered = [
-            (first + new_bounds[:-1]).astype(np.int32),
-            lists(starting_parts(new_words), new_bounds),
-            binaries(numbers, split.first_words),
+            n_known[:-1],
+            lists(framed_ids(new_words), n_known - first),
+            binaries(numbers, bounds),
         ]
-        yield pa.record_batch([*others, *numbered], [*chunk.schema.names[:-1], *_NUMBERED])
+        names = [*block.schema.names[:-1], *_NUMBERED]
+        yield pa.record_batch([*block.columns[:-1], *numbered], names)
 
 
 def _string_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace word numbers by ids. Rows come in the order in which this task numbered them."""
     known = pa.array([], pa.list_(pa.int32()))
-    for chunk in chunks(batches):
-        [bringers] = chunk["new_words"].value_lengths().to_numpy().nonzero()
-        cuts = np.unique([0, *bringers, len(chunk)])
-        for start, end in zip(cuts, cuts[1:]):
+    for chunk in chunks(batches, _BLOCK_BYTES):
+        n_new = chunk["new_words"].value_lengths().to_numpy()
+        restarts = np.flatnonzero(np.diff(chunk["first_number"].to_numpy()) != n_new[:-1]) + 1
+        for start, end in pairwise([0, *restarts, len(chunk)]):
             *others, first_numbers, new_words, packed = chunk[start:end].columns
-            if len(new_words := new_words.flatten().cast(known.type)):
-                known = pa.concat_arrays([known[: first_numbers[0].as_py()], new_words])
+            known = known[: first_numbers[0].as_py()]
+            known = pa.concat_arrays([known, _ids_of_parts(new_words.flatten())])
             numbers, bounds = flat_bytes(packed)
             words = known.take(numbers.view(np.int32))
             id_bounds = bounds_of(words.value_lengths().to_numpy())[bounds // 4]
@@ -193,6 +192,11 @@ def _string_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch([*others, lists(words.flatten(), id_bounds)], names)
 
 
+def _ids_of_parts(words: pa.Array) -> pa.Array:
+    ids = (words.flatten().to_numpy() & _EDGE).astype(np.int32)
+    return lists(ids[ids != _EDGE], bounds_of(words.value_lengths().to_numpy() - 2))
+
+
 def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids that the fold would give, in time ``n log n``. Parts are known by their starts."""
     ends, previous, heap = list(range(1, len(word) + 1)), list(range(-1, len(word))), []

@@ -16,14 +16,14 @@ from pyspark.sql.types import StructType
 from trackweave.llm.arrays import bounds_of, run_bounds
 from trackweave.operators.frames import ddl, expressions
 from trackweave.session import temporary_settings
-from trackweave.sources.scratch import store
+from trackweave.sources.scratch import estimated_bytes, store
 
 # Text handled at once in a task. NumPy's temporaries are some tens of times as large.
 CHUNK_BYTES = 1 << 19
 # The most rows of a few fixed-width columns that are ever broadcast.
 BROADCAST_ROWS = 200_000
 
-_SMALLEST_TASK_BYTES, _FULL_TASK_BYTES = 1 << 19, 1 << 23
+_SMALLEST_TASK_BYTES, _FULL_TASK_BYTES, _LONG_TASK_BYTES = 1 << 19, 1 << 23, 1 << 27
 
 
 def column(name: str) -> Column:
@@ -44,13 +44,19 @@ def carried(carry: Iterable[str], added: Iterable[str]) -> list[str]:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a table whose files are too small to give every core a split of its own."""
-    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_bytes, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     if 2 * _SMALLEST_TASK_BYTES <= n_bytes < cores * _FULL_TASK_BYTES:
         return rows.repartition(min(cores, n_bytes // _SMALLEST_TASK_BYTES))
     return rows
 
 
+def in_long_tasks(rows: DataFrame) -> DataFrame:
+    """Join small splits as far as all cores stay busy, for work that gets cheaper along a task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = -(-estimated_bytes(rows) // (cores * _LONG_TASK_BYTES))
+    return rows.coalesce(min(max(waves, 1) * cores, 2**31 - 1))
+
+
 def task_input(docs: DataFrame, text: str, carry: Sequence[str] = ()) -> DataFrame:
     """The ``carry`` columns under neutral names, then ``text`` as valid UTF-8 without nulls."""
     others = [column(name).alias(f"carried_{i}") for i, name in enumerate(carry)]
