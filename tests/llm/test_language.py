@@ -35,7 +35,7 @@ def test_held_out_documents_are_identified(spark, corpus_dir, corpus):
 
 def test_features_count_the_ngrams_of_each_text_alone():
     texts = ["Abab, ab!", "", "12", "é", "  x 1 y", *filter(None, ODD_TEXTS[:7])]
-    _, counts, bounds = language.Features(longest=3, bits=19).count(pa.array(texts))
+    _, counts, bounds = language.Features(longest=3, bits=18).count(pa.array(texts))
     for text, start, end in zip(texts, bounds, bounds[1:]):
         words = regex.findall(r"\p{L}+", text.lower())
         plain = " ".join(["", *words, ""]) if words else ""

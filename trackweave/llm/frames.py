@@ -23,6 +23,7 @@ CHUNK_BYTES = 1 << 19
 # The most rows of a few fixed-width columns that are ever broadcast.
 BROADCAST_ROWS = 200_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALLEST_TASK_BYTES, _FULL_TASK_BYTES, _LONG_TASK_BYTES = 1 << 19, 1 << 23, 1 << 27
 
 
@@ -58,7 +59,13 @@ def in_long_tasks(rows: DataFrame) -> DataFrame:
 
 
 def task_input(docs: DataFrame, text: str, carry: Sequence[str] = ()) -> DataFrame:
-    """The ``carry`` columns under neutral names, then ``text`` as valid UTF-8 without nulls."""
+    """The ``carry`` columns under neutral names, then ``text`` as valid UTF-8 without nulls.
+
+    Texts fill Arrow batches to the brim, and a Python worker holds two or three at a time. So this
+    also gives the session a smaller batch size, unless it has chosen one.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, "8m")
     others = [column(name).alias(f"carried_{i}") for i, name in enumerate(carry)]
     return spread(docs).select(*others, F.make_valid_utf8(text_of(text)).alias("text"))
 
@@ -75,7 +82,9 @@ def chunks(
     for batch in batches:
         # Rows count for something even when they are empty, which bounds their number too.
         sizes = pc.binary_length(batch.columns[-1]).to_numpy() + 64
-        for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // n_bytes).tolist()):
+        n_chunks = max(round(sizes.sum() / n_bytes), 1)
+        numbers = bounds_of(sizes)[:-1] * n_chunks // max(sizes.sum(), 1)
+        for start, end in pairwise(run_bounds(numbers).tolist()):
             yield batch[start:end]
 
 

@@ -29,9 +29,9 @@ class Features:
     bits: int = 17
 
     def __post_init__(self) -> None:
-        # A chunk has at most 2 ** 13 rows, and a row and a bucket share 32 bits.
-        if self.longest < 1 or not 1 <= self.bits <= 19:
-            raise ValueError("n-grams need a length of 1 or more, and buckets 1 to 19 bits")
+        # A chunk has at most 2 ** 14 rows, and a row and a bucket share 32 bits.
+        if self.longest < 1 or not 1 <= self.bits <= 18:
+            raise ValueError("n-grams need a length of 1 or more, and buckets 1 to 18 bits")
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A sparse matrix, row by row: buckets, counts and bounds. No letter gives an empty row."""
