@@ -24,7 +24,8 @@ def test_base_places_equal_those_of_a_plain_word_search(spark, corpus, tmp_path)
     texts = [doc["text"] for doc in corpus] + jumbles(parts, 1500, 12) + ["MIT license " * 3000]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     for text, row in zip(texts, in_order(queries.license_scan(spark, tmp_path)), strict=True):
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        lowered = (text or "").encode().lower().decode()
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
         places = {
             i: label
             for phrase, label in BASE.items()
@@ -46,10 +47,10 @@ def test_damaged_notices_are_found_with_their_spans_and_edits(spark):
     for _ in range(300):
         damaged = notice
         for _ in range(draw.randint(0, 5)):
-            at = draw.randrange(1, len(damaged) - 1)
-            damaged = damaged[:at] + draw.choice(["", "x", "é"]) + damaged[at + draw.randint(0, 1) :]
+            at, typo = draw.randrange(1, len(damaged) - 1), draw.choice(["", "x", "é"])
+            damaged = damaged[:at] + typo + damaged[at + draw.randint(0, 1) :]
         cases.append((f"😀 {prose(draw, 3)}... ", " ".join(damaged.split())))
-    docs = documents(spark, [f"{lead}{damaged.replace(' ', ', ')}! The end" for lead, damaged in cases])
+    docs = documents(spark, [f"{lead}{text.replace(' ', ', ')}! The end" for lead, text in cases])
     for (lead, damaged), row in zip(cases, in_order(scan_licenses(docs, {"mit": [notice]}))):
         edits, end = edit_distance(notice, damaged), len(lead + damaged) + damaged.count(" ")
         span = dict(label="mit", notice=notice, word=4, start=len(lead), end=end, edits=edits)

@@ -72,6 +72,7 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
-    rows = [(2, "a b"), (2, "a b"), (2, "c"), (3, "A  B"), (None, "C"), (None, "d"), (5, ""), (6, "")]
+    rows = [(2, "a b"), (2, "a b"), (2, "c"), (3, "A  B"), (None, "C"), (None, "d")]
+    rows += [(5, ""), (6, "")]
     kept = JaccardJoin(documents(spark, rows)).representatives().select("doc_id", "text")
     assert bag(kept) == Counter([(2, "a b"), (2, "c"), (None, "d"), (5, ""), (6, "")])

@@ -48,7 +48,8 @@ def test_columns_are_carried_unless_replaced_and_broken_utf8_is_read(spark, name
     # The broken text is made up for the test.
     docs = documents(spark, [""]).withColumn("text", F.expr("string(X'61FF62')"))
     own = PER_ROW[name](docs, carry=[]).columns
-    docs = docs.withColumns({own[0]: F.lit("x"), "a.`b": F.array(F.lit(1)), "carried_0": F.lit(None)})
+    extra = {own[0]: F.lit("x"), "a.`b": F.array(F.lit(1)), "carried_0": F.lit(None)}
+    docs = docs.withColumns(extra)
     result = PER_ROW[name](docs, carry=docs.columns)
     assert sorted(result.columns) == sorted({*docs.columns, *own})
     assert (row := result.drop("text").first())["a.`b"] == [1] and row[own[0]] != "x"

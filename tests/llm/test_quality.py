@@ -24,7 +24,8 @@ def brute_force(text: str, lengths=range(2, 11)) -> dict[str, int]:
     }
 
     def covered(groups, n):
-        return [len(words[i]) for i in {at + k for group in groups for at in group for k in range(n)}]
+        places = {start + k for group in groups for start in group for k in range(n)}
+        return [len(words[i]) for i in places]
 
     for n in lengths:
         starts = defaultdict(list)

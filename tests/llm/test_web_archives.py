@@ -21,8 +21,8 @@ DATE = "2025-01-01T00:00:00Z"
 
 def record(kind: str, block: bytes) -> bytes:
     """A made-up record in another writer's style."""
-    header = f"WARC/1.0\r\ncontent-type:{kind}\r\nX-Note:  é \r\nCONTENT-LENGTH: {len(block)}\r\n\r\n"
-    return header.encode() + block + b"\r\n\r\n"
+    header = f"WARC/1.0\r\ncontent-type:{kind}\r\nX-Note:  é \r\nCONTENT-LENGTH: {len(block)}"
+    return header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def members(data: bytes) -> list[bytes]:
@@ -63,7 +63,8 @@ def test_small_repeated_and_hostile_pages(spark, tmp_path):
     assert bag(captures.select("page_id", "refers_to")) == Counter(
         [(1, None), (2, None), (None, 3), (3, 3), (3, None)]
     )
-    assert bag(captures.select("url", "digest_matches")) == {(url.replace("\r\n", "%0D%0A"), True): 5}
+    escaped = url.replace("\r\n", "%0D%0A")
+    assert bag(captures.select("url", "digest_matches")) == {(escaped, True): 5}
 
 
 def test_foreign_files_come_back_byte_for_byte(spark, tmp_path):
@@ -82,7 +83,7 @@ def test_foreign_files_come_back_byte_for_byte(spark, tmp_path):
     archive.store_records(read_warc(spark, str(given)))
     assert archive.payloads().count() == 4
     write_warc(archive.records(), f"{tmp_path}/files")
-    written = b"".join(path.read_bytes() for path in (tmp_path / "files").glob("part-*"))
+    written = b"".join(path.read_bytes() for path in (tmp_path / "files").glob("*.warc.gz"))
     assert Counter(members(written)) == Counter([huge, *records, *records])
 
 

@@ -102,7 +102,8 @@ def _rank_map(ranks: Mapping[bytes, int], n_buckets: int) -> Column:
         for cut in range(1, len(token)):
             left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
             if left is not None and right is not None:
-                buckets[(left + right * _BUCKET_FACTOR) % n_buckets][right] = rank << _ID_BITS | right
+                bucket = buckets[(left + right * _BUCKET_FACTOR) % n_buckets]
+                bucket[right] = rank << _ID_BITS | right
     return _literal(buckets, "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
 
 

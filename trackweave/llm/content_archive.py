@@ -73,7 +73,8 @@ class ContentArchive:
 
     def records(self) -> DataFrame:
         """The archived records, byte for byte. A lost or changed payload is an error."""
-        sound = self.payloads().withColumn("sound", address_of(F.col("payload")) == F.col("address"))
+        is_sound = address_of(F.col("payload")) == F.col("address")
+        sound = self.payloads().withColumn("sound", is_sound)
         heads = self._spark.read.parquet(f"{self._path}/heads")
         lost = "raise_error('the archive lost or changed payload ' || hex(address))"
         payload = f"CASE WHEN address IS NULL THEN X'' WHEN sound THEN payload ELSE {lost} END"
@@ -92,7 +93,7 @@ class ContentArchive:
 def list_captures(records: DataFrame) -> DataFrame:
     """What each response and revisit captured, with revisits resolved by a join.
 
-    Gives ``page_id``, ``payload_bytes`` and ``payload_digest`` of the full payload, ``record_type``,
+    Gives ``page_id``, the full payload's ``payload_bytes`` and ``payload_digest``, ``record_type``,
     the response's page id as ``refers_to``, and ``url``. The digest is computed from the bytes, and
     ``digest_matches`` tells whether the header agrees. Unresolved revisits have null payload facts.
     """
@@ -126,8 +127,8 @@ def _page_heads(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each capture's head, and the address of its payload unless it is a revisit."""
     # A name-based UUID, so that a task that runs again writes the same bytes.
     name = F.md5(F.to_json(F.struct("id", "url", "date", "sha1", "serial")))
-    uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
-    captures = captures.withColumn("record_id", uuid)
+    digits, uuid = "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    captures = captures.withColumn("record_id", F.regexp_replace(name, digits, uuid))
     responses = (
         captures.where(F.col("n_bytes") >= min_revisit_bytes)
         .groupBy("address")

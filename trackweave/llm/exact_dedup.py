@@ -114,7 +114,8 @@ def _decide(
     )
     groups = broadcast_if_small(groups, groups.count())
     if compare_texts:
-        _compare_with_keepers(docs.select(*row_identity(key, text), normalized.alias("text")), groups)
+        texts = docs.select(*row_identity(key, text), normalized.alias("text"))
+        _compare_with_keepers(texts, groups)
     return rows.join(groups, "digest", "left").selectExpr(
         "id",
         "text_hash",
@@ -147,11 +148,9 @@ def _merge_tree(rows: DataFrame, fan_in: int, run_entries: int) -> DataFrame:
 
 def _merge_round(runs: DataFrame, fan_in: int, bits: int) -> DataFrame:
     """Cut each run by the first ``bits`` of its digests, and merge the parts at the parent node."""
-    parts = f"""transform(
-        sequence(part * {fan_in}, part * {fan_in} + {fan_in - 1}),
-        p -> named_struct(
-            'part', p, 'run', filter(run, entry -> shiftright(entry.place, {_PLACE_BITS - bits}) = p)
-        ))"""
+    cut = f"filter(run, entry -> shiftright(entry.place, {_PLACE_BITS - bits}) = p)"
+    parts = f"""transform(sequence(part * {fan_in}, part * {fan_in} + {fan_in - 1}),
+                          p -> named_struct('part', p, 'run', {cut}))"""
     # Sorting runs laid end to end is a multiway merge: Timsort finds them and only merges.
     merged = (
         runs.selectExpr(f"node div {fan_in} AS node", f"inline({parts})")
@@ -160,14 +159,13 @@ def _merge_round(runs: DataFrame, fan_in: int, bits: int) -> DataFrame:
         .agg(*expressions(run="sort_array(flatten(collect_list(run)))"))
     )
     heads = "filter(sequence(0, size(run) - 1), i -> i = 0 OR run[i].digest != run[i - 1].digest)"
-    retained = """transform(heads, (head, k) -> named_struct(
+    alike = "sequence(head, nvl(get(heads, k + 1), size(run)) - 1)"
+    retained = f"""transform(heads, (head, k) -> named_struct(
         'place', run[head].place,
         'digest', run[head].digest,
         'identifier', run[head].identifier,
-        'n', aggregate(
-            sequence(head, nvl(get(heads, k + 1), size(run)) - 1), 0L, (total, i) -> total + run[i].n
-        )))"""
-    return merged.selectExpr("*", f"{heads} AS heads").selectExpr("node", "part", f"{retained} AS run")
+        'n', aggregate({alike}, 0L, (total, i) -> total + run[i].n))) AS run"""
+    return merged.selectExpr("*", f"{heads} AS heads").selectExpr("node", "part", retained)
 
 
 def _compare_with_keepers(texts: DataFrame, groups: DataFrame) -> None:
@@ -177,7 +175,7 @@ def _compare_with_keepers(texts: DataFrame, groups: DataFrame) -> None:
         .selectExpr("keep_serial", "id", "id <=> keep_id AS keeps", "text")
     )
     keepers = copies.where("keeps").groupBy("keep_serial").agg(*expressions(kept_text="min(text)"))
-    compared = join_on_keys(copies, keepers, ["keep_serial"], "inner")
-    n_different, example = compared.where("text != kept_text").selectExpr("count(*)", "min(id)").first()
+    different = join_on_keys(copies, keepers, ["keep_serial"], "inner").where("text != kept_text")
+    n_different, example = different.selectExpr("count(*)", "min(id)").first()
     if n_different:
         raise ValueError(f"document {example} shares its digest with a different text")

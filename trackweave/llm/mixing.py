@@ -81,7 +81,8 @@ class SourceMixer:
         max_sources: int = 100_000,
     ) -> None:
         self._docs, self._key = docs, key
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *row_identity(key, text)), 64 - _DRAW_BITS)
+        hashed = F.xxhash64(F.lit(seed), *row_identity(key, text))
+        draw = F.shiftrightunsigned(hashed, 64 - _DRAW_BITS)
         self._lottery = [column(source).cast("string").alias("source"), draw.alias("draw")]
         size = F.greatest(count_words(text) if size is None else size, F.lit(0)).cast("long")
         measured = spread(docs).select(column(key).alias("id"), size.alias("size"), *self._lottery)
@@ -91,7 +92,7 @@ class SourceMixer:
         if len(totals) > max_sources:
             raise ValueError(f"{source} has more than {max_sources} values")
         # In order of code points, with null last.
-        self.sizes: dict[Source, int] = dict(sorted(totals, key=lambda row: (row[0] is None, row[0])))
+        self.sizes = dict(sorted(totals, key=lambda row: (row[0] is None, row[0])))
 
     def quotas(self, targets: Mapping[Source, float], bucket_bits: int = 12) -> list[Quota]:
         """The quota of each source that comes nearest to its target; 0 if it has none."""
@@ -118,13 +119,13 @@ class SourceMixer:
 
     def mix(self, quotas: Sequence[Quota]) -> DataFrame:
         """The input's rows, each as often as it is taken. This is a filter, without a shuffle."""
-        rows = self._with_copies(self._docs.select(F.struct("*").alias("row"), *self._lottery), quotas)
-        repeated = rows.where("copies > 0").selectExpr("row", "explode(sequence(1, copies))")
-        return repeated.select("row.*")
+        rows = self._docs.select(F.struct("*").alias("row"), *self._lottery)
+        taken = self._with_copies(rows, quotas).where("copies > 0")
+        return taken.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
 
     def _with_copies(self, rows: DataFrame, quotas: Sequence[Quota]) -> DataFrame:
         types = dict(source_size="int64", target="double", epochs="int64", threshold="int64")
-        joined = self._join_sources(rows, [astuple(quota) for quota in quotas], types)
+        joined = _join_sources(rows, [astuple(quota) for quota in quotas], types)
         return derive(joined, copies="epochs + int(draw < threshold)")
 
     def _thresholds(self, rests: Mapping[Source, int], bucket_bits: int) -> dict[Source, int]:
@@ -144,7 +145,7 @@ class SourceMixer:
 
     def _boundary_buckets(self, searches: list[tuple], width_bits: int, narrower: int) -> DataFrame:
         """Divide each searched bucket, and find the part in which its rest runs out."""
-        rows = self._join_sources(self._measured, searches, dict(searched="int64", rest="int64"))
+        rows = _join_sources(self._measured, searches, dict(searched="int64", rest="int64"))
         histogram = (
             rows.where(f"size > 0 AND shiftright(draw, {width_bits}) = searched")
             .groupBy("source", "rest", *expressions(bucket=f"shiftright(draw, {narrower})"))
@@ -153,8 +154,9 @@ class SourceMixer:
         rest = "rest + size - sum(size) OVER (PARTITION BY source ORDER BY bucket)"
         return derive(histogram, rest=rest).where("rest BETWEEN 1 AND size")
 
-    def _join_sources(self, rows: DataFrame, values: list[tuple], types: dict[str, str]) -> DataFrame:
-        """Join with one tuple for each source: its name, then values of these types."""
-        schema = pa.schema({"source": "string", **types})
-        table = pa.Table.from_struct_array(pa.array(values, pa.struct(schema)))
-        return join_on_keys(rows, F.broadcast(rows.sparkSession.createDataFrame(table)), ["source"], "inner")
+
+def _join_sources(rows: DataFrame, values: list[tuple], types: dict[str, str]) -> DataFrame:
+    """Join with one tuple for each source: its name, then values of these types."""
+    table = pa.Table.from_struct_array(pa.array(values, pa.struct({"source": "string", **types})))
+    by_source = F.broadcast(rows.sparkSession.createDataFrame(table))
+    return join_on_keys(rows, by_source, ["source"], "inner")

@@ -73,8 +73,9 @@ class JaccardJoin:
         ``membership`` tells the sets' documents. Unlike ``components``, this has to compare all
         pairs of a group of near copies, since they are the result.
         """
-        links = self._verify(self._pairs_across(derive(self._prefixes(self._segments), label="node")))
-        named = self._sets.select("set_key", "node").join(self._set_ids(), "set_key").drop("set_key")
+        all_apart = derive(self._prefixes(self._segments), label="node")
+        links = self._verify(self._pairs_across(all_apart))
+        named = self._sets.join(self._set_ids(), "set_key").select("node", "set_id")
         return (
             links.join(named.toDF("a", "id_a"), "a")
             .join(named.toDF("b", "id_b"), "b")
@@ -204,7 +205,8 @@ class JaccardJoin:
 
 def _within_reach(pairs: DataFrame) -> DataFrame:
     near = pairs.where("n <= other.reach AND other.n <= reach")
-    return near.selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b").distinct()
+    ends = near.selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b")
+    return ends.distinct()
 
 
 def _connect(links: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data. The base is the four kinds that need no cue word."""
     kinds = ("email", "ip", "card", "phone")
-    as_text = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    as_text = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     base = as_text.format(f"filter(spans, span -> span.kind IN {kinds})")
     return find_personal_data(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
@@ -121,7 +121,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the pages by content, rebuild WARC files from that archive, and list what they hold."""
+    """Archive the pages by content, rebuild WARC files from that, and list what they hold."""
     folder = work_folder(spark, "warc")
     archive = ContentArchive(spark, f"{folder}/archive")
     archive.store_pages(spark.read.parquet(f"{data_dir}/pages.parquet"), F.lit(UNKNOWN_FETCH_TIME))

@@ -119,7 +119,8 @@ class _Postings(NamedTuple):
     def pack(self, buckets: np.ndarray, shared: bool) -> pa.RecordBatch:
         """One row for each bucket, in which consecutive shingles of a set name it only once."""
         ranked = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(buckets)))
-        buckets, (_, sets, grams) = (ranked >> 32).astype(np.int32), self.select(ranked & 0xFFFFFFFF)
+        buckets = (ranked >> 32).astype(np.int32)
+        _, sets, grams = self.select(ranked & 0xFFFFFFFF)
         segments = run_bounds(buckets, sets)
         rows = run_bounds(buckets[segments[:-1]])
         columns = {

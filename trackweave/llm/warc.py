@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackweave.llm.frames import chunks, sparing_disk
+from trackweave.sources.folders import Folder
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -56,11 +57,11 @@ def header_field(name: str, head: str = "head") -> Column:
 
 
 def write_warc(records: DataFrame, path: str, records_per_file: int = 10_000) -> None:
-    """Write records to a new folder as ``.warc.gz`` data: each record is a gzip member of its own.
+    """Write records to a new folder of ``.warc.gz`` files, each record a gzip member of its own.
 
-    Spark's text writer commits the files, so they appear whole or not at all on any file system.
-    It names them ``part-*.txt``, and puts its line separator after each row. That is made the zero
-    byte in which a member ends anyway.
+    A row without a head is no record and is left out; a null payload is empty. Spark's text writer
+    commits the files, so that a retried task doubles nothing on any file system. It puts its line
+    separator after each row, which is made the zero byte in which a member ends anyway.
     """
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +75,12 @@ def write_warc(records: DataFrame, path: str, records_per_file: int = 10_000) ->
     whole = records.where("head IS NOT NULL").select(F.concat("head", payload, F.lit(_BLANK_LINE)))
     with sparing_disk(records.sparkSession):
         members = whole.mapInArrow(compress, "member binary").selectExpr("string(member)")
-        members.write.text(path, compression="none", lineSep="\0")
+        writer = members.write.option("maxRecordsPerFile", records_per_file)
+        writer.text(path, compression="none", lineSep="\0")
+    folder = Folder(records.sparkSession, path)
+    for name in folder.names():
+        if name.endswith(".txt"):
+            folder.move_in(f"{folder.path}/{name}", name.removesuffix("txt") + "warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
