@@ -1,7 +1,7 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 Each stage takes all that the one before it kept. All but the last return their input's columns,
-whatever those are besides ``doc_id``, ``text``, ``lang`` and ``source``. An empty table stays empty.
+which include ``doc_id``, ``text``, ``lang`` and ``source``. An empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
