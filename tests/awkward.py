@@ -50,7 +50,9 @@ def write_awkward_tables(source: Path, target: Path) -> None:
         "track_states": _states(),
         "scans": _scans(),
         "detections": _detections(),
-        "detection_truth": [dict(detection_id=-i, object_id=-(i % 3) or None) for i in range(1, 11)],
+        "detection_truth": [
+            dict(detection_id=-i, object_id=-(i % 3) or None) for i in range(1, 11)
+        ],
         "tracks": [dict(track_id=track, station_id=777) for track in [*range(-30, 0), HUGE_ID]],
         "stations": [dict(station_id=777, config_id=-1)],
         "filter_configs": [

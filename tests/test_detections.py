@@ -86,14 +86,16 @@ def test_a_crowded_station_and_a_long_track_get_the_states_of_labelled_tracking(
     rows = [row for key, at in enumerate(places) for row in drive(key, 12, (*at, 1, 0, 0))[::2]]
     rows += drive(-1, 400, x=(-40, -80, 2, 0, 0.15), period_us=450_000)[::2]
     rows = [dict(row, detection_id=i, station_id=1) for i, row in enumerate(rows)]
-    result = track_unlabelled_detections(frame(spark, rows, "detections"), *at_one_station(spark, []))
+    detections = frame(spark, rows, "detections")
+    result = track_unlabelled_detections(detections, *at_one_station(spark, []))
     expected = []
     for key, track in grouped(rows, "track_id").items():
         early = [row for row in track if row["ts_us"] <= START_US + 10**6]
         ages = [(row["ts_us"] - START_US) / 1e6 for row in early]
         (vx, vy), _ = np.polyfit(ages, [brute_force.measured_position(row) for row in early], 1)
         x = [*track[0]["z"], np.hypot(vx, vy), np.arctan2(vy, vx), 0]
-        filtered = brute_force.run(track, state=state(key, x, NEW_TRACK_VARIANCES), proper_angles=True)
+        opening = state(key, x, NEW_TRACK_VARIANCES)
+        filtered = brute_force.run(track, state=opening, proper_angles=True)
         expected += [dict(row, first_detection_id=track[0]["detection_id"]) for row in filtered]
     columns = ["first_detection_id", *brute_force.STATE]
     assert_same(rows_of(result), expected, "detection_id", columns=columns)

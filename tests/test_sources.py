@@ -52,7 +52,8 @@ def test_a_change_that_fails_halfway_leaves_the_table_as_it_was(spark, tmp_path)
 def test_upserts_rewrite_only_their_peers_and_lookups_skip_other_spans(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["id"], 2, Clustering("id", span=100))
     for batch in range(7):
-        table.upsert(spark.range(1000 * batch, 1000 * batch + 1001, 1, 1).selectExpr("*", f"{batch} v"))
+        ids = spark.range(1000 * batch, 1000 * batch + 1001, numPartitions=1)
+        table.upsert(ids.selectExpr("id", f"{batch} AS batch"))
     written = [pq.read_table(folder).num_rows for folder in tmp_path.glob("[0-9a-f]*")]
     assert sorted(written) == [1001] * 7 + [3001] * 2
     assert table.read().count() == 7001
@@ -71,7 +72,8 @@ def test_large_logs_are_split_among_tasks_and_numbered_without_gaps(spark, tmp_p
         3: "\ufeffz",
         4: "",
     }
-    logs.write_log_files(frame(spark, list(texts.items()), "log_id BIGINT, log_text STRING"), folder)
+    files = frame(spark, list(texts.items()), "log_id BIGINT, log_text STRING")
+    logs.write_log_files(files, folder)
     expected = [
         (key, *line) for key, text in texts.items() for line in enumerate(text.splitlines())
     ]
@@ -82,9 +84,10 @@ def test_large_logs_are_split_among_tasks_and_numbered_without_gaps(spark, tmp_p
         watched.append((tasks.count() > 1, sorted(logs.number_lines(batch.rows).collect())))
 
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1001"}):
-        assert sorted(logs.read_sensor_log(spark, folder, whole_file_bytes=100).collect()) == expected
+        lines = logs.read_sensor_log(spark, folder, whole_file_bytes=100).collect()
         stream = logs.stream_sensor_log(spark, folder, whole_file_bytes=100)
-        await_all([StreamRun(f"{tmp_path}/checkpoint", "caught_up").each_batch("lines", stream, keep)])
+        await_all([StreamRun(f"{tmp_path}/cp", "caught_up").each_batch("lines", stream, keep)])
+    assert sorted(lines) == expected
     assert watched == [(True, expected)]
     assert contents(logs.empty_logs(spark, folder)) == [(4,)]
 

@@ -106,11 +106,15 @@ def test_a_stream_without_keys_is_one_object(spark, tmp_path, in_store):
 
 def test_a_dominant_track_is_spread_over_tasks_in_every_batch(spark, tmp_path, monkeypatch):
     tasks, settle = [], LongTracks._settle
-    monkeypatch.setattr(
-        LongTracks, "_settle", lambda long, rows: tasks.append(long.hot.n_tasks) or settle(long, rows)
-    )
+
+    def counting(long, rows):
+        tasks.append(long.hot.n_tasks)
+        return settle(long, rows)
+
+    monkeypatch.setattr(LongTracks, "_settle", counting)
     long, short, feeder = drive(1, 2000, period_us=150_000), drive(2, 9), Feeder(spark, tmp_path)
-    job = partial(live.append_estimates, feeder.stream, feeder.output, tracker=Tracker(task_rows=900))
+    tracker = Tracker(task_rows=900)
+    job = partial(live.append_estimates, feeder.stream, feeder.output, tracker=tracker)
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.glob("stored-*"))
     feeder.run(job, short[:5])
@@ -197,7 +201,7 @@ def test_idle_sessions_close_by_the_streams_clock_and_free_their_state(spark, tm
     batch = [heard(1, 6, 5_000_000), heard(3, 0, 0), heard(4, 0, 605_000_000)]
     assert len(feeder.appended(track_sessions, batch)) == 3
     closed = feeder.appended(track_sessions, [heard(5, 0, 613_000_000)])
-    assert spans(closed) == [(1, 4, 6, 2), (1, 5, 3, 2), *((key, 0, 0, 1) for key in (2, 3, 4, 5000))]
+    assert spans(closed) == [(1, 4, 6, 2), (1, 5, 3, 2), *((k, 0, 0, 1) for k in (2, 3, 4, 5000))]
     assert feeder.state_rows("sessions") == 1
     assert len(feeder.appended(track_sessions, [], until="end_of_input")) == 7
     assert feeder.state_rows("sessions") == 0

@@ -192,8 +192,8 @@ def stop_and_go(track_id: int, count: int) -> list[dict]:
     for seq in range(count):
         moving = seq % 1200 < 800
         x = brute_force.move([*x[:2], 2 * moving, x[3], 0.15 * moving], 0.1)
-        exact = zip(brute_force.radar_view(x), (0.3, 0.03, 0.3)) if seq % 2 else zip(x, (0.15, 0.15))
-        z = [noise(*pair) for pair in exact]
+        exact = (brute_force.radar_view(x), (0.3, 0.03, 0.3)) if seq % 2 else (x, (0.15, 0.15))
+        z = list(map(noise, *exact))
         rows.append(reading(track_id, seq, START_US + seq * 100_000, "LR"[seq % 2], z))
     return rows
 

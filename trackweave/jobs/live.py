@@ -104,4 +104,5 @@ def _timed_table(batch: Batch, path: str, keys: Sequence[str]) -> VersionedTable
 
 
 def _with_stored(rows: DataFrame, table: VersionedTable) -> DataFrame:
-    return union(rows, table.lookup(rows.select(*table.keys).distinct()) if table.exists() else None)
+    wanted = rows.select(*table.keys).distinct()
+    return union(rows, table.lookup(wanted)) if table.exists() else rows

@@ -118,7 +118,8 @@ def _with_nis(pairs: DataFrame) -> DataFrame:
         s12="s12 - k1 * s02",
         s22="s22 - k2 * s02",
     )
-    third = derive(second, r2="r2 - try_divide(s12, s11) * r1", s22="s22 - try_divide(s12 * s12, s11)")
+    share = "try_divide(s12, s11)"
+    third = derive(second, r2=f"r2 - {share} * r1", s22=f"s22 - {share} * s12")
     terms = [f"try_divide(r{i} * r{i}, s{i}{i})" for i in range(3)]
     return derive(third, nis=f"{terms[0]} + {terms[1]} + if(sensor_type = 'R', {terms[2]}, 0)")
 

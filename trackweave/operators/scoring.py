@@ -1,4 +1,4 @@
-"""Judge association and multi-object tracking against a survey of what really caused each return."""
+"""Judge association and multi-object tracking on the returns whose true cause is known."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def score_associations(
     tracks: DataFrame,
     truth: DataFrame,
 ) -> DataFrame:
-    """For each station and ``method``, how often a surveyed detection was given its right track.
+    """For each station and ``method``, how often a detection with truth was given its right track.
 
     ``choices`` has each method's ``track_id`` for every valid detection. The right track is the
     true object, if that has one of the sound ``states`` at the detection's station; else none.
@@ -59,7 +59,7 @@ def score_associations(
 
 
 def score_tracks(followed: DataFrame, truth: DataFrame) -> DataFrame:
-    """Each station's tracking mistakes on surveyed detections, and their sum under a null station.
+    """Each station's tracking mistakes where there is truth, and their sum under a null station.
 
     A switch is an object that changes track, and a mix-up a track that changes object. A real
     return that is unconfirmed is missed, and a confirmed echo is a false alarm. A confirmed track

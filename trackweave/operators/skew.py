@@ -74,7 +74,7 @@ class Census(NamedTuple):
 
 
 def take_census(rows: DataFrame, keys: Sequence[str], task_rows: int) -> Census:
-    """Count rows by key in one pass, which reads no other column and combines before it shuffles."""
+    """Count rows by key once, which reads no other column and combines before it shuffles."""
     counts = rows.groupBy(*keys).agg(*expressions(_rows="count(*)"))
     hot_key = f"if(_rows > {task_rows}, struct({listed(keys)}), NULL)"
     sizes = counts.groupBy(*expressions(hot_key=hot_key)).agg(*expressions(n="sum(_rows)"))

@@ -65,7 +65,7 @@ class Tracker:
     even if its time is the same as or before the last one's.
 
     Methods that take ``states`` resume from them. A state has the keys, ``seq``, ``ts_us``, ``x``
-    and ``cov``, and must be sound; its track skips the readings up to that ``seq``, unless it is null.
+    and ``cov``, and must be sound; its track skips the readings up to that ``seq``, if any.
 
     Calling a method counts the readings by key, and filters any long tracks, at once. The rest of
     the result is lazy.

@@ -57,9 +57,8 @@ def track_unlabelled_detections(
     the detection that nothing continues. Should its filter break down, the states are null.
     """
     pairs = gated_pairs(detections, states, tracks, rules.max_silence_us, rules.config)
-    claims = greedy_matching(
-        pairs.selectExpr("nis AS cost", f"struct(track_id, {listed(SWEEP)}) AS a", "detection_id AS b")
-    ).selectExpr("b AS detection_id", "a.*")
+    bids = derive(pairs, cost="nis", a=f"struct(track_id, {listed(SWEEP)})", b="detection_id")
+    claims = greedy_matching(bids).selectExpr("b AS detection_id", "a.*")
     last_claims = claims.groupBy("track_id").agg(*expressions(anchor=f"max({_PLACE}).detection_id"))
     claimed = claims.join(last_claims, "track_id").select("detection_id", "track_id", "anchor")
     # A stored track goes on from the last detection that it claimed, which stands for them all.
@@ -77,7 +76,8 @@ def track_unlabelled_detections(
     chained = materialize(join_on_keys(chained, spans, ["chain"], "inner"))
 
     tracker = Tracker(["chain"], TIME_ORDER, rules.config, Standard(proper_angles=True))
-    estimates = tracker.estimates(chained, ["step", "nis", *STATE], states=_openings(chained, states))
+    openings = _openings(chained, states)
+    estimates = tracker.estimates(chained, ["step", "nis", *STATE], states=openings)
     started = "stored_id IS NULL AND detection_id = first.detection_id"
     return chained.join(estimates.drop("chain", "ts_us"), "seq", "left").selectExpr(
         "detection_id",

@@ -82,8 +82,8 @@ def track_unlabelled_detections(spark: SparkSession, data_dir: str) -> DataFrame
 
 def score_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often nearest and one-to-one association find a return's true track, by station."""
-    detections, tracks, truth = read_tables(spark, data_dir, "detections", "tracks", "detection_truth")
-    states = stored_states(spark, data_dir)
+    detections, tracks = read_tables(spark, data_dir, "detections", "tracks")
+    states, truth = stored_states(spark, data_dir), read_table(spark, data_dir, "detection_truth")
     pairs = materialize(association.gated_pairs(detections, states, tracks))
     choices = {
         "nearest": association.associate_detections(detections, pairs),

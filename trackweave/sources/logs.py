@@ -59,7 +59,7 @@ def stream_sensor_log(
 
 
 def number_lines(batch: DataFrame) -> DataFrame:
-    """Give a ``seq`` to the lines of large files in a batch, whose rows must be as they were read."""
+    """Give a ``seq`` to the lines of large files in a batch, whose rows must lie as read."""
     lines, split = batch.where("seq IS NOT NULL").drop("path", "split"), batch.where("seq IS NULL")
     return lines if split.isEmpty() else lines.union(_number_splits(split.drop("seq")))
 
@@ -70,7 +70,8 @@ def empty_logs(spark: SparkSession, folder: str) -> DataFrame:
 
     def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _open(uri)
-        names = [file.base_name for file in files.get_file_info(FileSelector(base)) if file.size == 0]
+        entries = files.get_file_info(FileSelector(base))
+        names = [entry.base_name for entry in entries if entry.size == 0]
         yield pa.record_batch([pa.array(names, pa.string())], ["name"])
 
     names = spark.range(1, numPartitions=1).mapInArrow(find, "name STRING")

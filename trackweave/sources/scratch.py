@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts as long as its ``scratch_scope``, or the application."""
+    """A new, empty shared folder that lasts for its ``scratch_scope``, or the application."""
     shared = Folder(spark, shared_folder(spark))
     _SCOPE.get([]).append(shared)
     return shared.create_temporary(f"{purpose}-{uuid.uuid4().hex}")

@@ -66,7 +66,8 @@ def drop_resends(
         *expressions(received_us="max(received_us)", heard_us="max(heard_us)")
     )
     clocks = rows.groupBy(*keys).agg(*expressions(now_us="max(received_us)", idle="min(silence)"))
-    age = f"{seconds_between('received_us', 'now_us')} + greatest(idle - {double(lateness_seconds)}, 0)"
+    surely_idle = f"greatest(idle - {double(lateness_seconds)}, 0)"
+    age = f"{seconds_between('received_us', 'now_us')} + {surely_idle}"
     recent = join_on_keys(latest, clocks, keys, "inner").where(f"{age} <= {double(within_seconds)}")
     memory.replace(recent.select(latest.columns))
 

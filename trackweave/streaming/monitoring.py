@@ -45,14 +45,15 @@ def sensor_health(batch: Batch, lateness_seconds: int = 60) -> DataFrame:
     minute, memory = ["partition_id", "window_start"], batch.memory("open_minutes")
     sums = {name: f"sum({name})" for name in ("n_lidar", "n_radar", "n_rejected")}
     by_track = union(batch.rows, memory.recall()).groupBy(*minute, "msg_key")
-    tracks = materialize(by_track.agg(*expressions(**sums, max_delay_us="max(max_delay_us)")))
+    delay = {"max_delay_us": "max(max_delay_us)"}
+    tracks = materialize(by_track.agg(*expressions(**sums, **delay)))
 
     clocks = tracks.groupBy("partition_id").agg(*expressions(newest="max(window_start)"))
     age = seconds_between("unix_micros(window_start)", "unix_micros(newest)")
     is_open = "false" if batch.is_last else f"{age} < {60 + lateness_seconds}"
     timed = join_on_keys(tracks, clocks, ["partition_id"], "inner")
     memory.replace(timed.where(is_open).drop("newest"))
-    totals = dict(sums, n_tracks="count_if(n_lidar + n_radar > 0)", max_delay_us="max(max_delay_us)")
+    totals = dict(sums, n_tracks="count_if(n_lidar + n_radar > 0)", **delay)
     return timed.where(f"NOT ({is_open})").groupBy(*minute).agg(*expressions(**totals))
 
 
@@ -63,7 +64,8 @@ def sensor_halves(readings: DataFrame) -> DataFrame:
         for side, tag in _SIDES.items()
         for name in ("seq", "p1", "p2")
     }
-    return measured_position(valid_readings(readings)).selectExpr("track_id", "ts_us", *named(halves))
+    placed = measured_position(valid_readings(readings))
+    return placed.selectExpr("track_id", "ts_us", *named(halves))
 
 
 def merge_sensor_pairs(halves: DataFrame) -> DataFrame:

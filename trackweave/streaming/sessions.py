@@ -76,15 +76,16 @@ def _in_sessions(
 
     Every reading begins as a session of its own, and joins the one before if that is close.
     """
-    rows = derive(arrived, first_seq="seq", opened_us="received_us", n_readings="1L")
+    totals = dict(first_seq="seq", opened_us="received_us", n_readings="1L")
+    rows = derive(arrived, **totals)
     if still_open is not None:
         ends = still_open.selectExpr(*keys, "struct(received_us, seq) AS seen")
         unseen = "seen IS NULL OR struct(received_us, seq) > seen"
-        sessions = still_open.select(*keys, *_ORDER, "first_seq", "opened_us", "n_readings", "heard_us")
+        sessions = still_open.select(*keys, *_ORDER, *totals, "heard_us")
         rows = union(join_on_keys(rows, ends, keys, "left").where(unseen).drop("seen"), sessions)
-    rows = materialize(with_neighbours(rows, keys, _ORDER, _BLOCK, previous={"last_us": "received_us"}))
+    rows = with_neighbours(rows, keys, _ORDER, _BLOCK, previous={"last_us": "received_us"})
     joins = f"{seconds_between('last_us', 'received_us')} <= {double(idle_seconds)}"
-    start = {"start": f"if({joins}, NULL, struct(opened_us, first_seq))"}
-    rows = with_earlier(derive(rows, own_start=start["start"]), keys, _ORDER, _BLOCK, greatest=start)
-    started = {name: f"nvl(own_start, start).{name}" for name in ("opened_us", "first_seq")}
-    return materialize(derive(rows, **started).drop("start", "own_start", "last_us"))
+    rows = materialize(derive(rows, start=f"if({joins}, NULL, struct(opened_us, first_seq))"))
+    rows = with_earlier(rows, keys, _ORDER, _BLOCK, greatest={"last_start": "start"})
+    started = {name: f"nvl(start, last_start).{name}" for name in ("opened_us", "first_seq")}
+    return materialize(derive(rows, **started).drop("start", "last_start", "last_us"))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from trackweave.functions.numbers import listed
-from trackweave.kernel.arrays import Groups, sort
+from trackweave.kernel.arrays import sort
 from trackweave.operators.frames import derive, types_of
 from trackweave.operators.tracking import Tracker
 from trackweave.schemas import STATE
