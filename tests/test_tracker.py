@@ -205,8 +205,11 @@ def test_approximate_tracks_have_the_exact_rows_and_stay_close(spark, tmp_path):
     frame(spark, rows).write.parquet(f"{tmp_path}/readings.parquet")
     result = rows_of(history.track_long_approx(spark, str(tmp_path)))
     exact = history.track_batch(spark, str(tmp_path))
-    exact = exact.selectExpr("*", "vel * cos(yaw) AS vx", "vel * sin(yaw) AS vy")
-    assert_same(result, rows_of(exact), READING, 1e-4)
+    exact = rows_of(exact.selectExpr("*", "vel * cos(yaw) AS vx", "vel * sin(yaw) AS vy"))
+    assert_same(result, exact, READING, 1e-4, columns=["ts_us", "px", "py"])
+    # The reading before the breakdown gives a yaw so huge that its last bit decides the direction.
+    sane = ([row for row in side if abs(row["px"]) < 1e100] for side in (result, exact))
+    assert_same(*sane, READING, 1e-4)
     own = [row for row in result if row["track_id"] == 0]
     assert_same(own, brute_force.run(fast), READING, 1e-4, columns=["px", "py"])
 

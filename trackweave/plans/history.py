@@ -18,9 +18,9 @@ from trackweave.sources.scratch import materialize, work_folder
 from trackweave.sources.tables import read_table, read_tables
 from trackweave.sources.versioned import VersionedTable
 
-# While an object stands still, its filter can magnify a difference a hundred thousand times. This
-# keeps even that below 0.01 m and 0.01 m/s.
-APPROXIMATE_SEAMS = 1e-8
+# While an object stands still, its filter can magnify a difference a million times. This keeps even
+# that below 0.01 m and 0.01 m/s.
+APPROXIMATE_SEAMS = 1e-9
 
 
 def track_batch(spark: SparkSession, data_dir: str) -> DataFrame:
