@@ -52,11 +52,12 @@ def fuse_topic(
     messages from the one at which its filter broke down.
     """
     identity = () if nine_columns else (*MESSAGE_ID, "track_key")
+    report = Folder(spark, output).create()
 
     def apply(batch: Batch) -> None:
         estimates, states = batch.track(Tracker(TOPIC_TRACK, config=config), carry=REPORT_CARRY)
         named = derive(estimates, msg_offset="seq", track_key=wire.text("msg_key"))
-        _append_csv(track_report(named, identity), output, batch.label)
+        report.append_once(track_report(named, identity), batch.label, "csv", **CSV_OPTIONS)
 
         broken = states.where("broken_seq IS NOT NULL").select(*TOPIC_TRACK, "broken_seq")
         reason = "nvl(reject_reason, if(seq >= broken_seq, 'track_broke_down', NULL))"
@@ -122,19 +123,16 @@ def watch_logs(
 
     A file is a whole track, so nothing is remembered of it but that it was read.
     """
+    report, rejects = (Folder(spark, path).create() for path in (output, quarantine))
 
     def apply(batch: Batch) -> None:
         fused = fuse_lines(number_lines(batch.rows), config)
-        _append_csv(fused.report, output, batch.label)
-        Folder(spark, quarantine).append_once(fused.rejects, batch.label)
+        report.append_once(fused.report, batch.label, "csv", **CSV_OPTIONS)
+        rejects.append_once(fused.rejects, batch.label)
 
     return [run.each_batch("report", stream_sensor_log(spark, logs), apply)]
 
 
-def _append_csv(report: DataFrame, output: str, label: str) -> None:
-    Folder(report.sparkSession, output).append_once(report, label, "csv", **CSV_OPTIONS)
-
-
 def _readings(messages: DataFrame, *columns: str) -> DataFrame:
     """The messages as readings in offset order, with their ``reject_reason`` and these columns."""
     reading = ["msg_offset AS seq", "ts_us", "sensor_type", "z", "reject_reason"]

@@ -19,7 +19,7 @@ _MAX_RANGES = 64
 
 
 class Clustering(NamedTuple):
-    """An integer column that is never null, and in which one change touches only a few spans."""
+    """An integer column in which one change touches only a few spans."""
 
     column: str
     span: int
@@ -151,8 +151,9 @@ class VersionedTable:
         column, span = self.clustering
         spans = wanted.groupBy(*expressions(slot=f"pmod(`{column}` div {span}, {_MAX_RANGES})"))
         ranges = spans.agg(*expressions(low=f"min(`{column}`)", high=f"max(`{column}`)")).collect()
-        tests = [f"`{column}` >= {row.low}L AND `{column}` <= {row.high}L" for row in ranges]
-        return " OR ".join(tests) or "false"
+        known = (row for row in ranges if row.slot is not None)
+        tests = [f"`{column}` >= {row.low}L AND `{column}` <= {row.high}L" for row in known]
+        return " OR ".join([*tests, f"`{column}` IS NULL"])
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:

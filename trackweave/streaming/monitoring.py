@@ -97,7 +97,7 @@ def error_windows(
     return merge_error_windows(
         with_station(slides, tracks)
         .transform(derive, first=f"explode(sequence(slide - {slides_per_window - 1}, slide))")
-        .transform(derive, window_start_us=f"nvl(try_multiply(first, {slide_us}), {-(2**63)}L)")
+        .transform(derive, window_start_us=f"try_multiply(first, {slide_us})")
     )
 
 

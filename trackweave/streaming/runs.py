@@ -99,7 +99,7 @@ class StreamRun:
         holds_back: bool = False,
     ) -> StreamingQuery:
         """Append what an operator makes of ``each_batch`` to a Parquet folder, exactly once."""
-        output = Folder(rows.sparkSession, folder)
+        output = Folder(rows.sparkSession, folder).create()
         return self.each_batch(
             name, rows, lambda batch: output.append_once(operator(batch), batch.label), holds_back
         )
