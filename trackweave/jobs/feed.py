@@ -56,14 +56,16 @@ def fuse_topic(
 
     def apply(batch: Batch) -> None:
         estimates, states = batch.track(Tracker(TOPIC_TRACK, config=config), carry=REPORT_CARRY)
-        named = derive(estimates, msg_offset="seq", track_key=wire.text("msg_key"))
-        report.append_once(track_report(named, identity), batch.label, "csv", **CSV_OPTIONS)
-
         broken = states.where("broken_seq IS NOT NULL").select(*TOPIC_TRACK, "broken_seq")
         reason = "nvl(reject_reason, if(seq >= broken_seq, 'track_broke_down', NULL))"
-        judged = derive(join_on_keys(batch.rows, broken, TOPIC_TRACK, "left"), reject_reason=reason)
+        judged = batch.rows
+        if not broken.isEmpty():
+            judged = derive(join_on_keys(judged, broken, TOPIC_TRACK, "left"), reject_reason=reason)
         set_aside = _rejects(judged, *_RAW).distinct()
-        VersionedTable(spark, quarantine, MESSAGE_ID).upsert(set_aside, batch.label)
+        batch.meanwhile(VersionedTable(spark, quarantine, MESSAGE_ID).upsert, set_aside)
+
+        named = derive(estimates, msg_offset="seq", track_key=wire.text("msg_key"))
+        report.append_once(track_report(named, identity), batch.label, "csv", **CSV_OPTIONS)
 
     messages = open_topic(source, topic).read_stream(spark, start, run.checkpoint)
     return [run.each_batch("report", _readings(messages, *_RAW, *TRUE_POSITION), apply)]

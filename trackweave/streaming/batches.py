@@ -4,38 +4,52 @@ The state store gives all rows of a key to one task, and one track can hold a th
 Working on a batch as on a table lets the batch operators spread that track over the cluster.
 
 Every write carries its batch's label and happens once, and a batch reads the state as it was before
-that label. So a batch that is repeated after a failure, at whatever step, has the same effect.
+that label. So a batch's writes can run side by side, and repeating it after a failure at whatever
+step has the same effect.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from trackweave.operators.frames import derive
 from trackweave.operators.tracking import Advance, Tracker
 from trackweave.schemas import STATE
+from trackweave.sources.scratch import scratch_scope
 from trackweave.sources.versioned import Clustering, VersionedTable
 
 _BY_TRACK_NUMBER = Clustering("_track_number", span=1 << 16)
 
 
-@dataclass(frozen=True)
 class Batch:
     """Some new ``rows`` of a stream. After the end of input comes an empty one that ``is_last``."""
 
-    rows: DataFrame
-    label: str
-    folder: str
-    is_last: bool = False
+    def __init__(self, rows: DataFrame, label: str, folder: str, is_last: bool = False) -> None:
+        self.rows, self.label, self.folder, self.is_last = rows, label, folder, is_last
+        self._pool = ThreadPoolExecutor()
+        self._writes: list[Future] = []
+
+    def process(self, apply: Callable[[Batch], None]) -> None:
+        """Call ``apply``, see its writes through, and free its intermediate results."""
+        with scratch_scope(), self._pool:
+            apply(self)
+            for write in self._writes:
+                write.result()
+
+    def meanwhile(self, write: Callable[[DataFrame, str], None], rows: DataFrame) -> None:
+        """Write rows under this batch's label while the work goes on."""
+        in_this_query = inheritable_thread_target(rows.sparkSession)(write)
+        self._writes.append(self._pool.submit(in_this_query, rows, self.label))
 
     def memory(self, name: str, keys: Sequence[str] = ()) -> Memory:
         table = VersionedTable(
             self.rows.sparkSession, f"{self.folder}/{name}", keys, clustering=_BY_TRACK_NUMBER
         )
-        return Memory(table, self.label)
+        return Memory(table, self)
 
     def track(
         self,
@@ -57,12 +71,12 @@ class Batch:
 class Memory:
     """What an operator keeps from one batch for the next."""
 
-    def __init__(self, table: VersionedTable, label: str) -> None:
-        self._table, self._label = table, label
+    def __init__(self, table: VersionedTable, batch: Batch) -> None:
+        self._table, self._batch = table, batch
 
     def recall(self, tracks_of: DataFrame | None = None) -> DataFrame | None:
         """All that earlier batches left, or that of some rows' tracks. None in the first batch."""
-        earlier = self._table.before(self._label)
+        earlier = self._table.before(self._batch.label)
         if not earlier.exists():
             return None
         if tracks_of is None or not earlier.keys:
@@ -72,11 +86,11 @@ class Memory:
 
     def update(self, rows: DataFrame) -> None:
         """Keep these rows for their tracks, and what there was for all others."""
-        self._table.upsert(self._numbered(rows), self._label)
+        self._batch.meanwhile(self._table.upsert, self._numbered(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Keep these rows and forget all others."""
-        self._table.replace(self._numbered(rows), self._label)
+        self._batch.meanwhile(self._table.replace, self._numbered(rows))
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
         """Add the number that a key ends in. Ids issued in sequence let lookups skip old tracks."""

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trackweave.session import temporary_settings
 from trackweave.sources.folders import Folder
-from trackweave.sources.scratch import materialize, runs_locally, scratch_scope, shared_folder
+from trackweave.sources.scratch import materialize, runs_locally, shared_folder
 from trackweave.streaming.batches import Batch
 
 _END_OF_INPUT = "end_of_input"
@@ -74,11 +74,10 @@ class StreamRun:
             # Batches count from 0 again under a new checkpoint, which also has a new query id.
             session = arrived.sparkSession
             query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scratch_scope():
-                batch = Batch(materialize(arrived), f"{query_id}-batch-{number}", folder)
-                # Spark may have turned this off for the stream, but a batch is an ordinary table.
-                with temporary_settings(session, {"spark.sql.adaptive.enabled": "true"}):
-                    apply(batch)
+            batch = Batch(materialize(arrived), f"{query_id}-batch-{number}", folder)
+            # Spark may have turned this off for the stream, but a batch is an ordinary table.
+            with temporary_settings(session, {"spark.sql.adaptive.enabled": "true"}):
+                batch.process(apply)
 
         query = self._start(spark, name, rows.writeStream.foreachBatch(apply_numbered))
         if holds_back and self.until == "end_of_input":
@@ -86,8 +85,7 @@ class StreamRun:
             if not memory.contains(_END_OF_INPUT):
                 memory.touch(_END_OF_INPUT)
             nothing = spark.createDataFrame([], rows.schema).limit(0)
-            with scratch_scope():
-                apply(Batch(nothing, f"{query.id}-end", folder, is_last=True))
+            Batch(nothing, f"{query.id}-end", folder, is_last=True).process(apply)
         return query
 
     def append_batches(
