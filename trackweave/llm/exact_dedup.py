@@ -143,7 +143,8 @@ def _merge_tree(rows: DataFrame, fan_in: int, run_entries: int) -> DataFrame:
     while last_node:
         last_node, bits = last_node // fan_in, bits + fan_in.bit_length() - 1
         runs = _merge_round(runs, fan_in, bits)
-    return runs.selectExpr("inline(run)")
+    # A plain inline would add a filter on empty runs, into which Catalyst copies the whole merge.
+    return runs.selectExpr("inline_outer(run)")
 
 
 def _merge_round(runs: DataFrame, fan_in: int, bits: int) -> DataFrame:
