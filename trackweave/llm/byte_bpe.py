@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackweave.llm.arrays import binaries, bounds_of, flat_bytes, lists
-from trackweave.llm.frames import carried, chunks, in_long_tasks, task_input, task_schema
+from trackweave.llm.frames import (
+    carried,
+    chunks,
+    in_long_tasks,
+    release_memory,
+    task_input,
+    task_schema,
+)
 from trackweave.llm.pieces import KNOWN_WORDS, SplitTexts, WordNumbers
 
 # The fold is quadratic in a word's bytes. Longer words take the same merges from a heap.
@@ -161,7 +168,7 @@ def _number_words(
         framed = np.insert(ids.flatten().to_numpy(), np.repeat(bounds_of(lengths), 2)[1:-1], _EDGE)
         return lists(framed, bounds_of(lengths + 2))
 
-    for block in chunks(batches, _BLOCK_BYTES):
+    def number(block: pa.RecordBatch) -> pa.RecordBatch:
         splits = (SplitTexts(chunk["text"]) for chunk in chunks([block]))
         words, n_words = zip(*((split.words(), np.diff(split.first_words)) for split in splits))
         numbers, first, new_words = numbering.assign(pa.concat_arrays(words))
@@ -173,13 +180,17 @@ def _number_words(
             binaries(numbers, bounds),
         ]
         names = [*block.schema.names[:-1], *_NUMBERED]
-        yield pa.record_batch([*block.columns[:-1], *numbered], names)
+        return pa.record_batch([*block.columns[:-1], *numbered], names)
+
+    for result in map(number, chunks(batches, _BLOCK_BYTES)):
+        release_memory()
+        yield result
 
 
 def _string_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace word numbers by ids. Rows come in the order in which this task numbered them."""
     known = pa.array([], pa.list_(pa.int32()))
-    for chunk in chunks(batches, _BLOCK_BYTES):
+    for chunk in chunks(batches, _BLOCK_BYTES // 2):
         n_new = chunk["new_words"].value_lengths().to_numpy()
         restarts = np.flatnonzero(np.diff(chunk["first_number"].to_numpy()) != n_new[:-1]) + 1
         for start, end in pairwise([0, *restarts, len(chunk)]):

@@ -86,6 +86,13 @@ def chunks(
         numbers = bounds_of(sizes)[:-1] * n_chunks // max(sizes.sum(), 1)
         for start, end in pairwise(run_bounds(numbers).tolist()):
             yield batch[start:end]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Return freed temporaries to the system, which a waiting worker would otherwise sit on."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()  # This trims the heap that NumPy uses too.
 
 
 def map_texts(
