@@ -18,8 +18,8 @@ from trackweave.llm.arrays import binaries, code_points, flat_bytes, translate
 
 # Text split at once. Numbering a chunk's words rehashes the known ones, so it can't be small.
 WORD_CHUNK_BYTES = 1 << 20
-# Distinct words that a task remembers before it starts afresh.
-KNOWN_WORDS = 1_000_000
+# Distinct words, and their bytes, that a task remembers before it starts afresh.
+KNOWN_WORDS, _KNOWN_BYTES = 1_000_000, 1 << 25
 
 _CLASSES = regex.compile(r"(\p{White_Space})|(\p{L})|(\p{N})|(.)", regex.DOTALL)
 _BLANK = 1
@@ -82,7 +82,8 @@ class WordNumbers:
 
         When the capacity is used up, numbers start again from zero.
         """
-        first = len(self._known) if len(self._known) < self._capacity else 0
+        has_room = len(self._known) < self._capacity and self._known.nbytes < _KNOWN_BYTES
+        first = len(self._known) if has_room else 0
         coded = pa.concat_arrays([self._known[:first], words]).dictionary_encode()
         self._known = coded.dictionary
         return coded.indices.to_numpy()[first:], first, coded.dictionary[first:]
