@@ -35,12 +35,12 @@ def score_associations(
     stored = at_known_station(states.select("track_id"), tracks).selectExpr(
         "station_id", "track_id AS object_id", "track_id AS right_id"
     )
-    surveyed = (
+    known = (
         detections.select("detection_id", "station_id")
         .join(truth, "detection_id")
         .join(stored, ["station_id", "object_id"], "left")
     )
-    judged = reduce(DataFrame.union, labelled).join(surveyed, "detection_id")
+    judged = reduce(DataFrame.union, labelled).join(known, "detection_id")
     counts = judged.groupBy("station_id", "method").agg(
         *expressions(
             n_scored="count(*)",
