@@ -7,7 +7,7 @@ import pytest
 from tests import brute_force, brute_lines
 from tests.brute_force import STATE, flat, position_error, rms
 from tests.support import assert_same, micros
-from trackweave.operators.overlapped import track_overlapped
+from trackweave.operators.tracking import Tracker
 from trackweave.plans import history, quality
 from trackweave.sources.tables import read_table
 
@@ -113,11 +113,12 @@ def test_blended_settings_track_better_than_the_defaults(result_of, tables, filt
 
 
 def cut_early(spark, data_dir):
-    return track_overlapped(read_table(spark, data_dir, "readings"), long_rows=0).drop("vel", "yaw")
+    tracker = Tracker(task_rows=600, seam_tolerance=history.APPROXIMATE_SEAMS)
+    return tracker.estimates(read_table(spark, data_dir, "readings"))
 
 
 @pytest.mark.parametrize("query", [history.track_long_approx, cut_early])
-def test_overlapped_pieces_stay_close_to_the_exact_filter(query, result_of, filtered):
+def test_approximate_pieces_stay_close_to_the_exact_filter(query, result_of, filtered):
     expected = [
         row | dict(vx=row["vel"] * math.cos(row["yaw"]), vy=row["vel"] * math.sin(row["yaw"]))
         for row in flat(filtered)
