@@ -16,6 +16,7 @@ from tests.brute_force import grouped
 from tests.support import assert_same, frame, rows_of
 from trackweave.kernel.matching import best_matching
 from trackweave.kernel.tracks import seconds_between
+from trackweave.operators.assignment import optimal_matching
 from trackweave.operators.graph import connected_components
 from trackweave.operators.ordered import asof_join, find_runs, with_earlier, with_neighbours
 from trackweave.operators.spatial import join_within_reach
@@ -147,6 +148,22 @@ def test_matching_is_one_to_one_and_optimal(scores):
     assert score[chosen].sum() == pytest.approx(brute_force.best_total(options))
 
 
+def test_matching_in_rounds_is_one_to_one_and_optimal(spark):
+    draw, rows, totals = random.Random(8), [], {}
+    for market in range(150):
+        ends, top = range(10 * market, 10 * market + 5), draw.choice([1, 3, 10**12])
+        options = [{b: draw.randint(1, top) for b in draw.sample(ends, 3)} for _ in ends]
+        rows += [(a, *offer) for a, offers in zip(ends, options) for offer in offers.items()]
+        totals[market] = brute_force.best_total(options)
+    odd = [*rows[:20], (None, 1, 10**13), (1, None, 10**13), (-1, -1, None), (-2, -2, 0)]
+    chosen = optimal_matching(frame(spark, rows + odd, "a INT, b INT, weight BIGINT")).collect()
+    assert set(map(tuple, chosen)) <= set(rows)
+    assert len({row.a for row in chosen}) == len({row.b for row in chosen}) == len(chosen)
+    markets = grouped(chosen, lambda row: row.a // 10)
+    assert {key: sum(row.weight for row in own) for key, own in markets.items()} == totals
+    assert optimal_matching(frame(spark, [], "a INT, b INT, weight BIGINT")).isEmpty()
+
+
 @settings(deadline=None, database=None)
 @given(*[st.integers(-(2**63), 2**63 - 1)] * 2)
 def test_time_differences_neither_overflow_nor_lose_microseconds(start, end):

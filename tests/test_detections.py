@@ -60,6 +60,28 @@ def test_a_crowded_sweep_is_split_and_still_shared_out_optimally(spark):
     assert [row["sweep_score"] for row in result] == pytest.approx([best] * 40)
 
 
+def test_no_task_holds_a_contest_that_spans_a_whole_sweep(spark, monkeypatch):
+    in_tasks, choose = [], association._choose_in_tasks
+
+    def counting(pairs):
+        in_tasks.append(pairs.count())
+        return choose(pairs)
+
+    # In the first two sweeps, each return competes with its neighbours for the same tracks.
+    draw, sweeps = np.random.default_rng(3), [24, 24, 2]
+    seen = [(100 * t + i, 1, START_US + t, "L") for t, n in enumerate(sweeps) for i in range(n)]
+    gated = [(*row, row[0] % 100 + step, draw.uniform(0, 9)) for row in seen for step in (0, 1)]
+    columns = "detection_id LONG, station_id LONG, ts_us LONG, sensor_type STRING, track_id LONG"
+    pairs = frame(spark, gated, f"{columns}, nis DOUBLE")
+    detections = frame(spark, [(*row, [0.0, 0.0]) for row in seen], "detections")
+
+    expected = rows_of(association.assign_detections(detections, pairs))
+    monkeypatch.setattr(association, "_choose_in_tasks", counting)
+    result = rows_of(association.assign_detections(detections, pairs, task_rows=10))
+    assert_same(result, expected, "detection_id")
+    assert in_tasks == [4]
+
+
 def test_objects_keep_their_identity_through_clutter(spark):
     starts = {key: (30 + 8 * key, -10, 1.5, 0.5 * key, 0.05) for key in (1, 2, 3)}
     rows = [row for key, x in starts.items() for row in drive(key, 200 if key < 3 else 60, x)]

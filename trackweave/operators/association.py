@@ -13,6 +13,7 @@ from trackweave.functions.geometry import bearing, by_sensor, coasted_position,
 from trackweave.functions.numbers import double, listed, seconds_between
 from trackweave.kernel.arrays import Groups, values
 from trackweave.kernel.matching import best_matching
+from trackweave.operators.assignment import optimal_matching
 from trackweave.operators.frames import (
     arrange,
     derive,
@@ -35,6 +36,7 @@ SWEEP = ("station_id", "ts_us", "sensor_type")
 
 _GATE = by_sensor(CHI2_99)
 _CONTEST = (*SWEEP, "contest")
+_WEIGHT_PER_SCORE = 2.0**50
 
 
 def gated_pairs(
@@ -87,18 +89,16 @@ def associate_detections(detections: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def assign_detections(
-    detections: DataFrame, pairs: DataFrame, task_rows: int = 100_000
+    detections: DataFrame, pairs: DataFrame, task_rows: int = 500_000
 ) -> DataFrame:
     """Share out each sweep's detections one to one, for the greatest total of gate minus NIS.
 
     A sweep of more than ``task_rows`` gated pairs is first split into the sets of pairs that
-    compete with each other. Those are independent, so the result is still the exact optimum.
+    compete with each other, and a set that is still larger is solved in rounds of joins. So no task
+    holds more of a sweep than that, and the result is the optimum whatever ``task_rows`` is.
     """
-    contests = _contests(materialize(derive(pairs, score=f"{_GATE} - nis")), task_rows)
-    arranged = arrange(contests, _CONTEST, ["detection_id", "track_id"])
-    chosen = materialize(
-        map_groups(arranged, _CONTEST, _choose, schema_of(arranged, arranged.columns))
-    )
+    scored = materialize(derive(pairs, score=f"{_GATE} - nis"))
+    chosen = materialize(_best_pairs(derive(scored, contest="0L"), task_rows))
     totals = chosen.groupBy(*SWEEP).agg(*expressions(total="sum(score)"))
     return (
         join_on_keys(valid_readings(detections), totals, SWEEP, "left")
@@ -168,21 +168,42 @@ def _gate_boxes(states: DataFrame, span: float, config: FilterConfig) -> DataFra
     return evaluated_once(derive(per_sensor, **bounds).select("track_id", *SWEEP, *bounds), *bounds)
 
 
-def _contests(pairs: DataFrame, task_rows: int) -> DataFrame:
-    """Add a ``contest`` number that splits each crowded sweep into its independent parts."""
+def _best_pairs(pairs: DataFrame, task_rows: int) -> DataFrame:
     crowded = take_census(pairs, SWEEP, task_rows).hot
     if crowded is None:
-        return derive(pairs, contest="0L")
+        return _choose_in_tasks(pairs)
+    whole, split = crowded.excluded_from(pairs), materialize(_contests(crowded.taken_from(pairs)))
+    large = take_census(split, _CONTEST, task_rows).hot
+    if large is None:
+        return _choose_in_tasks(whole.union(split))
+    small = whole.union(large.excluded_from(split))
+    return _choose_in_tasks(small).union(_choose_in_rounds(large.taken_from(split)))
+
+
+def _contests(pairs: DataFrame) -> DataFrame:
+    """Give each independent part of a sweep a ``contest`` number of its own."""
     # Should two hashes collide, two contests are solved together, which changes nothing.
     nodes = derive(
-        crowded.taken_from(pairs),
-        node="xxhash64(detection_id)",
-        track_node=f"xxhash64(track_id, {listed(SWEEP)})",
+        pairs, node="xxhash64(detection_id)", track_node=f"xxhash64(track_id, {listed(SWEEP)})"
     )
     components = connected_components(nodes.select("node", "track_node"))
     split = derive(nodes.join(components, "node", "left"), contest="coalesce(component, node)")
-    whole = derive(crowded.excluded_from(pairs), contest="0L")
-    return whole.union(split.select(whole.columns))
+    return split.select(pairs.columns)
+
+
+def _choose_in_rounds(pairs: DataFrame) -> DataFrame:
+    weighted = derive(
+        pairs,
+        a="detection_id",
+        b=f"struct(track_id, {listed(SWEEP)})",
+        weight=f"bigint(score * {double(_WEIGHT_PER_SCORE)})",
+    )
+    return weighted.join(optimal_matching(weighted), ["a", "b"], "semi").select(pairs.columns)
+
+
+def _choose_in_tasks(pairs: DataFrame) -> DataFrame:
+    arranged = arrange(pairs, _CONTEST, ["detection_id", "track_id"])
+    return map_groups(arranged, _CONTEST, _choose, schema_of(arranged, arranged.columns))
 
 
 def _choose(pairs: pa.Table) -> pa.Table:
