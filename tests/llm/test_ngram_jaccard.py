@@ -43,8 +43,10 @@ def drifting_copies(draw: random.Random) -> list[str]:
 def test_components_and_links_equal_those_of_comparing_all_pairs(spark, threshold, width):
     texts = drifting_copies(random.Random(width))
     sets, labels, links = [shingles(text, width) for text in texts], list(range(len(texts))), set()
+    n_links = Counter(dict.fromkeys(range(len(texts)), 0))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and len(a & b) >= Fraction(threshold) * len(a | b):
+            n_links.update((i, j))
             low, high = sorted((labels[i], labels[j]))
             labels = [low if label == high else label for label in labels]
             links |= {(*sorted((sets.index(a), sets.index(b))), len(a & b))} if a != b else set()
@@ -53,6 +55,7 @@ def test_components_and_links_equal_those_of_comparing_all_pairs(spark, threshol
     join = JaccardJoin(docs, float(threshold), width, tile_sets=4, bucket_grams=1000)
     assert bag(join.components()) == Counter(zip(range(len(sets)), map(len, sets), labels))
     assert bag(join.links().drop("similarity")) == Counter(links)
+    assert bag(join.link_counts()) == Counter(n_links.items())
     assert bag(join.membership()) == Counter(enumerate(sets.index(s) if s else None for s in sets))
 
 

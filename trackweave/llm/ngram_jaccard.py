@@ -9,6 +9,7 @@ enough to reach the threshold (Xiao et al., 2008), which loses no link.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,11 +74,9 @@ class JaccardJoin:
         ``membership`` tells the sets' documents. Unlike ``components``, this has to compare all
         pairs of a group of near copies, since they are the result.
         """
-        all_apart = derive(self._prefixes(self._segments), label="node")
-        links = self._verify(self._pairs_across(all_apart))
         named = self._sets.join(self._set_ids(), "set_key").select("node", "set_id")
         return (
-            links.join(named.toDF("a", "id_a"), "a")
+            self._node_links.join(named.toDF("a", "id_a"), "a")
             .join(named.toDF("b", "id_b"), "b")
             .selectExpr("sort_array(array(id_a, id_b)) AS ids", "overlap", "similarity")
             .selectExpr("ids[0] AS set_a", "ids[1] AS set_b", "overlap", "similarity")
@@ -88,6 +87,32 @@ class JaccardJoin:
         rows = join_on_keys(self._members, self._set_ids(), ["set_key"], "left")
         return rows.select(F.col("id").alias(self._key), "set_id")
 
+    def link_counts(self) -> DataFrame:
+        """Each row's ``key`` and ``n_links``, the number of other rows that it is linked with.
+
+        Rows with equal sets are counted without being paired; otherwise this costs what ``links``
+        does. A row with an empty set has none.
+        """
+        by_set = self._members.where("n > 0").groupBy("set_key")
+        copies = by_set.agg(*expressions(n_rows="count(*)"))
+        nodes = self._sets.join(copies, "set_key").select("node", "set_key", "n_rows")
+        ends = self._node_links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+        partners = (
+            ends.join(nodes.selectExpr("node AS other", "n_rows"), "other")
+            .groupBy("node")
+            .agg(*expressions(n_rows="sum(n_rows)"))
+            .join(nodes.drop("n_rows"), "node")
+        )
+        linked = copies.unionByName(partners.drop("node")).groupBy("set_key")
+        counts = linked.agg(*expressions(n_links="sum(n_rows) - 1"))
+        rows = join_on_keys(self._members, counts, ["set_key"], "left")
+        return rows.select(F.col("id").alias(self._key), F.expr("nvl(n_links, 0) AS n_links"))
+
+    @cached_property
+    def _node_links(self) -> DataFrame:
+        all_apart = derive(self._prefixes(self._segments), label="node")
+        return stored(self._verify(self._pairs_across(all_apart)))
+
     def _set_ids(self) -> DataFrame:
         return self._members.where("n > 0").groupBy("set_key").agg(*expressions(set_id="min(id)"))
 
