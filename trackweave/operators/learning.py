@@ -156,7 +156,10 @@ def classify_objects(
 def cluster_motion_patterns(
     estimates: DataFrame, k: int = 4, min_estimates: int = 10, restarts: int = 6
 ) -> DataFrame:
-    """Group tracks by standardised speeds and turn rate, with the best of several k-means runs."""
+    """Group tracks by standardised speeds and turn rate, with the best of several k-means runs.
+
+    A run that leaves a cluster empty loses to any that doesn't, whatever their costs.
+    """
     # Equal tracks can differ in their last bits, which standardising would blow up.
     rounded = (f"round({sql}, 10)" for sql in MOTION_SUMMARY.values())
     features = dict(zip(("f_speed", "f_peak", "f_turn"), rounded))
@@ -179,11 +182,13 @@ def cluster_motion_patterns(
     points = _with_features(derive(summaries, **standardised), features)
 
     @inheritable_thread_target(points.sparkSession)
-    def fit(seed: int):
-        return KMeans(k=k, seed=seed, tol=1e-2, predictionCol="cluster_id").fit(points)
+    def fit(seed: int) -> tuple:
+        model = KMeans(k=k, seed=seed, tol=1e-2, predictionCol="cluster_id").fit(points)
+        n_empty = k - np.count_nonzero(model.summary.clusterSizes)
+        return n_empty, model.summary.trainingCost, seed, model
 
     with ThreadPoolExecutor(restarts) as pool:
-        best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+        *_, best = min(pool.map(fit, range(restarts)))
     assigned = best.transform(points)
     centres = assigned.groupBy("cluster_id").agg(
         *expressions(**{f"mean_{name}": f"avg({name})" for name in features})
