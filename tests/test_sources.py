@@ -64,6 +64,23 @@ def test_upserts_rewrite_only_their_peers_and_lookups_skip_other_spans(spark, tm
     assert ">= 6000" in plan and "<= 5)" in plan
 
 
+def test_the_cost_of_a_batch_stays_level_as_the_table_grows(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["id"], clustering=Clustering("id", span=100))
+    batches = [spark.range(1000 * i, 1000 * i + 1001, numPartitions=1) for i in range(40)]
+    rows_read = []
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        table.upsert(batches[0])
+        for ids in batches[1:]:
+            found = table.lookup(ids)
+            assert len(found.collect()) == 1
+            scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+            rows_read.append(scan.metrics().apply("numOutputRows").value())
+            table.upsert(ids)
+    assert 0 < min(rows_read) and max(rows_read) <= 3 * 1001
+    written = [pq.read_table(folder).num_rows for folder in tmp_path.glob("[0-9a-f]*")]
+    assert sorted(written) == [1001] * 40 + [17_001] * 2
+
+
 def test_large_logs_are_split_among_tasks_and_numbered_without_gaps(spark, tmp_path):
     endings, folder = ["\n", "\r\n", "\r", "\n\n"], str(tmp_path / "süd logs")
     texts = {

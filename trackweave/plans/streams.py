@@ -28,15 +28,15 @@ from trackweave.streaming.runs import StreamRun, await_all
 _RECEIVED = "unix_micros(received_at)"
 
 
-def fuse_topic_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuse_topic_to_csv(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The main job: fuse the topic's lines into a CSV report of every object's motion."""
-    replay = Replay(read_table(spark, data_dir, "sensor_messages"), order="msg_offset")
+    replay = Replay(read_table(spark, data_dir, "sensor_messages"), "msg_offset", deliveries)
     replay.through(partial(feed.fuse_topic, spark, *_topic_paths(replay)))
     return read_track_csv(spark, replay.output, feed.TOPIC_REPORT_IDENTITY)
 
 
 def fuse_topic_from_latest(
-    spark: SparkSession, data_dir: str, joined_at: str = "2025-03-13 00:00:00Z"
+    spark: SparkSession, data_dir: str, deliveries: int = 2, joined_at: str = "2025-03-13 00:00:00Z"
 ) -> DataFrame:
     """The main job, had it been started from the end of the topic at ``joined_at``."""
     messages = read_table(spark, data_dir, "sensor_messages")
@@ -48,7 +48,7 @@ def fuse_topic_from_latest(
     marked = messages.join(ends, ["topic", "partition_id"], "left")
     earlier = marked.where("msg_offset <= end_offset").select(messages.columns)
     later = marked.where("end_offset IS NULL OR msg_offset > end_offset").select(messages.columns)
-    replay = Replay(later, order="msg_offset", min_deliveries=2)
+    replay = Replay(later, "msg_offset", deliveries)
     job = partial(feed.fuse_topic, spark, *_topic_paths(replay), start="latest")
 
     replay.inbox.deliver(earlier, "earlier")
@@ -103,9 +103,9 @@ def land_topic_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_latest_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_states(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The live table of where each of the topic's objects is now."""
-    replay = Replay(read_table(spark, data_dir, "sensor_messages"), order="msg_offset")
+    replay = Replay(read_table(spark, data_dir, "sensor_messages"), "msg_offset", deliveries)
     source, topic, output, _ = _topic_paths(replay)
     replay.through(partial(feed.keep_latest_states, spark, source, topic, output))
     return VersionedTable(spark, output, feed.TOPIC_TRACK).read().drop("msg_key")
