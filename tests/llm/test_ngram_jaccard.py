@@ -5,10 +5,13 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, bag, documents, prose
+from trackweave.llm import ngram_jaccard
 from trackweave.llm.ngram_jaccard import JaccardJoin
+from trackweave.llm.shingles import _scatter
 
 
 def shingles(text: str | None, width: int) -> frozenset:
@@ -79,3 +82,29 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows += [(5, ""), (6, "")]
     kept = JaccardJoin(documents(spark, rows)).representatives().select("doc_id", "text")
     assert bag(kept) == Counter([(2, "a b"), (2, "c"), (None, "d"), (5, ""), (6, "")])
+
+
+def test_a_shingle_travels_in_as_few_bytes_however_many_buckets_there_are():
+    # The texts are made up for the test: each has 400 shingles of its own.
+    texts = [" ".join(f"w{i}x{j}" for j in range(404)) for i in range(500)]
+    for n_buckets in (8, 1000):
+        packed = _scatter(5, n_buckets, iter([pa.record_batch({"text": texts})]))
+        assert sum(batch.nbytes for batch in packed) < 9 * 400 * len(texts)
+
+
+def test_loose_copies_are_not_paired_with_a_whole_group(spark, monkeypatch):
+    n_pairs, within_reach = [], ngram_jaccard._within_reach
+
+    def counting(pairs):
+        n_pairs.append(pairs.count())
+        return within_reach(pairs)
+
+    def copy(number: int, changed: range) -> str:
+        # The words are made up for the test.
+        return " ".join(f"own{number}" if at in changed else f"w{at}" for at in range(104))
+
+    monkeypatch.setattr(ngram_jaccard, "_within_reach", counting)
+    texts = [copy(i, range(1) if i < 100 else range(5 + i % 20, 85, 20)) for i in range(200)]
+    components = JaccardJoin(documents(spark, texts)).components().select("component_id")
+    assert bag(components) == Counter((0 if i < 100 else i,) for i in range(200))
+    assert sum(n_pairs) < 30 * len(texts)

@@ -125,8 +125,9 @@ class JaccardJoin:
         postings = self._sets.selectExpr("node", "n", "explode(grams) AS gram")
         rank = f"shiftleft(floor(log2(count)), {GRAM_BITS}) | gram AS rank"
         order = postings.groupBy("gram").count().where("count > 1").selectExpr(rank)
+        # Spark sizes the postings as if each set had one shingle, and so might broadcast them.
         segments = (
-            postings.join(order, F.expr(f"gram = (rank & {(1 << GRAM_BITS) - 1})"))
+            postings.join(order.hint("merge"), F.expr(f"gram = (rank & {(1 << GRAM_BITS) - 1})"))
             .select("node", "n", "rank")
             .repartition("node")
             .groupBy("node", "n", *expressions(fragment=f"int(shiftright(rank, {GRAM_BITS - 1}))"))
@@ -174,6 +175,7 @@ class JaccardJoin:
         Nodes with the rank's commonest label never meet each other. The others meet in tiles, so
         that a long list is shared among tasks.
         """
+        prefixes = stored(_able_to_meet(prefixes))
         counts = prefixes.groupBy("rank", "label").count().groupBy("rank")
         lists = counts.agg(*expressions(top="max(struct(count, label))", size="sum(count)"))
         contested = lists.where("size > top.count").selectExpr(
@@ -192,7 +194,8 @@ class JaccardJoin:
             "explode(sequence(0, n_rows - 1)) AS i",
             "pmod(xxhash64(node), n_columns) AS j",
         )
-        pairs = everyone.join(outsiders, ["rank", "i", "j"])
+        # A broadcast would leave all the tiles to the few tasks that read the entries.
+        pairs = everyone.join(outsiders.hint("merge"), ["rank", "i", "j"])
         return _within_reach(pairs.where("label = commonest OR label < other.label"))
 
     def _node_components(self) -> DataFrame:
@@ -228,6 +231,19 @@ class JaccardJoin:
         )
 
 
+def _able_to_meet(prefixes: DataFrame) -> DataFrame:
+    """Without the entries that can't be within reach of a node with another label.
+
+    The smaller node of a pair reaches its own size, and the other reaches that size too. So loose
+    copies of a much copied text drop out here, instead of meeting every copy in vain.
+    """
+    lists = prefixes.groupBy("rank").agg(
+        *expressions(least_n="min(if(n <= reach, n, NULL))", mixed="min(label) < max(label)")
+    )
+    entries = join_on_keys(prefixes, lists.where("mixed"), ["rank"], "inner")
+    return entries.where("least(n, reach) >= least_n").select(prefixes.columns)
+
+
 def _within_reach(pairs: DataFrame) -> DataFrame:
     near = pairs.where("n <= other.reach AND other.n <= reach")
     ends = near.selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b")

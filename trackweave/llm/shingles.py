@@ -1,7 +1,9 @@
 """Word shingles of documents as sets of hashes, and the shingles that different sets share.
 
 A corpus has about as many shingles as words, and nearly all occur once. They are weeded out in
-two exchanges of packed arrays, by shingle and back by set, at little more than 8 bytes each.
+two exchanges of packed arrays, by shingle and back by block of sets. A shingle travels as a code of
+8 bytes however many buckets there are: its row tells the residue of its hash by their number, which
+leaves room in the code for the place of its set in the block.
 """
 
 from __future__ import annotations
@@ -11,7 +13,6 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import groupby, pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from trackweave.llm.arrays import (
     lists,
     owners,
     run_bounds,
+    run_sums,
     scramble,
     split_words,
 )
@@ -42,7 +44,11 @@ _BLOCK_BYTES = 1 << 22
 _MAX_TASKS = 100_000
 # What identifies a set: 96 bits of its digest, and its size.
 _SET_KEY = np.dtype([("digest", "<u4", 3), ("n", "<u4")])
-_PACKED = "bucket int, shared boolean, keys binary, sizes binary, grams binary"
+_PACKED = "bucket int, block long, residue int, shared boolean, data binary"
+# In place of a residue, this marks the row that lists the keys of a block's sets.
+_KEYS = -1
+# The codes of a block tell this many sets apart, times the number of buckets.
+_SETS_PER_BUCKET = 1 << (63 - GRAM_BITS)
 
 
 def describe_sets(rows: DataFrame, width: int, carry: list[str]) -> DataFrame:
@@ -60,20 +66,22 @@ def shared_shingles(
 ) -> DataFrame:
     """Each distinct set's ``set_key``, size ``n``, and the ``grams`` that some other set has too.
 
-    Sets in which those are less than ``least_share`` are left out. ``n_grams`` is the total size
-    of the sets, by which the exchanges are divided.
+    Sets in which those are less than ``least_share`` are left out. A set that several texts have
+    may come with all its shingles. ``n_grams`` is the total size of the sets, by which the
+    exchanges are divided.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(math.ceil(n_grams / bucket_grams), cores)
     n_tasks = min(n_buckets, _MAX_TASKS)
 
-    def exchange(packed: DataFrame) -> DataFrame:
-        return packed.repartitionById(n_tasks, F.col("bucket")).sortWithinPartitions("bucket")
+    def exchange(packed: DataFrame, unit: str) -> DataFrame:
+        return packed.repartitionById(n_tasks, F.col("bucket")).sortWithinPartitions(unit)
 
     by_gram = task_input(rows, "text").mapInArrow(partial(_scatter, width, n_buckets), _PACKED)
-    by_set = exchange(by_gram).mapInArrow(partial(_drop_unshared, n_buckets), _PACKED)
+    by_block = exchange(by_gram, "bucket").mapInArrow(partial(_drop_unshared, n_buckets), _PACKED)
     schema = "set_key binary, n long, grams array<long>"
-    return exchange(by_set).mapInArrow(partial(_gather, least_share), schema)
+    sets = exchange(by_block, "block").mapInArrow(partial(_gather, least_share, n_buckets), schema)
+    return sets.dropDuplicates(["set_key"])
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[bytes, np.ndarray]]:
@@ -98,98 +106,108 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[bytes, np.ndarr
         yield xxhash.xxh3_128_digest(ordered)[:12] + len(ordered).to_bytes(4, "little"), ordered
 
 
-class _Postings(NamedTuple):
-    """Shingles, each with the index of its set in ``keys``."""
+def _packed(
+    block: int, residues: np.ndarray, data: pa.Array, shared: bool, n_buckets: int
+) -> pa.RecordBatch:
+    """Rows of a block, bound for its own bucket if ``shared``, else for those of their residues."""
+    columns = {
+        "bucket": np.where(shared, block % n_buckets, residues).astype(np.int32),
+        "block": np.full(len(data), block, np.int64),
+        "residue": residues.astype(np.int32),
+        "shared": np.full(len(data), shared),
+        "data": data,
+    }
+    return pa.record_batch(columns)
 
-    keys: np.ndarray
-    sets: np.ndarray
-    grams: np.ndarray
 
-    def select(self, which: np.ndarray) -> _Postings:
-        return _Postings(self.keys, self.sets[which], self.grams[which])
+def _codes(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The codes in packed rows, and each row's bounds."""
+    data, bounds = flat_bytes(rows["data"])
+    return data.view(np.uint64), bounds // 8
 
-    def distinct(self) -> _Postings:
-        """Without repeats, in order of set and shingle."""
-        ordered = self.select(np.lexsort((self.grams, self.sets)))
-        return ordered.select(run_bounds(ordered.sets, ordered.grams)[:-1])
 
-    def set_buckets(self, n_buckets: int) -> np.ndarray:
-        return (self.keys["digest"][:, 0] % n_buckets)[self.sets]
-
-    def pack(self, buckets: np.ndarray, shared: bool) -> pa.RecordBatch:
-        """One row for each bucket, in which consecutive shingles of a set name it only once."""
-        ranked = np.sort(buckets.astype(np.int64) << 32 | np.arange(len(buckets)))
-        buckets = (ranked >> 32).astype(np.int32)
-        _, sets, grams = self.select(ranked & 0xFFFFFFFF)
-        segments = run_bounds(buckets, sets)
-        rows = run_bounds(buckets[segments[:-1]])
-        columns = {
-            "bucket": buckets[segments[rows[:-1]]],
-            "shared": np.full(len(rows) - 1, shared),
-            "keys": binaries(self.keys.take(sets[segments[:-1]]), rows),
-            "sizes": binaries(np.diff(segments).astype(np.int32), rows),
-            "grams": binaries(grams, segments[rows]),
-        }
-        return pa.record_batch(columns)
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Postings, np.ndarray]]:
-    """The postings of one bucket after another, and which of them are known to be shared."""
+def _grouped(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """Each run of rows with the same value in a column."""
     runs = (
         batch[start:end]
         for batch in batches
-        for start, end in pairwise(run_bounds(batch["bucket"].to_numpy()))
+        for start, end in pairwise(run_bounds(batch[name].to_numpy()))
     )
-    for _, its_runs in groupby(runs, lambda run: run["bucket"][0].as_py()):
-        rows = pa.concat_batches(its_runs)
-        key_bytes, _ = flat_bytes(rows["keys"])
-        keys = binaries(key_bytes, np.arange(0, len(key_bytes) + 1, _SET_KEY.itemsize))
-        keys = keys.dictionary_encode()
-        sets = np.repeat(keys.indices.to_numpy(), flat_bytes(rows["sizes"])[0].view(np.int32))
-        grams, bounds = flat_bytes(rows["grams"])
-        shared = np.repeat(rows["shared"].to_numpy(zero_copy_only=False), np.diff(bounds) // 8)
-        distinct_keys = flat_bytes(keys.dictionary)[0].view(_SET_KEY)
-        yield _Postings(distinct_keys, sets, grams.view(np.int64)), shared
+    for _, its_runs in groupby(runs, lambda run: run[name][0].as_py()):
+        yield pa.concat_batches(its_runs)
 
 
 def _scatter(
     width: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send each block's shingles to the buckets of their hashes.
+    most_sets = _SETS_PER_BUCKET * n_buckets
+    for chunk in chunks(batches, _BLOCK_BYTES):
+        sets = list(dict(_shingle_sets(chunk["text"], width)).items())
+        for start in range(0, len(sets), most_sets):
+            yield from _scatter_block(dict(sets[start : start + most_sets]), n_buckets)
+
 
-    Two occurrences prove that a shingle is shared. So further ones in the block go where their
-    set does, and a passage that half the corpus quotes doesn't flood one bucket.
+def _scatter_block(sets: dict[bytes, np.ndarray], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """Send a block's shingles to the buckets of their hashes, and its keys to its own bucket.
+
+    Two occurrences prove that a shingle is shared. So further ones in the block go where its
+    keys do, and a passage that half the corpus quotes doesn't flood one bucket.
     """
-    for block in chunks(batches, _BLOCK_BYTES):
-        sets = dict(_shingle_sets(block["text"], width))
-        postings = _Postings(
-            np.frombuffer(b"".join(sets), _SET_KEY),
-            owners(bounds_of(np.array([len(grams) for grams in sets.values()]))),
-            np.concatenate(list(sets.values())),
-        )
-        order = np.argsort(postings.grams)
-        ordered, further = postings.grams[order], np.zeros(len(order), bool)
-        further[order[2:][ordered[2:] == ordered[:-2]]] = True
-        unknown, known = postings.select(~further), postings.select(further)
-        yield unknown.pack(unknown.grams % n_buckets, shared=False)
-        yield known.pack(known.set_buckets(n_buckets), shared=True)
+    keys = b"".join(sets)
+    # Named after its content, a block keeps its name when a task is run again.
+    block = xxhash.xxh3_64_intdigest(keys) >> 1
+    yield _packed(block, np.array([_KEYS]), pa.array([keys]), True, n_buckets)
+
+    grams = np.concatenate(list(sets.values())).view(np.uint64)
+    places = owners(bounds_of(np.array([len(its_grams) for its_grams in sets.values()])))
+    quotients, residues = np.divmod(grams, n_buckets)
+    codes = quotients * (_SETS_PER_BUCKET * n_buckets) + places.astype(np.uint64)
+    order = np.argsort(grams)
+    ordered, further = grams[order], np.zeros(len(order), bool)
+    further[order[2:][ordered[2:] == ordered[:-2]]] = True
+    for shared in (False, True):
+        chosen = np.flatnonzero(further == shared)
+        ranked = np.sort(residues[chosen].view(np.int64) << 32 | chosen)
+        rows = run_bounds(ranked >> 32)
+        data = binaries(codes[ranked & 0xFFFFFFFF], rows)
+        yield _packed(block, ranked[rows[:-1]] >> 32, data, shared, n_buckets)
 
 
 def _drop_unshared(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send the shingles that two different sets have back to the buckets of their sets."""
-    for postings, shared in _unpack(batches):
-        order = np.argsort(postings.grams)
-        runs, sets = run_bounds(postings.grams[order]), postings.sets[order]
-        in_two = np.minimum.reduceat(sets, runs[:-1]) != np.maximum.reduceat(sets, runs[:-1])
-        shared[order[np.repeat(in_two, np.diff(runs))]] = True
-        kept = postings.select(shared).distinct()
-        yield kept.pack(kept.set_buckets(n_buckets), shared=True)
-
-
-def _gather(least_share: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for postings, _ in _unpack(batches):
-        keys, sets, grams = postings.distinct()
-        bounds, sizes = run_bounds(sets), keys["n"].astype(np.int64)
-        columns = [binaries(keys, np.arange(len(keys) + 1)), sizes, lists(grams, bounds)]
-        enough = np.diff(bounds) * least_share.denominator >= sizes * least_share.numerator
+    """Send the shingles that occur twice or more back to the buckets of their blocks."""
+    for bucket in _grouped(batches, "bucket"):
+        yield bucket.filter(bucket["shared"])
+        rows = bucket.filter(pc.invert(bucket["shared"]))
+        codes, bounds = _codes(rows)
+        order, shared = np.argsort(codes), np.zeros(len(codes), bool)
+        counts = np.diff(run_bounds(codes[order] // (_SETS_PER_BUCKET * n_buckets)))
+        shared[order[np.repeat(counts > 1, counts)]] = True
+        sizes = run_sums(shared, bounds)
+        columns = {
+            "bucket": (rows["block"].to_numpy() % n_buckets).astype(np.int32),
+            "block": rows["block"],
+            "residue": rows["residue"],
+            "shared": np.ones(len(rows), bool),
+            "data": binaries(codes[shared], bounds_of(sizes)),
+        }
+        yield pa.record_batch(columns).filter(sizes > 0)
+
+
+def _gather(
+    least_share: Fraction, n_buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Put together the sets of each block of which enough shingles came back."""
+    for block in _grouped(batches, "block"):
+        are_keys = block["residue"].to_numpy() == _KEYS
+        keys = flat_bytes(block["data"].filter(are_keys)[:1])[0].view(_SET_KEY)
+        rows, sizes = block.filter(~are_keys), keys["n"].astype(np.int64)
+        codes, bounds = _codes(rows)
+        quotients, sets = (x.view(np.int64) for x in np.divmod(codes, _SETS_PER_BUCKET * n_buckets))
+        grams = quotients * n_buckets + np.repeat(rows["residue"].to_numpy(), np.diff(bounds))
+        order = np.lexsort((grams, sets))
+        order = order[run_bounds(sets[order], grams[order])[:-1]]
+        counts = np.bincount(sets[order], minlength=len(keys))
+        gathered = lists(grams[order], bounds_of(counts))
+        columns = [binaries(keys, np.arange(len(keys) + 1)), sizes, gathered]
+        enough = counts * least_share.denominator >= np.maximum(sizes * least_share.numerator, 1)
         yield pa.record_batch(columns, ["set_key", "n", "grams"]).filter(enough)
