@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackweave.llm.arrays import bounds_of, run_bounds
-from trackweave.operators.frames import ddl, expressions
+from trackweave.operators.frames import ddl, expressions, release_memory
 from trackweave.session import temporary_settings
 from trackweave.sources.scratch import estimated_bytes, store
 
@@ -89,12 +89,6 @@ def chunks(
         release_memory()
 
 
-def release_memory() -> None:
-    """Return freed temporaries to the system, which a waiting worker would otherwise sit on."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()  # This trims the heap that NumPy uses too.
-
-
 def map_texts(
     docs: DataFrame,
     function: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]],

@@ -85,6 +85,12 @@ def arrange(
     return spread.sortWithinPartitions(*keys, *order)
 
 
+def release_memory() -> None:
+    """Return freed temporaries to the system, which a waiting worker would otherwise sit on."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()  # This trims the heap that NumPy uses too.
+
+
 def map_groups(
     arranged: DataFrame,
     keys: Sequence[str],
@@ -103,6 +109,8 @@ def map_groups(
             with np.errstate(all="ignore"):
                 result = function(chunk)
             yield from result.to_batches(OUTPUT_BATCH_ROWS)
+            del chunk, result
+            release_memory()
 
     # Converting a run of null arrays to Arrow takes Spark quadratic time; empty ones are cheap.
     arrays = [name for name, kind in arranged.dtypes if kind.startswith("array")]

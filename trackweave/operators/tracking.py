@@ -81,6 +81,8 @@ class Tracker:
         task_rows: a track that needs more filter steps than this is spread over several tasks.
         seam_tolerance: how far the state that a piece of a long track starts from may differ
             from the one that the piece before it ends in. Between 0 and 1.
+        held_rows: bounds a worker's memory, as the filter keeps a state for each row that it holds.
+            Longer tracks run in pieces, and shorter ones in chunks of half as many rows.
     """
 
     keys: Sequence[str] = TRACK_KEY
@@ -90,6 +92,7 @@ class Tracker:
     strict: bool = False
     task_rows: int = 500_000
     seam_tolerance: float = SEAM_TOLERANCE
+    held_rows: int = 125_000
 
     def estimates(
         self,
@@ -234,8 +237,8 @@ class Tracker:
 
     @property
     def _limit(self) -> int:
-        """The most rows of one track that a task takes."""
-        return max(self.task_rows // len(self._configs), 1)
+        """The most rows of one track that a task takes at once."""
+        return max(min(self.task_rows // len(self._configs), self.held_rows), 1)
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         return rows if self.keys else derive(rows, **{_SINGLE_OBJECT: "0"})
