@@ -44,3 +44,11 @@ def test_a_long_track_is_scored_whole_without_being_held_whole(spark):
     estimates = Tracker().estimates(laps(spark), ["px", "py"], TRUE_POSITION)
     [worst] = rows_of(accuracy.worst_tracks(estimates, frame(spark, [(1, 7, None)], "tracks")))
     assert worst["n_scored"] == N_ROWS and worst["max_error"] < 0.5
+
+
+def test_many_brief_chains_in_one_task_are_filtered_a_few_at_a_time(spark):
+    tracker = Tracker(["chain"])
+    readings = laps(spark, "id div 5").withColumnRenamed("track_id", "chain")
+    in_one_task = tracker.workload(readings)._replace(n_tasks=1)
+    applied = tracker.map_filtered(in_one_task, lambda ran: ran.estimates(["seq"], []), "seq long")
+    assert applied.count() == N_ROWS
