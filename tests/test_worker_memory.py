@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tests.support import frame, rows_of
+from trackweave.jobs.archive import export_report
 from trackweave.operators import accuracy, frames, long_tracks, tracking
 from trackweave.operators.tracking import Tracker
 from trackweave.schemas import TRUE_POSITION
+from trackweave.sources.reports import read_track_csv
 
 N_ROWS = 160_000
 
@@ -52,3 +54,9 @@ def test_many_brief_chains_in_one_task_are_filtered_a_few_at_a_time(spark):
     in_one_task = tracker.workload(readings)._replace(n_tasks=1)
     applied = tracker.map_filtered(in_one_task, lambda ran: ran.estimates(["seq"], []), "seq long")
     assert applied.count() == N_ROWS
+
+
+def test_a_long_track_is_exported_whole_without_being_held_whole(spark, tmp_path):
+    export_report(laps(spark), f"{tmp_path}/report", f"{tmp_path}/quarantine")
+    report = read_track_csv(spark, f"{tmp_path}/report").where("hypot(px - p1, py - p2) < 0.5")
+    assert report.selectExpr("count(*)", "count(DISTINCT seq)").first() == (N_ROWS, N_ROWS)
