@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame
 from trackweave.config import DEFAULT_CONFIG, SETTING_NAMES, FilterConfig
 from trackweave.functions.numbers import double, finite
 from trackweave.operators.frames import derive
+from trackweave.operators.ordered import SEQ_BLOCK
 
 # Tells a tracker to take every setting from the column of the same name.
 CONFIG_FROM_COLUMNS = FilterConfig(*SETTING_NAMES)
 
 _MAX_CONFIGS = 10_000
 
+# However sparse a track's sequence numbers are, a look-up divides it into at most so many shares.
+_MAX_SHARES = 4096
+
 
 def with_station(rows: DataFrame, tracks: DataFrame) -> DataFrame:
     """Add each track's ``station_id``, or null if it is unknown.
@@ -30,6 +34,26 @@ def at_known_station(rows: DataFrame, tracks: DataFrame) -> DataFrame:
     return with_station(rows, tracks).where("station_id IS NOT NULL")
 
 
+def join_by_track(readings: DataFrame, per_track: DataFrame, how: str) -> DataFrame:
+    """An inner or left join on ``track_id`` that spreads a long track over tasks.
+
+    A track's row is repeated for each block of ``seq`` in which it has readings. So the readings'
+    keys are read twice; for rows that are costly to compute, ``with_station`` is cheaper.
+    """
+    if "seq" not in readings.columns:
+        return readings.join(per_track, "track_id", how)
+    keys = ["track_id", "_share"]
+    shared_out = derive(readings, _share=f"pmod(xxhash64({SEQ_BLOCK}), {_MAX_SHARES})")
+    repeated = shared_out.select(keys).distinct().join(per_track, "track_id")
+    return shared_out.join(repeated, keys, how).drop("_share")
+
+
+def readings_at_known_station(readings: DataFrame, tracks: DataFrame) -> DataFrame:
+    """As ``at_known_station``, with long tracks spread as by ``join_by_track``."""
+    known = tracks.select("track_id", "station_id").where("station_id IS NOT NULL")
+    return join_by_track(readings, known, "inner")
+
+
 def usable_settings(configs: DataFrame) -> DataFrame:
     """Give each setting that is null, not finite or not positive its default."""
     return derive(

@@ -8,18 +8,20 @@ from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackweave.config import DEFAULT_CONFIG, FilterConfig
 from trackweave.functions.geometry import POSITION_ERROR
 from trackweave.functions.numbers import double
 from trackweave.operators.accuracy import IS_SUSPECT
 from trackweave.operators.frames import derive, expressions
-from trackweave.operators.stations import at_known_station, collect_configs
+from trackweave.operators.stations import collect_configs, readings_at_known_station
 from trackweave.operators.tracking import Tracker
 from trackweave.schemas import TRUE_POSITION
 from trackweave.sources.scratch import materialize, store
 
 _CONFIGS_PER_PASS = 16
+_MAX_BROADCAST_STATIONS = 100_000
 
 # The search for process noise: its starting grid, its range, and the factors that it steps by.
 _START_STD_A = (0.2, 0.45, 0.9, 1.8)
@@ -61,7 +63,7 @@ def tune_process_noise(
     stations search in the same passes, and one that has settled takes no part in later ones.
     """
     measured = readings.select("track_id", "seq", "ts_us", "sensor_type", "z")
-    located = store(at_known_station(measured, tracks))
+    located = store(readings_at_known_station(measured, tracks))
     grid = list(product(_START_STD_A, _START_STD_YAWDD))
     is_default = (
         f"std_a = {double(DEFAULT_CONFIG.std_a)} AND std_yawdd = {double(DEFAULT_CONFIG.std_yawdd)}"
@@ -82,7 +84,10 @@ def tune_process_noise(
     )
 
     neighbours = [(_scaled("best.std_a", a), _scaled("best.std_yawdd", b)) for a, b in _STEPS]
-    while not (moving := search.where("moving").select("station_id", "best")).isEmpty():
+    while n_moving := (moving := search.where("moving").select("station_id", "best")).count():
+        # A shuffle by station would give one task all the readings of a busy one.
+        if n_moving <= _MAX_BROADCAST_STATIONS:
+            moving = F.broadcast(moving)
         offers = (
             _station_costs(located.join(moving, "station_id"), neighbours, tracker, moving)
             .groupBy("station_id")
