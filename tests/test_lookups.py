@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import drive, frame, rows_of
-from trackweave.operators import tuning
+from trackweave.config import SETTING_NAMES
+from trackweave.operators import stations, tuning
 from trackweave.session import temporary_settings
 
 N_ROWS = 200
@@ -44,3 +45,11 @@ def test_every_pass_of_the_noise_search_starts_spread(readings, tracks, monkeypa
     monkeypatch.setattr(tuning, "_station_costs", checked)
     [tuned] = rows_of(tuning.tune_process_noise(readings, tracks))
     assert (tuned["station_id"], tuned["n_steps"]) == (7, N_ROWS - 1)
+
+
+def test_a_long_track_takes_its_settings_in_many_tasks(spark, readings, tracks):
+    sites = frame(spark, [(7, 3)], "station_id long, config_id long")
+    configs = sites.selectExpr("config_id", *(f"2D AS {name}" for name in SETTING_NAMES))
+    configured = stations.with_station_settings(readings, tracks, sites, configs)
+    assert_spread(configured)
+    assert set(configured.select("config_id", "std_a").collect()) == {(3, 2.0)}

@@ -73,7 +73,7 @@ def with_station_settings(
         configs.select("config_id", *SETTING_NAMES), "config_id"
     )
     by_track = tracks.select("track_id", "station_id").join(by_station, "station_id")
-    return usable_settings(rows.join(by_track.drop("station_id"), "track_id", "left"))
+    return usable_settings(join_by_track(rows, by_track.drop("station_id"), "left"))
 
 
 def collect_configs(configs: DataFrame) -> dict[int, FilterConfig]:
