@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import drive, frame, rows_of
 from trackweave.config import SETTING_NAMES
-from trackweave.operators import stations, tuning
+from trackweave.operators import calibration, stations, tuning
 from trackweave.session import temporary_settings
 
 N_ROWS = 200
@@ -53,3 +53,11 @@ def test_a_long_track_takes_its_settings_in_many_tasks(spark, readings, tracks):
     configured = stations.with_station_settings(readings, tracks, sites, configs)
     assert_spread(configured)
     assert set(configured.select("config_id", "std_a").collect()) == {(3, 2.0)}
+
+
+def test_a_long_track_loses_its_bias_in_many_tasks(spark, readings, tracks):
+    columns = "station_id long, range_offset double, range_gain double, bearing_offset double"
+    fits = frame(spark, [(7, 1.0, 0.1, 0.0)], columns)
+    unbiased = calibration.remove_radar_bias(readings, tracks, fits)
+    assert_spread(unbiased)
+    assert unbiased.where("corrected").count() == N_ROWS // 2

@@ -10,7 +10,12 @@ from trackweave.functions.numbers import double, finite, listed, seconds_between
 from trackweave.operators.frames import derive, evaluated_once, expressions
 from trackweave.operators.ordered import TIME_BLOCK, with_neighbours
 from trackweave.operators.readings import distinct_valid
-from trackweave.operators.stations import at_known_station, with_station
+from trackweave.operators.stations import (
+    at_known_station,
+    join_by_track,
+    readings_at_known_station,
+    with_station,
+)
 from trackweave.schemas import MEASURED, TRUE_POSITION, TRUTH
 
 # The components that each sensor measures, in order, with the deviation that the filter assumes.
@@ -87,7 +92,7 @@ def calibrate_radar(readings: DataFrame, tracks: DataFrame) -> DataFrame:
     radar = distinct_valid(readings.where("sensor_type = 'R'"), "z0", "z1", *TRUE_POSITION)
     errors = reading_errors(*TRUTH)
     compared = derive(
-        at_known_station(radar, tracks),
+        readings_at_known_station(radar, tracks),
         true_range=TRUE_RANGE,
         range_error=errors["rho"],
         bearing_error=errors["phi"],
@@ -125,7 +130,7 @@ def remove_radar_bias(
     )
     has_range = "sensor_type = 'R' AND array_size(z) = 3 AND get(z, 0) != 0"
     marked = derive(
-        readings.join(by_track, "track_id", "left"),
+        join_by_track(readings, by_track, "left"),
         corrected=f"({has_range} AND range_gain IS NOT NULL) IS TRUE",
     )
     unbiased = "array((z[0] - range_offset) / (1 + range_gain), z[1] - bearing_offset, z[2])"
