@@ -10,6 +10,7 @@ from trackweave.operators import accuracy, frames, long_tracks, tracking
 from trackweave.operators.tracking import Tracker
 from trackweave.schemas import TRUE_POSITION
 from trackweave.sources.reports import read_track_csv
+from trackweave.streaming.batches import Batch
 
 N_ROWS = 160_000
 
@@ -60,3 +61,10 @@ def test_a_long_track_is_exported_whole_without_being_held_whole(spark, tmp_path
     export_report(laps(spark), f"{tmp_path}/report", f"{tmp_path}/quarantine")
     report = read_track_csv(spark, f"{tmp_path}/report").where("hypot(px - p1, py - p2) < 0.5")
     assert report.selectExpr("count(*)", "count(DISTINCT seq)").first() == (N_ROWS, N_ROWS)
+
+
+def test_a_backlog_of_one_track_advances_its_state_without_being_held_whole(spark, tmp_path):
+    states = []
+    backlog = Batch(laps(spark), "backlog", str(tmp_path))
+    backlog.process(lambda batch: states.extend(rows_of(batch.track(outputs=()).states)))
+    assert [(row["seq"], row["n_readings"]) for row in states] == [(N_ROWS - 1, N_ROWS)]
