@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
 from tests.support import frame, rows_of
@@ -68,3 +71,38 @@ def test_a_backlog_of_one_track_advances_its_state_without_being_held_whole(spar
     backlog = Batch(laps(spark), "backlog", str(tmp_path))
     backlog.process(lambda batch: states.extend(rows_of(batch.track(outputs=()).states)))
     assert [(row["seq"], row["n_readings"]) for row in states] == [(N_ROWS - 1, N_ROWS)]
+
+
+def test_brief_chains_that_resume_from_states_take_little_memory(spark, monkeypatch):
+    def map_groups(arranged, keys, function, schema, **limits):
+        def traced(chunk):
+            tracemalloc.start()
+            n_applied, (_, peak) = len(function(chunk)), tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            return pa.table({"n_applied": [n_applied], "peak": [peak]})
+
+        return frames.map_groups(arranged, keys, traced, "n_applied long, peak long", **limits)
+
+    monkeypatch.setattr(tracking, "map_groups", map_groups)
+    tracker, readings = Tracker(), laps(spark, "id div 2")
+    states = readings.where("seq % 2 = 0").selectExpr(
+        "track_id",
+        "bigint(NULL) AS seq",
+        "ts_us",
+        "array(px_gt, py_gt, 0D, 0D, 0D) AS x",
+        "transform(sequence(0, 24), i -> double(i % 6 = 0)) AS cov",
+    )
+    in_one_task = tracker.workload(readings, states=states)._replace(n_tasks=1)
+    chunks = tracker.map_filtered(in_one_task, lambda ran: ran.estimates(["seq"], []), "seq long")
+    n_applied, peak = chunks.selectExpr("sum(n_applied)", "max(peak)").first()
+    assert n_applied == N_ROWS and peak < 25e6
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 1000])
+def test_chunks_hold_whole_groups_within_both_limits(batch_rows):
+    sizes = {None: 3, 1: 6, 2: 25, **dict.fromkeys(range(3, 12), 1), 12: 9, 13: 10, 14: 2}
+    keys = [key for key, size in sizes.items() for _ in range(size)]
+    rows = pa.table({"key": keys, "place": range(len(keys))})
+    chunks = list(frames._whole_groups(rows.to_batches(batch_rows), ["key"], 10, 4))
+    assert [len(chunk) for chunk in chunks] == [9, 25, 4, 4, 10, 10, 2]
+    assert pa.concat_tables(chunks) == rows

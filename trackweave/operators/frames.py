@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackweave.functions.numbers import listed, named
-from trackweave.kernel.arrays import changes
+from trackweave.kernel.arrays import changes, stack
 
 OUTPUT_BATCH_ROWS = 20_000
 
@@ -97,15 +97,17 @@ def map_groups(
     function: Callable[[pa.Table], pa.Table],
     schema: str,
     chunk_rows: int = 100_000,
+    chunk_groups: int | None = None,
 ) -> DataFrame:
     """Apply ``function`` to Arrow tables that each hold many whole groups.
 
     ``arranged`` must be laid out as by ``arrange``, with groups of bounded size. Unlike
     ``applyInArrow``, this lets the function vectorise across groups. Null arrays arrive empty.
+    A table has at most ``chunk_groups`` groups and, unless it is one group, ``chunk_rows`` rows.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _whole_groups(batches, keys, chunk_rows):
+        for chunk in _whole_groups(batches, keys, chunk_rows, chunk_groups or chunk_rows):
             with np.errstate(all="ignore"):
                 result = function(chunk)
             yield from result.to_batches(OUTPUT_BATCH_ROWS)
@@ -119,16 +121,23 @@ def map_groups(
 
 
 def _whole_groups(
-    batches: Iterator[pa.RecordBatch], keys: Sequence[str], chunk_rows: int
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], chunk_rows: int, chunk_groups: int
 ) -> Iterator[pa.Table]:
-    pending, n_pending = [], 0
+    # The last pending group has no end yet, as the next batch may continue it.
+    pending, ends = None, np.empty(0, dtype=np.int64)
+
+    def take(n_rows: int) -> pa.Table:
+        """Move the first rows out of their batches, so that they aren't held twice."""
+        nonlocal pending, ends
+        chunk, pending, ends = pending[:n_rows], pending[n_rows:], ends[ends > n_rows] - n_rows
+        return chunk.combine_chunks()
+
     for batch in filter(len, batches):
-        if n_pending >= chunk_rows:
-            [cuts] = changes(pa.Table.from_batches([pending[-1][-1:], batch]), keys)[1:].nonzero()
-            if cuts.size:
-                yield pa.Table.from_batches([*pending, batch[: cuts[0]]]).combine_chunks()
-                pending, n_pending, batch = [], 0, batch[cuts[0] :]
-        pending.append(batch)
-        n_pending += len(batch)
+        last = len(pending) - 1 if pending else 0
+        pending = stack(pending, pa.Table.from_batches([batch]))
+        ends = np.append(ends, last + np.flatnonzero(changes(pending[last:], keys))[1:])
+        while len(ends) >= (1 if len(pending) > chunk_rows else chunk_groups):
+            n_groups = np.clip(np.searchsorted(ends, chunk_rows, "right"), 1, chunk_groups)
+            yield take(int(ends[n_groups - 1]))
     if pending:
-        yield pa.Table.from_batches(pending).combine_chunks()
+        yield take(len(pending))

@@ -18,7 +18,7 @@ from trackweave.config import DEFAULT_CONFIG, FilterConfig
 from trackweave.functions.numbers import double
 from trackweave.kernel.arrays import stack
 from trackweave.kernel.models import Standard
-from trackweave.kernel.scan import SEAM_TOLERANCE
+from trackweave.kernel.scan import LANES, SEAM_TOLERANCE
 from trackweave.kernel.tracks import STATE_FIELDS, Filtered, TrackFilter, setting_columns
 from trackweave.operators.frames import arrange, derive, join_on_keys, map_groups, schema_of, union
 from trackweave.operators.long_tracks import LongTracks
@@ -31,6 +31,9 @@ Emit = Callable[[Filtered], pa.Table]
 
 _SINGLE_OBJECT = "_object"
 
+# Opening a track takes the memory of several rows, so a chunk is bounded in tracks as well.
+_CHUNK_TRACKS = 8 * LANES
+
 
 class Workload(NamedTuple):
     """Filter input: the tracks that fit in a task, the tasks they need, and any long tracks."""
@@ -195,6 +198,7 @@ class Tracker:
             lambda rows: emit(track_filter.run(rows).report_breakdowns(keys)),
             schema,
             chunk_rows=self._limit // 2 + 1,
+            chunk_groups=_CHUNK_TRACKS,
         )
 
     def filter_input(self, readings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
