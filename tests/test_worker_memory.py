@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import frame, rows_of
 from trackweave.jobs.archive import export_report
-from trackweave.operators import accuracy, frames, long_tracks, tracking
+from trackweave.operators import accuracy, frames, long_tracks, skew, tracking
 from trackweave.operators.tracking import Tracker
 from trackweave.schemas import TRUE_POSITION
 from trackweave.sources.reports import read_track_csv
@@ -106,3 +106,35 @@ def test_chunks_hold_whole_groups_within_both_limits(batch_rows):
     chunks = list(frames._whole_groups(rows.to_batches(batch_rows), ["key"], 10, 4))
     assert [len(chunk) for chunk in chunks] == [9, 25, 4, 4, 10, 10, 2]
     assert pa.concat_tables(chunks) == rows
+
+
+def test_an_export_keeps_to_held_rows_when_a_task_has_several_pieces(spark, tmp_path, monkeypatch):
+    held_rows = 2_000
+
+    def map_groups(arranged, keys, function, *more, **named):
+        def within_memory(chunk):
+            if len(chunk) > 1.5 * held_rows:
+                raise MemoryError(f"{len(chunk)} rows at once")
+            return function(chunk)
+
+        return frames.map_groups(arranged, keys, within_memory, *more, **named)
+
+    monkeypatch.setattr(long_tracks, "map_groups", map_groups)
+    monkeypatch.setattr(skew, "tasks_for", lambda *_, **__: 2)
+    readings, tracker = laps(spark).where("seq < 16000"), Tracker(held_rows=held_rows)
+    export_report(readings, f"{tmp_path}/report", f"{tmp_path}/quarantine", tracker)
+    report = read_track_csv(spark, f"{tmp_path}/report").where("hypot(px - p1, py - p2) < 0.5")
+    assert report.selectExpr("count(*)", "count(DISTINCT seq)").first() == (16_000, 16_000)
+
+
+def test_a_chunks_result_is_let_go_before_the_next_chunk_runs(spark):
+    width = 1000
+
+    def padded(chunk):
+        held = pa.repeat(pa.total_allocated_bytes(), len(chunk))
+        return pa.table({"held": held, "padding": pa.repeat(bytes(width), len(chunk))})
+
+    rows, schema = spark.range(N_ROWS, numPartitions=1), "held long, padding binary"
+    result = frames.map_groups(rows, ["id"], padded, schema, chunk_rows=N_ROWS // 2)
+    n_rows, growth = result.selectExpr("count(*)", "max(held) - min(held)").first()
+    assert n_rows == N_ROWS and growth < 1.5 * width * frames.OUTPUT_BATCH_ROWS

@@ -110,7 +110,8 @@ def map_groups(
         for chunk in _whole_groups(batches, keys, chunk_rows, chunk_groups or chunk_rows):
             with np.errstate(all="ignore"):
                 result = function(chunk)
-            yield from result.to_batches(OUTPUT_BATCH_ROWS)
+            # Spark keeps the last batch through the next chunk, and a slice would pin the result.
+            yield from (pa.concat_batches([part]) for part in result.to_batches(OUTPUT_BATCH_ROWS))
             del chunk, result
             release_memory()
 

@@ -129,7 +129,8 @@ class LongTracks:
         attempt, columns = len(self._passes), [*self._columns, PIECE]
         added = {name: self._filter.output_type(name) for name in self.outputs} | _RUN_FIELDS
         run = _PieceRunner(self._filter, columns, self.outputs, are_ranges=attempt == 0)
-        ran = map_groups(arranged, self.piece_keys, run, schema_of(arranged, columns, added))
+        schema, chunk_rows = schema_of(arranged, columns, added), self.hot.task_rows // 2 + 1
+        ran = map_groups(arranged, self.piece_keys, run, schema, chunk_rows)
         stored = derive(store(ran), _attempt=str(attempt))
         self._passes.append(stored)
         return stored.where("_size IS NOT NULL").select(*self.piece_keys, "_attempt", *_RUN_FIELDS)

@@ -85,7 +85,8 @@ class Tracker:
         seam_tolerance: how far the state that a piece of a long track starts from may differ
             from the one that the piece before it ends in. Between 0 and 1.
         held_rows: bounds a worker's memory, as the filter keeps a state for each row that it holds.
-            Longer tracks run in pieces, and shorter ones in chunks of half as many rows.
+            Longer tracks run in pieces of up to 1.5 times as many rows, and shorter ones in chunks
+            of half as many, or alone.
     """
 
     keys: Sequence[str] = TRACK_KEY
