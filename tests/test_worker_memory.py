@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import tracemalloc
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
+from pathlib import Path
+from unittest.mock import Mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -138,3 +144,28 @@ def test_a_chunks_result_is_let_go_before_the_next_chunk_runs(spark):
     result = frames.map_groups(rows, ["id"], padded, schema, chunk_rows=N_ROWS // 2)
     n_rows, growth = result.selectExpr("count(*)", "max(held) - min(held)").first()
     assert n_rows == N_ROWS and growth < 1.5 * width * frames.OUTPUT_BATCH_ROWS
+
+
+def mb_kept_after_a_task() -> float:
+    """Run a task whose few results lie among 128 MB of temporaries, in this process."""
+
+    def resident_mb() -> float:
+        return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) / 1024
+
+    def wasteful(chunk):
+        arrays = [np.ones(8000) for _ in range(2000)]
+        results.extend(arrays[99::100])
+        return chunk
+
+    results, arranged = [], Mock(dtypes=[])
+    arranged.withColumns().mapInArrow = lambda task, schema: task
+    task = frames.map_groups(arranged, ["key"], wasteful, "key long")
+    batches = [pa.record_batch({"key": [1, 2]})]
+    before = resident_mb()
+    assert list(task(iter(batches))) == batches
+    return resident_mb() - before
+
+
+def test_a_worker_waits_for_a_streams_next_batch_without_its_freed_arrays():
+    with ProcessPoolExecutor(1, get_context("spawn")) as fresh_worker:
+        assert fresh_worker.submit(mb_kept_after_a_task).result() < 40

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -86,9 +88,8 @@ def arrange(
 
 
 def release_memory() -> None:
-    """Return freed temporaries to the system, which a waiting worker would otherwise sit on."""
+    """Return Arrow's freed buffers to the system, which a waiting worker would otherwise sit on."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()  # This trims the heap that NumPy uses too.
 
 
 def map_groups(
@@ -114,6 +115,7 @@ def map_groups(
             yield from (pa.concat_batches([part]) for part in result.to_batches(OUTPUT_BATCH_ROWS))
             del chunk, result
             release_memory()
+        _trim_heap()
 
     # Converting a run of null arrays to Arrow takes Spark quadratic time; empty ones are cheap.
     arrays = [name for name, kind in arranged.dtypes if kind.startswith("array")]
@@ -121,6 +123,13 @@ def map_groups(
     return filled.mapInArrow(apply, schema)
 
 
+def _trim_heap() -> None:
+    """Return NumPy's freed arrays too. Getting them back is slow, so this is for a task's end."""
+    # Arrow can't do this: release_unused() acts on the default pool, whichever one it is called on.
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(ctypes.c_size_t(0))
+
+
 def _whole_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str], chunk_rows: int, chunk_groups: int
 ) -> Iterator[pa.Table]:
