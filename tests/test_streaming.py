@@ -261,6 +261,49 @@ def test_a_later_reading_can_withdraw_a_proximity_alert(spark, tmp_path):
     assert alerts_after([reading(2, 1, START_US, "L", [9, 0])]) == 0
 
 
+def test_proximity_alerts_look_up_earlier_positions_only_and_once(spark, tmp_path, monkeypatch):
+    feeder = Feeder(spark, tmp_path)
+    tracks = frame(spark, [(key, 9, None) for key in range(5)], "tracks")
+    lookup, close_pairs, found, plans = VersionedTable.lookup, live.close_pairs, [], []
+
+    def watched_lookup(table, wanted):
+        rows = lookup(table, wanted)
+        if table.path.endswith("positions"):
+            found.extend(row.track_id for row in rows.collect())
+        return rows
+
+    def watched_pairs(positions, limit_m):
+        plans.append(positions._jdf.queryExecution().executedPlan().toString())
+        return close_pairs(positions, limit_m)
+
+    monkeypatch.setattr(VersionedTable, "lookup", watched_lookup)
+    monkeypatch.setattr(live, "close_pairs", watched_pairs)
+    job = partial(live.keep_proximity_alerts, feeder.stream, tracks, feeder.output)
+    for keys in ([0, 1], [2, 3, 4]):
+        feeder.run(job, [reading(key, 0, START_US, "L", [key + 1, 0]) for key in keys])
+    assert sorted(found) == [0, 1]
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
+def test_proximity_alerts_pair_the_newest_positions_among_odd_rows(spark, tmp_path):
+    feeder = Feeder(spark, tmp_path)
+    register = [(1, 9), (2, 9), (3, 9), (4, 9), (4, 9), (5, None), (None, 9)]
+    tracks = frame(spark, [(*entry, None) for entry in register], "tracks")
+
+    def alerts_after(*places):
+        batch = [reading(key, seq, ts_us, "L", [x, 0]) for key, seq, ts_us, x in places]
+        feeder.run(partial(live.keep_proximity_alerts, feeder.stream, tracks, feeder.output), batch)
+        alerts = VersionedTable(spark, feeder.output, live.STATION_TICK).read()
+        return sorted((row.track_a, row.track_b) for row in alerts.collect())
+
+    assert alerts_after((1, 0, None, 1)) == []
+    together = [(key, 1, START_US, 1) for key in (1, 1, 2, 3, 5, 6, None)]
+    assert alerts_after(*together) == [(1, 2), (1, 3), (2, 3)]
+    assert alerts_after((2, 2, START_US, 9)) == [(1, 3)]
+    feeder.forget_last_commit("alerts")
+    assert alerts_after((4, 0, START_US, 2)) == [(1, 3), (1, 4), (1, 4), (3, 4), (3, 4)]
+
+
 def test_landing_stores_late_copies_once_and_rejects_with_their_bytes(spark, tmp_path):
     feeder, quarantine = Feeder(spark, tmp_path, "sensor_messages"), str(tmp_path / "quarantine")
     first = [message(0, "L\t1\t2\t3"), message(1, "spoiled")]

@@ -91,7 +91,7 @@ def keep_proximity_alerts(
         moved = monitoring.positions_by_second(batch.track().estimates, tracks)
         positions.upsert(moved, batch.label)
         seconds = positions.written_by(batch.label).select(*STATION_TICK).distinct()
-        redone = close_pairs(positions.lookup(seconds), limit_m)
+        redone = close_pairs(_current_positions(positions, batch.label, seconds), limit_m)
         _timed_table(batch, output, STATION_TICK).upsert(redone, batch.label, clear=seconds)
 
     return [run.each_batch("alerts", readings, apply)]
@@ -103,6 +103,16 @@ def _timed_table(batch: Batch, path: str, keys: Sequence[str]) -> VersionedTable
     return VersionedTable(batch.rows.sparkSession, path, keys, clustering=by_time)
 
 
+def _current_positions(positions: VersionedTable, label: str, seconds: DataFrame) -> DataFrame:
+    """The positions that a batch wrote, and the earlier ones in its ``seconds`` that still hold."""
+    moved, earlier = positions.written_by(label), positions.before(label)
+    if not earlier.exists():
+        return moved
+    unmoved = earlier.lookup(seconds).join(moved, list(positions.keys), "anti")
+    # Pairing reads its input on both sides of a join, and each side would repeat the lookup.
+    return union(moved, materialize(unmoved))
+
+
 def _with_stored(rows: DataFrame, table: VersionedTable) -> DataFrame:
     wanted = rows.select(*table.keys).distinct()
     return union(rows, table.lookup(wanted)) if table.exists() else rows
