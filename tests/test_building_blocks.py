@@ -16,8 +16,9 @@ from tests.brute_force import grouped
 from tests.support import assert_same, frame, rows_of
 from trackweave.kernel.matching import best_matching
 from trackweave.kernel.tracks import seconds_between
+from trackweave.operators import spatial
 from trackweave.operators.assignment import optimal_matching
-from trackweave.operators.graph import connected_components
+from trackweave.operators.graph import connected_components, greedy_matching
 from trackweave.operators.ordered import asof_join, find_runs, with_earlier, with_neighbours
 from trackweave.operators.spatial import join_within_reach
 
@@ -93,8 +94,9 @@ def test_asof_join_finds_the_closest_row(spark, direction, low, high):
     assert_same(rows_of(result.withColumn("partner", result["partner.seq"])), expected, "k seq")
 
 
+@pytest.mark.parametrize("few_points", [0, 72, 300])
 @pytest.mark.parametrize("uniform", [False, True])
-def test_grid_join_finds_each_point_in_each_box_once(spark, uniform):
+def test_grid_join_finds_each_point_in_each_box_once(spark, uniform, few_points):
     draw = random.Random(6)
     rows = [
         dict(
@@ -109,9 +111,8 @@ def test_grid_join_finds_each_point_in_each_box_once(spark, uniform):
     ]
     table = frame(spark, rows, "id INT, k INT, ts_us BIGINT, x DOUBLE, y DOUBLE, r DOUBLE")
     place, reach = ("x", "y"), 2.0 if uniform else ("r", "2")
-    pairs = join_within_reach(
-        table, table, ["k"], centre=place, reach=reach, position=place, after_us=(-3, 7)
-    )
+    boxes = dict(centre=place, reach=reach, position=place, after_us=(-3, 7))
+    pairs = join_within_reach(table, table, ["k"], **boxes, few_points=few_points)
     expected = [
         (a["id"], b["id"])
         for a in rows
@@ -122,6 +123,38 @@ def test_grid_join_finds_each_point_in_each_box_once(spark, uniform):
     assert sorted(map(tuple, pairs.select("origin.id", "point.id").collect())) == expected
 
 
+@pytest.mark.parametrize("most_crowded", [1, 100])
+def test_a_crowded_slot_always_gets_a_grid(spark, monkeypatch, most_crowded):
+    in_cells, gridded = spatial._in_cells, set()
+
+    def watched(boxes, spots, *more):
+        gridded.update(row.k for row in spots.select("k").collect())
+        return in_cells(boxes, spots, *more)
+
+    monkeypatch.setattr(spatial, "_in_cells", watched)
+    monkeypatch.setattr(spatial, "_MAX_CROWDED_SLOTS", most_crowded)
+    odd = [(2, 0, 0.0), (2, 0, 0.0), (None, 0, 0.0), (2, None, 0.0), (2, 0, None), (2, 0, math.nan)]
+    table = frame(spark, [(1, 0, 9.0 * i) for i in range(9)] + odd, "k INT, ts_us LONG, x DOUBLE")
+    boxes = dict(centre=("x", "x"), reach=("1", "1"), position=("x", "x"), after_us=(0, 5))
+    pairs = join_within_reach(table, table, ["k"], **boxes, few_points=4)
+    assert sorted(row.k for row in pairs.collect()) == [1] * 9 + [2] * 4
+    assert gridded == ({1, 2, None} if most_crowded == 1 else {1})
+
+
+def test_greedy_matching_goes_through_tied_repeated_and_null_pairs_in_order(spark):
+    draw = random.Random(8)
+    rows = [(draw.randrange(12), draw.randrange(12), draw.randrange(3)) for _ in range(40)]
+    odd = [(None, 20, 0), (20, None, 0), (21, 21, None), (21, 22, 0)]
+    pairs = frame(spark, rows + rows[:5] + odd, "a LONG, b LONG, cost INT")
+    expected = {}
+    for a, b, *_ in pairs.selectExpr("*", "xxhash64(a, b) AS tie").sort("cost", "tie").collect():
+        if a not in expected and b not in expected.values():
+            expected[a] = b
+    matched = greedy_matching(pairs).collect()
+    assert len(matched) == len(expected) and dict(matched) == expected
+    assert greedy_matching(pairs.limit(0)).isEmpty()
+
+
 def test_components_of_a_long_shuffled_chain_a_hub_and_a_loop(spark):
     chain = random.Random(7).sample(range(100), 100)
     edges = [

@@ -8,7 +8,7 @@ import pytest
 from tests import brute_force
 from tests.brute_force import grouped
 from tests.support import START_US, assert_same, drive, frame, rows_of, state
-from trackweave.operators import association
+from trackweave.operators import association, graph, unlabelled
 from trackweave.operators.unlabelled import NEW_TRACK_VARIANCES, track_unlabelled_detections
 
 GATE = {"L": 9.21, "R": 11.345}
@@ -103,6 +103,35 @@ def test_objects_keep_their_identity_through_clutter(spark):
         assert brute_force.rms(errors) < 0.3
 
 
+def test_a_few_odd_returns_are_followed_in_narrow_rows_and_without_a_grid(spark, monkeypatch):
+    materialize, steps = graph.materialize, []
+
+    def watched(rows):
+        steps.append(rows)
+        return materialize(rows)
+
+    for module in (graph, unlabelled):
+        monkeypatch.setattr(module, "materialize", watched)
+    rows = [(i, 1, START_US + 100_000 * i, "L", [30 + i / 10, 5.0]) for i in (0, 1, 1, 2, 3)]
+    rows += [(i, 1, START_US + 10_000 * i, "L", [60.0, 5.0]) for i in (4, 4, 5)]
+    rows += [(6, None, START_US, "L", [30.0, 5.0]), (7, 1, None, "L", [30.0, 5.0])]
+    rows += [(8, 1, START_US, None, [30.0, 5.0]), (9, 1, START_US, "L", None)]
+    stored = at_one_station(spark, [state(7, (60, 5, 0, 0, 0))])
+    result = track_unlabelled_detections(frame(spark, rows, "detections"), *stored)
+    columns = "detection_id", "first_detection_id", "track_id", "started", "confirmed", "ended"
+    assert sorted(map(tuple, result.select(*columns).collect())) == [
+        (0, 0, None, True, False, False),
+        *[(1, 0, None, False, False, False)] * 2,
+        (2, 0, None, False, True, False),
+        (3, 0, None, False, True, True),
+        *[(4, 4, 7, False, True, False)] * 2,
+        (5, 4, 7, False, True, True),
+        (6, 6, None, True, False, True),
+    ]
+    assert not any("_cell_u" in step._jdf.queryExecution().toString() for step in steps)
+    assert not {"z0", "p1", "offer"} & {name for step in steps for name in step.columns}
+
+
 def test_a_crowded_station_and_a_long_track_get_the_states_of_labelled_tracking(spark):
     places = [(10 + 8 * (key % 20), -60 + 8 * (key // 20)) for key in range(400)]
     rows = [row for key, at in enumerate(places) for row in drive(key, 12, (*at, 1, 0, 0))[::2]]

@@ -26,7 +26,7 @@ from trackweave.operators.frames import (
 from trackweave.operators.graph import connected_components
 from trackweave.operators.readings import valid_readings
 from trackweave.operators.skew import take_census
-from trackweave.operators.spatial import join_within_reach
+from trackweave.operators.spatial import FEW_POINTS, join_within_reach
 from trackweave.operators.states import expected_reading, flatten_covariance, flatten_state
 from trackweave.operators.stations import at_known_station
 from trackweave.schemas import MEASURED
@@ -61,6 +61,7 @@ def gated_pairs(
         position=("z0", "z1"),
         after_us=(0, max_age_us),
         origin_columns=["track_id", "ts_us"],
+        few_points=FEW_POINTS,
     )
     # Each state is predicted once for a sweep, however many of its detections are near.
     in_sweeps = (

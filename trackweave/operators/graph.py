@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trackweave.operators.frames import expressions, join_on_keys
-from trackweave.sources.scratch import materialize
+from trackweave.sources.scratch import materialize, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,17 +31,23 @@ def greedy_matching(pairs: DataFrame) -> DataFrame:
     Each round takes every pair that is the cheapest at both its ends. That is the choice of going
     through the pairs in order, in about a logarithmic number of rounds.
     """
-    offer = "struct(cost, xxhash64(a, b) AS tie, a, b) AS offer"
-    pairs = materialize(pairs.selectExpr("a", "b", offer))
+    pairs = materialize(pairs.select("a", "b", "cost"))
     matched = pairs.select("a", "b").limit(0)
     while not pairs.isEmpty():
-        best_a, best_b = (pairs.groupBy(end).agg(*expressions(offer="min(offer)")) for end in "ab")
-        mutual = materialize(best_a.join(best_b, "offer").select("offer.a", "offer.b"))
+        best_a, best_b = _cheapest_at(pairs, "a", "b"), _cheapest_at(pairs, "b", "a")
+        mutual = store(best_a.join(best_b, "pair").select("pair.*"))
         rest = pairs.join(mutual, "a", "anti").join(mutual, "b", "anti")
         matched, pairs = matched.union(mutual), materialize(rest)
     return matched
 
 
+def _cheapest_at(pairs: DataFrame, end: str, other: str) -> DataFrame:
+    """The cheapest ``pair`` of each ``end``. The hash that breaks ties travels no further."""
+    partner = f"min(struct(cost, xxhash64(a, b) AS tie, {other})).{other}"
+    best = pairs.groupBy(end).agg(*expressions(**{other: partner}))
+    return best.selectExpr("struct(a, b) AS pair")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least neighbour."""
     least = links.groupBy("node").agg(*expressions(low="min(other)")).toDF("other", "low")

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 from trackweave.functions.geometry import norm
 from trackweave.functions.numbers import double, floor_div, listed
 from trackweave.operators.frames import derive
+from trackweave.operators.skew import take_census
 
+# Testing a box against so many points takes about as long as shuffling it into several cells.
+FEW_POINTS = 256
+
+_MAX_CROWDED_SLOTS = 100_000
 _AXES = ("u", "v")
 _PADDING = double(1.000001)
 
@@ -24,6 +29,7 @@ def join_within_reach(
     position: Sequence[str],
     after_us: tuple[int, int],
     origin_columns: Sequence[str] | None = None,
+    few_points: int = 0,
 ) -> DataFrame:
     """Pair each origin with the points of equal ``keys`` that lie in a box around it.
 
@@ -35,6 +41,9 @@ def join_within_reach(
     This is an equi-join on time slots and grid cells. Where ``reach`` is given as expressions,
     each origin uses a grid whose cells are just larger than its box, so it enters at most four
     however large or small it is, and each point looks into the few grids in use around its time.
+
+    With ``few_points``, the points are counted at once, and a key's slot that has at most so many
+    needs no grid: its origins and points are shuffled only once, and all compared.
     """
     slot_us = max(2 * (after_us[1] - after_us[0]), 1)
     slot, into_slot = floor_div("ts_us", slot_us), f"pmod(ts_us, {slot_us})"
@@ -49,34 +58,38 @@ def join_within_reach(
         points, point=f"struct({listed(points.columns)})", **_each_axis("_at", position), _slot=slot
     )
 
-    grid = [*keys, "_slot", "_size_u", "_size_v"]
-    if isinstance(reach, Sequence):
+    if reach_varies := isinstance(reach, Sequence):
         padded = [f"nanvl({double(extent)} * {_PADDING}, double('inf'))" for extent in reach]
-        # Far from the origin, cells stay coarse enough for their numbers to be exact.
-        widths = [f"greatest(2 * _reach_{a}, abs(_mid_{a}) * 1e-12, 1e-12)" for a in _AXES]
-        boxes = derive(boxes, **_each_axis("_reach", padded))
-        boxes = derive(boxes, **_each_axis("_size", [f"pow(4, ceil(log(4, {w})))" for w in widths]))
-        spots = spots.join(boxes.select(grid).distinct(), [*keys, "_slot"])
     else:
-        sizes = _each_axis("_size", [double(4 * reach)] * 2)
         padded = [f"{double(reach)} * {_PADDING}"] * 2
-        boxes = derive(boxes, **sizes, **_each_axis("_reach", padded))
-        spots = derive(spots, **sizes)
-
-    inside = [f"point.ts_us - origin.ts_us BETWEEN {after_us[0]} AND {after_us[1]}"]
-    for a in _AXES:
-        low, high = (f"floor(_mid_{a} / _size_{a} {sign} _reach_{a} / _size_{a})" for sign in "-+")
-        boxes = derive(boxes, **{f"_cell_{a}": f"explode(sequence({low}, {high}))"})
-        spots = derive(spots, **{f"_cell_{a}": f"floor(_at_{a} / _size_{a})"})
-        inside.append(f"abs(_at_{a} - _mid_{a}) <= _reach_{a}")
-
-    cell = [*grid, "_cell_u", "_cell_v"]
-    return (
-        boxes.select(*cell, "origin", "_mid_u", "_mid_v", "_reach_u", "_reach_v")
-        .join(spots.select(*cell, "point", "_at_u", "_at_v"), cell)
-        .where(" AND ".join(inside))
-        .select(*keys, "origin", "point")
-    )
+    boxes = derive(boxes, **_each_axis("_reach", padded))
+    inside = [
+        f"point.ts_us - origin.ts_us BETWEEN {after_us[0]} AND {after_us[1]}",
+        *(f"abs(_at_{a} - _mid_{a}) <= _reach_{a}" for a in _AXES),
+    ]
+    same_slot = [*keys, "_slot"]
+
+    def matches(boxes: DataFrame, spots: DataFrame, on: list[str]) -> DataFrame:
+        return (
+            boxes.select(*on, "origin", "_mid_u", "_mid_v", "_reach_u", "_reach_v")
+            .join(spots.select(*on, "point", "_at_u", "_at_v"), on)
+            .where(" AND ".join(inside))
+            .select(*keys, "origin", "point")
+        )
+
+    def matches_on_grid(boxes: DataFrame, spots: DataFrame) -> DataFrame:
+        return matches(*_in_cells(boxes, spots, same_slot, None if reach_varies else 4 * reach))
+
+    if not few_points:
+        return matches_on_grid(boxes, spots)
+    crowded = take_census(spots, same_slot, few_points).hot
+    if crowded is None:
+        return matches(boxes, spots, same_slot)
+    # Setting apart more slots than can be broadcast would take a shuffle of its own.
+    if crowded.n_rows / few_points >= _MAX_CROWDED_SLOTS:
+        return matches_on_grid(boxes, spots)
+    quiet = matches(crowded.excluded_from(boxes), crowded.excluded_from(spots), same_slot)
+    return quiet.union(matches_on_grid(crowded.taken_from(boxes), crowded.taken_from(spots)))
 
 
 def close_pairs(positions: DataFrame, limit_m: float) -> DataFrame:
@@ -100,5 +113,26 @@ def close_pairs(positions: DataFrame, limit_m: float) -> DataFrame:
     ).where(f"track_a < track_b AND distance_m <= {double(limit_m)}")
 
 
+def _in_cells(
+    boxes: DataFrame, spots: DataFrame, same_slot: list[str], cell_size: float | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Boxes and spots in each of their cells, and a cell's columns. No size fits cells to boxes."""
+    grid = [*same_slot, "_size_u", "_size_v"]
+    if cell_size is None:
+        # Far from the origin, cells stay coarse enough for their numbers to be exact.
+        widths = [f"greatest(2 * _reach_{a}, abs(_mid_{a}) * 1e-12, 1e-12)" for a in _AXES]
+        boxes = derive(boxes, **_each_axis("_size", [f"pow(4, ceil(log(4, {w})))" for w in widths]))
+        spots = spots.join(boxes.select(grid).distinct(), same_slot)
+    else:
+        sizes = _each_axis("_size", [double(cell_size)] * 2)
+        boxes, spots = derive(boxes, **sizes), derive(spots, **sizes)
+
+    for a in _AXES:
+        low, high = (f"floor(_mid_{a} / _size_{a} {sign} _reach_{a} / _size_{a})" for sign in "-+")
+        boxes = derive(boxes, **{f"_cell_{a}": f"explode(sequence({low}, {high}))"})
+        spots = derive(spots, **{f"_cell_{a}": f"floor(_at_{a} / _size_{a})"})
+    return boxes, spots, [*grid, "_cell_u", "_cell_v"]
+
+
 def _each_axis(prefix: str, expressions: Sequence[str]) -> dict[str, str]:
     return {f"{prefix}_{axis}": sql for axis, sql in zip(_AXES, expressions, strict=True)}

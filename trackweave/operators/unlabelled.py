@@ -20,10 +20,10 @@ from trackweave.operators.association import SWEEP, gated_pairs
 from trackweave.operators.frames import derive, expressions, join_on_keys
 from trackweave.operators.graph import connected_components, greedy_matching
 from trackweave.operators.readings import measured_position, valid_readings
-from trackweave.operators.spatial import join_within_reach
+from trackweave.operators.spatial import FEW_POINTS, join_within_reach
 from trackweave.operators.tracking import Tracker
 from trackweave.schemas import STATE, TIME_ORDER
-from trackweave.sources.scratch import materialize
+from trackweave.sources.scratch import materialize, store
 
 # Of a new track's position, speed, heading and turn rate.
 NEW_TRACK_VARIANCES = (1.0, 1.0, 1.0, 0.5, 0.1)
@@ -63,35 +63,48 @@ def track_unlabelled_detections(
     claimed = claims.join(last_claims, "track_id").select("detection_id", "track_id", "anchor")
     # A stored track goes on from the last detection that it claimed, which stands for them all.
     found = materialize(
-        measured_position(valid_readings(detections))
+        valid_readings(detections)
+        .select("detection_id", *SWEEP, "z")
         .join(claimed, "detection_id", "left")
         .transform(derive, anchor="nvl(anchor, detection_id)")
     )
-    chains = connected_components(greedy_matching(_possible_links(found, rules)))
+    # Spark knows the true size of stored rows, and chooses the join by it.
+    chains = store(connected_components(greedy_matching(_possible_links(found, rules))))
     chained = found.join(chains.toDF("anchor", "chain"), "anchor", "left")
-    chained = derive(chained, chain="nvl(chain, anchor)", seq="detection_id")
+    chained = materialize(derive(chained, chain="nvl(chain, anchor)"))
     spans = chained.groupBy("chain").agg(
-        *expressions(first=f"min({_PLACE})", last=f"max({_PLACE})", stored_id="min(track_id)")
+        *expressions(
+            first_us=f"min({_PLACE}).ts_us",
+            first_id=f"min({_PLACE}).detection_id",
+            last_id=f"max({_PLACE}).detection_id",
+            stored_id="min(track_id)",
+        )
     )
     chained = materialize(join_on_keys(chained, spans, ["chain"], "inner"))
+    chained = derive(chained, seq="detection_id")
 
     tracker = Tracker(["chain"], TIME_ORDER, rules.config, Standard(proper_angles=True))
     openings = _openings(chained, states)
     estimates = tracker.estimates(chained, ["step", "nis", *STATE], states=openings)
-    started = "stored_id IS NULL AND detection_id = first.detection_id"
+    started = "stored_id IS NULL AND detection_id = first_id"
     return chained.join(estimates.drop("chain", "ts_us"), "seq", "left").selectExpr(
         "detection_id",
         *SWEEP,
-        "first.detection_id AS first_detection_id",
+        "first_id AS first_detection_id",
         "stored_id AS track_id",
         f"{started} AS started",
         f"(stored_id IS NOT NULL OR step + 1 >= {rules.confirm_hits}) IS TRUE AS confirmed",
-        "detection_id = last.detection_id AS ended",
+        "detection_id = last_id AS ended",
         f"if({started}, NULL, nis) AS nis",
         *STATE,
     )
 
 
+def _positioned(detections: DataFrame) -> DataFrame:
+    """Add z0 to z2 and the measured position, which are cheaper to derive again than to shuffle."""
+    return measured_position(valid_readings(detections))
+
+
 def _openings(chained: DataFrame, states: DataFrame) -> DataFrame:
     """Each chain's stored state, or else its first position with the motion of its first second.
 
@@ -102,10 +115,10 @@ def _openings(chained: DataFrame, states: DataFrame) -> DataFrame:
         .select("track_id", "chain")
         .join(states, "track_id")
     )
-    age = seconds_between("first.ts_us", "ts_us")
+    age = seconds_between("first_us", "ts_us")
     vx, vy = (f"nvl(try_divide(covar_pop({p}, {age}), var_pop({age})), 0)" for p in ("p1", "p2"))
     position = f"min_by(p1, {_PLACE}), min_by(p2, {_PLACE})"
-    new = chained.where(f"stored_id IS NULL AND {age} <= 1").groupBy("chain")
+    new = _positioned(chained).where(f"stored_id IS NULL AND {age} <= 1").groupBy("chain")
     x = f"array({position}, hypot({vx}, {vy}), atan2({vy}, {vx}), 0D)"
     cov = f"array({', '.join(map(double, np.diag(NEW_TRACK_VARIANCES).ravel()))})"
     new = new.agg(*expressions(ts_us="min(ts_us)", x=x, cov=cov))
@@ -123,7 +136,7 @@ def _possible_links(found: DataFrame, rules: SweepRules) -> DataFrame:
         return by_sensor({"L": f"pow({lidar_std}, 2)", "R": radar})
 
     spots = derive(
-        found,
+        _positioned(found),
         xx=variance(config.std_laspx, "cos(z1)"),
         yy=variance(config.std_laspy, "sin(z1)"),
         xy=by_sensor({"L": "0", "R": f"({along} - {across}) * cos(z1) * sin(z1)"}),
@@ -141,6 +154,7 @@ def _possible_links(found: DataFrame, rules: SweepRules) -> DataFrame:
         reach=(reach, reach),
         position=("p1", "p2"),
         after_us=(0, rules.max_silence_us),
+        few_points=FEW_POINTS,
     )
     drift = f"pow({double(rules.std_speed)} * {seconds_between('origin.ts_us', 'point.ts_us')}, 2)"
     measured = derive(
