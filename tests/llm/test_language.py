@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -43,6 +45,43 @@ def test_features_count_the_ngrams_of_each_text_alone():
         assert sorted(counts[start:end]) == sorted(expected.values())
 
 
+def plain_counts(text: str | None) -> Counter:
+    """The default features of one text, hashed an n-gram at a time."""
+    words = "".join(c.lower()[0] if c.isalpha() else " " for c in text or "").split()
+    plain, counts = "\0".join(["", *words, ""]) if words else "", Counter()
+    for start in range(len(plain)):
+        rolled = 0
+        for char in plain[start : start + 4]:
+            rolled = (rolled ^ (rolled >> 15) ^ (ord(char) + 1)) * 0x9E3779B1 % 2**32
+            counts[rolled >> 15] += 1
+    return counts
+
+
+def test_many_texts_are_counted_exactly_without_holding_all_their_ngrams():
+    texts = [prose(random.Random(3), 900, "abc"), "a", *(text or "" for text in ODD_TEXTS)]
+    chunk = pa.array(100 * texts)
+    language.Features().count(chunk[:1])
+    tracemalloc.start()
+    buckets, counts, bounds = language.Features().count(chunk)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    found = [list(zip(buckets[a:b], counts[a:b])) for a, b in zip(bounds, bounds[1:])]
+    assert found == 100 * [sorted(plain_counts(text).items()) for text in texts]
+    assert peak < 45 * chunk.nbytes
+
+
+def test_training_adds_up_odd_and_repeated_rows_without_counting_each_text(spark, monkeypatch):
+    texts = {"xa": [*ODD_TEXTS, "word", "a"], "xb": [prose(random.Random(4), 15_000), None, "b"]}
+    rows = [(1, text, name) for name in texts for text in texts[name]] + [(None, "zzz", None)]
+    monkeypatch.delattr(language.Features, "count")
+    learned = language.train(documents(spark, rows).coalesce(1))
+    assert np.exp(learned.log_priors) == pytest.approx([8 / 10, 2 / 10])
+    for name, found in zip(texts, learned.log_probabilities, strict=True):
+        seen, counts = sum(map(plain_counts, texts[name]), Counter()), np.zeros(2**17)
+        counts[list(seen)] = list(seen.values())
+        assert np.array_equal(found, np.log(0.99 * counts / sum(counts) + 0.01 / 2**17, dtype="f4"))
+
+
 def test_the_whole_text_decides_and_labels_do_not(spark, model):
     draw = random.Random(2)
     late_majority = prose(draw, 2000, ALPHABETS["xa"]) + prose(draw, 1000, ALPHABETS["el"]) * 150

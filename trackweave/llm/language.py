Count character n-grams with less sorting and copying

Symptom: language_id took 191 CPU seconds a GB, 167 of them in Python.
Evidence: In a profile, masking, sorting and run counting over two million n-grams at a time took most of the time. Training paid for that too, though it needs only each language's totals.
Fix: Hash n-grams into one array for a few texts at a time, small enough to stay in the processor's cache. Prediction sorts that array in place and training adds it up unsorted. Counts, model and scores are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 299 -> 251 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1673 -> 1226 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 201 -> 193 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -4,18 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackweave.llm.arrays import bounds_of, code_points, owners, run_bounds, run_sums, translate
+from trackweave.llm.arrays import (
+    bounds_of,
+    code_points,
+    owners,
+    ranges,
+    run_bounds,
+    run_sums,
+    translate,
+)
 from trackweave.llm.frames import chunks, column, filter_texts, map_texts, task_input
 
 UNDETERMINED = "und"
 
 _ROLL = np.uint32(0x9E3779B1)
+_SORTS_LAST = np.uint32(0xFFFFFFFF)
+
+# N-grams take many passes, which are much faster while their arrays fit the processor's cache.
+_BLOCK_LETTERS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -35,26 +48,32 @@ class Features:
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A sparse matrix, row by row: buckets, counts and bounds. No letter gives an empty row."""
-        points, bounds = code_points(texts)
-        letters = translate(points, lambda c: ord(c.lower()[0]) if c.isalpha() else 0, np.uint32)
-        has_letter = run_sums(letters, bounds) > 0
-        letters = np.insert(letters, np.repeat(bounds, 2)[1:-1], 0)
-        bounds = bounds_of(np.diff(bounds) + 2)
-        kept = letters > 0
-        kept[1:] |= letters[:-1] > 0
-        kept[bounds[:-1]] = has_letter
-        letters, rows = letters[kept] + 1, owners(bounds)[kept].astype(np.uint32) << self.bits
-
-        hashes, cells = np.zeros(len(letters) + 1, np.uint32), []
-        for skip in range(self.longest):
-            hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ letters[skip:]) * _ROLL
-            in_one_text = rows[skip:] == rows[: len(hashes)]
-            cells.append((rows[skip:] | hashes >> (32 - self.bits))[in_one_text])
-        cells = np.sort(np.concatenate(cells))
-        runs = run_bounds(cells)
+        parts = [self._count_block(letters, bounds) for _, letters, bounds in _letter_blocks(texts)]
+        buckets, counts, lengths = zip(*parts)
+        bounds = bounds_of(np.concatenate(lengths))
+        return np.concatenate(buckets, dtype=np.intp), np.concatenate(counts), bounds
+
+    def buckets(self, letters: np.ndarray, bounds: np.ndarray, none: int) -> np.ndarray:
+        """For each length, the bucket of the n-gram that ends at each letter, or else ``none``."""
+        buckets, hashes = np.empty((self.longest, len(letters)), np.uint32), letters * _ROLL
+        for skip, row in enumerate(buckets):
+            if skip:
+                hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ letters[skip:]) * _ROLL
+            np.right_shift(hashes, 32 - self.bits, out=row[skip:])
+            # An n-gram that ends this early in a text would begin before it.
+            row[ranges(bounds[:-1], np.minimum(np.diff(bounds), skip))] = none
+        return buckets
+
+    def _count_block(self, letters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The distinct buckets of each text, their counts, and how many each text has."""
+        cells = self.buckets(letters, bounds, none=_SORTS_LAST)
+        cells |= owners(bounds).astype(np.uint32) << self.bits
+        cells = cells.ravel()
+        cells.sort()
+        runs = run_bounds(cells[: cells.searchsorted(_SORTS_LAST)])
         cells = cells[runs[:-1]]
-        row_bounds = np.searchsorted(cells >> self.bits, np.arange(len(texts) + 1, dtype=np.uint32))
-        return (cells & (1 << self.bits) - 1).astype(np.intp), np.diff(runs), row_bounds
+        row_bounds = cells.searchsorted(np.arange(len(bounds), dtype=np.uint32) << self.bits)
+        return cells & (1 << self.bits) - 1, np.diff(runs), np.diff(row_bounds)
 
 
 @dataclass(frozen=True)
@@ -87,26 +106,28 @@ def train(
     labels = sorted(row.label for row in distinct.collect())
     if len(labels) > max_languages:
         raise ValueError(f"{label} has more than {max_languages} values")
-    # Each language has a cell for every bucket, and a last one for its number of texts.
+    # Each language has a cell for every bucket, a spare one, and a last one for its text count.
     n_buckets = 1 << features.bits
-    first_cells = {name: i * (n_buckets + 1) for i, name in enumerate(labels)}
+    first_cells = {name: i * (n_buckets + 2) for i, name in enumerate(labels)}
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(labels) * (n_buckets + 1), np.int64)
+        totals = np.zeros(len(labels) * (n_buckets + 2), np.int64)
         for chunk in chunks(batches):
-            buckets, counts, bounds = features.count(chunk["text"])
             firsts = np.array([first_cells[name] for name in chunk.column(0).to_pylist()])
-            np.add.at(totals, np.repeat(firsts, np.diff(bounds)) + buckets, counts)
-            np.add.at(totals, firsts[np.diff(bounds) > 0] + n_buckets, 1)
+            for rows, letters, bounds in _letter_blocks(chunk["text"]):
+                offsets = np.repeat(firsts[rows], np.diff(bounds))
+                for buckets in features.buckets(letters, bounds, none=n_buckets):
+                    np.add.at(totals, offsets + buckets, 1)
+                np.add.at(totals, firsts[rows][np.diff(bounds) > 0] + n_buckets + 1, 1)
         yield pa.record_batch([np.flatnonzero(totals), totals[totals > 0]], ["cell", "n"])
 
     tallies = task_input(labelled, "text", ["label"]).mapInArrow(tally, "cell long, n long")
     cells = tallies.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.zeros((len(labels), n_buckets + 1))
+    totals = np.zeros((len(labels), n_buckets + 2))
     totals.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
 
     [learned] = totals[:, -1].nonzero()
-    counts, n_texts = totals[learned, :-1], totals[learned, -1]
+    counts, n_texts = totals[learned, :n_buckets], totals[learned, -1]
     shares = (1 - smoothing) * counts / counts.sum(axis=1, keepdims=True) + smoothing / n_buckets
     priors = np.log(n_texts / max(n_texts.sum(), 1))
     return LanguageModel(features, [labels[i] for i in learned], priors, np.log(shares, dtype="f4"))
@@ -153,6 +174,23 @@ def keep_identified(
     return filter_texts(docs, accept, text)
 
 
+def _letter_blocks(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """A few whole texts at a time: their rows, their letters with spaces around words, bounds."""
+    points, bounds = code_points(texts)
+    letters = translate(points, lambda c: ord(c.lower()[0]) if c.isalpha() else 0, np.uint32)
+    has_letter = run_sums(letters, bounds) > 0
+    letters = np.insert(letters, np.repeat(bounds, 2)[1:-1], 0)
+    bounds = bounds_of(np.diff(bounds) + 2)
+    kept = letters > 0
+    kept[1:] |= letters[:-1] > 0
+    kept[bounds[:-1]] = has_letter
+    letters, bounds = letters[kept], bounds_of(run_sums(kept, bounds))
+    cuts = run_bounds(bounds[:-1] // _BLOCK_LETTERS)[1:-1]
+    for first, end in pairwise([0, *cuts, len(texts)]):
+        own = bounds[first : end + 1]
+        yield slice(first, end), letters[own[0] : own[-1]] + 1, own - own[0]
+
+
 def _predictor(docs: DataFrame, model: LanguageModel) -> Callable:
     """A function from texts to their languages and scores, which holds the matrix by broadcast."""
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
