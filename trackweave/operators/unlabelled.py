@@ -142,6 +142,8 @@ def _possible_links(found: DataFrame, rules: SweepRules) -> DataFrame:
         xy=by_sensor({"L": "0", "R": f"({along} - {across}) * cos(z1) * sin(z1)"}),
     )
     columns = ["detection_id", *SWEEP, "p1", "p2", "xx", "yy", "xy"]
+    # The join reads these several times over, and each reading would work them out again.
+    spots = store(spots.select(*columns, "anchor", "track_id"))
     most_drift = double((rules.std_speed * rules.max_silence_us / SECOND_US) ** 2)
     # The other detection's noise is taken to be at most that of a radar at this range.
     noise = f"{along} + (p1 * p1 + p2 * p2) * pow({config.std_radphi}, 2)"
